@@ -1,0 +1,158 @@
+"""Jobs for linear models such as the purchase model: train, evaluate, predict, export and import.
+
+A training source has the target in its `label` column, and every other column is a feature.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelmill import storage
+from modelmill.errors import require
+from modelmill.functions.numbers import sigmoid
+from modelmill.learning.features import Features
+from modelmill.learning.linear import LinearModels, LogisticFit, feature_cells, fit_logistic
+from modelmill.operators import evaluation, ranking
+from modelmill.plans.workspace import Outcome, Run, Workspace
+from modelmill.sources.catalog import Source, check_destination, write_table
+from modelmill.sources.models import ModelStore
+
+MODEL = ["model_name"]
+SESSION_FEATURES = Features(numeric=("pageviews",), categorical=("os", "is_mobile", "country"))
+# Enough of a ridge to keep a category with a handful of rows from getting an extreme weight.
+DEFAULT_L2 = 1e-3
+EXPORT_FOLDER = "exported_model"
+
+
+def probability_cases(margins: DataFrame) -> DataFrame:
+    """Cases whose `score` is a margin, with the probability in its place."""
+    return margins.withColumn("score", sigmoid(F.col("score")))
+
+
+def _classifier_tables(
+    models: LinearModels, cells: DataFrame, thresholds: Sequence[float] | None = None
+) -> dict[str, DataFrame]:
+    margins = storage.checkpoint(models.margin_cases(cells))
+    cases, names = probability_cases(margins), models.name_rows()
+    curve = ranking.roc_at_thresholds(cases, names, thresholds) if thresholds else ranking.roc_curve(cases, MODEL)
+    return {
+        "metrics": evaluation.named_metrics(evaluation.classifier_metrics(margins, MODEL), MODEL),
+        "confusion_matrix": evaluation.matrix_records(evaluation.wide_confusion(margins, names), MODEL),
+        "roc_curve": curve,
+    }
+
+
+def _model_metrics(models: LinearModels, labelled: DataFrame, label: str) -> DataFrame:
+    if models.is_classifier:
+        margins = models.margin_cases(feature_cells(labelled, models.features.names, label))
+        return evaluation.classifier_metrics(storage.checkpoint(margins), MODEL)
+    estimates = models.with_margin(labelled.dropna(subset=label)).select(*MODEL, label, "margin")
+    return evaluation.regression_metrics(storage.checkpoint(estimates), MODEL, F.col(label), F.col("margin"))
+
+
+def record_metrics(run: Run, models: LinearModels, source: Source, label: str = "label") -> DataFrame:
+    """Record by name the metrics that suit the models' type, and return them with one row per model."""
+    metrics = storage.checkpoint(_model_metrics(models, source.read(run.workspace.spark), label))
+    run.write("metrics", evaluation.named_metrics(metrics, MODEL))
+    return metrics
+
+
+def evaluate(
+    run: Run, models: LinearModels, source: Source, label: str = "label", thresholds: Sequence[float] | None = None
+) -> dict[str, DataFrame]:
+    """Record the models' metrics by name and, for classifiers only, their confusion matrix and ROC curve.
+
+    The source is read and scored once for all three. Without thresholds the curve is the full one.
+    """
+    labelled = source.read(run.workspace.spark)
+    if not models.is_classifier:
+        return run.write_all({"metrics": evaluation.named_metrics(_model_metrics(models, labelled, label), MODEL)})
+    return run.write_all(_classifier_tables(models, feature_cells(labelled, models.features.names, label), thresholds))
+
+
+def predict_to_table(
+    models: LinearModels,
+    source: Source,
+    destination_table: str | None = None,
+    threshold: float = 0.5,
+    keep_columns: bool = True,
+) -> str:
+    """Score a source, write the predictions to a table and return its name."""
+    rows = source.read(models.weights.sparkSession)
+    return write_table(models.predict(rows, threshold, keep_columns), destination_table)
+
+
+def train_and_save(
+    run: Run, name: str, cells: DataFrame, features: Features, l2: float = DEFAULT_L2
+) -> tuple[LogisticFit, str]:
+    """Fit a logistic model, record its loss by iteration and save it, superseding a model of that name."""
+    fit = fit_logistic(cells, features, name, l2)
+    run.write_json("model_history.json", {"loss": fit.losses})
+    return fit, run.workspace.models.save(name, fit.model, replace=True)
+
+
+def _training_cells(workspace: Workspace, training: Source) -> tuple[DataFrame, Features]:
+    labelled = training.read(workspace.spark)
+    features = Features.of(labelled, excluding=["label"])
+    return feature_cells(labelled, features.names), features
+
+
+def train_evaluate_predict(
+    workspace: Workspace,
+    model_name: str,
+    training: Source,
+    held_out: Source,
+    prediction: Source,
+    destination_table: str | None = None,
+    l2: float = DEFAULT_L2,
+) -> Outcome:
+    """Train a logistic model, report on its training and held-out rows, and write predictions to a table."""
+    require(model_name=model_name, training=training, held_out=held_out, prediction=prediction)
+    spark, run = workspace.spark, workspace.new_run(model_name)
+    check_destination(spark, destination_table)
+    evaluation_rows, new_rows = held_out.read(spark), prediction.read(spark)
+    cells, features = _training_cells(workspace, training)
+    fit, model_folder = train_and_save(run, model_name, cells, features, l2)
+
+    reports = {}
+    for stage, stage_cells in (("training", cells), ("evaluation", feature_cells(evaluation_rows, features.names))):
+        reports |= {f"{stage}/{name}": table for name, table in _classifier_tables(fit.model, stage_cells).items()}
+    run.write_all(reports)
+
+    table = write_table(fit.model.predict(new_rows), destination_table)
+    return Outcome(spark.table(table), run, model_folder, table=table)
+
+
+def export_model(workspace: Workspace, name: str) -> str:
+    """Export the current version of a saved linear model, with its feature encoding, and return the folder."""
+    model = LinearModels.load(workspace.spark, workspace.models.locate(name))
+    return ModelStore(workspace.spark, workspace.path(EXPORT_FOLDER)).save(name, model, replace=True)
+
+
+def import_model(workspace: Workspace, folder: str, display_name: str, replace: bool = False) -> str:
+    """Take in an exported model under a name of its own, and return its new folder.
+
+    An existing model of that name gives way only if `replace` is set.
+    """
+    model = LinearModels.load(workspace.spark, folder).renamed(display_name)
+    return workspace.models.save(display_name, model, replace=replace)
+
+
+def train_export_import(
+    workspace: Workspace, model_name: str, training: Source, display_name: str, replace: bool = False
+) -> Outcome:
+    """Train a model, export it and import the export under a display name.
+
+    The rows are the training cells with the probability from either copy, as proof that the
+    export lost nothing.
+    """
+    require(model_name=model_name, training=training, display_name=display_name)
+    run = workspace.new_run(model_name)
+    cells, features = _training_cells(workspace, training)
+    fit, model_folder = train_and_save(run, model_name, cells, features)
+    export_folder = export_model(workspace, model_name)
+    imported = LinearModels.load(workspace.spark, import_model(workspace, export_folder, display_name, replace))
+    for origin, model in (("trained", fit.model), ("imported", imported)):
+        cells = model.with_margin(cells).select(*cells.columns, sigmoid(F.col("margin")).alias(f"{origin}_probability"))
+    return Outcome(cells, run, model_folder, export_folder)
