@@ -1,5 +1,7 @@
 """Labels and model inputs from exported shop visits."""
 
+import functools
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +46,13 @@ def window_features(
     sessions: DataFrame, windows: Mapping[str, SuffixRange] = WINDOWS, unlabelled: str = "predict"
 ) -> DataFrame:
     """One row per session and window that holds it, from one scan. The `unlabelled` window hides the label."""
-    in_any = F.lit(False)
-    for window in windows.values():
-        in_any |= in_range(window)
+    in_any = functools.reduce(operator.or_, map(in_range, windows.values()))
     names = F.array(*[F.when(in_range(window), name) for name, window in windows.items()])
-    rows = sessions.where(in_any).select("session_id", purchase_label(), *session_features())
-    named = rows.select(F.explode(names).alias("window_name"), "*").dropna(subset="window_name")
+    named = (
+        sessions.where(in_any)
+        .select(F.explode(names).alias("window_name"), "session_id", purchase_label(), *session_features())
+        .dropna(subset="window_name")
+    )
     return named.withColumn("label", F.when(F.col("window_name") != unlabelled, F.col("label")))
 
 
