@@ -16,11 +16,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 def all_finite(floats: Column) -> Column:
     """Whether an ARRAY<FLOAT> has values and none is null, NaN or infinite; never null.
 
-    array_contains gives null when it finds no match but meets a null element. That spots nulls
-    inside generated code, which a lambda over every pixel would leave.
+    Two scans settle that inside generated code, which a lambda over every pixel would leave:
+    array_contains gives null when it meets a null but no match, and array_max ranks NaN highest.
     """
-    complete = ~F.array_contains(floats, F.lit(math.nan).cast("float"))
-    return F.coalesce(complete & (F.array_min(floats) > -math.inf) & (F.array_max(floats) < math.inf), F.lit(False))
+    has_floor = ~F.array_contains(floats, F.lit(-math.inf).cast("float"))
+    return F.coalesce(has_floor & (F.array_max(floats) < math.inf), F.lit(False))
 
 
 def all_up_to(shorts: Column, highest: Column | int) -> Column:
@@ -43,13 +43,3 @@ def one_hot(index: Column, classes: int) -> Column:
     """`classes` numbers, 1 at the index and 0 elsewhere; null for a null index."""
     zero = F.lit(0)
     return F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, classes - 1 - index))
-
-
-def count_reached(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many entries of a sorted array are at most the value, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))]
-
-    def advance(reached: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, reached + stride - 1) <= value, reached + stride).otherwise(reached)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

@@ -1,19 +1,16 @@
-"""Whole-image functions. Pixels run row by row from the top left, red, green and blue side by side."""
+"""Column functions on images. Pixels run row by row from the top left, red, green and blue side by side."""
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelmill.functions.arrays import all_up_to
-from modelmill.functions.kernels import kernel
-
-Size = tuple[int, int]
 
 
 def is_sound_image(pixels: Column, height: Column, width: Column) -> Column:
     """Whether the pixels fill the declared size with values from 0 to 255; never null."""
     expected = F.try_multiply(height.cast("bigint") * width, F.lit(3))
-    return F.coalesce((height >= 1) & (width >= 1) & (F.size(pixels) == expected), F.lit(False)) & all_up_to(pixels, 255)
+    fills_size = (height >= 1) & (width >= 1) & (F.size(pixels) == expected)
+    return F.coalesce(fills_size, F.lit(False)) & all_up_to(pixels, 255)
 
 
 def pack_colour(red: Column, green: Column, blue: Column) -> Column:
@@ -27,84 +24,26 @@ def unpack_colour(colour: Column) -> list[Column]:
     return [F.shiftright(colour, shift).bitwiseAND(0xFF).alias(name) for name, shift in shifts.items()]
 
 
-def _packed(pixels: np.ndarray) -> np.ndarray:
-    wide = pixels.astype(np.int32)
-    return wide[0::3] << 16 | wide[1::3] << 8 | wide[2::3]
-
-
-def _blend_rows(image: np.ndarray, rows: int) -> np.ndarray:
-    position = np.clip((np.arange(rows) + 0.5) * len(image) / rows - 0.5, 0, len(image) - 1)
-    above = position.astype(np.intp)
-    upper, lower = image[above], image[np.minimum(above + 1, len(image) - 1)]
-    return upper + (lower - upper) * (position - above)[:, None, None]
-
-
-def scaled_image(pixels: np.ndarray, width: int, size: Size) -> np.ndarray:
-    """One image at `size` (height, width) with values from 0 to 1: bilinear, without antialiasing."""
-    by_column = pixels.reshape(-1, width, 3).swapaxes(0, 1)
-    return _blend_rows(np.ascontiguousarray(_blend_rows(by_column, size[1]).swapaxes(0, 1)), size[0]) / 255
-
-
-def nearest_mask(classes: np.ndarray, width: int, size: Size) -> np.ndarray:
-    """One class mask at `size`. It takes the nearest pixel, because blending would invent classes."""
-    mask = classes.reshape(-1, width)
-    rows, columns = ((2 * np.arange(new) + 1) * old // (2 * new) for old, new in zip(mask.shape, size))
-    return mask[rows][:, columns]
-
+def pixel_starts(pixels: Column) -> Column:
+    """Where each pixel of a sound image starts."""
+    return F.sequence(F.lit(0), F.array_size(pixels) - 1, F.lit(3))
 
-@kernel("array<float>")
-def resize_and_scale(pixels, width, *, size: Size):
-    """The image at `size` with values from 0 to 1."""
-    return scaled_image(pixels, width, size).astype(np.float32).ravel()
 
+def colour_at(pixels: Column, start: Column) -> Column:
+    """The packed colour of one pixel."""
+    return pack_colour(pixels[start], pixels[start + 1], pixels[start + 2])
 
-@kernel("array<smallint>")
-def mirror_if(flipped, pixels, width):
-    """The image mirrored left to right where `flipped` is true, else unchanged."""
-    return (pixels.reshape(-1, width, 3)[:, ::-1].ravel() if flipped else pixels).astype(np.int16, copy=False)
 
+def mirror(pixels: Column, width: Column) -> Column:
+    """A sound image flipped left to right."""
+    row_length = width * 3
 
-@kernel("struct<colour: array<int>, pixels: array<bigint>>")
-def colour_counts(pixels):
-    """The distinct packed colours of an image, and how many pixels have each."""
-    return np.unique(_packed(pixels), return_counts=True)
+    def opposite_pixel(start: Column) -> Column:
+        return F.slice(pixels, start + row_length - 2 * (start % row_length) - 2, 3)
 
+    return F.flatten(F.transform(pixel_starts(pixels), opposite_pixel))
 
-@kernel("array<int>")
-def classes_by_colour(pixels, colours, classes):
-    """For every pixel, the class of the last of the packed `colours` that it has; 0 if none."""
-    if not len(colours):
-        return np.zeros(len(pixels) // 3, np.int32)
-    order = np.argsort(colours, kind="stable")
-    packed = _packed(pixels)
-    entry = order[np.searchsorted(colours[order], packed, side="right") - 1]
-    return np.where(colours[entry] == packed, classes[entry], 0).astype(np.int32)
 
-
-@kernel("array<float>")
-def interleave(*planes):
+def interleave(first: Column, *others: Column) -> Column:
     """Planes of equal length as one array with each pixel's values side by side."""
-    return np.stack(planes, axis=1).ravel()
-
-
-@kernel("struct<rgb: binary, class_numbers: array<int>>")
-def paint(labels, *, palette: np.ndarray):
-    """A label plane as RGB bytes, with the classes it uses. Labels outside the palette stay black."""
-    known = (labels >= 0) & (labels < len(palette)) & (labels == np.floor(labels))
-    numbers = np.where(known, labels, len(palette)).astype(np.intp)
-    with_black = np.vstack([palette, np.zeros(3, np.uint8)])
-    used = np.flatnonzero(np.bincount(numbers)[: len(palette)])
-    return with_black.take(numbers, axis=0).tobytes(), used.astype(np.int32)
-
-
-@kernel("array<smallint>")
-def byte_values(content):
-    """Bytes as numbers from 0 to 255."""
-    return np.frombuffer(content, np.uint8).astype(np.int16)
-
-
-@kernel("binary")
-def stretch_to_bytes(values):
-    """Values spread from 0 at the lowest to 255 at the highest; all 0 if they are equal."""
-    raised = values.astype(np.float64) - float(values.min())
-    return (raised / (raised.max() or 1.0) * 255).astype(np.uint8).tobytes()
+    return F.flatten(F.transform(first, lambda value, at: F.array(value, *[plane[at] for plane in others])))

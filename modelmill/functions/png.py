@@ -81,10 +81,22 @@ def _chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
 
-@kernel("binary")
-def encode_png(rgb, width):
-    """RGB bytes as a PNG file."""
-    rows = np.frombuffer(rgb, np.uint8).reshape(-1, width * 3)
+def _write_image(samples: np.ndarray, width: int) -> bytes:
+    rows = samples.reshape(-1, width * 3)
     header = struct.pack(HEADER_LAYOUT, width, len(rows), 8, RGB, 0, 0, 0)
     unfiltered = zlib.compress(np.hstack([np.zeros((len(rows), 1), np.uint8), rows]).tobytes())
     return SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", unfiltered) + _chunk(b"IEND", b"")
+
+
+@kernel("binary")
+def encode_png(rgb, width):
+    """RGB bytes as a PNG file."""
+    return _write_image(np.frombuffer(rgb, np.uint8), width)
+
+
+@kernel("binary")
+def encode_stretched_png(red, green, blue, width):
+    """Three planes as a PNG file, spread from 0 at their lowest value to 255 at their highest; black if flat."""
+    values = np.stack([red, green, blue], axis=1, dtype=np.float64)
+    values -= values.min()
+    return _write_image((values / (values.max() or 1.0) * 255).astype(np.uint8), width)

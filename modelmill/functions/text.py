@@ -15,8 +15,11 @@ FIRST_TOKEN_ID = 2
 
 def tokenise(text: Column) -> Column:
     """Lower-case A-Z, delete ASCII punctuation and split on ASCII white space."""
-    standard = F.translate(text, string.ascii_uppercase + string.punctuation, string.ascii_lowercase)
-    return F.array_remove(F.split(standard, r"[\t-\r ]"), "")
+    replaced = string.ascii_uppercase + string.whitespace
+    replacements = string.ascii_lowercase + " " * len(string.whitespace)
+    # Characters without a replacement are deleted.
+    standard = F.translate(text, replaced + string.punctuation, replacements)
+    return F.array_remove(F.split(standard, " "), "")
 
 
 def token_ids(tokens: Column, vocabulary: Sequence[str]) -> Column:

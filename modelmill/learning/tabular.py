@@ -1,5 +1,6 @@
 """Spark ML classifiers and regressors for flat tables with gaps and slips in them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +18,13 @@ from modelmill.functions.numbers import is_finite
 from modelmill.learning.features import Features
 from modelmill.learning.search import Budget, Trial, search
 from modelmill.operators.splits import DEFAULT_SEED, TRAINING, VALIDATION, only_split
+from modelmill.session import spread
 
 CLASSIFICATION, REGRESSION = "classification", "regression"
 MAX_CLASSES = 10_000
 MAX_CATEGORIES = 100_000
+# With fewer rows than this, a task of an iterative fit spends its time on being scheduled.
+MIN_TASK_ROWS = 5_000
 # Numbers are held within this many interquartile ranges of the middle half, which tames a misplaced decimal point.
 FENCE_WIDTH = 3
 
@@ -121,8 +125,8 @@ def _cleaned_number(name: str, quantiles: Sequence[float] | None) -> tuple[str,
     return cleaned, f"double(NOT ({cleaned} <=> {value}))"
 
 
-def _fit_preparation(training: DataFrame, features: Features) -> PipelineModel:
-    """Learn, from training rows alone, how to turn the feature columns into the vector `_features`."""
+def _fit_preparation(training: DataFrame, features: Features) -> tuple[PipelineModel, int]:
+    """Learn from the training rows how to turn the feature columns into the vector `_features`, and count them."""
     numbers = [F.col(name).cast("double") for name in features.numeric]
     row_count, quantiles, category_counts = training.agg(
         F.count("*"),
@@ -145,7 +149,7 @@ def _fit_preparation(training: DataFrame, features: Features) -> PipelineModel:
         stages.append(StringIndexer(inputCols=list(texts), outputCols=indices, handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCols=indices, outputCols=one_hots))
     stages.append(VectorAssembler(inputCols=[*inputs, *one_hots], outputCol="_features"))
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(training), row_count
 
 
 def search_tabular(
@@ -153,7 +157,7 @@ def search_tabular(
 ) -> list[Trial]:
     """Fit candidates on the examples with `split_name` training, and measure each on validation."""
     training, validation = only_split(examples, TRAINING), only_split(examples, VALIDATION)
-    preparation = _fit_preparation(training, features)
+    preparation, row_count = _fit_preparation(training, features)
     if task.is_classification:
         name = F.col(task.target).cast("string")
         classes = sorted(row[0] for row in collect_bounded(training.select(name).distinct(), MAX_CLASSES, "classes"))
@@ -162,8 +166,8 @@ def search_tabular(
         naming = [IndexToString(inputCol="_class", outputCol="_prediction", labels=classes)]
     else:
         label, outputs, naming = F.col(task.target).cast("double"), {"predictionCol": "_prediction"}, []
-    vectors = preparation.transform(training).select("_features", label).toDF("_features", "_label")
-    prepared = storage.checkpoint(vectors)
+    vectors = preparation.transform(spread(training, most_tasks=math.ceil(row_count / MIN_TASK_ROWS)))
+    prepared = storage.checkpoint(vectors.select("_features", label).toDF("_features", "_label"))
 
     def attempt(estimator: Estimator) -> tuple[TabularModel, float | None]:
         fitted = estimator.copy().setParams(featuresCol="_features", labelCol="_label", **outputs).fit(prepared)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.kernels import kernel
 from modelmill.functions.numbers import rate
-from modelmill.functions.pixels import Size
+from modelmill.functions.resizing import IMAGE_VALUE, MASK_VALUE, Size
 from modelmill.operators.ranking import label_counts, ranking_areas
 from modelmill.operators.skew import lookup
 from modelmill.sources.manifests import EDGES
@@ -35,15 +35,15 @@ def box_overlap(one: Column, other: Column) -> Column:
     return rate(width * height, _area(one) + _area(other) - width * height)
 
 
-@kernel("array<int>")
+@kernel("binary")
 def _dense_grid(cells, classes, *, size: Size):
-    grid = np.zeros(size[0] * size[1], np.int32)
+    grid = np.zeros(size[0] * size[1], MASK_VALUE)
     grid[cells] = classes
-    return grid
+    return grid.tobytes()
 
 
 def with_class_grid(images: DataFrame, boxes: DataFrame, size: Size) -> DataFrame:
-    """Add `labels`: for each grid cell of an image, the class of the smallest box over it, else 0."""
+    """Add the mask tensor `labels`: for each grid cell, the class of the smallest box over it, else 0."""
 
     def covered(low: str, high: str, cells: int) -> Column:
         first = F.least(F.floor(F.col(low) * cells + 0.5), F.lit(cells - 1))
@@ -78,10 +78,10 @@ def _regions(classes: np.ndarray) -> np.ndarray:
 
 
 @kernel(f"array<{DETECTION}>")
-def detect(inputs, *, model):
+def detect(image, *, model):
     """The box around every connected region that a pixel model gives one object class, most confident first."""
     height, width = model.encoder.size
-    probabilities = model.probabilities(inputs).reshape(-1, height, width)
+    probabilities = model.probabilities(np.frombuffer(image, IMAGE_VALUE)).reshape(-1, height, width)
     classes, certainty = probabilities.argmax(axis=0), probabilities.max(axis=0)
     regions, found = _regions(classes), []
     for region in np.unique(regions[classes > 0]):

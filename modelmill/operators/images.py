@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.naming import uri_bucket
-from modelmill.functions.pixels import Size, colour_counts, is_sound_image, resize_and_scale, unpack_colour
+from modelmill.functions.pixels import colour_at, is_sound_image, pixel_starts, unpack_colour
 from modelmill.functions.png import decode_png
+from modelmill.functions.resizing import Size, resize_and_scale
+from modelmill.session import spread
 
 CLASSIFIER_SIZE = (32, 32)
 
@@ -18,23 +20,27 @@ def sound_images(images: DataFrame) -> DataFrame:
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Every PNG file as an image, with `readable` false and nulls where it is broken."""
-    decoded = uploads.select("uri", decode_png("file_bytes").alias("image"))
+    decoded = spread(uploads).select("uri", decode_png("file_bytes").alias("image"))
     return decoded.select("uri", F.col("image").isNotNull().alias("readable"), "image.*")
 
 
 def scaled_images(images: DataFrame, size: Size = CLASSIFIER_SIZE) -> DataFrame:
     """The `scaled_pixels` of every sound image on the model's grid."""
-    return sound_images(images).select("uri", resize_and_scale("pixels", "width", size=size).alias("scaled_pixels"))
+    scaled = resize_and_scale("pixels", "width", size=size).alias("scaled_pixels")
+    return spread(sound_images(images)).select("uri", scaled)
 
 
-def _colours_of(images: DataFrame) -> DataFrame:
-    counted = images.select("uri", colour_counts("pixels").alias("counted")).select("uri", "counted.*")
-    return counted.select("uri", F.posexplode(F.arrays_zip("colour", "pixels")).alias("colour_no", "entry"))
+def _pixel_rows(images: DataFrame) -> DataFrame:
+    """One row per pixel, with its `start` and packed `colour` in place of the image's `pixels`."""
+    pixels = F.col("pixels")
+    unfolded = images.withColumn("start", F.explode(pixel_starts(pixels)))
+    return unfolded.withColumn("colour", colour_at(pixels, F.col("start"))).drop("pixels")
 
 
 def distinct_colours(images: DataFrame) -> DataFrame:
-    """Per sound image, each colour that occurs and its number of `pixels`. Nothing is shuffled."""
-    return _colours_of(sound_images(images)).select("uri", *unpack_colour(F.col("entry.colour")), "entry.pixels")
+    """Per sound image, each colour that occurs and its number of `pixels`."""
+    counts = _pixel_rows(sound_images(images)).groupBy("uri", "colour").agg(F.count("*").alias("pixels"))
+    return counts.select("uri", *unpack_colour(F.col("colour")), "pixels")
 
 
 def estimated_colours(images: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -43,11 +49,11 @@ def estimated_colours(images: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The estimate is a HyperLogLog sketch; 14 bits give a standard error of 0.8%.
     """
     return (
-        _colours_of(sound_images(images).withColumn("uri", uri_bucket(F.col("uri"))))
-        .groupBy(F.col("uri").alias("bucket"))
+        _pixel_rows(sound_images(images).select(uri_bucket(F.col("uri")).alias("bucket"), "pixels"))
+        .groupBy("bucket")
         .agg(
-            F.count_if(F.col("colour_no") == 0).alias("images"),
-            F.sum("entry.pixels").alias("pixels"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("entry.colour", sketch_bits)).alias("colours"),
+            F.count_if(F.col("start") == 0).alias("images"),
+            F.count("*").alias("pixels"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("colour", sketch_bits)).alias("colours"),
         )
     )

@@ -3,15 +3,14 @@
 The functions take *parsed* image_mask lines, as `examples.parsed_once` gives them.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.functions.kernels import kernel
 from modelmill.functions.numbers import random_share, total
-from modelmill.functions.pixels import Size, classes_by_colour, mirror_if, nearest_mask, pack_colour, scaled_image
-from modelmill.operators.examples import LINE_ORIGIN, OK, is_ok
+from modelmill.functions.pixels import colour_at, mirror, pack_colour, pixel_starts
+from modelmill.functions.resizing import Size, segmentation_example
+from modelmill.operators.examples import LINE_ORIGIN, OK, is_ok, require_all_ok
 from modelmill.operators.images import distinct_colours, sound_images
 from modelmill.operators.ordering import with_position
 from modelmill.operators.skew import lookup, prune_to_listed
@@ -45,9 +44,10 @@ def _with_image(lines: DataFrame, images: DataFrame, uri: str, role: str, how: s
 
 
 def _palettes(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per line, its packed colours and their classes in listed order.
+    """Per line, its `palette`: a map from packed colours to class numbers.
 
-    A name listed twice keeps its first position and its last colour.
+    A name listed twice keeps its first position and its last colour. Where names then share a
+    colour, the last one has it.
     """
     entries = items.select("line_id", F.posexplode("colours").alias("position", "entry")).select(
         "line_id",
@@ -61,16 +61,21 @@ def _palettes(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .groupBy("line_id", "class_name", "class_index")
         .agg(F.min("position").alias("position"), F.max_by("colour", "position").alias("colour"))
     )
-    return names.groupBy("line_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "colour", "class_index"))).alias("palette"),
-        F.bool_or(F.col("class_index").isNull()).alias("has_unknown_name"),
+    colours = names.groupBy("line_id", "colour").agg(
+        F.max_by("class_index", "position").alias("class_index"),
+        F.bool_or(names.class_index.isNull()).alias("has_unknown_name"),
+    )
+    return colours.groupBy("line_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("colour", "class_index"))).alias("palette"),
+        F.bool_or("has_unknown_name").alias("has_unknown_name"),
     )
 
 
-def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame, strict: bool = False) -> DataFrame:
     """Every line with its `status` and, if that is ok, the `height`, `width` and `class_mask` of its mask.
 
     Colours mean what the line's own list says, and a colour that it does not list is background.
+    Strict mode fails if any line is not ok.
     """
     with_palette = parsed.drop("colours").join(_palettes(parsed, vocabulary), "line_id", "left")
     status = (
@@ -80,7 +85,10 @@ def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame) ->
         .otherwise(OK)
     )
     checked = _with_image(with_palette, images, "mask_uri", "mask", "left", parsed).withColumn("status", status)
-    colours, classes = (F.coalesce(F.col("palette")[name], F.array()) for name in ("colour", "class_index"))
+    if strict:
+        require_all_ok(checked)
+    pixels, palette = F.col("mask_pixels"), F.col("palette")
+    classes = F.transform(pixel_starts(pixels), lambda start: F.coalesce(palette[colour_at(pixels, start)], F.lit(0)))
     return checked.select(
         *LINE_ORIGIN,
         "ml_use",
@@ -88,28 +96,23 @@ def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame) ->
         "status",
         F.when(is_ok(), F.col("mask_height")).alias("height"),
         F.when(is_ok(), F.col("mask_width")).alias("width"),
-        classes_by_colour(F.when(is_ok(), F.col("mask_pixels")), colours, classes).alias("class_mask"),
+        F.when(is_ok(), classes).alias("class_mask"),
     )
 
 
-@kernel("struct<image: array<float>, mask: array<int>, channel_means: array<double>, class_pixels: array<bigint>>")
-def _resized_example(pixels, width, class_mask, mask_width, *, size: Size, classes: int):
-    image, mask = scaled_image(pixels, width, size).ravel(), nearest_mask(class_mask, mask_width, size).ravel()
-    means = [image[channel::3].mean() for channel in range(3)]
-    return image.astype(np.float32), mask, means, np.bincount(mask, minlength=classes)
-
-
 def segmentation_lines(
     parsed: DataFrame, images: DataFrame, vocabulary: DataFrame, size: Size = SEGMENTATION_SIZE
 ) -> DataFrame:
     """Every line with its `status` and, if that is ok, its scaled `image` and class `mask` at `size`.
 
-    `channel_means` and `class_pixels` describe each example, so that a dataset can be checked
-    without reading its pixels again.
+    Both are raw tensors, row by row. `channel_means` and `class_pixels` describe each example, so
+    that a dataset can be checked without reading them again.
     """
     joined = _with_image(class_masks(parsed, images, vocabulary), images, "uri", "photo", "left", parsed)
     status = F.when(is_ok() & F.col("photo_width").isNull(), "missing_image").otherwise(F.col("status"))
-    example = _resized_example("photo_pixels", "photo_width", "class_mask", "width", size=size, classes=vocabulary.count())
+    example = segmentation_example(
+        "photo_pixels", "photo_width", "class_mask", "width", size=size, classes=vocabulary.count()
+    )
     lines = joined.withColumns({"status": status, "image_uri": F.col("uri"), "example": example})
     return lines.select(*LINE_ORIGIN, "ml_use", "image_uri", "status", "example.*")
 
@@ -123,9 +126,15 @@ def flipped_pairs(parsed: DataFrame, images: DataFrame, epoch: int, seed: int =
     """The training photos and colour masks of one epoch. One coin mirrors both, or neither."""
     training = parsed.where(F.col("well_formed") & (F.col("ml_use") == TRAINING)).select("line_id", "uri", "mask_uri")
     with_mask = _with_image(training, images, "mask_uri", "mask", "inner", training)
-    pairs = _with_image(with_mask, images, "uri", "image", "inner", training).withColumn("flipped", is_flipped(epoch, seed))
-    mirrored = [mirror_if("flipped", f"{role}_pixels", f"{role}_width").alias(f"{role}_pixels") for role in ("image", "mask")]
-    return pairs.select("line_id", F.col("uri").alias("image_uri"), "mask_uri", "flipped", *mirrored)
+    pairs = _with_image(with_mask, images, "uri", "image", "inner", training)
+
+    def as_seen(role: str) -> Column:
+        pixels, width = F.col(f"{role}_pixels"), F.col(f"{role}_width")
+        return F.when(F.col("flipped"), mirror(pixels, width)).otherwise(pixels).alias(f"{role}_pixels")
+
+    return pairs.withColumn("flipped", is_flipped(epoch, seed)).select(
+        "line_id", F.col("uri").alias("image_uri"), "mask_uri", "flipped", as_seen("image"), as_seen("mask")
+    )
 
 
 def mask_colours(parsed: DataFrame, images: DataFrame) -> DataFrame:

@@ -11,26 +11,38 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.functions.arrays import count_reached
 from modelmill.operators.skew import max_parts, min_group_rows
 
 SAMPLES_PER_SLICE = 20
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Column) -> Column | None:
-    """An expression that never falls along (keys, order); None if no group needs to be cut."""
+def with_count_reached(rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int) -> DataFrame:
+    """Add how many entries of a sorted array are at most the value.
+
+    This is a binary search with one projection per step, so that it runs as generated code.
+    """
+    counted = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_length.bit_length())):
+        further = F.col(name) + (1 << bit)
+        counted = counted.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(F.col(name)))
+    return counted
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Column, sized_by: DataFrame) -> DataFrame | None:
+    """Add a `_slice` number that never falls along (keys, order); None if no group needs to be cut."""
     spark = rows.sparkSession
-    largest, row_count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    largest, row_count = sized_by.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     slice_rows = max(min_group_rows(spark), (row_count or 0) / max_parts(spark))
     if (largest or 0) <= slice_rows:
         return None
     place = F.struct(*keys, order.alias("_order"))
     stride = int(min(SAMPLES_PER_SLICE, slice_rows))
-    sample = rows.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    sample = sized_by.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(place)).alias("places"))
     cuts = F.filter("places", lambda _, index: index % stride == stride - 1)
     # The cuts become a constant of the plan, so every task and every retry sees the same ones.
     text, length = sample.select(F.to_json(cuts), F.size(cuts)).first()
-    return count_reached(F.sort_array(F.from_json(F.lit(text), sample.schema["places"].dataType)), place, length)
+    fixed_cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["places"].dataType))
+    return with_count_reached(rows, "_slice", fixed_cuts, place, length)
 
 
 def _with_earlier(
@@ -43,7 +55,7 @@ def _with_earlier(
     sized_by: DataFrame | None,
 ) -> DataFrame:
     """Add `earlier_NAME` over the group's rows before this one, and `total_NAME` over all of them."""
-    slice_number = _slice_number(rows if sized_by is None else sized_by, keys, order)
+    sliced = _with_slice(rows, keys, order, rows if sized_by is None else sized_by)
 
     def scans(partition: Sequence[str], along: Column, inputs: Mapping[str, Column], prefix: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(along)
@@ -54,10 +66,10 @@ def _with_earlier(
             for reach, end in frames.items()
         }
 
-    if slice_number is None:
+    if sliced is None:
         return rows.withColumns(scans(keys, order, values, ""))
 
-    sliced, slice_keys = rows.withColumn("_slice", slice_number), [*keys, "_slice"]
+    slice_keys = [*keys, "_slice"]
     summaries = sliced.groupBy(*slice_keys).agg(*[aggregate(value).alias(name) for name, value in values.items()])
     across = scans(keys, F.col("_slice"), {name: F.col(name) for name in values}, "_across_")
     # Only groups that a cut runs through need carrying: at most two rows for each cut.

@@ -3,7 +3,6 @@
 import functools
 import operator
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from modelmill import storage
 from modelmill.errors import fail_on_any
 from modelmill.functions.arrays import all_finite, constant_array
 from modelmill.functions.numbers import total, whole_quotient
-from modelmill.functions.pixels import interleave, paint
+from modelmill.functions.pixels import interleave
 from modelmill.operators.skew import lookup
 from modelmill.session import local_frame
 from modelmill.sources.manifests import CHANNELS
@@ -37,7 +36,7 @@ LEGEND = {
     "snowandice": "b15928",
     "unknown": "000000",
 }
-PALETTE = np.array([list(bytes.fromhex(colour)) for colour in LEGEND.values()], np.uint8)
+UNPAINTED = "000000"
 
 WRONG_SHAPE, BAD_VALUES, SOUND = CONDITIONS = ("wrong_shape", "bad_values", "sound")
 
@@ -96,7 +95,8 @@ def labellings(patches: DataFrame) -> DataFrame:
 
 def training_examples(patches: DataFrame) -> DataFrame:
     """Both labellings of every sound patch, with its bands interleaved once as `image`."""
-    stacked = sound_patches(patches).select("patch_id", "side", interleave(*BANDS).alias("image"), *LABEL_PLANES)
+    image = interleave(*map(F.col, BANDS)).alias("image")
+    stacked = sound_patches(patches).select("patch_id", "side", image, *LABEL_PLANES)
     return _per_annotator(stacked).select("patch_id", "annotator", "side", "image", "mask")
 
 
@@ -126,15 +126,34 @@ def annotator_confusion(patches: DataFrame) -> DataFrame:
 
 def legend_entries(class_numbers: Column) -> Column:
     """The name and colour bytes of each class number."""
-    entries = [{"name": name, **dict(zip(CHANNELS, colour.tolist()))} for name, colour in zip(LEGEND, PALETTE)]
+    entries = [{"name": name, **dict(zip(CHANNELS, bytes.fromhex(colour)))} for name, colour in LEGEND.items()]
     legend = constant_array(entries, "struct<name: string, red: int, green: int, blue: int>")
     return F.transform(class_numbers, lambda number: legend[number])
 
 
+def _by_label(values: list, value_type: str) -> Column:
+    """A map from each legend number, as label planes hold it, to one of the values."""
+    return F.map_from_arrays(constant_array(range(len(LEGEND)), "float"), constant_array(values, value_type))
+
+
 def with_painted_mask(rows: DataFrame) -> DataFrame:
-    """Add a labelling's mask as `rgb` bytes in legend colours, their `mask_md5` and the classes it uses."""
-    painted = rows.withColumn("painting", paint("mask", palette=PALETTE)).select(*rows.columns, "painting.*")
-    return painted.withColumns({"class_names": legend_entries(F.col("class_numbers"))["name"], "mask_md5": F.md5("rgb")})
+    """Add a labelling's mask in legend colours, its `mask_md5`, and the classes that it uses.
+
+    The colours come as `rgb` bytes and as `painted` numbers; Spark computes only what is used.
+    A label that is not exactly a legend number stays black.
+    """
+    hex_of = _by_label(list(LEGEND.values()), "string")
+    channels_of = _by_label([list(bytes.fromhex(colour)) for colour in LEGEND.values()], "array<smallint>")
+    number_of = _by_label(list(range(len(LEGEND))), "int")
+    black = constant_array(bytes.fromhex(UNPAINTED), "smallint")
+    used = F.transform(F.array_distinct("mask"), lambda label: number_of[label])
+    pictures = {
+        "rgb": F.unhex(F.array_join(F.transform("mask", lambda label: hex_of[label]), "", UNPAINTED)),
+        "painted": F.flatten(F.transform("mask", lambda label: F.coalesce(channels_of[label], black))),
+        "class_numbers": F.array_intersect(F.map_values(number_of), used),
+    }
+    summaries = {"class_names": legend_entries(F.col("class_numbers"))["name"], "mask_md5": F.md5("rgb")}
+    return rows.withColumns(pictures).withColumns(summaries)
 
 
 def mask_register(patches: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from modelmill import storage
 from modelmill.errors import SettingsError, require_positive
-from modelmill.functions.arrays import constant_array, count_reached
+from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import rate, total
-from modelmill.operators.ordering import with_running_sums
+from modelmill.operators.ordering import with_count_reached, with_running_sums
 from modelmill.operators.skew import lookup
 
 COUNTS = ("positives", "negatives")
@@ -98,8 +98,8 @@ def _points_at_steps(cases: DataFrame, grids: DataFrame, keys: Sequence[str], st
     Each case falls into the bin of the last threshold it reaches, so no case is repeated per
     threshold and the window sees at most steps + 1 rows of a key.
     """
-    last_reached = count_reached(F.col("thresholds"), F.col("score"), steps) - 1
-    binned = cases.select(*keys, last_reached.alias("step"), *COUNTS)
+    placed = with_count_reached(cases, "reached", F.col("thresholds"), F.col("score"), steps)
+    binned = placed.select(*keys, (F.col("reached") - 1).alias("step"), *COUNTS)
     every_step = grids.select(*keys, F.posexplode("thresholds").alias("step", "threshold"))
     bins = (
         binned.unionByName(every_step, allowMissingColumns=True)

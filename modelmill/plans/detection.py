@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelmill import storage
 from modelmill.errors import NothingToTrainOn, collect_bounded
 from modelmill.functions.arrays import constant_array
-from modelmill.functions.pixels import Size, resize_and_scale
+from modelmill.functions.resizing import Size, image_tensor
 from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.search import Budget, best_trial, leaderboard, search
 from modelmill.learning.softmax import Schedule, SoftmaxModel, Training, deal_shards, train_softmax
@@ -59,7 +59,7 @@ def _prepare(dataset: Dataset, images: DataFrame, size: Size, fractions: Fractio
     boxes = annotated.withColumn("class_index", label_index(labels) + 1)
 
     stored = prune_to_listed(sound_images(images).withColumnRenamed("uri", "image_uri"), distinct, "image_uri")
-    scaled = stored.select("image_uri", resize_and_scale("pixels", "width", size=size).alias("inputs"))
+    scaled = stored.select("image_uri", image_tensor("pixels", "width", size=size).alias("inputs"))
     listed = scaled.join(distinct.select("image_uri").distinct(), "image_uri", "left_semi")
     examples = with_class_grid(listed.withColumn("split_name", split), boxes.dropna(subset="class_index"), size)
     return _Annotated(boxes, storage.checkpoint(examples), [BACKGROUND, *labels])

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.errors import SettingsError
+from modelmill.errors import SettingsError, require
 from modelmill.operators import examples
 from modelmill.operators.examples import FLOWER_CLASSES, OK, is_ok
 from modelmill.plans.workspace import Run, Workspace
 from modelmill.sources.datasets import Dataset, DatasetInfo
-from modelmill.sources.exports import read_export
+from modelmill.sources.exports import ExportFormat, read_formatted
 from modelmill.sources.manifests import IMAGE_BOX, IMAGE_CLASS, IMAGE_MASK
 
 TABULAR = "tabular"
@@ -86,12 +86,18 @@ def import_table(
     name: str,
     *,
     table: str | None = None,
-    files: str | None = None,
+    files: Sequence[str] = (),
+    schema: str | None = None,
+    file_format: ExportFormat = ExportFormat(),
     split_column: str | None = None,
     item_labels: ItemLabels = None,
 ) -> Dataset:
-    """Register a catalog table, or a folder of exported files, as a tabular dataset."""
+    """Register a catalog table, or files of a declared schema and format, as a tabular dataset."""
     if bool(table) == bool(files):
         raise SettingsError("give exactly one of a table and files")
-    rows = workspace.spark.table(table) if table else read_export(workspace.spark, files)
+    if table:
+        rows = workspace.spark.table(table)
+    else:
+        require(schema=schema)
+        rows = read_formatted(workspace.spark, files, file_format, schema)
     return workspace.datasets.register(name, rows, DatasetInfo(name, TABULAR, dict(item_labels or {}), split_column))

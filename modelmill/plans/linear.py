@@ -19,7 +19,6 @@ from modelmill.sources.catalog import Source, check_destination, write_table
 from modelmill.sources.models import ModelStore
 
 MODEL = ["model_name"]
-SESSION_FEATURES = Features(numeric=("pageviews",), categorical=("os", "is_mobile", "country"))
 # Enough of a ridge to keep a category with a handful of rows from getting an extreme weight.
 DEFAULT_L2 = 1e-3
 EXPORT_FOLDER = "exported_model"
@@ -30,12 +29,17 @@ def probability_cases(margins: DataFrame) -> DataFrame:
     return margins.withColumn("score", sigmoid(F.col("score")))
 
 
+def full_roc_curve(margins: DataFrame) -> DataFrame:
+    """A point at every distinct margin of each model, with the margin's probability as `threshold`."""
+    return ranking.roc_curve(margins, MODEL).withColumn("threshold", sigmoid(F.col("threshold")))
+
+
 def _classifier_tables(
     models: LinearModels, cells: DataFrame, thresholds: Sequence[float] | None = None
 ) -> dict[str, DataFrame]:
     margins = storage.checkpoint(models.margin_cases(cells))
     cases, names = probability_cases(margins), models.name_rows()
-    curve = ranking.roc_at_thresholds(cases, names, thresholds) if thresholds else ranking.roc_curve(cases, MODEL)
+    curve = ranking.roc_at_thresholds(cases, names, thresholds) if thresholds else full_roc_curve(margins)
     return {
         "metrics": evaluation.named_metrics(evaluation.classifier_metrics(margins, MODEL), MODEL),
         "confusion_matrix": evaluation.matrix_records(evaluation.wide_confusion(margins, names), MODEL),

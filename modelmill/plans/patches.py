@@ -2,19 +2,25 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.functions.pixels import interleave, stretch_to_bytes
-from modelmill.functions.png import encode_png
+from modelmill.functions.png import encode_png, encode_stretched_png
+from modelmill.operators import masks
 from modelmill.operators import patches as patch_steps
+from modelmill.operators.examples import parsed_once
+from modelmill.operators.images import decode_uploads
 from modelmill.operators.splits import DEFAULT_SEED, TRAIN_FILES, TRAINING, split_files, with_file_split
 from modelmill.plans.imports import import_masks
 from modelmill.plans.workspace import Run, Workspace
+from modelmill.session import spread
 from modelmill.sources.datasets import Dataset
 from modelmill.sources.manifests import IMAGE_MASK, mask_line, read_manifests
-from modelmill.sources.objects import write_objects
+from modelmill.sources.objects import read_binary_objects, write_objects
+
+# Images are dealt to this many folders, so that no single listing or key prefix has to bear them all.
+IMAGE_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -28,14 +34,15 @@ class Conversion:
 
 def _png_files(patches: DataFrame, chosen: DataFrame) -> DataFrame:
     """The photo and the painted mask of each chosen labelling, as rows of `uri` and `file_bytes`."""
+    targets = chosen.select("patch_id", "annotator", "image_uri", "mask_uri")
+    labellings = patch_steps.labellings(spread(patches)).join(targets, ["patch_id", "annotator"])
+    files = {"image_uri": encode_stretched_png(*patch_steps.BANDS, "side"), "mask_uri": encode_png("rgb", "side")}
+    both = [F.struct(F.col(uri).alias("uri"), content.alias("file_bytes")) for uri, content in files.items()]
+    return patch_steps.with_painted_mask(labellings).select(F.inline(F.array(*both)))
 
-    def png_file(uri: str, rgb: Column) -> Column:
-        return F.struct(F.col(uri).alias("uri"), encode_png(rgb, "side").alias("file_bytes"))
 
-    targets = chosen.select("patch_id", "annotator", "image_uri", "mask_uri")
-    painted = patch_steps.with_painted_mask(patch_steps.labellings(patches).join(targets, ["patch_id", "annotator"]))
-    photo = stretch_to_bytes(interleave(*patch_steps.BANDS))
-    return painted.select(F.inline(F.array(png_file("image_uri", photo), png_file("mask_uri", F.col("rgb")))))
+def _written_lines(run: Run) -> DataFrame:
+    return read_manifests(run.workspace.spark, {TRAINING: run.path("manifest")}, IMAGE_MASK)
 
 
 def convert_patches(
@@ -45,6 +52,7 @@ def convert_patches(
     train_share: float = 0.8,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
+    image_folders: int = IMAGE_FOLDERS,
 ) -> Conversion:
     """Write the training labellings whose mask is not a duplicate, and register them as a dataset.
 
@@ -56,7 +64,8 @@ def convert_patches(
     register = patch_steps.mask_register(patches)
     duplicates = patch_steps.duplicate_masks(register, strict)
 
-    stem = F.concat_ws("_", F.lit(storage.qualified(spark, run.path("images", "patch"))), "patch_id", "annotator")
+    root, lot = F.lit(storage.qualified(spark, run.path("images"))), F.pmod(F.xxhash64("patch_id"), F.lit(image_folders))
+    stem = F.format_string("%s/%d/patch_%d_%d", root, lot, "patch_id", "annotator")
     written_stem = F.when((F.col("ml_use") == TRAIN_FILES) & ~F.col("is_duplicate"), stem)
     uris = {"image_uri": F.concat(written_stem, F.lit(".png")), "mask_uri": F.concat(written_stem, F.lit("_mask.png"))}
     placed = with_file_split(register, split_files(checked, train_share, seed), "patch_id").withColumns(uris)
@@ -68,5 +77,20 @@ def convert_patches(
     colours = patch_steps.legend_entries(F.col("class_numbers"))
     manifest = chosen.select(mask_line(F.col("image_uri"), F.col("mask_uri"), colours, F.col("ml_use")))
     manifest.write.text(run.path("manifest"))
-    imported = import_masks(workspace, name, read_manifests(spark, {TRAINING: run.path("manifest")}, IMAGE_MASK))
+    imported = import_masks(workspace, name, _written_lines(run))
     return Conversion(labellings.withColumn("class_names", colours["name"]), run, imported.dataset)
+
+
+def written_class_balance(run: Run) -> DataFrame:
+    """Per class of a converted dataset: the lines that list it and its `pixels`, counted from the files.
+
+    Manifest and masks are read the way a trainer reads them, so this also proves that they are
+    usable: a mask that is missing or broken is an error.
+    """
+    spark = run.workspace.spark
+    parsed = parsed_once(_written_lines(run), IMAGE_MASK)
+    vocabulary = storage.checkpoint(masks.class_vocabulary(parsed))
+    files = read_binary_objects(spark, run.path(), names="*_mask.png")
+    recoloured = masks.class_masks(parsed, storage.checkpoint(decode_uploads(files)), vocabulary, strict=True)
+    counts = recoloured.select(F.explode_outer("class_mask").alias("class_index")).groupBy("class_index").count()
+    return vocabulary.join(counts.withColumnRenamed("count", "pixels"), "class_index", "left").fillna({"pixels": 0})

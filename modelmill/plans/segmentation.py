@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.errors import collect_bounded
-from modelmill.functions.pixels import Size
+from modelmill.functions.resizing import Size
 from modelmill.learning.encoders import PixelEncoder
-from modelmill.learning.softmax import Schedule, deal_shards, train_softmax
+from modelmill.learning.softmax import Schedule, stored_shards, train_softmax
 from modelmill.operators import masks
 from modelmill.operators.examples import is_ok, parsed_once
 from modelmill.operators.splits import TEST, predefined_split
@@ -19,8 +19,15 @@ from modelmill.sources.models import ModelStore
 MAX_PIXEL_CLASSES = 1000
 PIXEL_METRICS = ("loss", "accuracy", "IoU")
 UNUSABLE = "unusable"
-# A row holds a whole image. Small row groups keep the batches of later readers small too.
-WIDE_ROW_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 8}
+# A row holds a whole image. Small row groups keep the batches of later readers small too, and
+# dictionaries or minimum and maximum values of tensors would only take time.
+WIDE_ROW_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 8,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled#image": False,
+    "parquet.column.statistics.enabled#mask": False,
+}
 
 
 def write_examples(
@@ -59,7 +66,7 @@ def train_segmenter(
     spark, run = workspace.spark, workspace.new_run(name)
     examples, vocabulary = write_examples(run, lines, images, size)
     classes = collect_bounded(vocabulary.select("class_index", "class_name"), MAX_PIXEL_CLASSES, "mask classes")
-    shards = deal_shards(examples.withColumnsRenamed({"image": "inputs", "mask": "labels"}), "line_id", schedule.seed)
+    shards = stored_shards(examples.withColumnsRenamed({"image": "inputs", "mask": "labels"}), "line_id", schedule.seed)
     training = train_softmax(shards, PixelEncoder(size), [class_name for _, class_name in sorted(classes)], schedule)
 
     confusion = write_results(spark, training, results or ResultLocations.under(run.path()), PIXEL_METRICS)

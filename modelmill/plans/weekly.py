@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.errors import SettingsError
-from modelmill.functions.arrays import constant_array, count_reached
+from modelmill.functions.arrays import constant_array
 from modelmill.learning.linear import LinearModels, feature_cells, fit_logistic
 from modelmill.operators.gates import is_accepted
+from modelmill.operators.ordering import with_count_reached
 from modelmill.operators.ranking import ranking_areas, summed_counts
-from modelmill.operators.sessions import TRAIN_WINDOW, purchase_label, session_features
-from modelmill.plans.purchase import DEFAULT_L2, MODEL, SESSION_FEATURES
+from modelmill.operators.sessions import SESSION_FEATURES, TRAIN_WINDOW, purchase_label, session_features
+from modelmill.plans.linear import DEFAULT_L2, MODEL
 from modelmill.plans.workspace import Workspace
 from modelmill.session import concurrently, local_frame
 from modelmill.sources.models import ModelStore
@@ -53,10 +54,10 @@ def _weekly_cells(sessions: DataFrame, train_from: str, days: list[date]) -> Dat
     """
     starts = [_suffix(day - WEEK) for day in days]
     suffix = F.col("suffix")
-    week = count_reached(constant_array(starts, "string"), suffix, len(starts)) - 1
-    rows = sessions.where((suffix >= min(train_from, starts[0])) & (suffix < _suffix(days[-1]))).select(
-        week.alias("week"), (suffix >= train_from).alias("trainable"), purchase_label(), *session_features()
-    )
+    in_reach = sessions.where((suffix >= min(train_from, starts[0])) & (suffix < _suffix(days[-1])))
+    placed = with_count_reached(in_reach, "weeks_begun", constant_array(starts, "string"), suffix, len(starts))
+    week, trainable = (F.col("weeks_begun") - 1).alias("week"), (suffix >= train_from).alias("trainable")
+    rows = placed.select(week, trainable, purchase_label(), *session_features())
     return feature_cells(rows, ("week", "trainable", *SESSION_FEATURES.names))
 
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.functions.pixels import byte_values
 from modelmill.operators import patches, splits
-from modelmill.plans.patches import convert_patches
+from modelmill.plans.patches import convert_patches, written_class_balance
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.tables import read_table
 
@@ -43,7 +42,7 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_paint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelling in legend colours, with the classes that it uses."""
     painted = patches.with_painted_mask(patches.labellings(_patches(spark, data_dir)))
-    return painted.select("patch_id", "annotator", byte_values("rgb").alias("painted"), "class_numbers", "class_names")
+    return painted.select("patch_id", "annotator", "painted", "class_numbers", "class_names")
 
 
 def duplicate_masks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +63,8 @@ def patch_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labellings = convert_patches(Workspace.scratch(spark), _patches(spark, data_dir)).rows
     origin = ("patch_id", "annotator", "source_file", "ml_use")
     return labellings.select(*origin, "mask_md5", "class_names", "is_duplicate", "image_uri", "mask_uri")
+
+
+def patch_dataset_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the patches, read manifest and PNG masks back from their files, and count each class's pixels."""
+    return written_class_balance(convert_patches(Workspace.scratch(spark), _patches(spark, data_dir)).run)

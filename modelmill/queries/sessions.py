@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from modelmill.learning.linear import LOGISTIC, LinearModels, feature_cells
 from modelmill.operators import evaluation, ranking, sessions
-from modelmill.operators.sessions import EVALUATE_WINDOW, PREDICT_WINDOW, TRAIN_WINDOW
-from modelmill.plans import purchase, weekly
-from modelmill.plans.purchase import MODEL, SESSION_FEATURES
+from modelmill.operators.sessions import EVALUATE_WINDOW, PREDICT_WINDOW, SESSION_FEATURES, TRAIN_WINDOW
+from modelmill.plans import linear, weekly
+from modelmill.plans.linear import MODEL
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.catalog import Source
 from modelmill.sources.shards import SuffixRange, read_shards, write_shards
@@ -55,14 +55,14 @@ def session_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored model predicts for the newest sessions at a threshold of 0.5, read from the written table."""
-    table = purchase.predict_to_table(stored_models(spark, data_dir), _to_score(spark, data_dir))
+    table = linear.predict_to_table(stored_models(spark, data_dir), _to_score(spark, data_dir))
     return spark.table(table).select("model_name", *PREDICTION_COLUMNS)
 
 
 def session_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier metrics of each stored model on the held-out sessions."""
     run = Workspace.scratch(spark).new_run("evaluate")
-    return purchase.record_metrics(run, stored_models(spark, data_dir), _labelled(spark, data_dir, EVALUATE_WINDOW))
+    return linear.record_metrics(run, stored_models(spark, data_dir), _labelled(spark, data_dir, EVALUATE_WINDOW))
 
 
 def session_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,20 @@ def session_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_roc_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC points of each stored model on the held-out sessions, at thresholds 0.00 to 0.99."""
     models = stored_models(spark, data_dir)
-    cases = purchase.probability_cases(models.margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW)))
+    cases = linear.probability_cases(models.margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW)))
     return ranking.roc_at_thresholds(cases, models.name_rows(), ranking.threshold_range(0, 0.99, 0.01))
 
 
+def session_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full ROC curve of each stored model on the held-out sessions, with a point at each distinct margin."""
+    margins = stored_models(spark, data_dir).margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW))
+    return linear.full_roc_curve(checkpoint(margins))
+
+
 def session_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of an unpenalised purchase model, with the number of sessions behind each."""
     run = Workspace.scratch(spark).new_run("purchase")
-    fit, _ = purchase.train_and_save(run, "purchase", _cells(spark, data_dir, TRAIN_WINDOW), SESSION_FEATURES, l2=0.0)
+    fit, _ = linear.train_and_save(run, "purchase", _cells(spark, data_dir, TRAIN_WINDOW), SESSION_FEATURES, l2=0.0)
     return fit.terms.withColumnRenamed("examples", "sessions")
 
 
@@ -92,14 +98,14 @@ def session_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on eleven months of sessions, evaluate on the next, and predict purchases for the newest."""
     training, held_out = (_labelled(spark, data_dir, window) for window in (TRAIN_WINDOW, EVALUATE_WINDOW))
     newest = _to_score(spark, data_dir)
-    outcome = purchase.train_evaluate_predict(Workspace.scratch(spark), "purchase", training, held_out, newest)
+    outcome = linear.train_evaluate_predict(Workspace.scratch(spark), "purchase", training, held_out, newest)
     return outcome.rows.select(*PREDICTION_COLUMNS)
 
 
 def session_model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each combination of features in the training window, scored by a trained model and by its imported export."""
     training = _labelled(spark, data_dir, TRAIN_WINDOW)
-    outcome = purchase.train_export_import(Workspace.scratch(spark), "purchase", training, "purchase-imported")
+    outcome = linear.train_export_import(Workspace.scratch(spark), "purchase", training, "purchase-imported")
     return outcome.rows.select(
         *FEATURE_COLUMNS,
         (F.col("positives") + F.col("negatives")).alias("sessions"),

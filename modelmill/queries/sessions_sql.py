@@ -29,6 +29,11 @@ scored AS (
 _HELD_OUT = f"""{SCORED},
 held_out AS (SELECT * FROM scored WHERE suffix BETWEEN '20170701' AND '20170801')"""
 
+_COUNTS_WITH_RATES = """
+SELECT *, coalesce(true_positives / nullif(true_positives + false_negatives, 0), 0) AS recall,
+       coalesce(false_positives / nullif(false_positives + true_negatives, 0), 0) AS false_positive_rate
+FROM counts"""
+
 SHARD_COUNTS = """
 SELECT suffix, count(*) AS row_count, count(DISTINCT session_id) AS sessions, count(DISTINCT visitor_id) AS visitors
 FROM web_sessions WHERE suffix BETWEEN '20160801' AND '20170630' GROUP BY suffix"""
@@ -86,6 +91,15 @@ counts AS (
            count(*) FILTER (label = 0 AND probability < step / 100) AS true_negatives,
            count(*) FILTER (label = 1 AND probability < step / 100) AS false_negatives
     FROM steps LEFT JOIN held_out USING (model_name) GROUP BY model_name, step)
-SELECT *, coalesce(true_positives / nullif(true_positives + false_negatives, 0), 0) AS recall,
-       coalesce(false_positives / nullif(false_positives + true_negatives, 0), 0) AS false_positive_rate
-FROM counts"""
+{_COUNTS_WITH_RATES}"""
+
+FULL_ROC_CURVES = f"""WITH {_HELD_OUT},
+counts AS (
+    SELECT DISTINCT ON (model_name, margin) model_name, probability AS threshold,
+           count(*) FILTER (label = 1) OVER downwards AS true_positives,
+           count(*) FILTER (label = 0) OVER downwards AS false_positives,
+           count(*) FILTER (label = 0) OVER whole_model - false_positives AS true_negatives,
+           count(*) FILTER (label = 1) OVER whole_model - true_positives AS false_negatives
+    FROM held_out
+    WINDOW whole_model AS (PARTITION BY model_name), downwards AS (PARTITION BY model_name ORDER BY margin DESC))
+{_COUNTS_WITH_RATES}"""

@@ -1,5 +1,6 @@
 """Spark sessions for the library's jobs, and what the jobs ask of a session."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scanned: DataFrame, most_tasks: float = math.inf) -> DataFrame:
+    """Scanned rows dealt to all cores, if their files are too small to keep half of them busy.
+
+    This is for work that costs far more than its input's size suggests. Large inputs are not shuffled.
+    """
+    tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, most_tasks)
+    return scanned.repartition(tasks) if 0 < 2 * scanned.rdd.getNumPartitions() <= tasks else scanned
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a small DataFrame whose size the planner knows and that needs no Python task to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

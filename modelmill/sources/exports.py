@@ -1,6 +1,7 @@
 """Export tables as files that read back without loss."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -100,14 +101,21 @@ def export_table(rows: DataFrame, destination: str, file_format: ExportFormat =
     return destination
 
 
-def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """Read exported files with the schema that was declared for them; nothing is inferred."""
-    description = storage.read_json(spark, storage.join(location, DESCRIPTION_FILE))
-    file_format = ExportFormat(**description["format"])
-    options = file_format.options()
+def read_formatted(
+    spark: SparkSession, patterns: Sequence[str], file_format: ExportFormat, schema: StructType | str
+) -> DataFrame:
+    """Files, folders or glob patterns of one format as a table. A row that does not fit the schema is an error."""
+    options = {**file_format.options(), "mode": "FAILFAST"}
     if file_format.name == "csv":
         # With a null word that occurs nowhere, only empty fields without quotes are read as null.
         options["nullValue"] = uuid.uuid4().hex
-    rows = spark.read.load(location, file_format.name, StructType.fromJson(description["stored_schema"]), **options)
-    times = [field for field in StructType.fromJson(description["schema"]) if field.dataType.typeName() in _TIME_TYPES]
-    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in times})
+    return spark.read.load(list(patterns), file_format.name, schema, **options)
+
+
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """Read exported files with the schema that was declared for them; nothing is inferred."""
+    description = storage.read_json(spark, storage.join(location, DESCRIPTION_FILE))
+    schema, stored_schema = (StructType.fromJson(description[key]) for key in ("schema", "stored_schema"))
+    rows = read_formatted(spark, [location], ExportFormat(**description["format"]), stored_schema)
+    as_text = [field for field, stored in zip(schema, stored_schema) if field.dataType != stored.dataType]
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in as_text})

@@ -1,6 +1,8 @@
 """The files that manifests point to, read and written by the executors."""
 
+import functools
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -11,36 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.functions.numbers import total
+from modelmill.storage import FILE_SCHEME, SHORT_FILE_SCHEME
 
 
-def read_binary_objects(spark: SparkSession, *patterns: str) -> DataFrame:
-    """Whole files as `uri`, `file_bytes` and `updated_at`. Spark passes over files of no bytes."""
-    return (
-        spark.read.format("binaryFile")
-        .load(list(patterns))
-        .select(
-            F.col("path").alias("uri"),
-            F.col("content").alias("file_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
-        )
+def read_binary_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
+    """Whole files as `uri`, `file_bytes` and `updated_at`.
+
+    Folders are searched at any depth for files that match `names`. Spark passes over files of no bytes.
+    """
+    files = spark.read.load(list(patterns), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    return files.select(
+        F.regexp_replace("path", SHORT_FILE_SCHEME, FILE_SCHEME).alias("uri"),
+        F.col("content").alias("file_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
     )
 
 
-def read_text_objects(spark: SparkSession, *patterns: str) -> DataFrame:
+def read_text_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
     """Whole text files as `uri`, `body` and `updated_at`; the body is null if it is not UTF-8."""
     body = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    return read_binary_objects(spark, *patterns).select("uri", body.alias("body"), "updated_at")
+    return read_binary_objects(spark, *patterns, names=names).select("uri", body.alias("body"), "updated_at")
+
+
+def _made_folder(uri: str) -> tuple[FileSystem, str]:
+    files, folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+    files.create_dir(folder)
+    return files, folder
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = {}
+    made_folder = functools.cache(_made_folder)
     for batch in batches:
         for uri, content in zip(batch["uri"].to_pylist(), batch["file_bytes"]):
             parent, name = posixpath.split(uri)
-            if parent not in folders:
-                files, folder = folders[parent] = FileSystem.from_uri(quote(parent, safe="/:@"))
-                files.create_dir(folder)
-            files, folder = folders[parent]
+            files, folder = made_folder(parent)
             attempt = posixpath.join(folder, f"_attempt-{uuid.uuid4().hex}")
             with files.open_output_stream(attempt, compression=None) as stream:
                 stream.write(content.as_buffer())

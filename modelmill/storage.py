@@ -6,6 +6,7 @@ readers with the last complete state.
 """
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.errors import SettingsError
 
+# Hadoop spells local paths file:/a, while manifests and other tools spell them file:///a.
+SHORT_FILE_SCHEME, FILE_SCHEME = "^file:/+", "file:///"
+
 
 def join(root: str, *parts: object) -> str:
     """Append path segments to a path or URI."""
@@ -37,7 +41,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     files, location = _resolve(spark, path)
-    return files.makeQualified(location).toString()
+    return re.sub(SHORT_FILE_SCHEME, FILE_SCHEME, files.makeQualified(location).toString())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -35,6 +35,7 @@ STATEMENTS = {
     sessions.session_evaluate: sessions_sql.CLASSIFIER_METRICS,
     sessions.session_confusion_matrix: sessions_sql.CONFUSION_MATRIX,
     sessions.session_roc_thresholds: sessions_sql.ROC_AT_THRESHOLDS,
+    sessions.session_roc_curve: sessions_sql.FULL_ROC_CURVES,
     specimens.regression_evaluate: specimens_sql.REGRESSION_METRICS,
     tables.query_to_table: tables_sql.ALL_SPECIMENS,
     tables.export_csv: tables_sql.ALL_SPECIMENS,
