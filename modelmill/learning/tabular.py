@@ -167,7 +167,9 @@ def search_tabular(
     else:
         label, outputs, naming = F.col(task.target).cast("double"), {"predictionCol": "_prediction"}, []
     vectors = preparation.transform(spread(training, most_tasks=math.ceil(row_count / MIN_TASK_ROWS)))
-    prepared = storage.checkpoint(vectors.select("_features", label).toDF("_features", "_label"))
+    # Marked as categories, the one-hot entries would make trees refuse a table with fewer rows than values.
+    unmarked = vectors.withMetadata("_features", {})
+    prepared = storage.checkpoint(unmarked.select("_features", label).toDF("_features", "_label"))
 
     def attempt(estimator: Estimator) -> tuple[TabularModel, float | None]:
         fitted = estimator.copy().setParams(featuresCol="_features", labelCol="_label", **outputs).fit(prepared)

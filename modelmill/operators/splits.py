@@ -16,6 +16,7 @@ TRAINING, VALIDATION, TEST = SPLITS = ("training", "validation", "test")
 UNASSIGNED = "unassigned"
 # The two sides of a split by whole files.
 TRAIN_FILES, TEST_FILES = "train", "test"
+DEFAULT_TRAIN_SHARE = 0.8
 DEFAULT_SEED = 42
 DEFAULT_BATCH_SIZE = 16
 
@@ -50,7 +51,7 @@ def only_split(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split_name") == name)
 
 
-def split_files(rows: DataFrame, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_files(rows: DataFrame, train_share: float = DEFAULT_TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per `source_file` with its `row_count` and `ml_use`.
 
     Exactly floor(train_share * files) files, drawn at random, are for training and the rest for

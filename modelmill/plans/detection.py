@@ -24,12 +24,14 @@ from modelmill.operators.masks import BACKGROUND
 from modelmill.operators.skew import prune_to_listed
 from modelmill.operators.splits import TEST, TRAINING, VALIDATION, Fractions, only_split, random_split
 from modelmill.plans.imports import import_image_boxes
-from modelmill.plans.results import ResultLocations, write_results
+from modelmill.plans.results import write_results
 from modelmill.plans.segmentation import MAX_PIXEL_CLASSES, PIXEL_METRICS
 from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.sources.datasets import Dataset
 from modelmill.sources.manifests import EDGES
 
+DETECTOR_SCHEDULE = Schedule(epochs=50)
+SEARCH_BUDGET = Budget(patience=1, at_once=3)
 DETECTOR_CANDIDATES = {
     f"learning rate {rate}, batches of {size}": Schedule(epochs=6, batch_size=size, learning_rate=rate, patience=1)
     for size in (2, 16)
@@ -103,7 +105,7 @@ def train_detector(
     lines: DataFrame,
     images: DataFrame,
     name: str = "plants",
-    schedule: Schedule = Schedule(epochs=50),
+    schedule: Schedule = DETECTOR_SCHEDULE,
     size: Size = CLASSIFIER_SIZE,
     fractions: Fractions = Fractions(),
     incumbent_accuracy: float | None = 0.0,
@@ -116,7 +118,7 @@ def train_detector(
     run = workspace.new_run(name)
     data = _prepare(import_image_boxes(workspace, name, lines, images).dataset, images, size, fractions)
     training = train_softmax(deal_shards(data.images, "image_uri"), PixelEncoder(size), data.class_names, schedule)
-    write_results(workspace.spark, training, ResultLocations.under(run.path()), PIXEL_METRICS)
+    write_results(run, training, PIXEL_METRICS)
     return _report_and_gate(run, name, training, data, "accuracy", incumbent_accuracy)
 
 
@@ -126,7 +128,7 @@ def choose_detector(
     images: DataFrame,
     name: str = "plants",
     candidates: Mapping[str, Schedule] = DETECTOR_CANDIDATES,
-    budget: Budget = Budget(patience=1, at_once=3),
+    budget: Budget = SEARCH_BUDGET,
     size: Size = CLASSIFIER_SIZE,
     fractions: Fractions = Fractions(),
     incumbent_au_prc: float | None = 0.0,

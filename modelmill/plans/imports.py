@@ -21,11 +21,12 @@ ItemLabels = Mapping[str, str] | None
 
 @dataclass(frozen=True)
 class Import:
-    """A registered dataset, all lines with their `status`, and the quarantine as it was written."""
+    """A registered dataset, all lines with their `status`, and the quarantine as it was written to the run."""
 
     dataset: Dataset
     checked: DataFrame
     quarantine: DataFrame
+    run: Run
 
 
 def set_aside(run: Run, checked: DataFrame, strict: bool = False) -> DataFrame:
@@ -37,8 +38,9 @@ def set_aside(run: Run, checked: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _register(workspace: Workspace, checked: DataFrame, items: DataFrame, info: DatasetInfo, strict: bool) -> Import:
-    quarantine = set_aside(workspace.new_run(f"import {info.display_name}"), checked, strict)
-    return Import(workspace.datasets.register(info.display_name, items, info), checked, quarantine)
+    run = workspace.new_run(f"import {info.display_name}")
+    quarantine = set_aside(run, checked, strict)
+    return Import(workspace.datasets.register(info.display_name, items, info), checked, quarantine, run)
 
 
 def import_image_classes(

@@ -128,10 +128,15 @@ def train_evaluate_predict(
     return Outcome(spark.table(table), run, model_folder, table=table)
 
 
+def saved_model(workspace: Workspace, name: str) -> LinearModels:
+    """The current version of a saved linear model."""
+    return LinearModels.load(workspace.spark, workspace.models.locate(name))
+
+
 def export_model(workspace: Workspace, name: str) -> str:
-    """Export the current version of a saved linear model, with its feature encoding, and return the folder."""
-    model = LinearModels.load(workspace.spark, workspace.models.locate(name))
-    return ModelStore(workspace.spark, workspace.path(EXPORT_FOLDER)).save(name, model, replace=True)
+    """Export a saved linear model with its feature encoding, and return the folder."""
+    exports = ModelStore(workspace.spark, workspace.path(EXPORT_FOLDER))
+    return exports.save(name, saved_model(workspace, name), replace=True)
 
 
 def import_model(workspace: Workspace, folder: str, display_name: str, replace: bool = False) -> str:

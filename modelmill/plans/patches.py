@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
+from modelmill.errors import require_positive
 from modelmill.functions.png import encode_png, encode_stretched_png
-from modelmill.operators import masks
+from modelmill.operators import masks, splits
 from modelmill.operators import patches as patch_steps
 from modelmill.operators.examples import parsed_once
 from modelmill.operators.images import decode_uploads
-from modelmill.operators.splits import DEFAULT_SEED, TRAIN_FILES, TRAINING, split_files, with_file_split
+from modelmill.operators.splits import TRAIN_FILES, TRAINING
 from modelmill.plans.imports import import_masks
 from modelmill.plans.workspace import Run, Workspace
 from modelmill.session import spread
@@ -32,6 +33,16 @@ class Conversion:
     dataset: Dataset
 
 
+def _with_uris(labellings: DataFrame, run: Run, image_folders: int) -> DataFrame:
+    """Give an `image_uri` and a `mask_uri` to the labellings that are for training and are no duplicates."""
+    root = F.lit(storage.qualified(run.workspace.spark, run.path("images")))
+    folder = F.pmod(F.xxhash64("patch_id"), F.lit(image_folders))
+    is_written = (F.col("ml_use") == TRAIN_FILES) & ~F.col("is_duplicate")
+    stem = F.when(is_written, F.format_string("%s/%s/patch_%s_%s", root, folder, "patch_id", "annotator"))
+    endings = {"image_uri": ".png", "mask_uri": "_mask.png"}
+    return labellings.withColumns({name: F.concat(stem, F.lit(ending)) for name, ending in endings.items()})
+
+
 def _png_files(patches: DataFrame, chosen: DataFrame) -> DataFrame:
     """The photo and the painted mask of each chosen labelling, as rows of `uri` and `file_bytes`."""
     targets = chosen.select("patch_id", "annotator", "image_uri", "mask_uri")
@@ -49,8 +60,8 @@ def convert_patches(
     workspace: Workspace,
     patches: DataFrame,
     name: str = "land-cover",
-    train_share: float = 0.8,
-    seed: int = DEFAULT_SEED,
+    train_share: float = splits.DEFAULT_TRAIN_SHARE,
+    seed: int = splits.DEFAULT_SEED,
     strict: bool = False,
     image_folders: int = IMAGE_FOLDERS,
 ) -> Conversion:
@@ -59,16 +70,14 @@ def convert_patches(
     Unsound patches and duplicate masks are reported with the run; strict mode fails on a wrong
     shape or a duplicate before any image is written.
     """
-    spark, run = workspace.spark, workspace.new_run(name)
+    require_positive(image_folders=image_folders)
+    run = workspace.new_run(name)
     checked = patch_steps.check_patches(patches, strict)
     register = patch_steps.mask_register(patches)
     duplicates = patch_steps.duplicate_masks(register, strict)
 
-    root, lot = F.lit(storage.qualified(spark, run.path("images"))), F.pmod(F.xxhash64("patch_id"), F.lit(image_folders))
-    stem = F.format_string("%s/%d/patch_%d_%d", root, lot, "patch_id", "annotator")
-    written_stem = F.when((F.col("ml_use") == TRAIN_FILES) & ~F.col("is_duplicate"), stem)
-    uris = {"image_uri": F.concat(written_stem, F.lit(".png")), "mask_uri": F.concat(written_stem, F.lit("_mask.png"))}
-    placed = with_file_split(register, split_files(checked, train_share, seed), "patch_id").withColumns(uris)
+    files = splits.split_files(checked, train_share, seed)
+    placed = _with_uris(splits.with_file_split(register, files, "patch_id"), run, image_folders)
     reports = {"labellings": placed, "quarantine": patch_steps.unsound_patches(checked), "duplicates": duplicates}
     labellings = run.write_all(reports)["labellings"]
 

@@ -16,6 +16,7 @@ from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.sources.manifests import IMAGE_MASK
 from modelmill.sources.models import ModelStore
 
+SEGMENTER_SCHEDULE = Schedule(epochs=1)
 MAX_PIXEL_CLASSES = 1000
 PIXEL_METRICS = ("loss", "accuracy", "IoU")
 UNUSABLE = "unusable"
@@ -52,10 +53,10 @@ def train_segmenter(
     lines: DataFrame,
     images: DataFrame,
     name: str = "leaves",
-    schedule: Schedule = Schedule(epochs=1),
+    schedule: Schedule = SEGMENTER_SCHEDULE,
     size: Size = masks.SEGMENTATION_SIZE,
     models_folder: str | None = None,
-    results: ResultLocations | None = None,
+    results: ResultLocations = ResultLocations(),
     incumbent_accuracy: float | None = 0.0,
 ) -> Outcome:
     """Train on every pixel of the training examples, report on the test split, and export if it matches the incumbent.
@@ -69,7 +70,7 @@ def train_segmenter(
     shards = stored_shards(examples.withColumnsRenamed({"image": "inputs", "mask": "labels"}), "line_id", schedule.seed)
     training = train_softmax(shards, PixelEncoder(size), [class_name for _, class_name in sorted(classes)], schedule)
 
-    confusion = write_results(spark, training, results or ResultLocations.under(run.path()), PIXEL_METRICS)
+    confusion = write_results(run, training, PIXEL_METRICS, results)
     store = ModelStore(spark, models_folder) if models_folder else workspace.models
     model_folder = store.save(name, training.model, replace=True, evaluation=training.final(TEST, PIXEL_METRICS))
     export_folder = run.export_if_accepted(model_folder, "accuracy", incumbent_accuracy)

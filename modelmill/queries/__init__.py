@@ -4,3 +4,19 @@ Every query takes a session and that folder, and returns a DataFrame. Whatever a
 to a new place under spark.checkpoint.dir. Beside a module NAME.py, NAME_sql.py states the same
 results in DuckDB's SQL, independently of the Spark code, for the tests to compare with.
 """
+
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelmill.errors import SettingsError
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query with a name such as 'scores.roc_curve'."""
+    module, _, function = name.partition(".")
+    try:
+        return getattr(pkgutil.resolve_name(f"{__name__}.{module}"), function)
+    except (AttributeError, ValueError) as error:
+        raise SettingsError(f"there is no query {name!r} in {__name__}") from error

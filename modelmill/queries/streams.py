@@ -1,7 +1,6 @@
 """Queries that run a streaming job until it has caught up with a table, and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelmill.queries.sessions import stored_models
 from modelmill.sources.tables import stream_table
@@ -12,13 +11,7 @@ from modelmill.streaming import manifests, registers, sessions
 def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, purchases, pageviews and mobile rows per shard of the feature table, redeliveries counted once."""
     arriving = stream_table(spark, data_dir, "web_sessions")
-    features = sessions.feature_table(arriving, work_folder(spark, "features")).catch_up()
-    return features.groupBy("suffix").agg(
-        F.count("*").alias("row_count"),
-        F.sum("label").alias("purchases"),
-        F.sum("pageviews").alias("pageviews"),
-        F.count_if("is_mobile").alias("mobile_rows"),
-    )
+    return sessions.shard_totals(sessions.feature_table(arriving, work_folder(spark, "features")).catch_up())
 
 
 def stream_session_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

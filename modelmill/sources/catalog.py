@@ -1,5 +1,6 @@
 """Inputs named by table or SQL text, and results kept as catalog tables."""
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -52,6 +53,12 @@ def write_table(rows: DataFrame, table: str | None = None) -> str:
     return table
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files, which outlives a session that has no lasting catalog."""
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0]
+    return json.loads(description)["location"]
+
+
 def query_to_table(spark: SparkSession, query: str, table: str | None = None) -> str:
     """Run SQL text, keep its result as a table and return the table's name."""
     require(query=query)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +24,24 @@ _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Left to detect the line ending, a CSV reader would also rewrite the line breaks inside of values.
+_LINE_ENDING = {"lineSep": "\n"}
 _TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How files are written. `delimiter` and `header` concern CSV, `logical_types` concerns Avro."""
+    """How files are written. `logical_types` concerns Avro; `delimiter`, `header` and `null_word` concern CSV.
+
+    Without a null word, a null is an empty field and empty text is a pair of quotes.
+    """
 
     name: str = "csv"
     compression: str = "none"
     delimiter: str = ","
     header: bool = True
     logical_types: bool = True
+    null_word: str = ""
 
     def __post_init__(self) -> None:
         if self.name not in COMPRESSIONS:
@@ -54,7 +60,7 @@ class ExportFormat:
                 "sep": self.delimiter,
                 "header": self.header,
                 "escape": '"',
-                "lineSep": "\n",
+                "nullValue": self.null_word,
                 "multiLine": True,
                 "ignoreLeadingWhiteSpace": False,
                 "ignoreTrailingWhiteSpace": False,
@@ -62,11 +68,13 @@ class ExportFormat:
         return dict(_MICROSECOND_TIMES) if self.name == "json" else {}
 
 
-def _check_installed(spark: SparkSession, format_name: str) -> None:
+def is_installed(spark: SparkSession, format_name: str) -> bool:
+    """Whether this Spark has a format; Avro comes in a separate package."""
     try:
         spark.read.format(format_name).schema("probe int").load([])
-    except AnalysisException as error:
-        raise SettingsError(f"the {format_name} format is not installed in this Spark") from error
+    except AnalysisException:
+        return False
+    return True
 
 
 def times_as_text(rows: DataFrame) -> DataFrame:
@@ -74,24 +82,37 @@ def times_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: rows[name].cast("string") for name, kind in rows.dtypes if kind in _TIME_TYPES})
 
 
+def _for_csv(rows: DataFrame, file_format: ExportFormat) -> ExportFormat:
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    if nested:
+        raise SettingsError(f"CSV cannot hold the nested columns {', '.join(nested)}")
+    if len(rows.columns) == 1 and not file_format.null_word:
+        # A lone empty field would be a blank line, which is no row.
+        return replace(file_format, null_word=_unused_word())
+    return file_format
+
+
+def _unused_word() -> str:
+    return f"null-{uuid.uuid4().hex}"
+
+
 def export_table(rows: DataFrame, destination: str, file_format: ExportFormat = ExportFormat()) -> str:
     """Write rows to a new folder, one file per task, and return the folder.
 
     Format and schema are declared in a small file beside the data, so that `read_export` needs
-    only the location. In CSV a null is an empty field and empty text is a pair of quotes.
+    only the location.
     """
     require(destination=destination)
     spark = rows.sparkSession
     stored, compression = rows, file_format.compression
     if file_format.name == "csv":
-        nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
-        if nested:
-            raise SettingsError(f"CSV cannot hold the nested columns {', '.join(nested)}")
+        file_format = _for_csv(rows, file_format)
     if file_format.name == "avro":
-        _check_installed(spark, "avro")
+        if not is_installed(spark, "avro"):
+            raise SettingsError("the avro format is not installed; add the spark-avro package to the session")
         stored = rows if file_format.logical_types else times_as_text(rows)
         compression = "uncompressed" if compression == "none" else compression
-    stored.write.save(destination, file_format.name, compression=compression, **file_format.options())
+    stored.write.save(destination, file_format.name, compression=compression, **file_format.options(), **_LINE_ENDING)
     description = {
         "format": vars(file_format),
         "schema": rows.schema.jsonValue(),
@@ -102,20 +123,18 @@ def export_table(rows: DataFrame, destination: str, file_format: ExportFormat =
 
 
 def read_formatted(
-    spark: SparkSession, patterns: Sequence[str], file_format: ExportFormat, schema: StructType | str
+    spark: SparkSession, patterns: Sequence[str], file_format: ExportFormat, schema: StructType | str, **options: str
 ) -> DataFrame:
     """Files, folders or glob patterns of one format as a table. A row that does not fit the schema is an error."""
-    options = {**file_format.options(), "mode": "FAILFAST"}
-    if file_format.name == "csv":
-        # With a null word that occurs nowhere, only empty fields without quotes are read as null.
-        options["nullValue"] = uuid.uuid4().hex
-    return spark.read.load(list(patterns), file_format.name, schema, **options)
+    # With a null word that occurs nowhere, only empty fields without quotes are read as null.
+    strictly = {"mode": "FAILFAST", "nullValue": file_format.null_word or _unused_word()}
+    return spark.read.load(list(patterns), file_format.name, schema, **(file_format.options() | strictly | options))
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """Read exported files with the schema that was declared for them; nothing is inferred."""
     description = storage.read_json(spark, storage.join(location, DESCRIPTION_FILE))
     schema, stored_schema = (StructType.fromJson(description[key]) for key in ("schema", "stored_schema"))
-    rows = read_formatted(spark, [location], ExportFormat(**description["format"]), stored_schema)
+    rows = read_formatted(spark, [location], ExportFormat(**description["format"]), stored_schema, **_LINE_ENDING)
     as_text = [field for field, stored in zip(schema, stored_schema) if field.dataType != stored.dataType]
     return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in as_text})

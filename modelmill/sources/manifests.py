@@ -38,6 +38,7 @@ _MASK_ANNOTATION = """struct<
 # Possessive quantifiers keep matching linear and off the stack on very long lines.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_COMPRESSION_ENDING = r"\.(gz|bz2|deflate|zst)\z"
 
 Fields = dict[str, Column]
 
@@ -198,6 +199,7 @@ def read_manifests(spark: SparkSession, sources: Paths | Mapping[str, Paths], da
 
     `sources` is a path, a glob pattern, a list of them, or a mapping from each split's name to
     such sources. Line numbers count from 1 and stay right when Spark cuts a large file in pieces.
+    A compressed file goes by its name without the ending of its compression.
     """
     _layout(dataset)
     by_split = sources if isinstance(sources, Mapping) else {None: sources}
@@ -205,7 +207,7 @@ def read_manifests(spark: SparkSession, sources: Paths | Mapping[str, Paths], da
         raise SettingsError("missing settings: manifest files")
     parts = [
         spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-            F.col("_metadata.file_path").alias("source_file"),
+            F.regexp_replace("_metadata.file_path", _COMPRESSION_ENDING, "").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.lit(split).cast("string").alias("ml_use"),
             F.col("value").alias("raw_line"),

@@ -51,6 +51,16 @@ def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
     return StreamJob(features.writeStream.foreachBatch(append_new), folder, read)
 
 
+def shard_totals(features: DataFrame) -> DataFrame:
+    """Rows, purchases, pageviews and mobile rows in each shard of the feature table."""
+    return features.groupBy("suffix").agg(
+        F.count("*").alias("row_count"),
+        F.sum("label").alias("purchases"),
+        F.sum("pageviews").alias("pageviews"),
+        F.count_if("is_mobile").alias("mobile_rows"),
+    )
+
+
 def newest_predictions(sessions: DataFrame, models: LinearModels, folder: str) -> StreamJob:
     """Keep, for each session, the prediction from its latest export, by the model with the greatest name."""
     margin = F.col("margin")

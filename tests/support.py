@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -87,3 +88,34 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
         if not _same(found_row, expected_row, tolerance):
             raise AssertionError(f"found {found_row!r:.600}\nexpected {expected_row!r:.600}")
     assert len(found) == len(expected)
+
+
+def assert_shares(values: list[str], **shares: float) -> None:
+    """Each value is about as frequent as fair random draws would make it."""
+    assert set(values) <= shares.keys()
+    for value, share in shares.items():
+        assert abs(values.count(value) / len(values) - share) <= 2 / math.sqrt(len(values))
+
+
+def accuracy(rows: list[dict], truth: str = "label", guess: str = "predicted_label") -> float:
+    return sum(row[truth] == row[guess] for row in rows) / len(rows)
+
+
+def assert_scores_name_the_prediction(rows: list[dict], classes: tuple[str, ...]) -> None:
+    """Every row has a probability per class and, if it has a prediction, predicts the likeliest."""
+    for row in rows:
+        scores = row["scores"]
+        assert len(scores) == len(classes) and min(scores) >= 0 and math.isclose(sum(scores), 1)
+        assert row.get("predicted_label") in (None, classes[scores.index(max(scores))])
+
+
+def pairwise_roc_area(cases: list[tuple[float, bool]]) -> float:
+    """The ROC area of (score, is positive) cases, by comparing every positive with every negative."""
+    negatives = np.array([score for score, positive in cases if not positive])
+    return float(np.mean([(np.sign(score - negatives).mean() + 1) / 2 for score, positive in cases if positive]))
+
+
+def average_precision(cases: list[tuple[float, bool]]) -> float:
+    """The precision-recall area: the mean, over the positives, of the precision at their score."""
+    scores, positives = map(np.array, zip(*cases))
+    return float(np.mean([positives[scores >= score].mean() for score in scores[positives]]))
