@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.numbers import log_loss, rate, sigmoid, total, whole_quotient
-from modelmill.operators.ordering import with_running_sums
+from modelmill.operators.ordering import running_sums
 from modelmill.operators.ranking import roc_area, score_levels
 
 
@@ -84,11 +84,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
 
     Spark's own median gathers all distinct values of a key in one task.
     """
-    values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    levels = values.groupBy(*keys, "value").count()
-    ranked = with_running_sums(levels, keys, F.col("value"), ["count"], sized_by=values)
+    values = rows.select(*keys, value.alias("value"), F.lit(1).alias("count")).dropna(subset="value")
+    ranked = running_sums(values, keys, "value", ["count"])
     middle_ranks = (whole_quotient(F.col("total_count") + extra, 2) for extra in (1, 2))
-    lower, upper = (F.min(F.when(F.col("running_count") >= rank, F.col("value"))) for rank in middle_ranks)
+    upper, lower = (F.max(F.when(F.col("running_count") >= rank, F.col("value"))) for rank in middle_ranks)
     return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))
 
 

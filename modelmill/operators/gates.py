@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill import storage
 from modelmill.functions.json_values import as_number, with_document
 from modelmill.operators.ordering import with_earlier_best
 from modelmill.operators.run_results import first_evaluation, with_compared_metric
@@ -80,7 +81,8 @@ def with_challenger_decision(
 
 def review_decisions(runs: DataFrame) -> DataFrame:
     """The challenger gate over a run log. Runs compete within equal job, metric name and direction."""
-    contenders = with_compared_metric(runs).select("run_id", "started_at", *CONTEST, "metric", "model_uri")
+    measured = with_compared_metric(runs)
+    contenders = storage.checkpoint(measured.select("run_id", "started_at", *CONTEST, "metric", "model_uri"))
     order = F.struct("started_at", "run_id")
     judged = with_challenger_decision(contenders, CONTEST, order, F.col("metric"), F.col("greater_is_better"))
     incumbent = F.col("incumbent.run_id").alias("incumbent_run_id")

@@ -2,15 +2,17 @@
 
 A window sorts each group in one task. When a group is too large for that, the rows are cut into
 slices of even size along the sort order. Each slice gets its own window, and a small table with
-what the earlier slices of the group hold is joined back. The results are exact wherever the cuts
+what the other slices of the group hold is joined back. The results are exact wherever the cuts
 fall; sampling only decides how even the slices are.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill.functions.numbers import total
 from modelmill.operators.skew import max_parts, min_group_rows
 
 SAMPLES_PER_SLICE = 20
@@ -21,95 +23,109 @@ def with_count_reached(rows: DataFrame, name: str, ascending: Column, value: Col
 
     This is a binary search with one projection per step, so that it runs as generated code.
     """
-    counted = rows.withColumn(name, F.lit(0))
+    counted, reached = rows.withColumn(name, F.lit(0)), F.col(name)
     for bit in reversed(range(max_length.bit_length())):
-        further = F.col(name) + (1 << bit)
-        counted = counted.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(F.col(name)))
+        further = reached + (1 << bit)
+        counted = counted.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(reached))
     return counted
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Column, sized_by: DataFrame) -> DataFrame | None:
-    """Add a `_slice` number that never falls along (keys, order); None if no group needs to be cut."""
+def _slicer(rows: DataFrame, keys: Sequence[str], order: Column) -> Callable[[DataFrame], DataFrame] | None:
+    """A step that adds a `_slice` number which never falls along (keys, order); None if no group needs cutting."""
     spark = rows.sparkSession
-    largest, row_count = sized_by.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    slice_rows = max(min_group_rows(spark), (row_count or 0) / max_parts(spark))
+    largest, row_count = rows.groupBy(*keys).count().agg(F.max("count"), total("count")).first()
+    slice_rows = max(min_group_rows(spark), row_count / max_parts(spark))
     if (largest or 0) <= slice_rows:
         return None
     place = F.struct(*keys, order.alias("_order"))
     stride = int(min(SAMPLES_PER_SLICE, slice_rows))
-    sample = sized_by.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(place)).alias("places"))
-    cuts = F.filter("places", lambda _, index: index % stride == stride - 1)
+    sample = rows.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    chosen = F.filter("places", lambda _, index: index % stride == stride - 1)
     # The cuts become a constant of the plan, so every task and every retry sees the same ones.
-    text, length = sample.select(F.to_json(cuts), F.size(cuts)).first()
-    fixed_cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["places"].dataType))
-    return with_count_reached(rows, "_slice", fixed_cuts, place, length)
-
-
-def _with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    sized_by: DataFrame | None,
-) -> DataFrame:
-    """Add `earlier_NAME` over the group's rows before this one, and `total_NAME` over all of them."""
-    sliced = _with_slice(rows, keys, order, rows if sized_by is None else sized_by)
-
-    def scans(partition: Sequence[str], along: Column, inputs: Mapping[str, Column], prefix: str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(along)
-        frames = {"earlier": -1, "total": Window.unboundedFollowing}
-        return {
-            f"{prefix}{reach}_{name}": aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
-            for name, value in inputs.items()
-            for reach, end in frames.items()
-        }
-
-    if sliced is None:
-        return rows.withColumns(scans(keys, order, values, ""))
-
-    slice_keys = [*keys, "_slice"]
-    summaries = sliced.groupBy(*slice_keys).agg(*[aggregate(value).alias(name) for name, value in values.items()])
-    across = scans(keys, F.col("_slice"), {name: F.col(name) for name in values}, "_across_")
-    # Only groups that a cut runs through need carrying: at most two rows for each cut.
-    carried = (
-        summaries.withColumns({**across, "_slices": F.count("*").over(Window.partitionBy(*keys))})
-        .where(F.col("_slices") > 1)
-        .select(F.struct(*slice_keys).alias("_carried_to"), *across)
-    )
-    within = sliced.withColumns(scans(slice_keys, order, values, ""))
-    joined = within.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_carried_to"), "left")
-    earlier = {f"earlier_{name}": combine(F.col(f"_across_earlier_{name}"), F.col(f"earlier_{name}")) for name in values}
-    totals = {f"total_{name}": F.coalesce(f"_across_total_{name}", f"total_{name}") for name in values}
-    return joined.withColumns({**earlier, **totals}).drop("_slice", "_carried_to", *across)
+    text, length = sample.select(F.to_json(chosen), F.size(chosen)).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["places"].dataType))
+    return lambda unsliced: with_count_reached(unsliced, "_slice", cuts, place, length)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+@dataclass(frozen=True)
+class _Scan:
+    """An aggregate of some columns along an order. `combine` merges two results, either of which may be null."""
 
+    keys: Sequence[str]
+    order: Column
+    columns: Sequence[str]
+    aggregate: Callable[[str], Column]
+    combine: Callable[[str, str], Column]
 
-def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Column, columns: Sequence[str], sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Add `running_NAME`, up to and including the row, and the group's `total_NAME` for each column.
+    def _windows(self, partition: Sequence[str], along: Column | str, prefix: str = "") -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(along)
+        frames = {
+            "earlier": window.rowsBetween(Window.unboundedPreceding, -1),
+            "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        return {
+            f"{prefix}{reach}_{name}": self.aggregate(name).over(frame)
+            for name in self.columns
+            for reach, frame in frames.items()
+        }
 
-    `order` sorts ascending and must be unique within a group. Group sizes are measured on
-    `sized_by` if given: a frame with the same keys and order that is cheaper to read than `rows`.
+    def _across_slices(self, sliced: DataFrame) -> DataFrame:
+        """The scan over whole slices, for the groups that a cut runs through: at most two rows per cut."""
+        across = self._windows(self.keys, "_slice", "_across_")
+        return (
+            sliced.groupBy(*self.keys, "_slice")
+            .agg(*[self.aggregate(name).alias(name) for name in self.columns])
+            .withColumns({**across, "_slices": F.count("*").over(Window.partitionBy(*self.keys))})
+            .where(F.col("_slices") > 1)
+            .select(F.struct(*self.keys, "_slice").alias("_carried_to"), *across)
+        )
+
+    def over(self, rows: DataFrame, unmerged: DataFrame) -> DataFrame:
+        """Add `earlier_NAME` over the group's rows before this one, and `total_NAME` over all of them.
+
+        The slices are planned and summarised on the `unmerged` rows, which takes no large shuffle.
+        """
+        with_slice = _slicer(unmerged, self.keys, self.order)
+        if with_slice is None:
+            return rows.withColumns(self._windows(self.keys, self.order))
+        carried = self._across_slices(with_slice(unmerged))
+        earlier, totals = ([f"{reach}_{name}" for name in self.columns] for reach in ("earlier", "total"))
+        return (
+            with_slice(rows)
+            .withColumns(self._windows([*self.keys, "_slice"], self.order))
+            .join(F.broadcast(carried), F.struct(*self.keys, "_slice") == F.col("_carried_to"), "left")
+            .withColumns({name: self.combine(f"_across_{name}", name) for name in earlier})
+            .withColumns({name: F.coalesce(f"_across_{name}", name) for name in totals})
+            .drop("_slice", *carried.columns)
+        )
+
+
+def _add(left: str, right: str) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
+
+
+def running_sums(rows: DataFrame, keys: Sequence[str], level: str, columns: Sequence[str]) -> DataFrame:
+    """One row per key and distinct value of the number `level`, with the sums of the columns there.
+
+    Beside each sum, `running_NAME` adds up from the highest level down to this one, and
+    `total_NAME` over the whole key.
     """
-    summed = _with_earlier(rows, keys, order, {name: F.col(name) for name in columns}, F.sum, _add, sized_by)
-    running = {f"running_{name}": _add(F.col(f"earlier_{name}"), F.col(name)) for name in columns}
+    levels = rows.groupBy(*keys, level).agg(*[total(name).alias(name) for name in columns])
+    summed = _Scan(keys, -F.col(level), columns, F.sum, _add).over(levels, rows)
+    running = {f"running_{name}": _add(f"earlier_{name}", name) for name in columns}
     return summed.withColumns(running).drop(*[f"earlier_{name}" for name in columns])
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Column, name: str, size: str | None = None) -> DataFrame:
     """Number each group's rows from 0 along a unique order; `size` names a column for their count."""
-    counted = _with_earlier(rows, keys, order, {"_rows": F.lit(1)}, F.sum, _add, None)
-    added = {name: F.coalesce("earlier__rows", F.lit(0)), **({size: F.col("total__rows")} if size else {})}
-    return counted.withColumns(added).drop("earlier__rows", "total__rows")
+    ones = rows.withColumn("_rows", F.lit(1))
+    counted = _Scan(keys, order, ["_rows"], F.sum, _add).over(ones, ones)
+    sizes = [F.col("total__rows").alias(size)] if size else []
+    return counted.select(*rows.columns, F.zeroifnull("earlier__rows").alias(name), *sizes)
 
 
 def with_earlier_best(rows: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:
     """Add the greatest value among the group's earlier rows along a unique order; null on the first."""
-    scanned = _with_earlier(rows, keys, order, {"_best": value}, F.max, F.greatest, None)
-    return scanned.withColumnRenamed("earlier__best", name).drop("total__best")
+    valued = rows.withColumn(name, value)
+    scanned = _Scan(keys, order, [name], F.max, F.greatest).over(valued, valued)
+    return scanned.select(*rows.columns, F.col(f"earlier_{name}").alias(name))

@@ -15,7 +15,7 @@ from modelmill import storage
 from modelmill.errors import SettingsError, require_positive
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import rate, total
-from modelmill.operators.ordering import with_count_reached, with_running_sums
+from modelmill.operators.ordering import running_sums, with_count_reached
 from modelmill.operators.skew import lookup
 
 COUNTS = ("positives", "negatives")
@@ -45,8 +45,7 @@ def pooled_cases(scored: DataFrame, keys: Sequence[str], label: str) -> DataFram
 
 def score_levels(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct score, with `running_` counts from the top down and the `total_` counts."""
-    levels = cases.groupBy(*keys, "score").agg(*summed_counts())
-    return with_running_sums(levels, keys, -F.col("score"), COUNTS, sized_by=cases)
+    return running_sums(cases, keys, "score", COUNTS)
 
 
 def roc_area() -> Column:

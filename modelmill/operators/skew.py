@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.session import local_frame, shuffle_partitions
@@ -39,7 +39,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     *,
     bulky: bool = False,

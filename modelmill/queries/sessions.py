@@ -13,7 +13,7 @@ from modelmill.plans.linear import MODEL
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.catalog import Source
 from modelmill.sources.shards import SuffixRange, read_shards, write_shards
-from modelmill.sources.tables import as_view, read_table
+from modelmill.sources.tables import read_table
 from modelmill.storage import checkpoint, work_folder
 
 FEATURE_COLUMNS = ("os", "is_mobile", "country", "pageviews")
@@ -30,11 +30,11 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str, window: SuffixRange) -> Source:
-    return Source(table=as_view(sessions.labelled_sessions(_sessions(spark, data_dir), window), "sessions"))
+    return Source.of(sessions.labelled_sessions(_sessions(spark, data_dir), window))
 
 
 def _to_score(spark: SparkSession, data_dir: str) -> Source:
-    return Source(table=as_view(sessions.sessions_to_score(_sessions(spark, data_dir), PREDICT_WINDOW), "sessions"))
+    return Source.of(sessions.sessions_to_score(_sessions(spark, data_dir), PREDICT_WINDOW))
 
 
 def _cells(spark: SparkSession, data_dir: str, window: SuffixRange) -> DataFrame:

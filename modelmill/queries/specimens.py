@@ -14,7 +14,7 @@ from modelmill.plans import linear, tabular
 from modelmill.plans.workspace import Workspace
 from modelmill.queries.tables import select_all_specimens
 from modelmill.sources.catalog import Source
-from modelmill.sources.tables import as_view, read_table
+from modelmill.sources.tables import read_table
 
 MEASURES = ("bill_length_mm", "bill_depth_mm", "flipper_length_mm", "body_mass_g")
 NOT_FEATURES = ("specimen_id", "ml_use", "field_note")
@@ -25,7 +25,7 @@ def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error metrics of the stored body-mass models, on the specimens with all four measures."""
     models = LinearModels(read_table(spark, data_dir, "model_weights"), LINEAR, Features(MEASURES, ("island", "sex")))
     measured = functools.reduce(operator.and_, [is_finite(F.col(name)) for name in MEASURES])
-    source = Source(table=as_view(read_table(spark, data_dir, "specimens").where(measured), "specimens"))
+    source = Source.of(read_table(spark, data_dir, "specimens").where(measured))
     return linear.record_metrics(Workspace.scratch(spark).new_run("evaluate"), models, source, "body_mass_g")
 
 

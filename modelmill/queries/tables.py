@@ -8,13 +8,13 @@ from modelmill.plans.imports import import_table
 from modelmill.plans.workspace import Workspace
 from modelmill.sources import catalog
 from modelmill.sources.exports import ExportFormat, export_table, read_export
-from modelmill.sources.tables import as_view, read_table
+from modelmill.sources.tables import read_table
 from modelmill.storage import work_folder
 
 
 def select_all_specimens(spark: SparkSession, data_dir: str) -> str:
     """SQL text that selects the whole specimens table."""
-    return f"SELECT * FROM {as_view(read_table(spark, data_dir, 'specimens'), 'specimens')}"
+    return f"SELECT * FROM {catalog.as_view(read_table(spark, data_dir, 'specimens'))}"
 
 
 def query_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def export_binary_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def tabular_dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the specimens with their hand-made split, and count rows and birds per split and species."""
     workspace = Workspace.scratch(spark)
-    table = as_view(read_table(spark, data_dir, "specimens"), "specimens")
+    table = catalog.as_view(read_table(spark, data_dir, "specimens"))
     import_table(workspace, "specimens", table=table, split_column="ml_use", item_labels={"origin": "field notes"})
     groups = workspace.datasets.open("specimens").rows.groupBy("split_name", "species")
     return groups.agg(F.count("*").alias("row_count"), F.count_distinct("specimen_id").alias("specimens"))

@@ -10,6 +10,13 @@ from modelmill import storage
 from modelmill.errors import DataError, SettingsError, require
 
 
+def as_view(rows: DataFrame) -> str:
+    """Make rows available to SQL text under a name that nothing else uses, and return the name."""
+    name = f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    return name
+
+
 @dataclass(frozen=True)
 class Source:
     """Rows given by exactly one of a table name and an SQL query."""
@@ -21,6 +28,11 @@ class Source:
         if bool(self.table) == bool(self.query):
             raise SettingsError("give exactly one of a table and a query")
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Source":
+        """The rows of a DataFrame."""
+        return cls(table=as_view(rows))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, unevaluated."""
         return spark.table(self.table) if self.table else spark.sql(self.query)

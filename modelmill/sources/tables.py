@@ -1,7 +1,6 @@
 """The declared schemas of the input tables, and readers for a folder that holds them as NAME.parquet."""
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +60,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream source refuses the plain path of a single file, but takes a pattern that matches it.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return stream_files(spark, name, storage.join(literal_folder, f"{{{name}.parquet}}"))
-
-
-def as_view(rows: DataFrame, stem: str) -> str:
-    """Make rows available to SQL text under a name that nothing else uses, and return the name."""
-    name = f"{stem}_{uuid.uuid4().hex}"
-    rows.createTempView(name)
-    return name

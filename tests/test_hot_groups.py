@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.arrays import constant_array
 from modelmill.operators import skew
-from modelmill.operators.ordering import with_count_reached, with_earlier_best, with_position, with_running_sums
+from modelmill.operators.ordering import running_sums, with_count_reached, with_earlier_best, with_position
 from modelmill.session import local_frame, spread
 from tests.support import keyed, plan_of
 
@@ -43,12 +43,12 @@ def _largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_running_sums(groups):
+def test_running_sums_merge_equal_levels_and_go_downwards(groups):
     frame, members = groups
-    found = keyed(with_running_sums(frame, ["key"], frame.place, ["amount"]), "place")
+    found = keyed(running_sums(frame.union(frame), ["key"], "place", ["amount"]), "place")
     for group in members:
-        sums = list(itertools.accumulate(amount for _, _, amount in group))
-        assert [found[place]["running_amount"] for _, place, _ in group] == sums
+        sums = list(itertools.accumulate(2 * amount for _, _, amount in reversed(group)))
+        assert [found[place]["running_amount"] for _, place, _ in reversed(group)] == sums
         assert {found[place]["total_amount"] for _, place, _ in group} == {sums[-1]}
 
 
