@@ -30,12 +30,13 @@ from modelmill.sources.tables import read_files
 
 command = Commands()
 
-ITEM_LABELS = option("--item-label", "a label for all items, as KEY=VALUE", type=assignment, action="append", default=[])
+ITEM_LABELS = option("--item-label", "label all items with KEY=VALUE", type=assignment, action="append", default=[])
 IMAGE_CLASSES = option("--classes", "the class names, in class order", nargs="+", default=FLOWER_CLASSES)
 
 
 def _summary(imported: imports.Import) -> dict:
-    return {"dataset": imported.dataset.location, "run": imported.run.path(), "quarantined": imported.quarantine.count()}
+    folders = {"dataset": imported.dataset.location, "quarantine": imported.run.path("quarantine")}
+    return {**folders, "quarantined": imported.quarantine.count()}
 
 
 @command(NAMED, MANIFESTS, IMAGES, IMAGE_CLASSES, ITEM_LABELS, STRICT)

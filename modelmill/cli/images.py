@@ -9,7 +9,6 @@ from modelmill.cli.datasets import IMAGE_CLASSES
 from modelmill.cli.options import (
     BUDGET,
     DESTINATION_TABLE,
-    FRACTIONS,
     IMAGES,
     INCUMBENT,
     MANIFESTS,
@@ -21,6 +20,7 @@ from modelmill.cli.options import (
     Option,
     assignment,
     budget_of,
+    fractions_option,
     images_of,
     option,
     schedule_of,
@@ -48,7 +48,9 @@ def _size_option(usual: Size) -> Option:
     return option("--image-size", "the height and width that images are resized to", type=int, nargs=2, default=usual)
 
 
-CLASSIFIER = together(NAMED, IMAGES, IMAGE_CLASSES, _size_option(CLASSIFIER_SIZE), FRACTIONS)
+CLASSIFIER = together(NAMED, IMAGES, IMAGE_CLASSES, _size_option(CLASSIFIER_SIZE))
+CLASSIFIER_TRAINING = together(CLASSIFIER, fractions_option(), schedule_options(images.CLASSIFIER_SCHEDULE))
+DETECTOR = together(NAMED, MANIFESTS, IMAGES, _size_option(CLASSIFIER_SIZE), fractions_option(), INCUMBENT)
 RESULT_NAMES = [field.name for field in fields(ResultLocations)]
 
 
@@ -65,7 +67,7 @@ def _scheduled_classifier(options: Namespace) -> images.ClassifierSettings:
     return replace(_classifier(options), schedule=schedule_of(options, images.CLASSIFIER_SCHEDULE))
 
 
-@command(CLASSIFIER, MANIFESTS, schedule_options(images.CLASSIFIER_SCHEDULE), INCUMBENT, TEST_RUN)
+@command(CLASSIFIER_TRAINING, MANIFESTS, INCUMBENT, TEST_RUN)
 def train_image_classifier(spark: SparkSession, options: Namespace) -> dict:
     """Train an image classifier, report on it, and export it if its accuracy matches the incumbent's."""
     settings = _scheduled_classifier(options)
@@ -73,7 +75,7 @@ def train_image_classifier(spark: SparkSession, options: Namespace) -> dict:
     return summary(images.train_classifier(*inputs, settings, options.incumbent, options.test_run))
 
 
-@command(CLASSIFIER, MANIFESTS, BUDGET, INCUMBENT)
+@command(CLASSIFIER, MANIFESTS, fractions_option(images.SEARCH_FRACTIONS), BUDGET, INCUMBENT)
 def choose_image_classifier(spark: SparkSession, options: Namespace) -> dict:
     """Search for an image classifier, and export it if its precision-recall area matches the incumbent's."""
     settings, budget = _classifier(options), budget_of(options, images.SEARCH_BUDGET)
@@ -81,8 +83,7 @@ def choose_image_classifier(spark: SparkSession, options: Namespace) -> dict:
 
 
 @command(
-    CLASSIFIER,
-    schedule_options(images.CLASSIFIER_SCHEDULE),
+    CLASSIFIER_TRAINING,
     option("--threshold", "a minimum such as auPrc=0.95", type=assignment, action="append", required=True),
 )
 def release_image_classifier(spark: SparkSession, options: Namespace) -> dict:
@@ -105,9 +106,6 @@ def classify_images(spark: SparkSession, options: Namespace) -> dict:
     return {"table": outcome.table, "result": table_location(spark, outcome.table), "run": outcome.run.path()}
 
 
-DETECTOR = together(NAMED, MANIFESTS, IMAGES, _size_option(CLASSIFIER_SIZE), FRACTIONS, INCUMBENT)
-
-
 @command(DETECTOR, schedule_options(detection.DETECTOR_SCHEDULE))
 def train_detector(spark: SparkSession, options: Namespace) -> dict:
     """Train an object detector, and export it if its accuracy matches the incumbent's."""

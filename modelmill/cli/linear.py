@@ -20,6 +20,7 @@ from modelmill.operators.ranking import threshold_range
 from modelmill.operators.sessions import TRAIN_WINDOW
 from modelmill.plans import linear, weekly
 from modelmill.sources.catalog import Source, table_location
+from modelmill.sources.models import stored_evaluation
 from modelmill.sources.shards import read_shards
 from modelmill.sources.tables import SCHEMAS
 
@@ -51,19 +52,21 @@ def train_logistic(spark: SparkSession, options: Namespace) -> dict:
 
 @command(
     NAMED,
-    source_options(),
+    source_options(required=False),
     option("--label", "the column with the truth", default="label"),
     option("--thresholds", "start, end and step of the ROC points; otherwise the full curve", type=float, nargs=3),
     VIEWS,
 )
 def evaluate(spark: SparkSession, options: Namespace) -> dict:
-    """Record a saved linear model's metrics and, for a classifier, its confusion matrix and ROC curve."""
+    """Evaluate a saved linear model on the given rows. Without any, show its held-out metrics from training."""
     create_views(spark, options)
     workspace = workspace_of(spark, options)
+    if not (options.table or options.query):
+        return {"metrics": stored_evaluation(spark, workspace.models.locate(options.name))}
     run, model = workspace.new_run(f"evaluate {options.name}"), linear.saved_model(workspace, options.name)
     thresholds = threshold_range(*options.thresholds) if options.thresholds else None
     tables = linear.evaluate(run, model, Source(options.table, options.query), options.label, thresholds)
-    return {"run": run.path(), "metrics": {row.metric: row.metric_value for row in tables["metrics"].collect()}}
+    return {"run": run.path(), "metrics": linear.metrics_by_name(tables["metrics"])}
 
 
 @command(

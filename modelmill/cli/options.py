@@ -3,7 +3,7 @@
 import argparse
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +55,9 @@ def together(*options: Option) -> Option:
     return lambda parser: [add(parser) for add in options]
 
 
-def one_of(*options: Option) -> Option:
-    """Options of which exactly one must be given."""
-    return lambda parser: together(*options)(parser.add_mutually_exclusive_group(required=True))
+def one_of(*options: Option, required: bool = True) -> Option:
+    """Options that exclude each other."""
+    return lambda parser: together(*options)(parser.add_mutually_exclusive_group(required=required))
 
 
 def yes_or_no(word: str) -> bool:
@@ -80,10 +80,9 @@ TEST_RUN = option("--test-run", "train for one epoch on each file's first line",
 INCUMBENT = option("--incumbent", "the metric that the model must match to be exported", type=float, default=0.0)
 DESTINATION_TABLE = option("--destination-table", "a new or empty table; without one, a name is generated")
 VIEWS = option("--view", "offer Parquet files to SQL as NAME=PATTERN", type=assignment, action="append", default=[])
-FRACTIONS = option("--fractions", "the shares of the splits", type=float, nargs=3, default=[*vars(Fractions()).values()])
 MANIFESTS = option("--manifests", "CSV and JSON-lines manifest files or patterns", nargs="+", required=True)
 SPLIT_MANIFESTS = together(
-    *[option(f"--{split}", f"manifest files or patterns of the {split} split", nargs="+", required=True) for split in SPLITS]
+    *[option(f"--{split}", f"the {split} split's manifest files", nargs="+", required=True) for split in SPLITS]
 )
 IMAGES = one_of(
     option("--images", "Parquet files of decoded images", nargs="+"),
@@ -102,11 +101,17 @@ BUDGET = together(
 )
 
 
-def source_options(role: str = "") -> Option:
+def source_options(role: str = "", required: bool = True) -> Option:
     """--ROLE-table or --ROLE-query."""
-    prefix = f"--{role}-" if role else "--"
-    rows = f"the {role or 'input'} rows"
-    return one_of(option(f"{prefix}table", f"the table with {rows}"), option(f"{prefix}query", f"SQL that selects {rows}"))
+    prefix, rows = (f"--{role}-", f"the {role} rows") if role else ("--", "the rows")
+    table = option(f"{prefix}table", f"the table with {rows}")
+    return one_of(table, option(f"{prefix}query", f"SQL that selects {rows}"), required=required)
+
+
+def fractions_option(usual: Fractions = Fractions()) -> Option:
+    """The shares of a random split."""
+    description = "the shares of training, validation and test"
+    return option("--fractions", description, type=float, nargs=3, default=astuple(usual))
 
 
 def schedule_options(usual: Schedule) -> Option:

@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 from modelmill.cli.options import (
     BUDGET,
     FILE_FORMAT,
-    FRACTIONS,
     NAMED,
     VIEWS,
     Commands,
     budget_of,
     create_views,
     format_of,
+    fractions_option,
     option,
     summary,
     together,
@@ -31,6 +31,7 @@ COLUMNS = together(
     option("--ignore", "columns that are no features", nargs="+", default=[]),
 )
 PREDICTION_TYPE = option("--prediction-type", "what the target is", choices=(CLASSIFICATION, REGRESSION), required=True)
+ID_COLUMN = option("--id-column", "rows that agree in this column share a split")
 SPLIT_COLUMN = option("--split-column", "the column that says training, validation or test", default="ml_use")
 
 
@@ -38,7 +39,7 @@ def _task(options: Namespace) -> Task:
     return Task(options.target, options.prediction_type)
 
 
-@command(NAMED, QUERY, COLUMNS, PREDICTION_TYPE, option("--id-column", "the column to split by"), FRACTIONS, BUDGET)
+@command(NAMED, QUERY, COLUMNS, PREDICTION_TYPE, ID_COLUMN, fractions_option(), BUDGET)
 def choose_tabular(spark: SparkSession, options: Namespace) -> dict:
     """Register a query's result as a dataset, try several kinds of model on it and save the best."""
     create_views(spark, options)

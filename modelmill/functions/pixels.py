@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.arrays import all_up_to
 
+CHANNELS = ("red", "green", "blue")
+
 
 def is_sound_image(pixels: Column, height: Column, width: Column) -> Column:
     """Whether the pixels fill the declared size with values from 0 to 255; never null."""
@@ -20,8 +22,7 @@ def pack_colour(red: Column, green: Column, blue: Column) -> Column:
 
 def unpack_colour(colour: Column) -> list[Column]:
     """The columns red, green and blue of a packed colour."""
-    shifts = {"red": 16, "green": 8, "blue": 0}
-    return [F.shiftright(colour, shift).bitwiseAND(0xFF).alias(name) for name, shift in shifts.items()]
+    return [F.shiftright(colour, shift).bitwiseAND(0xFF).alias(name) for name, shift in zip(CHANNELS, (16, 8, 0))]
 
 
 def pixel_starts(pixels: Column) -> Column:

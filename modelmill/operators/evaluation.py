@@ -55,8 +55,9 @@ def wide_confusion(margins: DataFrame, groups: DataFrame) -> DataFrame:
 
 def matrix_records(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A wide confusion matrix as one row per key, with its `categories` and the bare `matrix`."""
-    rows = F.sort_array(F.collect_list(F.struct("expected_label", F.array("predicted_0", "predicted_1").alias("counts"))))
-    return wide.groupBy(*keys).agg(F.lit(["0", "1"]).alias("categories"), rows["counts"].alias("matrix"))
+    row = F.struct("expected_label", F.array("predicted_0", "predicted_1").alias("counts"))
+    matrix = F.sort_array(F.collect_list(row))["counts"]
+    return wide.groupBy(*keys).agg(F.lit(["0", "1"]).alias("categories"), matrix.alias("matrix"))
 
 
 def regression_metrics(estimates: DataFrame, keys: Sequence[str], truth: Column, estimate: Column) -> DataFrame:

@@ -92,5 +92,9 @@ def image_box_lines(lines: DataFrame, images: DataFrame) -> DataFrame:
 
 def box_rows(checked: DataFrame) -> DataFrame:
     """One row per box of the ok lines. A line without boxes gives one row with `box_no` -1."""
-    boxes = checked.where(is_ok()).select("line_id", "uri", "has_image", F.posexplode_outer("boxes").alias("box_no", "box"))
-    return boxes.fillna({"box_no": -1}).select("line_id", "box_no", F.col("uri").alias("image_uri"), "box.*", "has_image")
+    return (
+        checked.where(is_ok())
+        .select("line_id", "uri", "has_image", F.posexplode_outer("boxes").alias("box_no", "box"))
+        .fillna({"box_no": -1})
+        .select("line_id", "box_no", F.col("uri").alias("image_uri"), "box.*", "has_image")
+    )

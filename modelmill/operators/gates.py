@@ -29,10 +29,11 @@ def with_threshold_decision(rows: DataFrame, thresholds_json: Column, evaluation
     def falls_short(name: Column) -> Column:
         return as_number(measured[name]) < as_number(minimums[name])
 
-    comparable = minimums.isNotNull() & measured.isNotNull() & F.forall(gated, lambda name: falls_short(name).isNotNull())
-    failed = F.when(comparable, F.filter(gated, falls_short))
+    readable = minimums.isNotNull() & measured.isNotNull()
+    comparable = F.forall(gated, lambda name: falls_short(name).isNotNull())
+    compared = parsed.withColumn("failed_metrics", F.when(readable & comparable, F.filter(gated, falls_short)))
     decision = F.coalesce((F.array_size("failed_metrics") == 0).cast("string"), F.lit("error"))
-    return parsed.withColumn("failed_metrics", failed).select(*rows.columns, decision.alias("decision"), "failed_metrics")
+    return compared.select(*rows.columns, decision.alias("decision"), "failed_metrics")
 
 
 def threshold_decisions(runs: DataFrame) -> DataFrame:

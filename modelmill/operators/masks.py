@@ -3,24 +3,27 @@
 The functions take *parsed* image_mask lines, as `examples.parsed_once` gives them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
 from modelmill.functions.numbers import random_share, total
-from modelmill.functions.pixels import colour_at, mirror, pack_colour, pixel_starts
+from modelmill.functions.pixels import CHANNELS, colour_at, mirror, pack_colour, pixel_starts
 from modelmill.functions.resizing import Size, segmentation_example
 from modelmill.operators.examples import LINE_ORIGIN, OK, is_ok, require_all_ok
 from modelmill.operators.images import distinct_colours, sound_images
 from modelmill.operators.ordering import with_position
-from modelmill.operators.skew import lookup, prune_to_listed
+from modelmill.operators.skew import hot_keys, lookup, prune_to_listed
 from modelmill.operators.splits import DEFAULT_SEED, TRAINING
 from modelmill.session import local_frame
-from modelmill.sources.manifests import CHANNELS
 
 BACKGROUND = "background"
 SEGMENTATION_SIZE = (128, 128)
 
+ImageJoin = Callable[[DataFrame, str, str], DataFrame]
+
 
 def class_vocabulary(parsed: DataFrame) -> DataFrame:
     """`class_name`, `class_index` and `line_count` of the names in the training lines.
@@ -36,11 +39,21 @@ def class_vocabulary(parsed: DataFrame) -> DataFrame:
     return numbered.select("class_name", F.col("class_index").cast("int"), "line_count")
 
 
-def _with_image(lines: DataFrame, images: DataFrame, uri: str, role: str, how: str, listed: DataFrame) -> DataFrame:
-    """Add height, width and pixels, prefixed by the role, of the sound image that a column names."""
-    columns = [F.col(name).alias(f"{role}_{name}") for name in ("height", "width", "pixels")]
-    stored = prune_to_listed(sound_images(images).select(F.col("uri").alias(uri), *columns), listed, uri)
-    return lookup(lines, stored, uri, ["line_id"], how, bulky=True, sized_by=listed)
+def _image_joiner(listing: DataFrame, images: DataFrame, *uris: str) -> ImageJoin:
+    """A step that adds, as a struct, the sound image that one of a line's uri columns names; null if none.
+
+    Whichever column it is used for, the images are pruned and salted alike, so Spark reads and
+    shuffles them only once.
+    """
+    listed = listing.select(F.explode(F.array(*uris)).alias("_uri"))
+    sound = sound_images(images).select("uri", F.struct("height", "width", "pixels")).toDF("_uri", "_image")
+    stored, hot = prune_to_listed(sound, listed, "_uri"), hot_keys(listed, "_uri", bulky=True)
+
+    def with_image(lines: DataFrame, uri: str, name: str) -> DataFrame:
+        joined = lookup(lines.withColumn("_uri", F.col(uri)), stored, "_uri", ["line_id"], bulky=True, hot=hot)
+        return joined.select(*lines.columns, F.col("_image").alias(name))
+
+    return with_image
 
 
 def _palettes(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -71,33 +84,32 @@ def _palettes(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame, strict: bool = False) -> DataFrame:
-    """Every line with its `status` and, if that is ok, the `height`, `width` and `class_mask` of its mask.
-
-    Colours mean what the line's own list says, and a colour that it does not list is background.
-    Strict mode fails if any line is not ok.
-    """
+def _recoloured(parsed: DataFrame, with_image: ImageJoin, vocabulary: DataFrame) -> DataFrame:
     with_palette = parsed.drop("colours").join(_palettes(parsed, vocabulary), "line_id", "left")
     status = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(F.col("mask_width").isNull(), "missing_mask")
+        .when(F.col("mask").isNull(), "missing_mask")
         .when(F.col("has_unknown_name"), "unknown_label")
         .otherwise(OK)
     )
-    checked = _with_image(with_palette, images, "mask_uri", "mask", "left", parsed).withColumn("status", status)
+    pixels, palette = F.col("mask.pixels"), F.col("palette")
+    classes = F.transform(pixel_starts(pixels), lambda start: F.zeroifnull(palette[colour_at(pixels, start)]))
+    results = {"height": F.col("mask.height"), "width": F.col("mask.width"), "class_mask": classes}
+    if_ok = [F.when(is_ok(), value).alias(name) for name, value in results.items()]
+    checked = with_image(with_palette, "mask_uri", "mask").withColumn("status", status)
+    return checked.select(*LINE_ORIGIN, "ml_use", "uri", "status", *if_ok)
+
+
+def class_masks(parsed: DataFrame, images: DataFrame, vocabulary: DataFrame, strict: bool = False) -> DataFrame:
+    """Every line with its `status` and, if that is ok, the `height`, `width` and `class_mask` of its mask.
+
+    Colours mean what the line's own list says, and a colour that it does not list is background.
+    Strict mode fails if any line is not ok.
+    """
+    recoloured = _recoloured(parsed, _image_joiner(parsed, images, "mask_uri"), vocabulary)
     if strict:
-        require_all_ok(checked)
-    pixels, palette = F.col("mask_pixels"), F.col("palette")
-    classes = F.transform(pixel_starts(pixels), lambda start: F.coalesce(palette[colour_at(pixels, start)], F.lit(0)))
-    return checked.select(
-        *LINE_ORIGIN,
-        "ml_use",
-        "uri",
-        "status",
-        F.when(is_ok(), F.col("mask_height")).alias("height"),
-        F.when(is_ok(), F.col("mask_width")).alias("width"),
-        F.when(is_ok(), classes).alias("class_mask"),
-    )
+        require_all_ok(recoloured)
+    return recoloured
 
 
 def segmentation_lines(
@@ -108,10 +120,11 @@ def segmentation_lines(
     Both are raw tensors, row by row. `channel_means` and `class_pixels` describe each example, so
     that a dataset can be checked without reading them again.
     """
-    joined = _with_image(class_masks(parsed, images, vocabulary), images, "uri", "photo", "left", parsed)
-    status = F.when(is_ok() & F.col("photo_width").isNull(), "missing_image").otherwise(F.col("status"))
+    with_image = _image_joiner(parsed, images, "uri", "mask_uri")
+    joined = with_image(_recoloured(parsed, with_image, vocabulary), "uri", "photo")
+    status = F.when(is_ok() & F.col("photo").isNull(), "missing_image").otherwise(F.col("status"))
     example = segmentation_example(
-        "photo_pixels", "photo_width", "class_mask", "width", size=size, classes=vocabulary.count()
+        "photo.pixels", "photo.width", "class_mask", "width", size=size, classes=vocabulary.count()
     )
     lines = joined.withColumns({"status": status, "image_uri": F.col("uri"), "example": example})
     return lines.select(*LINE_ORIGIN, "ml_use", "image_uri", "status", "example.*")
@@ -124,17 +137,16 @@ def is_flipped(epoch: int, seed: int = DEFAULT_SEED) -> Column:
 
 def flipped_pairs(parsed: DataFrame, images: DataFrame, epoch: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The training photos and colour masks of one epoch. One coin mirrors both, or neither."""
-    training = parsed.where(F.col("well_formed") & (F.col("ml_use") == TRAINING)).select("line_id", "uri", "mask_uri")
-    with_mask = _with_image(training, images, "mask_uri", "mask", "inner", training)
-    pairs = _with_image(with_mask, images, "uri", "image", "inner", training)
+    training = parsed.where(F.col("ml_use") == TRAINING).select("line_id", F.col("uri").alias("image_uri"), "mask_uri")
+    with_image = _image_joiner(training, images, "image_uri", "mask_uri")
+    pairs = with_image(with_image(training, "mask_uri", "mask"), "image_uri", "image").dropna()
 
-    def as_seen(role: str) -> Column:
-        pixels, width = F.col(f"{role}_pixels"), F.col(f"{role}_width")
-        return F.when(F.col("flipped"), mirror(pixels, width)).otherwise(pixels).alias(f"{role}_pixels")
+    def as_seen(name: str) -> Column:
+        pixels, width = F.col(name)["pixels"], F.col(name)["width"]
+        return F.when(F.col("flipped"), mirror(pixels, width)).otherwise(pixels).alias(f"{name}_pixels")
 
-    return pairs.withColumn("flipped", is_flipped(epoch, seed)).select(
-        "line_id", F.col("uri").alias("image_uri"), "mask_uri", "flipped", as_seen("image"), as_seen("mask")
-    )
+    tossed = pairs.withColumn("flipped", is_flipped(epoch, seed))
+    return tossed.select(*training.columns, "flipped", as_seen("image"), as_seen("mask"))
 
 
 def mask_colours(parsed: DataFrame, images: DataFrame) -> DataFrame:

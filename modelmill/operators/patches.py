@@ -8,36 +8,17 @@ from pyspark.sql import functions as F
 
 from modelmill import storage
 from modelmill.errors import fail_on_any
-from modelmill.functions.arrays import all_finite, constant_array
+from modelmill.functions.arrays import all_finite
+from modelmill.functions.legend import LEGEND, classes_used, legend_entries, mask_checksum, painted_values
 from modelmill.functions.numbers import total, whole_quotient
 from modelmill.functions.pixels import interleave
 from modelmill.operators.skew import lookup
 from modelmill.session import local_frame
-from modelmill.sources.manifests import CHANNELS
 
 BANDS = ("r", "g", "b")
 LABEL_PLANES = ("label_1", "label_2")
 PLANES = (*BANDS, *LABEL_PLANES)
 
-# The land-cover classes in number order, with the colours that they are painted in.
-LEGEND = {
-    "nodata": "000000",
-    "water": "a6cee3",
-    "opaqueclouds": "1f78b4",
-    "treesandshrubs": "b2df8a",
-    "builtsurface": "33a02c",
-    "bridgesanddams": "fb9a99",
-    "grass": "e31a1c",
-    "plantgroundmix": "fdbf6f",
-    "crops": "ff7f00",
-    "palmplantations": "cab2d6",
-    "floodedvegetation": "6a3d9a",
-    "baregroundandsand": "ffff99",
-    "snowandice": "b15928",
-    "unknown": "000000",
-}
-UNPAINTED = "000000"
-
 WRONG_SHAPE, BAD_VALUES, SOUND = CONDITIONS = ("wrong_shape", "bad_values", "sound")
 
 
@@ -57,9 +38,13 @@ def sound_patches(patches: DataFrame) -> DataFrame:
     return patches.where(patch_condition() == SOUND)
 
 
-def check_patches(patches: DataFrame, strict: bool = False) -> DataFrame:
-    """The `condition` of every patch, without its planes. Strict mode fails on a wrong shape."""
-    checked = storage.checkpoint(patches.select("patch_id", "source_file", "side", patch_condition().alias("condition")))
+def check_patches(patches: DataFrame, strict: bool = False, checksums: bool = False) -> DataFrame:
+    """The `condition` of every patch, without its planes. Strict mode fails on a wrong shape.
+
+    With `checksums`, the same scan describes both `masks` for `mask_register`.
+    """
+    described = [patch_condition().alias("condition"), *([_mask_summaries().alias("masks")] if checksums else [])]
+    checked = storage.checkpoint(patches.select("patch_id", "source_file", "side", *described))
     if strict:
         fail_on_any(checked.where(F.col("condition") == WRONG_SHAPE), "a patch does not have its declared shape")
     return checked
@@ -67,7 +52,8 @@ def check_patches(patches: DataFrame, strict: bool = False) -> DataFrame:
 
 def unsound_patches(checked: DataFrame) -> DataFrame:
     """The checked patches that cannot be used, with the `reason`."""
-    return checked.where(F.col("condition") != SOUND).withColumnRenamed("condition", "reason")
+    unsound = checked.where(F.col("condition") != SOUND)
+    return unsound.select("patch_id", "source_file", "side", F.col("condition").alias("reason"))
 
 
 def file_summary(checked: DataFrame) -> DataFrame:
@@ -103,67 +89,64 @@ def training_examples(patches: DataFrame) -> DataFrame:
 def preview(patches: DataFrame, count: int = 1) -> DataFrame:
     """The shapes of the first examples by id, to check before a long run."""
     first = labellings(patches).select("patch_id", "annotator", "source_file", "side").orderBy("patch_id", "annotator")
-    shapes = {"image_shape": F.array("side", "side", F.lit(len(BANDS))), "mask_shape": F.array("side", "side", F.lit(1))}
+    depths = {"image_shape": len(BANDS), "mask_shape": 1}
+    shapes = {name: F.array("side", "side", F.lit(depth)) for name, depth in depths.items()}
     return first.limit(count).withColumns(shapes).drop("side")
 
 
 def pixel_rows(patches: DataFrame) -> DataFrame:
     """One row per pixel of the sound patches, with `y`, `x` and the five planes' values."""
-    pixels = sound_patches(patches).select("patch_id", "side", F.posexplode(F.arrays_zip(*PLANES)).alias("position", "pixel"))
-    y = whole_quotient(F.col("position"), F.col("side")).cast("int")
-    return pixels.select("patch_id", y.alias("y"), (F.col("position") % F.col("side")).alias("x"), "pixel.*")
+    position, side = F.col("position"), F.col("side")
+    return (
+        sound_patches(patches)
+        .select("patch_id", side, F.posexplode(F.arrays_zip(*PLANES)).alias("position", "pixel"))
+        .withColumns({"y": whole_quotient(position, side).cast("int"), "x": position % side})
+        .select("patch_id", "y", "x", "pixel.*")
+    )
 
 
 def annotator_confusion(patches: DataFrame) -> DataFrame:
     """For every pair of legend classes, the pixels that the first and the second annotator gave them."""
-    pairs = sound_patches(patches).select(F.inline(F.arrays_zip(*LABEL_PLANES)))
-    first, second = (F.when((F.col(plane) > -1) & (F.col(plane) < len(LEGEND)), F.col(plane).try_cast("int")) for plane in LABEL_PLANES)
-    counts = pairs.groupBy(first.alias("class_1"), second.alias("class_2")).agg(F.count("*").alias("pixels"))
+
+    def truncated(plane: str) -> Column:
+        number = F.col(plane).try_cast("int")
+        return F.when(number.between(0, len(LEGEND) - 1), number)
+
+    counts = (
+        sound_patches(patches)
+        .select(F.inline(F.arrays_zip(*LABEL_PLANES)))
+        .groupBy(truncated("label_1").alias("class_1"), truncated("label_2").alias("class_2"))
+        .agg(F.count("*").alias("pixels"))
+    )
     cells = [(one, two, name_1, name_2) for one, name_1 in enumerate(LEGEND) for two, name_2 in enumerate(LEGEND)]
     matrix = local_frame(patches.sparkSession, cells, "class_1 int, class_2 int, name_1 string, name_2 string")
     return matrix.join(counts, ["class_1", "class_2"], "left").fillna({"pixels": 0})
 
 
-def legend_entries(class_numbers: Column) -> Column:
-    """The name and colour bytes of each class number."""
-    entries = [{"name": name, **dict(zip(CHANNELS, bytes.fromhex(colour)))} for name, colour in LEGEND.items()]
-    legend = constant_array(entries, "struct<name: string, red: int, green: int, blue: int>")
-    return F.transform(class_numbers, lambda number: legend[number])
-
-
-def _by_label(values: list, value_type: str) -> Column:
-    """A map from each legend number, as label planes hold it, to one of the values."""
-    return F.map_from_arrays(constant_array(range(len(LEGEND)), "float"), constant_array(values, value_type))
+def painted_masks(patches: DataFrame) -> DataFrame:
+    """Every labelling `painted` in legend colours, with the numbers and names of the classes that it uses."""
+    mask = F.col("mask")
+    painted = labellings(patches).select(
+        "patch_id", "annotator", painted_values(mask).alias("painted"), classes_used(mask).alias("class_numbers")
+    )
+    return painted.withColumn("class_names", legend_entries(F.col("class_numbers"))["name"])
 
 
-def with_painted_mask(rows: DataFrame) -> DataFrame:
-    """Add a labelling's mask in legend colours, its `mask_md5`, and the classes that it uses.
+def _mask_summaries() -> Column:
+    def summary(annotator: int, mask: Column) -> Column:
+        checksum, classes = mask_checksum(mask).alias("mask_md5"), classes_used(mask).alias("class_numbers")
+        return F.struct(F.lit(annotator).alias("annotator"), checksum, classes)
 
-    The colours come as `rgb` bytes and as `painted` numbers; Spark computes only what is used.
-    A label that is not exactly a legend number stays black.
-    """
-    hex_of = _by_label(list(LEGEND.values()), "string")
-    channels_of = _by_label([list(bytes.fromhex(colour)) for colour in LEGEND.values()], "array<smallint>")
-    number_of = _by_label(list(range(len(LEGEND))), "int")
-    black = constant_array(bytes.fromhex(UNPAINTED), "smallint")
-    used = F.transform(F.array_distinct("mask"), lambda label: number_of[label])
-    pictures = {
-        "rgb": F.unhex(F.array_join(F.transform("mask", lambda label: hex_of[label]), "", UNPAINTED)),
-        "painted": F.flatten(F.transform("mask", lambda label: F.coalesce(channels_of[label], black))),
-        "class_numbers": F.array_intersect(F.map_values(number_of), used),
-    }
-    summaries = {"class_names": legend_entries(F.col("class_numbers"))["name"], "mask_md5": F.md5("rgb")}
-    return rows.withColumns(pictures).withColumns(summaries)
+    return F.array(*[summary(annotator, F.col(plane)) for annotator, plane in enumerate(LABEL_PLANES, start=1)])
 
 
-def mask_register(patches: DataFrame) -> DataFrame:
-    """Every labelling's checksum and classes, with the size and the first member of its group of equals.
+def mask_register(checked: DataFrame) -> DataFrame:
+    """Every sound labelling's checksum and classes, with the size and the first member of its group of equals.
 
-    Only checksums are shuffled, and groups are summarised by an aggregate, so it does no harm
-    that a blank mask may have millions of copies.
+    It takes patches that were checked with checksums. Only those are shuffled, and groups are
+    summarised by an aggregate, so it does no harm that a blank mask may have millions of copies.
     """
-    painted = with_painted_mask(labellings(patches))
-    masks = storage.checkpoint(painted.select("patch_id", "annotator", "source_file", "mask_md5", "class_numbers"))
+    masks = checked.where(F.col("condition") == SOUND).select("patch_id", "source_file", F.inline("masks"))
     member = F.struct("patch_id", "annotator")
     groups = masks.groupBy("mask_md5").agg(F.min(member).alias("first"), F.count("*").alias("copies"))
     added = {

@@ -38,7 +38,8 @@ def _predicted_class(scores: Column) -> Column:
 def predicted_masks(tiles: DataFrame) -> DataFrame:
     """The `predicted_mask` of every sound tile: one class number per pixel."""
     per_pixel = F.transform("truth", lambda _, pixel: _scores_of(pixel))
-    return sound_tiles(tiles).select("run_id", "example_id", F.transform(per_pixel, _predicted_class).alias("predicted_mask"))
+    mask = F.transform(per_pixel, _predicted_class).alias("predicted_mask")
+    return sound_tiles(tiles).select("run_id", "example_id", mask)
 
 
 def _cross_entropy(logits: Column, true_index: Column) -> Column:
@@ -95,10 +96,12 @@ def weighted_mean_iou(tiles: DataFrame) -> DataFrame:
 def binary_mean_iou(tiles: DataFrame) -> DataFrame:
     """The IoU of foreground and background per run, and their mean, over tiles with one channel."""
 
+    def pixels_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("examples")))
+
     def iou(class_index: int) -> Column:
         is_true, is_predicted = F.col("true_index") == class_index, F.col("predicted_index") == class_index
-        both, either = (total(F.when(held, F.col("examples"))) for held in (is_true & is_predicted, is_true | is_predicted))
-        return F.try_divide(both, either)
+        return F.try_divide(pixels_where(is_true & is_predicted), pixels_where(is_true | is_predicted))
 
     foreground, background = iou(1), iou(0)
     return (

@@ -16,7 +16,7 @@ from modelmill.errors import SettingsError, require_positive
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import rate, total
 from modelmill.operators.ordering import running_sums, with_count_reached
-from modelmill.operators.skew import lookup
+from modelmill.operators.skew import hot_keys, lookup
 
 COUNTS = ("positives", "negatives")
 
@@ -106,7 +106,8 @@ def _points_at_steps(cases: DataFrame, grids: DataFrame, keys: Sequence[str], st
         .agg(F.max("threshold").alias("threshold"), *summed_counts())
     )
     downwards = Window.partitionBy(*keys).orderBy(F.desc("step"))
-    frames = {"running": downwards, "total": downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    whole_key = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frames = {"running": downwards, "total": whole_key}
     sums = {f"{reach}_{name}": F.sum(name).over(frame) for reach, frame in frames.items() for name in COUNTS}
     return bins.withColumns(sums).where(F.col("step") >= 0).select(*keys, "step", "threshold", *_point_columns())
 
@@ -131,11 +132,13 @@ def percentile_roc_curve(cases: DataFrame, key: str, steps: int = 100, accuracy:
     # A sketch may merge differently on each evaluation, and the thresholds are read twice.
     grids = storage.checkpoint(sketched)
     levels = cases.groupBy(key, "score").agg(*summed_counts())
-    points = _points_at_steps(lookup(levels, grids, key, ["score"], "inner", sized_by=cases), grids, [key], steps)
-    return points.withColumn("step", F.col("step") + 1)
+    with_grid = lookup(levels, grids, key, ["score"], "inner", hot=hot_keys(cases, key))
+    return _points_at_steps(with_grid, grids, [key], steps).withColumn("step", F.col("step") + 1)
 
 
-def approximate_roc_area(cases: DataFrame, keys: Sequence[str], quantiles: int = 400, accuracy: int = 1000) -> DataFrame:
+def approximate_roc_area(
+    cases: DataFrame, keys: Sequence[str], quantiles: int = 400, accuracy: int = 1000
+) -> DataFrame:
     """The counts and an estimated `au_roc` from one pass over single-example cases, without a sort.
 
     Each label's scores are summarised by evenly spaced quantiles of a mergeable sketch. That moves

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from modelmill.errors import fail_on_any
 from modelmill.functions import naming
-from modelmill.functions.json_values import OBJECT, as_integer, as_number, as_text, shaped, with_document, with_evaluated
+from modelmill.functions.json_values import (
+    OBJECT,
+    as_integer,
+    as_number,
+    as_text,
+    shaped,
+    with_document,
+    with_evaluated,
+)
 
 TEST_RUN_OPTION = "--test-run"
 CURVE_KEY = "confidenceMetrics"
@@ -95,11 +103,14 @@ def confusion_cells(runs: DataFrame) -> DataFrame:
 def curve_points(runs: DataFrame) -> DataFrame:
     """The ROC points of the stored evaluations, in their order. Writers leave zeros out, so absent is 0."""
     point_type = ", ".join(f"{key}: variant" for key in CURVE_KEYS.values())
-    documents = _documents(runs, {"evaluation": first_evaluation()}, f"struct<{CURVE_KEY}: array<struct<{point_type}>>>")
-    curve = F.col("content")[CURVE_KEY]
-    points = documents.where(F.forall(curve, F.isnotnull)).select("run_id", F.posexplode(curve).alias("point_no", "point"))
-    numbers = [F.coalesce(as_number(F.col("point")[key]), F.lit(0.0)).alias(name) for name, key in CURVE_KEYS.items()]
-    return points.select("run_id", "point_no", *numbers)
+    schema, curve = f"struct<{CURVE_KEY}: array<struct<{point_type}>>>", F.col("content")[CURVE_KEY]
+    numbers = [F.zeroifnull(as_number(F.col("point")[key])).alias(name) for name, key in CURVE_KEYS.items()]
+    return (
+        _documents(runs, {"evaluation": first_evaluation()}, schema)
+        .where(F.forall(curve, F.isnotnull))
+        .select("run_id", F.posexplode(curve).alias("point_no", "point"))
+        .select("run_id", "point_no", *numbers)
+    )
 
 
 def evaluation_metrics(runs: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ DEFAULT_MIN_GROUP_ROWS = 20_000
 PARTS_PER_TASK = 4
 # A row that is about to receive a whole image or text weighs as much as this many plain rows.
 BULKY_ROW_WEIGHT = 100
-MAX_BROADCAST_HASHES = 2_000_000
+# The size of the bitmap of listed keys, in 64-bit words. It stays selective up to some ten million keys.
+BITMAP_WORDS = 1 << 20
+
+HotKeys = list[tuple[int, int]]
 
 
 def min_group_rows(spark: SparkSession) -> int:
@@ -26,13 +29,14 @@ def max_parts(spark: SparkSession) -> int:
     return PARTS_PER_TASK * shuffle_partitions(spark)
 
 
-def _lanes_of_hot_keys(rows: DataFrame, key: str, smallest: int) -> list[tuple[int, int]]:
+def hot_keys(rows: DataFrame, key: str, bulky: bool = False) -> HotKeys:
     """The hashes of the keys that outgrow an even part, each with the number of parts it fills."""
     parts = max_parts(rows.sparkSession)
+    smallest = max(1, min_group_rows(rows.sparkSession) // (BULKY_ROW_WEIGHT if bulky else 1))
     sizes = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > smallest)
     largest = sizes.orderBy(F.desc("count")).limit(parts).collect()
     part_rows = max(smallest, rows.count() / parts) if largest else smallest
-    return [(key_hash, math.ceil(size / part_rows)) for key_hash, size in largest if size > part_rows]
+    return [(key_hash, math.ceil(size / part_rows)) for key_hash, size in sorted(largest) if size > part_rows]
 
 
 def lookup(
@@ -43,20 +47,19 @@ def lookup(
     how: str = "left",
     *,
     bulky: bool = False,
-    sized_by: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key, salting the keys that are hot.
 
     The rows of a hot key, null included, are dealt to lanes by a hash of the `spread_by` columns,
-    and only that key's table row is copied to each lane. Finding the hot keys reads the key column
-    of `rows` once more, or that of `sized_by` if a cheaper frame has the same keys.
+    and only that key's table row is copied to each lane. Unless the `hot` keys are given,
+    finding them reads the key column of `rows` once more.
 
     Set `bulky` when the table holds images or texts. Their compressed size says little about
     their size in memory, so they are never broadcast, and the join keeps its full number of tasks.
     """
     spark = rows.sparkSession
-    smallest = max(1, min_group_rows(spark) // (BULKY_ROW_WEIGHT if bulky else 1))
-    hot = _lanes_of_hot_keys(rows if sized_by is None else sized_by, key, smallest)
+    hot = hot_keys(rows, key, bulky) if hot is None else hot
     join_keys = [key]
     if hot:
         lanes = F.broadcast(local_frame(spark, hot, "_key_hash bigint, _lanes int"))
@@ -75,12 +78,13 @@ def lookup(
 
 
 def prune_to_listed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Drop table rows that `rows` does not name, if that can be done without a shuffle.
+    """Drop, without shuffling the table, most of its rows whose key `rows` does not name.
 
-    It spares the work on unlisted objects ahead of a `lookup`, which stays exact either way:
-    when there are too many rows to broadcast a hash of each, the table is returned whole.
+    This spares the work on unlisted objects ahead of a join, which removes the few that remain.
+    The listed keys are hashed into a bitmap, so at most BITMAP_WORDS rows are ever broadcast.
     """
-    if rows.count() > MAX_BROADCAST_HASHES:
-        return table
-    listed = F.broadcast(rows.select(F.xxhash64(key).alias("_listed")))
-    return table.join(listed, F.xxhash64(key) == F.col("_listed"), "left_semi")
+    key_hash = F.xxhash64(key)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")

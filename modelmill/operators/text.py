@@ -30,8 +30,8 @@ def training_texts(lines: DataFrame, texts: DataFrame, classes: Sequence[str] =
 
     Counting the lines first means that a text listed a million times is joined and split once.
     """
-    listed = well_formed_items(lines.where(F.col("ml_use") == TRAINING), TEXT_CLASS).where(F.col("label").isin(*classes))
-    copies = listed.groupBy("uri", "label").agg(F.count("*").alias("copies"))
+    listed = well_formed_items(lines.where(F.col("ml_use") == TRAINING), TEXT_CLASS)
+    copies = listed.where(F.col("label").isin(*classes)).groupBy("uri", "label").agg(F.count("*").alias("copies"))
     return texts.dropna(subset="body").join(copies, "uri").select("label", "copies", "body")
 
 

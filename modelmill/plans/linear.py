@@ -75,6 +75,11 @@ def evaluate(
     return run.write_all(_classifier_tables(models, feature_cells(labelled, models.features.names, label), thresholds))
 
 
+def metrics_by_name(metrics: DataFrame) -> dict[str, float | None]:
+    """The recorded metrics of a single model."""
+    return dict(metrics.select("metric", "metric_value").collect())
+
+
 def predict_to_table(
     models: LinearModels,
     source: Source,
@@ -87,12 +92,17 @@ def predict_to_table(
     return write_table(models.predict(rows, threshold, keep_columns), destination_table)
 
 
+def _fit(run: Run, name: str, cells: DataFrame, features: Features, l2: float) -> LogisticFit:
+    fit = fit_logistic(cells, features, name, l2)
+    run.write_json("model_history.json", {"loss": fit.losses})
+    return fit
+
+
 def train_and_save(
     run: Run, name: str, cells: DataFrame, features: Features, l2: float = DEFAULT_L2
 ) -> tuple[LogisticFit, str]:
     """Fit a logistic model, record its loss by iteration and save it, superseding a model of that name."""
-    fit = fit_logistic(cells, features, name, l2)
-    run.write_json("model_history.json", {"loss": fit.losses})
+    fit = _fit(run, name, cells, features, l2)
     return fit, run.workspace.models.save(name, fit.model, replace=True)
 
 
@@ -117,14 +127,15 @@ def train_evaluate_predict(
     check_destination(spark, destination_table)
     evaluation_rows, new_rows = held_out.read(spark), prediction.read(spark)
     cells, features = _training_cells(workspace, training)
-    fit, model_folder = train_and_save(run, model_name, cells, features, l2)
+    model = _fit(run, model_name, cells, features, l2).model
 
     reports = {}
     for stage, stage_cells in (("training", cells), ("evaluation", feature_cells(evaluation_rows, features.names))):
-        reports |= {f"{stage}/{name}": table for name, table in _classifier_tables(fit.model, stage_cells).items()}
-    run.write_all(reports)
+        reports |= {f"{stage}/{name}": table for name, table in _classifier_tables(model, stage_cells).items()}
+    metrics = metrics_by_name(run.write_all(reports)["evaluation/metrics"])
+    model_folder = workspace.models.save(model_name, model, replace=True, evaluation=metrics)
 
-    table = write_table(fit.model.predict(new_rows), destination_table)
+    table = write_table(model.predict(new_rows), destination_table)
     return Outcome(spark.table(table), run, model_folder, table=table)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelmill import storage
 from modelmill.errors import require_positive
+from modelmill.functions.legend import legend_entries, painted_bytes
 from modelmill.functions.png import encode_png, encode_stretched_png
 from modelmill.operators import masks, splits
 from modelmill.operators import patches as patch_steps
@@ -15,7 +16,6 @@ from modelmill.operators.images import decode_uploads
 from modelmill.operators.splits import TRAIN_FILES, TRAINING
 from modelmill.plans.imports import import_masks
 from modelmill.plans.workspace import Run, Workspace
-from modelmill.session import spread
 from modelmill.sources.datasets import Dataset
 from modelmill.sources.manifests import IMAGE_MASK, mask_line, read_manifests
 from modelmill.sources.objects import read_binary_objects, write_objects
@@ -46,10 +46,14 @@ def _with_uris(labellings: DataFrame, run: Run, image_folders: int) -> DataFrame
 def _png_files(patches: DataFrame, chosen: DataFrame) -> DataFrame:
     """The photo and the painted mask of each chosen labelling, as rows of `uri` and `file_bytes`."""
     targets = chosen.select("patch_id", "annotator", "image_uri", "mask_uri")
-    labellings = patch_steps.labellings(spread(patches)).join(targets, ["patch_id", "annotator"])
-    files = {"image_uri": encode_stretched_png(*patch_steps.BANDS, "side"), "mask_uri": encode_png("rgb", "side")}
+    mask = F.element_at(F.array(*patch_steps.LABEL_PLANES), F.col("annotator"))
+    files = {
+        "image_uri": encode_stretched_png(*patch_steps.BANDS, "side"),
+        "mask_uri": encode_png(painted_bytes(mask), "side"),
+    }
     both = [F.struct(F.col(uri).alias("uri"), content.alias("file_bytes")) for uri, content in files.items()]
-    return patch_steps.with_painted_mask(labellings).select(F.inline(F.array(*both)))
+    # Planes compress so well that Spark would take the patches for small enough to broadcast.
+    return patches.hint("merge").join(targets, "patch_id").select(F.inline(F.array(*both)))
 
 
 def _written_lines(run: Run) -> DataFrame:
@@ -72,8 +76,8 @@ def convert_patches(
     """
     require_positive(image_folders=image_folders)
     run = workspace.new_run(name)
-    checked = patch_steps.check_patches(patches, strict)
-    register = patch_steps.mask_register(patches)
+    checked = patch_steps.check_patches(patches, strict, checksums=True)
+    register = patch_steps.mask_register(checked)
     duplicates = patch_steps.duplicate_masks(register, strict)
 
     files = splits.split_files(checked, train_share, seed)
@@ -83,7 +87,7 @@ def convert_patches(
 
     chosen = labellings.dropna(subset="image_uri")
     write_objects(_png_files(patches, chosen))
-    colours = patch_steps.legend_entries(F.col("class_numbers"))
+    colours = legend_entries(F.col("class_numbers"))
     manifest = chosen.select(mask_line(F.col("image_uri"), F.col("mask_uri"), colours, F.col("ml_use")))
     manifest.write.text(run.path("manifest"))
     imported = import_masks(workspace, name, _written_lines(run))

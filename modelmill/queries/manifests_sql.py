@@ -23,8 +23,8 @@ split_lines AS MATERIALIZED (
 csv_items AS (
     SELECT line_id, cells[1] AS uri, cells[2] AS label,
            [{{label: cells[2], x_min: n[3], y_min: n[4], x_max: n[5], y_max: n[6]}}] AS boxes
-    FROM (SELECT *, list_transform(
-              cells, lambda cell: CASE WHEN regexp_full_match(cell, '{_DECIMAL}') THEN try_cast(cell AS DOUBLE) END) AS n
+    FROM (SELECT *, list_transform(cells, lambda cell:
+              CASE WHEN regexp_full_match(cell, '{_DECIMAL}') THEN try_cast(cell AS DOUBLE) END) AS n
           FROM split_lines)
     WHERE len(cells) = CASE dataset WHEN 'image_class' THEN 2 WHEN 'text_class' THEN 2 WHEN 'image_box' THEN 6 END),
 json_items AS (

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelmill.functions.pixels import CHANNELS
 from modelmill.operators import masks
 from modelmill.operators.examples import parsed_once
 from modelmill.plans import segmentation
 from modelmill.plans.workspace import Workspace
 from modelmill.queries.manifests import lines_and_images
-from modelmill.sources.manifests import CHANNELS, IMAGE_MASK, parse_lines
+from modelmill.sources.manifests import IMAGE_MASK, parse_lines
 from modelmill.sources.tables import read_table
 
 

@@ -41,13 +41,13 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_paint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelling in legend colours, with the classes that it uses."""
-    painted = patches.with_painted_mask(patches.labellings(_patches(spark, data_dir)))
-    return painted.select("patch_id", "annotator", "painted", "class_numbers", "class_names")
+    return patches.painted_masks(_patches(spark, data_dir))
 
 
 def duplicate_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The painted masks that repeat an earlier one, each with its first copy."""
-    return patches.duplicate_masks(patches.mask_register(_patches(spark, data_dir)))
+    checked = patches.check_patches(_patches(spark, data_dir), checksums=True)
+    return patches.duplicate_masks(patches.mask_register(checked))
 
 
 def split_patch_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The patch queries in DuckDB's SQL."""
 
-from modelmill.operators.patches import LEGEND
+from modelmill.functions.legend import LEGEND
 
 _LEGEND_ROWS = ", ".join(str((number, *entry)) for number, entry in enumerate(LEGEND.items()))
 

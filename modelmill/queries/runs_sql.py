@@ -47,7 +47,8 @@ typed AS MATERIALIZED (
                           lambda line: list_transform({elements("line")}, lambda cell: {integer("cell")})) AS counts
     FROM stored),
 square AS (
-    SELECT run_id, layout, names, generate_subscripts(flatten(counts), 1) - 1 AS place, unnest(flatten(counts)) AS examples
+    SELECT run_id, layout, names,
+           generate_subscripts(flatten(counts), 1) - 1 AS place, unnest(flatten(counts)) AS examples
     FROM typed
     WHERE list_count(names) = len(names) AND len(counts) = len(names)
       AND {every("counts", "line", "len(line) = len(names) AND list_count(line) = len(names)")})

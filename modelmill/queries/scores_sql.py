@@ -123,7 +123,8 @@ cases AS (
 SELECT run_id, positives AS examples, au_prc, au_roc FROM areas"""
 
 PREDICTED_MASKS = f"""WITH chosen_tiles AS (FROM pixel_scores), {PIXELS}
-SELECT run_id, example_id, list(guess ORDER BY place) AS predicted_mask FROM pixels GROUP BY run_id, example_id, tile_no"""
+SELECT run_id, example_id, list(guess ORDER BY place) AS predicted_mask
+FROM pixels GROUP BY run_id, example_id, tile_no"""
 
 PIXEL_REPORTS = f"""WITH chosen_tiles AS (FROM pixel_scores), {PIXELS},
 classes AS (SELECT run_id, unnest(range(greatest(max(channels), 2)))::INT AS class_index FROM tiles GROUP BY run_id)
@@ -133,7 +134,8 @@ FROM classes LEFT JOIN pixel_classes USING (run_id, class_index)"""
 
 LOGIT_METRICS = f"""WITH chosen_tiles AS (FROM pixel_scores WHERE channels >= 2), {PIXELS}
 SELECT run_id, count(*) AS pixels,
-       avg(ln(list_sum(list_transform(logits, lambda logit: exp(logit - top)))) + (top - logits[true_class + 1])) AS loss,
+       avg(ln(list_sum(list_transform(logits, lambda logit: exp(logit - top))))
+           + (top - logits[true_class + 1])) AS loss,
        avg((guess = true_class)::INT) AS accuracy, mean_iou
 FROM (SELECT *, list_max(logits) AS top FROM pixels) JOIN mean_ious USING (run_id) GROUP BY run_id, mean_iou"""
 

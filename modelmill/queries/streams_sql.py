@@ -26,7 +26,8 @@ COMPLETE_EXAMPLES = f"""WITH {EXAMPLES}
 SELECT line_id, ml_use, uri, label_index, body, greatest(written_at, updated_at) AS ready_at FROM examples"""
 
 PIXEL_METRICS = f"""WITH chosen_tiles AS (FROM pixel_scores), {PIXELS}
-SELECT run_id, count(DISTINCT tile_no) AS tiles, count(*) AS pixels, avg((guess = true_class)::INT) AS accuracy, mean_iou
+SELECT run_id, count(DISTINCT tile_no) AS tiles, count(*) AS pixels,
+       avg((guess = true_class)::INT) AS accuracy, mean_iou
 FROM pixels JOIN mean_ious USING (run_id) GROUP BY run_id, mean_iou"""
 
 MASK_CHECKSUMS = f"""WITH {PAINTED}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelmill import storage
 from modelmill.errors import SettingsError
 from modelmill.functions.json_values import as_number, as_text, shaped, unless_null, with_document, with_evaluated
+from modelmill.functions.pixels import CHANNELS
 from modelmill.operators.ordering import with_position
 
 IMAGE_CLASS, TEXT_CLASS, IMAGE_BOX, IMAGE_MASK = "image_class", "text_class", "image_box", "image_mask"
@@ -29,7 +30,6 @@ ITEM_FIELDS = {
 }
 # The edges of a box: column names, and the keys that manifests use for them.
 EDGES = {"x_min": "xMin", "y_min": "yMin", "x_max": "xMax", "y_max": "yMax"}
-CHANNELS = ("red", "green", "blue")
 
 _MASK_ANNOTATION = """struct<
     categoryMaskGcsUri: variant,
@@ -186,7 +186,8 @@ def parse_lines(lines: DataFrame, dataset: str | None = None) -> DataFrame:
         for name, layout in layouts.items()
     ]
     fields = [F.when(F.col("well_formed"), item[name]).alias(name) for name in rows.schema["_item"].dataType.names]
-    return rows.withColumn("well_formed", F.coalesce(*checks, F.lit(False))).select(*lines.columns, "well_formed", *fields)
+    judged = rows.withColumn("well_formed", F.coalesce(*checks, F.lit(False)))
+    return judged.select(*lines.columns, "well_formed", *fields)
 
 
 def well_formed_items(lines: DataFrame, dataset: str | None = None) -> DataFrame:

@@ -55,10 +55,17 @@ class ModelStore:
         return location
 
 
+def stored_evaluation(spark: SparkSession, model_folder: str) -> dict[str, Any]:
+    """The evaluation that was saved with a model."""
+    try:
+        return storage.read_json(spark, storage.join(model_folder, EVALUATION_FILE))
+    except FileNotFoundError as error:
+        raise DataError(f"the model in {model_folder} has no evaluation") from error
+
+
 def stored_metric(spark: SparkSession, model_folder: str, metric: str) -> float | None:
-    """One metric of the evaluation saved with a model. A model without one cannot be compared."""
-    path = storage.join(model_folder, EVALUATION_FILE)
-    evaluation = storage.read_json(spark, path) if storage.exists(spark, path) else {}
+    """One metric of a saved model's evaluation. A model without it cannot be compared."""
+    evaluation = stored_evaluation(spark, model_folder)
     if metric not in evaluation:
-        raise DataError(f"the model in {model_folder} has no evaluation with {metric}")
+        raise DataError(f"the evaluation of the model in {model_folder} has no {metric}")
     return evaluation[metric]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill import storage
+from modelmill.functions.legend import mask_checksum
 from modelmill.operators import gates, patches
 from modelmill.operators.confusion import CELL_KEYS, run_summaries
 from modelmill.operators.pixel_scores import pixel_cells
@@ -16,7 +17,7 @@ METRICS_SCHEMA = "run_id bigint, tiles bigint, pixels bigint, accuracy double, m
 
 def mask_checksums(arriving: DataFrame, folder: str) -> StreamJob:
     """Keep every painted mask's checksum, with its number of `copies` and the copy that was written first."""
-    masks = patches.with_painted_mask(patches.labellings(arriving))
+    masks = patches.labellings(arriving).withColumn("mask_md5", mask_checksum(F.col("mask")))
     first = F.min(F.struct("written_at", "patch_id", "annotator"))
     checksums = masks.groupBy("mask_md5").agg(
         F.count("*").alias("copies"),

@@ -15,7 +15,7 @@ TEXTS = (
     *("line\nbreak", "line\r\nbreak", "lone\rreturn", "\n", "end\r", "caf\u00e9", "cafe\u0301", "\U0001f331", "\uffee"),
     *("\ufeffmark", "nul\x00byte", "a=b", "x" * 9000),
 )
-BROKEN_DOCUMENTS = (None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{}", '{"a": 1', '{"a": 1} x', "{},{}", "{'a': 1}")
+BROKEN_DOCUMENTS = (None, "", " ", "null", "7", '"a"', "[]", "[{}]", "{}", '{"a": 1', '{"a": 1} x', "{},{}", "{'a': 1}")
 JSON_STRAYS = (None, True, "0.5", "", [], [0.5], {}, {"a": 1}, -1, 2, 1.5, 1e-30, 12345678901234567890123)
 
 
@@ -27,7 +27,7 @@ class Maker(random.Random):
 
     def time(self) -> datetime:
         # Local clocks in the session's zone skip the second of these hours.
-        return datetime(2017, 3, 12, 1, 30) + timedelta(hours=self.randrange(4), microseconds=self.choice((0, 1, 999999)))
+        return datetime(2017, 3, 12, 1 + self.randrange(4), 30, microsecond=self.choice((0, 1, 999999)))
 
     def damaged(self, values: list, *strays) -> list | None:
         spoiled = [*values[:-1], self.choice((None, *strays))]
@@ -54,13 +54,15 @@ def _web_sessions(make: Maker) -> list[dict]:
         pageviews = make.mostly(make.randrange(12), None, -3, 10**6)
         buys = make.random() < (0.7 if (pageviews or 0) > 7 else 0.1)
         system = make.mostly(make.choice(("Droyd", "Lumen")), "droyd", *TEXTS)
+        totals = {"transactions": make.randrange(2) if buys else None, "pageviews": pageviews}
+        device = {"operating_system": system, "is_mobile": make.choice((True, False, None))}
         row = {
             "session_id": make.mostly(number, 7, 2**63 - 1, -(2**63), share=0.35),
             "suffix": make.mostly(make.choice(days), *others),
             "visitor_id": make.choice((None, 0, number)),
             "visit_start": make.mostly(make.time(), None),
-            "totals": make.mostly({"transactions": make.randrange(2) if buys else None, "pageviews": pageviews}, None, {}),
-            "device": make.mostly({"operating_system": system, "is_mobile": make.choice((True, False, None))}, None, {}),
+            "totals": make.mostly(totals, None, {}),
+            "device": make.mostly(device, None, {}),
             "geo_network": make.mostly({"country": make.choice(("North", "South", "true", ""))}, None, {}),
             "landing_page": make.choice(TEXTS),
             "exported_at": make.time() + timedelta(seconds=2 * number),
@@ -93,9 +95,9 @@ def _model_weights() -> list[dict]:
         ("a", "logistic_reg"): [("intercept", "", -2.0), ("pageviews", "", 0.25), ("os", "", 0.5), ("os", "a=b", 9.0)],
         ("b", "logistic_reg"): [("shoe_size", "", 1.0), ("intercept", "", math.nan)],
         ("c \"\u00e9\"", "logistic_reg"): [
-            *[("intercept", "", -1.0), ("intercept", "again", 0.5), ("pageviews", "", 0.125), ("os", "Droyd", math.inf)],
+            *[("intercept", "", -1.0), ("intercept", "again", 0.5), ("pageviews", "", 0.125)],
             *[("is_mobile", "true", 0.5), ("is_mobile", "false", -0.25), ("is_mobile", "", 4.0)],
-            *[("country", "true", 1.0), ("country", "North", -40.0), ("island", "East", 3.0)],
+            *[("country", "true", 1.0), ("country", "North", -40.0), ("island", "East", 3.0), ("os", "Droyd", math.inf)],
         ],
         ("a", "linear_reg"): [("flipper_length_mm", "", 16.5), ("sex", "MALE", 200.0), ("sex", "", -7.0)],
         ("mass", "linear_reg"): [("intercept", "", 4000.0), ("island", "East", -math.inf), ("body_mass_g", "", 0.125)],
@@ -130,7 +132,8 @@ def _box_line(make: Maker, as_csv: bool) -> str | None:
         boxes = [box() for _ in range(make.randrange(4))]
         return make.document({"imageGcsUri": _uri(make, "photos"), "boundingBoxAnnotations": boxes}, share=0.02)
     label, *edges = box().values()
-    cells = [make.mostly(str(edge), "", "NaN", " 0.5", "0.5d", "0x1p-1", "5e-1", ".5", '"0.5"', share=0.1) for edge in edges]
+    spellings = ("", "NaN", " 0.5", "0.5d", "0x1p-1", "5e-1", ".5", '"0.5"')
+    cells = [make.mostly(str(edge), *spellings, share=0.1) for edge in edges]
     return ",".join([_uri(make, "photos"), f'"{label}"', *cells])
 
 
@@ -148,9 +151,9 @@ def _mask_line(make: Maker, ml_use: str | None) -> str | None:
 
 
 def _manifest_lines(make: Maker) -> list[dict]:
-    rows = []
+    datasets, rows = ("image_class", "text_class", "image_box", "image_mask"), []
     for number in range(700):
-        dataset = make.mostly(make.choice(("image_class", "text_class", "image_box", "image_mask")), "", "audio", share=0.03)
+        dataset = make.mostly(make.choice(datasets), "", "audio", share=0.03)
         as_csv, ml_use = make.random() < (0.03 if dataset == "image_mask" else 0.4), make.choice(SPLIT_NAMES)
         if dataset == "image_mask":
             line = _mask_line(make, ml_use)
@@ -167,11 +170,11 @@ def _manifest_lines(make: Maker) -> list[dict]:
 
 
 def _text_objects(make: Maker) -> list[dict]:
-    words = ("Foo.bar()", "FOO", "foo", "[UNK]", "?!", "\u00c9cole", "\u0130", "no\u00a0break", "a\x1fb", "a\x85b", *TEXTS[1:])
+    words = ("Foo.bar()", "FOO", "foo", "[UNK]", "?!", "\u00c9cole", "\u0130", "no\u00a0break", "a\x1fb", "a\x85b")
     gaps = (" ", " ", "  ", "\t", "\r\n", "\x0b", "\x0c")
     bodies = [
-        "".join(make.choice((*words, *[f"topic{number % 4}"] * 9)) + make.choice(gaps) for _ in range(length))
-        for number, length in enumerate(make.choices((1, 12, 40, 420), k=37))
+        "".join(word + make.choice(gaps) for word in make.choices(words + TEXTS[1:] + (f"t{number % 4}",) * 9, k=size))
+        for number, size in enumerate(make.choices((1, 12, 40, 420), k=37))
     ]
     numbered = enumerate([*bodies, None, "", "... !"])
     return [{"uri": f"store://texts/{number}", "body": body, "updated_at": make.time()} for number, body in numbered]
@@ -187,7 +190,8 @@ def _image_objects(make: Maker) -> list[dict]:
         row = {"uri": uri, "height": height, "width": width, "pixels": pixels, "updated_at": make.time()}
         if not uri.endswith("/0"):
             row["pixels"] = make.damaged(pixels, -1, -2, 256)
-            wrong_sizes = ({"height": None}, {"height": -height, "width": -width}, {"height": 2**31 - 1, "width": 2**31 - 1})
+            sizes = ((None, width), (-height, -width), (2**31 - 1, 2**31 - 1))
+            wrong_sizes = [{"height": size[0], "width": size[1]} for size in sizes]
             row |= make.mostly({}, *wrong_sizes, {"width": 0, "pixels": []}, share=0.1)
         rows.append(row)
     return rows
@@ -197,7 +201,7 @@ def _png_uploads(make: Maker) -> list[dict]:
     samples = [[make.randrange(256) for _ in range(12)] for _ in range(5)]
     whole = write_png(samples, filters=range(5))
     files = (whole, whole, write_png(samples, GREY), write_png(samples, RGBA, (4,)), None, b"", b"no image", whole[:50])
-    return [{"uri": f"store://new/{n}", "file_bytes": content, "updated_at": make.time()} for n, content in enumerate(files)]
+    return [{"uri": f"store://new/{n}", "file_bytes": file, "updated_at": make.time()} for n, file in enumerate(files)]
 
 
 def _patch_records(make: Maker) -> list[dict]:
@@ -211,7 +215,8 @@ def _patch_records(make: Maker) -> list[dict]:
         for plane in make.sample(sorted(row), 2):
             row[plane] = make.damaged(row[plane], *NOT_FINITE)
         origin = {"patch_id": patch_id, "source_file": make.mostly(f"tiles-{patch_id % 9}", "", share=0.33)}
-        rows.append({**origin, **row, "side": make.mostly(side, 0, -side, 2**31 - 1, share=0.08), "written_at": make.time()})
+        declared = make.mostly(side, 0, -side, 2**31 - 1, share=0.08)
+        rows.append({**origin, **row, "side": declared, "written_at": make.time()})
     return rows
 
 
@@ -222,28 +227,32 @@ def _training_runs(make: Maker) -> list[dict]:
     def evaluation() -> str | None:
         points = [{"confidenceThreshold": score(), "recall": score(), "falsePositiveRate": score()}, {"recall": 1}]
         matrix = {"annotationSpecs": [{"id": "1", "displayName": "a"}, {"displayName": ""}], "rows": [[1, 0], [2, 3]]}
-        return make.document({"auPrc": score(), "auRoc": score(), "confidenceMetrics": points, "confusionMatrix": matrix})
+        areas = {"auPrc": score(), "auRoc": score()}
+        return make.document({**areas, "confidenceMetrics": points, "confusionMatrix": matrix})
 
-    job_names = ("  My__Job (2)!", "-lead", "a--b-", "\u0130z", "\u212aelvin", "ok\n", "a" * 128, "a" * 129, "!!", "", None)
-    uris = (None, "", "/", "//", "://", "s://", "s://b", "s://b/", "s://b//", "s://b/k/", "b/k", "s://b/k://x", "s://b/\n")
+    job_names = ("  My__Job (2)!", "-a", "a--b-", "\u0130z", "\u212a", "ok\n", "a" * 128, "a" * 129, "!!", "", None)
+    uris = (None, "", "/", "//", "://", "s://", "s://b", "s://b/", "s://b//", "s://b/k/", "b/k", "s://b://x", "b/\n")
+    class_lists = (None, [], ["only"], ["a", None, "a"], ["accuracy", '"', ""])
     arguments = ("--test-run", "--test-run", "--epochs", "YES", "n", "0", "True ", "maybe", "", None)
     rows = []
     for run_id in range(160):
         entry = {"precision": score(), "recall": score(), "f1-score": score(), "support": 12}
+        report = {make.choice(TEXTS[1:]): entry, "accuracy": 0.5, "macro avg": entry}
+        thresholds = {make.mostly("auRoc", "auroc"): score(), "auPrc": score(), "other": 9}
         history = {"loss": [1.5, score()], "val.loss": [], 'a "b"': score(), "": [[1]], "Loss": [2]}
         row = {
             "run_id": run_id,
             "started_at": make.time(),
             "job_name": make.mostly("nightly", *job_names, share=0.5),
             "run_args": make.mostly(make.choices(arguments, k=make.randrange(5)), None),
-            "class_names": make.mostly(["a", "b", "c"], None, [], ["only"], ["a", None, "a"], ["accuracy", '"', ""], share=0.5),
+            "class_names": make.mostly(["a", "b", "c"], *class_lists, share=0.5),
             "metric_name": make.mostly("auPrc", "auRoc", "auprc", "a.b", "", None, share=0.3),
             "greater_is_better": make.choice((True, False, None)),
-            "thresholds_json": make.document({make.mostly("auRoc", "auroc"): score(), "auPrc": score(), "other": 9}, 0.1),
+            "thresholds_json": make.document(thresholds, share=0.1),
             "history_json": make.document(history, share=0.1),
             "test_json": make.choice((None, make.document({"auPrc": score(), "a.b": score(), "": 3}))),
             "confusion_json": make.document({"labels": ["\u00e9", "b"], "matrix": [[5, 0], [-1, 2**40]]}),
-            "report_json": make.document({make.choice(TEXTS[1:]): entry, "accuracy": 0.5, "macro avg": entry}, share=0.1),
+            "report_json": make.document(report, share=0.1),
             "evaluations": make.mostly([evaluation() for _ in range(make.choice((1, 1, 2)))], None, []),
             "model_uri": make.choice(uris),
         }
@@ -257,7 +266,8 @@ def _logged(make: Maker, count: int, values) -> list[dict]:
     for _ in range(count):
         run_id = make.mostly(make.choice((*range(1, 24), 999)), 0, share=0.33)
         row = {"run_id": run_id, "example_id": make.randrange(9), "scored_at": make.time()}
-        rows += [row | {"weight": make.mostly(0.5, 0.0, -0.5, 4.0, *NOT_FINITE, share=0.4)} | values(run_id)] * make.mostly(1, 2)
+        row["weight"] = make.mostly(0.5, 0.0, -0.5, 4.0, *NOT_FINITE, share=0.4)
+        rows += [row | values(run_id)] * make.mostly(1, 2)
     return rows
 
 
@@ -273,7 +283,8 @@ def _binary_scores(make: Maker) -> list[dict]:
 def _class_scores(make: Maker) -> list[dict]:
     def values(_run_id: int) -> dict:
         scores = make.choices((0.0, -0.0, 0.1, 0.5, 0.5, 1.0, -2.0, 3e38), k=make.mostly(3, 1))
-        return {"label": make.mostly(make.randrange(len(scores)), None, -1, 3), "scores": make.damaged(scores, *NOT_FINITE)}
+        label = make.mostly(make.randrange(len(scores)), None, -1, 3)
+        return {"label": label, "scores": make.damaged(scores, *NOT_FINITE)}
 
     return _logged(make, 500, values)
 

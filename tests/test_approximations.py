@@ -33,8 +33,8 @@ def test_estimated_roc_areas_of_crowded_and_tied_scores(spark):
         .selectExpr("run_id", "label", f"{shapes}[run_id] AS score")
     )
     cases = ranking.binary_cases(logged.checkpoint(), ["run_id"])
-    estimated, exact = (keyed(areas(cases, ["run_id"]), "run_id") for areas in (ranking.approximate_roc_area, ranking.ranking_areas))
-    _assert_close_areas(estimated, exact)
+    exact = keyed(ranking.ranking_areas(cases, ["run_id"]), "run_id")
+    _assert_close_areas(keyed(ranking.approximate_roc_area(cases, ["run_id"]), "run_id"), exact)
 
 
 def test_percentile_curves_are_exact_at_their_thresholds(spark, data_dir):

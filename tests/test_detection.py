@@ -34,7 +34,8 @@ def test_the_smaller_box_lies_on_top_and_a_tiny_one_keeps_a_cell(spark):
     annotated = [("a", 1, 0.0, 0.0, 0.75, 1.0), ("a", 2, 0.25, 0.5, 0.5, 1.0), ("a", 3, 0.98, 0.0, 0.99, 0.01)]
     stored = local_frame(spark, zip("ab"), "image_uri string")
     grids = boxes.with_class_grid(stored, local_frame(spark, annotated, BOX_SCHEMA), (2, 4)).collect()
-    assert {uri: np.frombuffer(grid, "<i4").tolist() for uri, grid in grids} == {"a": [1, 1, 1, 3, 1, 2, 1, 0], "b": [0] * 8}
+    cells = {uri: np.frombuffer(grid, "<i4").tolist() for uri, grid in grids}
+    assert cells == {"a": [1, 1, 1, 3, 1, 2, 1, 0], "b": [0] * 8}
 
 
 def test_a_box_is_found_once_and_a_missed_box_lowers_the_area(spark):

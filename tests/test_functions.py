@@ -37,7 +37,8 @@ def test_a_sure_mistake_has_a_finite_loss(apply):
 
 
 def test_json_numbers_are_told_from_text_and_trailing_text_spoils_a_document(spark):
-    texts = ['{"a": 1}', '{"a": 2.5e0}', '{"a": "1"}', '{"a": true}', '{"a": 1} x', '[{"a": 1}]', '{"a": NaN}', '{"a": 1,}']
+    texts = ['{"a": 1}', '{"a": 2.5e0}', '{"a": "1"}', '{"a": true}']
+    texts += ['{"a": 1} x', '[{"a": 1}]', '{"a": NaN}', '{"a": 1,}']
     parsed = json_values.with_document(local_frame(spark, zip(texts), "text string"), "document", F.col("text"))
     found = [row[0] for row in parsed.select(json_values.as_number(F.col("document")["a"])).collect()]
     assert found == [1.0, 2.5] + [None] * 6
@@ -53,15 +54,16 @@ def test_slugs_keep_inner_hyphens(apply):
 
 
 def test_a_run_name_keeps_an_hour_that_local_clocks_skip(apply):
-    named = apply(lambda start: naming.run_name(F.lit("Job"), start), "timestamp_ntz", datetime(2017, 3, 12, 2, 30, 5, 9))
-    assert named == ["job-20170312023005"]
+    skipped = datetime(2017, 3, 12, 2, 30, 5, 9)
+    assert apply(lambda start: naming.run_name(F.lit("Job"), start), "timestamp_ntz", skipped) == ["job-20170312023005"]
 
 
 def test_uri_parts(apply):
     def parts(uri):
         return F.array(naming.uri_scheme(uri), naming.uri_bucket(uri), naming.uri_key(uri))
 
-    assert apply(parts, "string", "s://b/k/l/", "s://b/", "/k") == [["s", "b", "k/l"], ["s", "b", None], [None, "", "k"]]
+    found = apply(parts, "string", "s://b/k/l/", "s://b/", "/k")
+    assert found == [["s", "b", "k/l"], ["s", "b", None], [None, "", "k"]]
 
 
 def test_tokens_change_only_in_ascii(apply):

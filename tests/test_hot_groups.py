@@ -11,7 +11,7 @@ from modelmill.functions.arrays import constant_array
 from modelmill.operators import skew
 from modelmill.operators.ordering import running_sums, with_count_reached, with_earlier_best, with_position
 from modelmill.session import local_frame, spread
-from tests.support import keyed, plan_of
+from tests.support import keyed
 
 
 @pytest.fixture(params=["one window", "slices"])
@@ -93,11 +93,12 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, bulky):
     assert _largest_task_share(joined) < 0.35
 
 
-def test_too_many_keys_are_not_broadcast(spark, monkeypatch):
-    table, listed = spark.range(10), spark.range(3)
-    assert skew.prune_to_listed(table, listed, "id").count() == 3
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 2)
-    assert "Broadcast" not in plan_of(skew.prune_to_listed(table, listed, "id"))
+def test_pruning_keeps_every_listed_key_even_when_its_bitmap_is_crowded(spark, monkeypatch):
+    table, listed = spark.range(5000), spark.range(100)
+    assert skew.prune_to_listed(table, listed, "id").count() == 100
+    monkeypatch.setattr(skew, "BITMAP_WORDS", 4)
+    kept = {row.id for row in skew.prune_to_listed(table, listed, "id").collect()}
+    assert kept > set(range(100)) and len(kept) < 2500
 
 
 def test_an_input_with_enough_tasks_is_not_shuffled(spark):

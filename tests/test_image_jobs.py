@@ -57,7 +57,8 @@ def test_the_classifier_is_accurate_and_its_reports_describe_the_test_split(trai
     assert read_json(trained.run.path("confusion_matrix.json")) == {"labels": list(FLOWER_CLASSES), "matrix": matrix}
     assert read_json(trained.run.path("classification_report.json"))["accuracy"] == accuracy(test)
     loss = -np.mean([np.log(row["scores"][FLOWER_CLASSES.index(row["label"])]) for row in test])
-    assert read_json(trained.run.path("model_history_test.json")) == pytest.approx({"loss": loss, "accuracy": accuracy(test)})
+    test_metrics = read_json(trained.run.path("model_history_test.json"))
+    assert test_metrics == pytest.approx({"loss": loss, "accuracy": accuracy(test)})
     history = read_json(trained.run.path("model_history.json"))
     assert list(history) == ["loss", "accuracy", "val_loss", "val_accuracy"] and 1 < len(history["loss"]) <= 50
     assert Path(trained.export_folder, "model.json").exists()
@@ -100,7 +101,8 @@ def test_a_chosen_classifier_that_loses_is_saved_but_not_exported(spark, awkward
     inputs = lines_and_images(spark, awkward_dir)
     outcome = jobs.choose_classifier(workspace, *inputs, budget=Budget(trials=3), incumbent_au_prc=1.0)
     assert outcome.export_folder is None and spark.read.parquet(outcome.run.path("candidates")).count() == 3
-    labelled = jobs.classify_uploads(workspace, outcome.model_folder, read_table(spark, awkward_dir, "png_uploads")).rows
+    uploads = read_table(spark, awkward_dir, "png_uploads")
+    labelled = jobs.classify_uploads(workspace, outcome.model_folder, uploads).rows
     assert {(row.readable, row.scores is None) for row in labelled.collect()} == {(True, False), (False, True)}
 
 

@@ -36,6 +36,13 @@ def _models(spark, model_type):
     return LinearModels(weights, model_type, Features(("size",), ("even",)))
 
 
+def _term_values(row):
+    categories = [(name, row[name]) for name in ("os", "country")]
+    if row["is_mobile"] is not None:
+        categories.append(("is_mobile", str(row["is_mobile"]).lower()))
+    return {("intercept", ""): 1, ("pageviews", ""): row["pageviews"], **dict.fromkeys(categories, 1)}
+
+
 def _log_loss(design, labels, weights):
     margins = design @ weights
     return np.mean(np.logaddexp(0, margins) - labels * margins)
@@ -55,11 +62,7 @@ def _lowest_log_loss(design, labels):
 
 def test_fitted_weights_reach_the_lowest_log_loss(spark, data_dir):
     training = _window(data_dir, "20160801", "20170630")
-    values = [
-        {("intercept", ""): 1, ("pageviews", ""): row["pageviews"], ("os", row["os"]): 1, ("country", row["country"]): 1}
-        | ({} if row["is_mobile"] is None else {("is_mobile", str(row["is_mobile"]).lower()): 1})
-        for row in training
-    ]
+    values = [_term_values(row) for row in training]
     terms = keyed(sessions.session_logistic_fit(spark, data_dir), "feature", "category")
     assert {term: row["sessions"] for term, row in terms.items()} == Counter(term for row in values for term in row)
 
@@ -126,8 +129,9 @@ def test_importing_over_a_model_needs_replace(spark, workspace):
 def test_the_job_fails_before_training_on_bad_settings(spark, workspace):
     with pytest.raises(SettingsError, match="model_name, held_out"):
         linear.train_evaluate_predict(workspace, "", LABELLED, None, NEW_ROWS)
+    filled_table = query_to_table(spark, "SELECT 1 AS a")
     with pytest.raises(DataError, match="already holds rows"):
-        linear.train_evaluate_predict(workspace, "m", LABELLED, LABELLED, NEW_ROWS, query_to_table(spark, "SELECT 1 AS a"))
+        linear.train_evaluate_predict(workspace, "m", LABELLED, LABELLED, NEW_ROWS, filled_table)
     assert "m" not in workspace.models
 
 

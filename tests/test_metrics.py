@@ -47,7 +47,8 @@ def test_threshold_ranges_do_not_drift():
 
 
 def test_the_roc_area_is_that_of_spark_ml(spark):
-    logged = spark.range(5000).selectExpr("int(rand(1) < 0.3) AS label", "round((rand(2) + label / 2) / 1.5, 2) AS score")
+    labels = spark.range(5000).selectExpr("int(rand(1) < 0.3) AS label")
+    logged = labels.selectExpr("label", "round((rand(2) + label / 2) / 1.5, 2) AS score")
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(logged)
     assert ranking.ranking_areas(ranking.binary_cases(logged, []), []).first().au_roc == pytest.approx(expected)
 

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from modelmill.errors import DataError
+from modelmill.functions.legend import LEGEND
 from modelmill.operators import patches
-from modelmill.operators.patches import LEGEND
 from modelmill.plans.patches import convert_patches, written_class_balance
 from modelmill.plans.workspace import Workspace
 from modelmill.queries import patches as queries
@@ -43,7 +43,8 @@ def _pixels(uri):
 def test_only_training_labellings_that_are_no_duplicates_are_written(spark, tables, conversion, written):
     rows, duplicates = keyed(conversion.rows, *LABELLING), run_sql(tables, patches_sql.DUPLICATE_MASKS)
     painted = keyed(run_sql(tables, patches_sql.PAINTED_MASKS), *LABELLING)
-    assert {key: row["class_names"] for key, row in rows.items()} == {key: row["class_names"] for key, row in painted.items()}
+    assert rows.keys() == painted.keys()
+    assert all(row["class_names"] == painted[key]["class_names"] for key, row in rows.items())
     assert {key for key, row in rows.items() if row["is_duplicate"]} == keyed(duplicates, *LABELLING).keys()
     assert written.keys() == {key for key, row in rows.items() if row["ml_use"] == "train" and not row["is_duplicate"]}
     assert sum(path.is_file() for path in Path(conversion.run.path("images")).rglob("*")) == 2 * len(written)
@@ -82,7 +83,8 @@ def test_the_manifest_lists_each_written_pair_with_the_colours_it_uses(conversio
 
 def test_a_trainer_gets_the_annotators_classes_back(tables, conversion, written):
     stored, names = keyed(stored_rows(tables, "patch_records"), "patch_id"), dict(enumerate(LEGEND))
-    labels = Counter(names.get(label) for patch_id, annotator in written for label in stored[patch_id][f"label_{annotator}"])
+    planes = [stored[patch_id][f"label_{annotator}"] for patch_id, annotator in written]
+    labels = Counter(names.get(label) for plane in planes for label in plane)
     balance = dict(written_class_balance(conversion.run).select("class_name", "pixels").collect())
     assert sum(balance.values()) == labels.total()
     coloured = [name for name, colour in LEGEND.items() if colour != "000000"]

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from modelmill.operators.examples import parsed_once
+from modelmill.operators.masks import class_vocabulary, flipped_pairs, segmentation_lines
 from modelmill.queries import images, manifests, masks, patches, runs, scores, sessions, text
+from modelmill.sources.manifests import IMAGE_MASK
 from tests.support import plan_of
 
 
@@ -56,3 +59,13 @@ def test_json_is_parsed_once_per_row(spark, small_dir):
 
 def test_the_loss_is_computed_only_where_it_is_asked_for(spark, small_dir):
     assert "EXP(" not in plan_of(scores.weighted_mean_iou(spark, small_dir))
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_photos_and_masks_come_from_one_scan_of_the_images(spark, small_dir):
+    lines, stored = manifests.lines_and_images(spark, small_dir)
+    parsed = parsed_once(lines, IMAGE_MASK)
+    for pairs in (flipped_pairs(parsed, stored, epoch=1), segmentation_lines(parsed, stored, class_vocabulary(parsed))):
+        pairs.collect()
+        as_executed = plan_of(pairs).partition("== Initial Plan ==")[0]
+        assert as_executed.count("Scan parquet") == 1

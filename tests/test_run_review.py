@@ -51,7 +51,8 @@ def test_a_review_records_results_and_lists_only_accepted_models(spark, workspac
         for day, text in enumerate(results, start=1)
     ]
     run = workspace.new_run("review")
-    written = {name: spark.read.parquet(run.path(name)) for name in review.review_runs(run, table(spark, "training_runs", log))}
+    names = review.review_runs(run, table(spark, "training_runs", log))
+    written = {name: spark.read.parquet(run.path(name)) for name in names}
     assert sorted(written["export_list"].collect()) == [(1, "model-1"), (4, "model-4")]
     assert dict(written["decisions"].select("run_id", "incumbent_run_id").collect()) == {1: None, 2: 1, 3: 1, 4: 1}
     assert written["unreadable_documents"].collect() == [(3, "test", results[2])]

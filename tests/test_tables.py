@@ -87,7 +87,8 @@ def test_avro_reads_back_or_says_that_it_is_missing(spark, small_dir, tmp_path,
 
 
 def test_times_as_text_keep_their_microseconds(spark):
-    rows = local_frame(spark, [(1, date(2017, 3, 12), datetime(2017, 3, 12, 2, 30, 0, 1))], "n int, d date, t timestamp_ntz")
+    row = (1, date(2017, 3, 12), datetime(2017, 3, 12, 2, 30, 0, 1))
+    rows = local_frame(spark, [row], "n int, d date, t timestamp_ntz")
     assert times_as_text(rows).first() == (1, "2017-03-12", "2017-03-12 02:30:00.000001")
 
 

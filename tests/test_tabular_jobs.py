@@ -25,7 +25,8 @@ def test_the_chosen_classifier_predicts_held_out_species(spark, data_dir):
     splits = {(row["specimen_id"], row["split_name"]) for row in rows}
     assert len(splits) == len(dict(splits)) and len({row["chosen_model"] for row in rows}) == 1
     assert_shares([split for _, split in splits], training=0.8, validation=0.1, test=0.1)
-    assert {row["predicted_species"] for row in rows} <= {row["species"] for row in rows if row["split_name"] == "training"}
+    seen = {row["species"] for row in rows if row["split_name"] == "training"}
+    assert {row["predicted_species"] for row in rows} <= seen
     test = [row for row in rows if row["split_name"] == "test"]
     assert len(test) < 100 or accuracy(test, "species", "predicted_species") >= 0.85
 

@@ -14,7 +14,15 @@ from modelmill.queries import text
 from modelmill.queries.text_sql import EXAMPLES
 from modelmill.session import local_frame
 from modelmill.sources.tables import read_table
-from tests.support import accuracy, assert_same_rows, assert_scores_name_the_prediction, keyed, read_json, rows_of, run_sql
+from tests.support import (
+    accuracy,
+    assert_same_rows,
+    assert_scores_name_the_prediction,
+    keyed,
+    read_json,
+    rows_of,
+    run_sql,
+)
 
 ENCODER = TokenEncoder(["a", "b", "c"], length=2)
 
@@ -71,10 +79,11 @@ def test_resumed_training_ends_where_unbroken_training_does(spark, tmp_path):
 
 
 def test_validation_examples_never_shape_the_model_but_can_end_training(spark):
-    right, wrong = (train_softmax(_shards(spark, label), ENCODER, "xy", Schedule(2)) for label in ("id % 2", "1 - id % 2"))
+    agreeing, opposing = _shards(spark), _shards(spark, validation_label="1 - id % 2")
+    right, wrong = (train_softmax(shards, ENCODER, "xy", Schedule(2)) for shards in (agreeing, opposing))
     assert np.array_equal(right.model.weights, wrong.model.weights)
     assert (right.final("validation")["accuracy"], wrong.final("validation")["accuracy"]) == (1.0, 0.0)
-    assert len(train_softmax(_shards(spark, "1 - id % 2"), ENCODER, "xy", Schedule(50, patience=2)).epochs) == 3
+    assert len(train_softmax(opposing, ENCODER, "xy", Schedule(50, patience=2)).epochs) == 3
 
 
 def test_adding_task_results_in_a_tree_gives_the_same_model(spark, monkeypatch):

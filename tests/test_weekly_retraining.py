@@ -12,7 +12,8 @@ from tests.support import rows_of, stored_rows, table
 
 
 def _sessions(suffix, *pageviews_and_purchases):
-    return [{"suffix": suffix, "totals": {"pageviews": n, "transactions": bought}} for n, bought in pageviews_and_purchases]
+    totals = [{"pageviews": pageviews, "transactions": bought} for pageviews, bought in pageviews_and_purchases]
+    return [{"suffix": suffix, "totals": visit} for visit in totals]
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
@@ -39,7 +40,8 @@ def test_catching_up_skips_finished_weeks_and_exports_accepted_models_only(spark
     assert retrain_weekly(workspace, table(spark, "web_sessions", history + weeks), first_monday).count() == 1
 
     later = _sessions("20170628", (5, 1)) + _sessions("20170711", (2, None), (7, 1))
-    run_table = retrain_weekly(workspace, table(spark, "web_sessions", history + weeks + later), first_monday, last_monday)
+    sessions = table(spark, "web_sessions", history + weeks + later)
+    run_table = retrain_weekly(workspace, sessions, first_monday, last_monday)
     assert sorted(run_table.select("run_day", "eval_rows", "au_roc", "accepted").collect()) == [
         ("20170703", 2, 1.0, True),
         ("20170710", 2, 0.0, False),
