@@ -39,7 +39,7 @@ from modelmill.plans.results import ResultLocations
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.catalog import table_location
 from modelmill.sources.manifests import IMAGE_BOX, IMAGE_CLASS, IMAGE_MASK, read_manifests
-from modelmill.sources.objects import read_binary_objects
+from modelmill.sources.objects import read_image_objects
 
 command = Commands()
 
@@ -96,13 +96,13 @@ def release_image_classifier(spark: SparkSession, options: Namespace) -> dict:
 @command(
     OUTPUT_ROOT,
     option("--model", "the folder of a saved image classifier", required=True),
-    option("--image-files", "PNG files, folders or patterns", nargs="+", required=True),
+    option("--image-files", "JPEG or PNG files, folders or patterns", nargs="+", required=True),
     DESTINATION_TABLE,
 )
 def classify_images(spark: SparkSession, options: Namespace) -> dict:
-    """Label PNG files with a saved classifier."""
-    workspace, uploads = workspace_of(spark, options), read_binary_objects(spark, *options.image_files)
-    outcome = images.classify_uploads(workspace, options.model, uploads, options.destination_table)
+    """Label image files with a saved classifier."""
+    workspace, decoded = workspace_of(spark, options), read_image_objects(spark, *options.image_files)
+    outcome = images.classify_images(workspace, options.model, decoded, options.destination_table)
     return {"table": outcome.table, "result": table_location(spark, outcome.table), "run": outcome.run.path()}
 
 

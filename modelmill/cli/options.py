@@ -8,14 +8,13 @@ from dataclasses import astuple, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.naming import NO_WORDS, YES_WORDS
+from modelmill.learning.epochs import Schedule
 from modelmill.learning.search import Budget
-from modelmill.learning.softmax import Schedule
-from modelmill.operators.images import decode_uploads
 from modelmill.operators.splits import SPLITS, Fractions
 from modelmill.plans.workspace import Outcome, Workspace
 from modelmill.sources.exports import COMPRESSIONS, ExportFormat
 from modelmill.sources.manifests import read_manifests
-from modelmill.sources.objects import read_binary_objects
+from modelmill.sources.objects import read_image_objects
 from modelmill.sources.tables import SCHEMAS, read_files
 from modelmill.storage import checkpoint
 
@@ -86,7 +85,7 @@ SPLIT_MANIFESTS = together(
 )
 IMAGES = one_of(
     option("--images", "Parquet files of decoded images", nargs="+"),
-    option("--image-files", "PNG files, folders or patterns", nargs="+"),
+    option("--image-files", "JPEG or PNG files, folders or patterns", nargs="+"),
 )
 FILE_FORMAT = together(
     option("--format", "the file format", choices=list(COMPRESSIONS), default="csv"),
@@ -160,7 +159,7 @@ def images_of(spark: SparkSession, options: Namespace) -> DataFrame:
     """The IMAGES. Files are decoded once, however often a job reads them."""
     if options.images:
         return read_files(spark, "image_objects", *options.images)
-    return checkpoint(decode_uploads(read_binary_objects(spark, *options.image_files)))
+    return checkpoint(read_image_objects(spark, *options.image_files))
 
 
 def summary(outcome: Outcome) -> dict:

@@ -4,6 +4,7 @@ A detector classifies every cell of the resized image and draws a box around eac
 region of one class.
 """
 
+import functools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,8 +16,10 @@ from modelmill.errors import NothingToTrainOn, collect_bounded
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.resizing import Size, image_tensor
 from modelmill.learning.encoders import PixelEncoder
+from modelmill.learning.epochs import Schedule, Training, train_softmax
 from modelmill.learning.search import Budget, best_trial, leaderboard, search
-from modelmill.learning.softmax import Schedule, SoftmaxModel, Training, deal_shards, train_softmax
+from modelmill.learning.shards import Shards, dealt_shards
+from modelmill.learning.softmax import SoftmaxModel
 from modelmill.operators.boxes import detect, detection_metrics, matched_detections, with_class_grid
 from modelmill.operators.examples import label_index
 from modelmill.operators.images import CLASSIFIER_SIZE, sound_images
@@ -117,7 +120,8 @@ def train_detector(
     """
     run = workspace.new_run(name)
     data = _prepare(import_image_boxes(workspace, name, lines, images).dataset, images, size, fractions)
-    training = train_softmax(deal_shards(data.images, "image_uri"), PixelEncoder(size), data.class_names, schedule)
+    with dealt_shards(data.images, "image_uri") as shards:
+        training = train_softmax(shards, PixelEncoder(size), data.class_names, schedule)
     write_results(run, training, PIXEL_METRICS)
     return _report_and_gate(run, name, training, data, "accuracy", incumbent_accuracy)
 
@@ -136,15 +140,15 @@ def choose_detector(
     """Like `train_detector`, but search the training settings and judge by the boxes' precision-recall area."""
     spark, run = workspace.spark, workspace.new_run(name)
     data = _prepare(import_image_boxes(workspace, name, lines, images).dataset, images, size, fractions)
-    shards = deal_shards(data.images, "image_uri")
     held_out_images, held_out_boxes = only_split(data.images, VALIDATION), only_split(data.boxes, VALIDATION)
 
-    def attempt(schedule: Schedule) -> tuple[Training, float | None]:
+    def attempt(shards: Shards, schedule: Schedule) -> tuple[Training, float | None]:
         training = train_softmax(shards, PixelEncoder(size), data.class_names, schedule)
         detections = _detections(training.model, held_out_images, held_out_boxes)
         return training, _area_on(VALIDATION, detection_metrics(detections, held_out_boxes))
 
-    trials = search(spark, candidates, attempt, budget=budget)
+    with dealt_shards(data.images, "image_uri") as shards:
+        trials = search(spark, candidates, functools.partial(attempt, shards), budget=budget)
     chosen = best_trial(trials)
     run.write("candidates", leaderboard(spark, trials, "auPrc", chosen))
     return _report_and_gate(run, name, chosen.model, data, "auPrc", incumbent_au_prc)

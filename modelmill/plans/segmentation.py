@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from modelmill.errors import collect_bounded
 from modelmill.functions.resizing import Size
 from modelmill.learning.encoders import PixelEncoder
-from modelmill.learning.softmax import Schedule, stored_shards, train_softmax
+from modelmill.learning.epochs import Schedule, train_softmax
+from modelmill.learning.shards import stored_shards
 from modelmill.operators import masks
 from modelmill.operators.examples import is_ok, parsed_once
 from modelmill.operators.splits import TEST, predefined_split

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from modelmill import storage
 from modelmill.errors import require_positive
 from modelmill.learning.encoders import TokenEncoder
-from modelmill.learning.softmax import Schedule, SoftmaxModel, Training, deal_shards, train_softmax
+from modelmill.learning.epochs import Schedule, Training, train_softmax
+from modelmill.learning.shards import dealt_shards
+from modelmill.learning.softmax import SoftmaxModel
 from modelmill.operators import text
 from modelmill.operators.class_scores import with_predicted_label
 from modelmill.operators.examples import (
@@ -54,8 +56,8 @@ def fit(
     training_texts = examples.where(F.col("ml_use") == TRAINING).withColumn("copies", F.lit(1))
     encoder = TokenEncoder(text.tokens_in_id_order(text.learn_vocabulary(training_texts)), text.SEQUENCE_LENGTH)
     encoded = {"split_name": F.col("ml_use"), "inputs": encoder.inputs(F.col("body")), "labels": F.array("label_index")}
-    shards = deal_shards(examples.withColumns(encoded), "line_id", schedule.seed)
-    training = train_softmax(shards, encoder, classes, schedule, progress_folder)
+    with dealt_shards(examples.withColumns(encoded), "line_id", schedule.seed) as shards:
+        training = train_softmax(shards, encoder, classes, schedule, progress_folder)
     summaries = {split: {"examples": training.examples[split], **training.final(split)} for split in SPLITS}
     run.write_json("splits.json", summaries)
     run.write_json("model_history.json", training.history())

@@ -54,7 +54,8 @@ def classify_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the flower classifier, then label every uploaded file with the saved model."""
     workspace = Workspace.scratch(spark)
     model_folder = image_jobs.train_classifier(workspace, *lines_and_images(spark, data_dir)).model_folder
-    return image_jobs.classify_uploads(workspace, model_folder, read_table(spark, data_dir, "png_uploads")).rows
+    decoded = images.decode_uploads(read_table(spark, data_dir, "png_uploads"))
+    return image_jobs.classify_images(workspace, model_folder, decoded).rows
 
 
 def object_detector_auto_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,31 +4,61 @@ import functools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.functions.kernels import kernel
 from modelmill.functions.numbers import total
 from modelmill.storage import FILE_SCHEME, SHORT_FILE_SCHEME
 
 
+def _read_whole_files(spark: SparkSession, file_format: str, patterns: Sequence[str], names: str) -> DataFrame:
+    return spark.read.load(list(patterns), file_format, recursiveFileLookup=True, pathGlobFilter=names)
+
+
+def _uri(path: Column) -> Column:
+    return F.regexp_replace(path, SHORT_FILE_SCHEME, FILE_SCHEME).alias("uri")
+
+
 def read_binary_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
     """Whole files as `uri`, `file_bytes` and `updated_at`.
 
     Folders are searched at any depth for files that match `names`. Spark passes over files of no bytes.
     """
-    files = spark.read.load(list(patterns), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    return files.select(
-        F.regexp_replace("path", SHORT_FILE_SCHEME, FILE_SCHEME).alias("uri"),
+    return _read_whole_files(spark, "binaryFile", patterns, names).select(
+        _uri(F.col("path")),
         F.col("content").alias("file_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
     )
 
 
+@kernel("array<smallint>")
+def _rgb_pixels(data, channels):
+    """Spark's image source gives a pixel as one grey byte, or as blue, green, red and perhaps alpha."""
+    samples = np.frombuffer(data, np.uint8).reshape(-1, channels)
+    return samples.take([0, 0, 0] if channels == 1 else [2, 1, 0], axis=1).astype(np.int16).ravel()
+
+
+def read_image_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
+    """JPEG, PNG, GIF and BMP files as `uri` and `readable`, with `height`, `width` and RGB `pixels` if they are."""
+    readable = F.col("image.height") > 0
+    height, width, channels = (F.when(readable, F.col("image")[name]) for name in ("height", "width", "nChannels"))
+    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    return _read_whole_files(spark, "image", patterns, names).select(
+        _uri(path),
+        readable.alias("readable"),
+        height.alias("height"),
+        width.alias("width"),
+        _rgb_pixels("image.data", channels).alias("pixels"),
+    )
+
+
 def read_text_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
     """Whole text files as `uri`, `body` and `updated_at`; the body is null if it is not UTF-8."""
     body = F.try_validate_utf8(F.col("file_bytes").cast("string"))

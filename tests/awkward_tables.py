@@ -97,7 +97,8 @@ def _model_weights() -> list[dict]:
         ("c \"\u00e9\"", "logistic_reg"): [
             *[("intercept", "", -1.0), ("intercept", "again", 0.5), ("pageviews", "", 0.125)],
             *[("is_mobile", "true", 0.5), ("is_mobile", "false", -0.25), ("is_mobile", "", 4.0)],
-            *[("country", "true", 1.0), ("country", "North", -40.0), ("island", "East", 3.0), ("os", "Droyd", math.inf)],
+            *[("country", "true", 1.0), ("country", "North", -40.0), ("island", "East", 3.0)],
+            ("os", "Droyd", math.inf),
         ],
         ("a", "linear_reg"): [("flipper_length_mm", "", 16.5), ("sex", "MALE", 200.0), ("sex", "", -7.0)],
         ("mass", "linear_reg"): [("intercept", "", 4000.0), ("island", "East", -math.inf), ("body_mass_g", "", 0.125)],

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.errors import NothingToTrainOn
-from modelmill.learning.softmax import Schedule
+from modelmill.learning.epochs import Schedule
 from modelmill.operators import boxes
 from modelmill.plans import detection
 from modelmill.queries import images

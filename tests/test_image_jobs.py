@@ -9,6 +9,7 @@ import pytest
 from modelmill.errors import NothingToTrainOn, SettingsError
 from modelmill.learning.search import Budget
 from modelmill.operators.examples import FLOWER_CLASSES
+from modelmill.operators.images import decode_uploads
 from modelmill.operators.splits import Fractions
 from modelmill.plans import images as jobs
 from modelmill.plans.imports import import_image_classes
@@ -36,6 +37,10 @@ def trained(spark, large_dir):
     return jobs.train_classifier(Workspace.scratch(spark), *lines_and_images(spark, large_dir))
 
 
+def _decoded_uploads(spark, data_dir):
+    return decode_uploads(read_table(spark, data_dir, "png_uploads"))
+
+
 def _checked_test_rows(rows, data_dir, **shares):
     """Check that there is one scored row per example and that no image is in two splits."""
     examples = keyed([line for line in run_sql(data_dir, IMAGE_CLASS_LINES) if line["status"] == "ok"], "line_id")
@@ -65,7 +70,7 @@ def test_the_classifier_is_accurate_and_its_reports_describe_the_test_split(trai
 
 
 def test_an_exported_classifier_labels_uploads(spark, trained, large_dir, workspace):
-    outcome = jobs.classify_uploads(workspace, trained.export_folder, read_table(spark, large_dir, "png_uploads"))
+    outcome = jobs.classify_images(workspace, trained.export_folder, _decoded_uploads(spark, large_dir))
     readable = rows_of(spark.table(outcome.table).where("readable"))
     assert_scores_name_the_prediction(readable, FLOWER_CLASSES)
     predicted = Counter(row["predicted_label"] for row in readable)
@@ -101,8 +106,7 @@ def test_a_chosen_classifier_that_loses_is_saved_but_not_exported(spark, awkward
     inputs = lines_and_images(spark, awkward_dir)
     outcome = jobs.choose_classifier(workspace, *inputs, budget=Budget(trials=3), incumbent_au_prc=1.0)
     assert outcome.export_folder is None and spark.read.parquet(outcome.run.path("candidates")).count() == 3
-    uploads = read_table(spark, awkward_dir, "png_uploads")
-    labelled = jobs.classify_uploads(workspace, outcome.model_folder, uploads).rows
+    labelled = jobs.classify_images(workspace, outcome.model_folder, _decoded_uploads(spark, awkward_dir)).rows
     assert {(row.readable, row.scores is None) for row in labelled.collect()} == {(True, False), (False, True)}
 
 

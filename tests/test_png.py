@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from modelmill.functions.png import encode_png, encode_stretched_png
 from modelmill.operators.images import decode_uploads
 from modelmill.queries.images import png_decode
 from modelmill.session import local_frame
+from modelmill.sources.objects import read_image_objects
 from tests import png_files
 from tests.png_files import chunk, read_png, write_png
 from tests.support import assert_same_rows, rows_of, stored_rows, table
@@ -58,3 +61,21 @@ def test_written_files_read_back(spark):
     assert plain == {"height": 2, "width": 1, "pixels": [0, 1, 2, 3, 4, 5]}
     assert stretched["pixels"] == [0, 127, 0, 63, 255, 0]
     assert flat["pixels"] == [0] * 6
+
+
+def test_image_files_are_decoded_like_uploads(spark, tmp_path):
+    samples = [list(random.Random(row).randbytes(12)) for row in range(3)]
+    files = {f"kind {kind}+.png": write_png(samples, kind) for kind in (png_files.GREY, png_files.RGB, png_files.RGBA)}
+    files["note.png"] = b"made-up text in place of an image"
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    uploads = [{"uri": f"file://{tmp_path}/{name}", "file_bytes": content} for name, content in files.items()]
+    assert_same_rows(read_image_objects(spark, str(tmp_path)), _expected(uploads))
+
+
+def test_jpeg_files_are_decoded_too(spark, tmp_path):
+    (tmp_path / "plain.png").write_bytes(write_png([[200, 40, 10] * 8] * 6))
+    image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    image_io.write(image_io.read(java_file(f"{tmp_path}/plain.png")), "jpg", java_file(f"{tmp_path}/plain.jpg"))
+    (image,) = read_image_objects(spark, str(tmp_path), names="*.jpg").collect()
+    assert (image.height, image.width) == (6, 8) and image.pixels == pytest.approx([200, 40, 10] * 48, abs=3)

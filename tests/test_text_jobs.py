@@ -1,13 +1,10 @@
-"""The text classifier, and the epoch-by-epoch training behind it."""
+"""The text classifier."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelmill.errors import NothingToTrainOn, SettingsError
-from modelmill.learning import softmax
-from modelmill.learning.encoders import TokenEncoder
-from modelmill.learning.softmax import Schedule, SoftmaxModel, deal_shards, train_softmax
+from modelmill.errors import NothingToTrainOn
+from modelmill.learning.softmax import SoftmaxModel
 from modelmill.operators.examples import QUESTION_CLASSES
 from modelmill.plans import text as jobs
 from modelmill.queries import text
@@ -24,18 +21,6 @@ from tests.support import (
     run_sql,
 )
 
-ENCODER = TokenEncoder(["a", "b", "c"], length=2)
-
-
-def _shards(spark, validation_label="id % 2"):
-    examples = spark.range(400).selectExpr(
-        "id",
-        "if(id < 300, 'training', 'validation') AS split_name",
-        "array(int(2 + id % 2), 4) AS inputs",
-        f"array(int(if(id < 300, id % 2, {validation_label}))) AS labels",
-    )
-    return deal_shards(examples, "id")
-
 
 def test_every_example_is_scored(spark, awkward_dir):
     scored = text.text_classifier_job(spark, awkward_dir)
@@ -67,32 +52,6 @@ def test_the_history_has_every_epoch_and_a_falling_loss(spark, sample_dir):
     assert sizes == {(splits.count("training"), splits.count("validation"))}
 
 
-def test_resumed_training_ends_where_unbroken_training_does(spark, tmp_path):
-    shards = _shards(spark)
-    unbroken = train_softmax(shards, ENCODER, "xy", Schedule(epochs=4))
-    train_softmax(shards, ENCODER, "xy", Schedule(epochs=2), str(tmp_path))
-    resumed = train_softmax(shards, ENCODER, "xy", Schedule(epochs=4), str(tmp_path))
-    assert resumed.history() == unbroken.history()
-    assert np.array_equal(resumed.model.weights, unbroken.model.weights)
-    with pytest.raises(SettingsError, match="different"):
-        train_softmax(shards, TokenEncoder(["a", "b", "other"], length=2), "xy", Schedule(epochs=4), str(tmp_path))
-
-
-def test_validation_examples_never_shape_the_model_but_can_end_training(spark):
-    agreeing, opposing = _shards(spark), _shards(spark, validation_label="1 - id % 2")
-    right, wrong = (train_softmax(shards, ENCODER, "xy", Schedule(2)) for shards in (agreeing, opposing))
-    assert np.array_equal(right.model.weights, wrong.model.weights)
-    assert (right.final("validation")["accuracy"], wrong.final("validation")["accuracy"]) == (1.0, 0.0)
-    assert len(train_softmax(opposing, ENCODER, "xy", Schedule(50, patience=2)).epochs) == 3
-
-
-def test_adding_task_results_in_a_tree_gives_the_same_model(spark, monkeypatch):
-    shards = _shards(spark)
-    flat = train_softmax(shards, ENCODER, "xy", Schedule(epochs=1))
-    monkeypatch.setattr(softmax, "FAN_IN", 2)
-    assert train_softmax(shards, ENCODER, "xy", Schedule(epochs=1)).model.weights == pytest.approx(flat.model.weights)
-
-
 def test_no_examples_are_an_error(spark, empty_dir):
     with pytest.raises(NothingToTrainOn):
         text.text_classifier_job(spark, empty_dir)
