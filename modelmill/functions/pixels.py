@@ -30,19 +30,21 @@ def pixel_starts(pixels: Column) -> Column:
     return F.sequence(F.lit(0), F.array_size(pixels) - 1, F.lit(3))
 
 
+def _channels_at(pixels: Column, start: Column) -> list[Column]:
+    return [pixels[start], pixels[start + 1], pixels[start + 2]]
+
+
 def colour_at(pixels: Column, start: Column) -> Column:
     """The packed colour of one pixel."""
-    return pack_colour(pixels[start], pixels[start + 1], pixels[start + 2])
+    return pack_colour(*_channels_at(pixels, start))
 
 
 def mirror(pixels: Column, width: Column) -> Column:
     """A sound image flipped left to right."""
     row_length = width * 3
-
-    def opposite_pixel(start: Column) -> Column:
-        return F.slice(pixels, start + row_length - 2 * (start % row_length) - 2, 3)
-
-    return F.flatten(F.transform(pixel_starts(pixels), opposite_pixel))
+    row_starts = F.sequence(F.lit(0), F.array_size(pixels) - 1, row_length)
+    right_to_left = F.flatten(F.transform(row_starts, lambda row: F.sequence(row + row_length - 3, row, F.lit(-3))))
+    return F.flatten(F.transform(right_to_left, lambda start: F.array(*_channels_at(pixels, start))))
 
 
 def interleave(first: Column, *others: Column) -> Column:

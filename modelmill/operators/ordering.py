@@ -23,11 +23,12 @@ def with_count_reached(rows: DataFrame, name: str, ascending: Column, value: Col
 
     This is a binary search with one projection per step, so that it runs as generated code.
     """
-    counted, reached = rows.withColumn(name, F.lit(0)), F.col(name)
+    counted = rows.withColumns({name: F.lit(0), "_sought": value})
     for bit in reversed(range(max_length.bit_length())):
-        further = reached + (1 << bit)
-        counted = counted.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(reached))
-    return counted
+        further = F.col(name) + (1 << bit)
+        is_reached = F.get(ascending, further - 1) <= F.col("_sought")
+        counted = counted.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    return counted.drop("_sought")
 
 
 def _slicer(rows: DataFrame, keys: Sequence[str], order: Column) -> Callable[[DataFrame], DataFrame] | None:

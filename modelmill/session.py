@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to the cluster's own settings.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Checksums and unpaired texts never expire, so stream state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,8 +30,13 @@ def build_session(
     name: str = "modelmill", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if setting not in chosen and not spark.sparkContext.getConf().contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

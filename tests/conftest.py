@@ -17,8 +17,6 @@ from tests.support import write_table_file
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Queries on so few rows are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
