@@ -16,6 +16,7 @@ from modelmill.cli.options import (
     workspace_of,
     yes_or_no,
 )
+from modelmill.learning.linear import LOGISTIC
 from modelmill.operators.ranking import threshold_range
 from modelmill.operators.sessions import TRAIN_WINDOW
 from modelmill.plans import linear, weekly
@@ -31,11 +32,12 @@ command = Commands()
     NAMED,
     *map(source_options, ("training", "evaluation", "prediction")),
     DESTINATION_TABLE,
+    option("--model-type", "whether the label is 0 or 1, or a number", choices=list(linear.FITS), default=LOGISTIC),
     option("--l2", "the strength of the ridge penalty", type=float, default=linear.DEFAULT_L2),
     VIEWS,
 )
-def train_logistic(spark: SparkSession, options: Namespace) -> dict:
-    """Train a logistic model of the column `label`, evaluate it and write predictions."""
+def train_linear(spark: SparkSession, options: Namespace) -> dict:
+    """Train a logistic or linear model of the column `label`, evaluate it and write predictions."""
     create_views(spark, options)
     outcome = linear.train_evaluate_predict(
         workspace_of(spark, options),
@@ -44,6 +46,7 @@ def train_logistic(spark: SparkSession, options: Namespace) -> dict:
         Source(options.evaluation_table, options.evaluation_query),
         Source(options.prediction_table, options.prediction_query),
         options.destination_table,
+        options.model_type,
         options.l2,
     )
     predictions = {"table": outcome.table, "result": table_location(spark, outcome.table)}

@@ -1,21 +1,18 @@
-"""Linear and logistic models kept as a table of weights, and the fit that produces such a table.
+"""Linear and logistic models kept as a table of weights.
 
 A model is the rows of one `model_name`: an `intercept`, a weight for each numeric feature and a
 weight for each category of the others. Imported and freshly fitted models share this layout,
 so the same joins score both, in batches and in streams.
 """
 
-import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.errors import NothingToTrainOn, SettingsError, collect_bounded
+from modelmill.errors import SettingsError, collect_bounded
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import finite_or, is_finite, sigmoid, total
 from modelmill.learning.features import Features
@@ -26,9 +23,6 @@ LOGISTIC, LINEAR = "logistic_reg", "linear_reg"
 INTERCEPT = "intercept"
 MAX_MODELS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_FITTED_TERMS = 1_000_000
-# The margin of a model that has seen one label only: as sure as a clipped log loss can tell.
-CERTAIN_MARGIN = 16.0
 
 
 @dataclass(frozen=True)
@@ -80,12 +74,13 @@ class LinearModels:
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Every row once per model, with `model_name` and the sum of the model's terms as `margin`.
 
-        Null values, categories without a term and weights that are not finite add nothing.
+        Null values, categories without a term, and numbers or weights that are not finite add nothing.
         """
         heads = [{"model_name": head.model_name, "_slopes": head.slopes} for head in self._heads]
         scored = rows.select(F.inline(constant_array(heads, "struct<model_name: string, _slopes: array<double>>")), "*")
         slopes = F.col("_slopes")
-        parts = [slopes[index] * F.col(name) for index, name in enumerate(self.features.numeric, start=1)]
+        numbers = [finite_or(F.col(name).cast("double"), 0.0) for name in self.features.numeric]
+        parts = [slopes[index] * number for index, number in enumerate(numbers, start=1)]
         small = sum(head.bytes for head in self._heads) <= MAX_BROADCAST_BYTES
         for index, name in enumerate(self.features.categorical):
             table = self.terms.where((F.col("feature") == name) & is_finite(F.col("weight")))
@@ -133,72 +128,3 @@ class LinearModels:
         stored = storage.read_json(spark, storage.join(folder, "model.json"))
         weights = spark.read.schema(SCHEMAS["model_weights"]).parquet(storage.join(folder, "weights"))
         return cls(weights, stored["model_type"], Features(tuple(stored["numeric"]), tuple(stored["categorical"])))
-
-
-def feature_cells(rows: DataFrame, columns: tuple[str, ...], label: str = "label") -> DataFrame:
-    """The distinct combinations of some columns, with their rows of label 1 and 0 as `positives` and `negatives`.
-
-    Fitting and evaluating on the cells gives exactly the results of the rows, and after this one
-    scan the work grows only with the number of combinations.
-    """
-    counts = [F.count_if(F.col(label) == value).alias(name) for value, name in ((1, "positives"), (0, "negatives"))]
-    return storage.checkpoint(rows.where(F.col(label).isin(0, 1)).groupBy(*columns).agg(*counts))
-
-
-@dataclass(frozen=True)
-class LogisticFit:
-    """A fitted model, its terms with the number of `examples` behind each, and the loss after every iteration."""
-
-    model: LinearModels
-    terms: DataFrame
-    losses: list[float]
-
-
-def _category_terms(features: Features) -> Column:
-    """A row's terms as 'N=category' for its Nth categorical feature, after the intercept that all rows have."""
-    categories = [F.concat(F.lit(f"{n}="), F.col(name).cast("string")) for n, name in enumerate(features.categorical)]
-    return F.array_compact(F.array(F.lit(INTERCEPT), *categories))
-
-
-def _weighted_examples(cells: DataFrame, features: Features, terms: list[str]) -> DataFrame:
-    numbers = {f"_number_{n}": finite_or(F.col(name).cast("double"), 0.0) for n, name in enumerate(features.numeric)}
-    rows = cells.withColumns({**numbers, "_terms": _category_terms(features)})
-    encoded = CountVectorizerModel.from_vocabulary(terms, "_terms", "_one_hot").transform(rows)
-    vectors = VectorAssembler(inputCols=["_one_hot", *numbers], outputCol="_vector").transform(encoded)
-    per_label = F.posexplode(F.array("negatives", "positives")).alias("label", "weight")
-    return vectors.select(F.col("_vector").alias("features"), per_label).where(F.col("weight") > 0)
-
-
-def fit_logistic(
-    cells: DataFrame, features: Features, name: str, l2: float = 0.0, max_iterations: int = 200, tolerance: float = 1e-6
-) -> LogisticFit:
-    """Fit a logistic regression on feature cells with Spark ML. The weights apply to unscaled values."""
-    per_term = (
-        cells.select(F.explode(_category_terms(features)).alias("term"), "positives", "negatives")
-        .groupBy("term")
-        .agg(F.sum("positives"), F.sum(F.col("positives") + F.col("negatives")))
-    )
-    counts = {term: pair for term, *pair in sorted(collect_bounded(per_term, MAX_FITTED_TERMS, "model terms"))}
-    if not counts:
-        raise NothingToTrainOn(f"no labelled rows to fit {name!r} on")
-    positives, examples = counts[INTERCEPT]
-
-    if 0 < positives < examples:
-        estimator = LogisticRegression(weightCol="weight", regParam=l2, maxIter=max_iterations, tol=tolerance)
-        fitted = estimator.fit(_weighted_examples(cells, features, list(counts)))
-        intercept, slopes = fitted.intercept, fitted.coefficients.toArray().tolist()
-        losses = list(fitted.summary.objectiveHistory)
-    else:
-        intercept = CERTAIN_MARGIN if positives else -CERTAIN_MARGIN
-        slopes, losses = [0.0] * (len(counts) + len(features.numeric)), [math.log1p(math.exp(-CERTAIN_MARGIN))]
-
-    rows = [(feature, "", examples, slope) for feature, slope in zip(features.numeric, slopes[len(counts) :])]
-    for (term, (_, seen)), slope in zip(counts.items(), slopes):
-        if term == INTERCEPT:
-            rows.append((INTERCEPT, "", seen, intercept + slope))
-        else:
-            position, _, category = term.partition("=")
-            rows.append((features.categorical[int(position)], category, seen, slope))
-    terms = local_frame(cells.sparkSession, rows, "feature string, category string, examples bigint, weight double")
-    weights = terms.select(F.lit(name).alias("model_name"), F.lit(LOGISTIC).alias("model_type"), "*").drop("examples")
-    return LogisticFit(LinearModels(weights, LOGISTIC, features), terms, losses)

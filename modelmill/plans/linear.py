@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.errors import require
-from modelmill.functions.numbers import sigmoid
+from modelmill.errors import SettingsError, require
+from modelmill.functions.numbers import is_finite, sigmoid
 from modelmill.learning.features import Features
-from modelmill.learning.linear import LinearModels, LogisticFit, feature_cells, fit_logistic
+from modelmill.learning.linear import LINEAR, LOGISTIC, LinearModels
+from modelmill.learning.linear_fit import Fit, feature_cells, fit_linear, fit_logistic
 from modelmill.operators import evaluation, ranking
 from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.sources.catalog import Source, check_destination, write_table
@@ -22,6 +23,7 @@ MODEL = ["model_name"]
 # Enough of a ridge to keep a category with a handful of rows from getting an extreme weight.
 DEFAULT_L2 = 1e-3
 EXPORT_FOLDER = "exported_model"
+FITS = {LOGISTIC: fit_logistic, LINEAR: fit_linear}
 
 
 def probability_cases(margins: DataFrame) -> DataFrame:
@@ -34,30 +36,45 @@ def full_roc_curve(margins: DataFrame) -> DataFrame:
     return ranking.roc_curve(margins, MODEL).withColumn("threshold", sigmoid(F.col("threshold")))
 
 
-def _classifier_tables(
-    models: LinearModels, cells: DataFrame, thresholds: Sequence[float] | None = None
-) -> dict[str, DataFrame]:
-    margins = storage.checkpoint(models.margin_cases(cells))
-    cases, names = probability_cases(margins), models.name_rows()
-    curve = ranking.roc_at_thresholds(cases, names, thresholds) if thresholds else full_roc_curve(margins)
-    return {
-        "metrics": evaluation.named_metrics(evaluation.classifier_metrics(margins, MODEL), MODEL),
-        "confusion_matrix": evaluation.matrix_records(evaluation.wide_confusion(margins, names), MODEL),
-        "roc_curve": curve,
-    }
+def _examples(labelled: DataFrame, model_type: str, features: Features, label: str = "label") -> DataFrame:
+    """What fitting and evaluation read, from one scan: feature cells for a classifier, else rows with a `label`."""
+    if model_type == LOGISTIC:
+        return feature_cells(labelled, features.names, label)
+    truth = F.col(label).cast("double")
+    return storage.checkpoint(labelled.where(is_finite(truth)).select(*features.names, truth.alias("label")))
+
+
+def _scored(models: LinearModels, examples: DataFrame) -> DataFrame:
+    if models.is_classifier:
+        return storage.checkpoint(models.margin_cases(examples))
+    return models.with_margin(examples)
 
 
-def _model_metrics(models: LinearModels, labelled: DataFrame, label: str) -> DataFrame:
+def _metrics(models: LinearModels, scored: DataFrame) -> DataFrame:
+    if models.is_classifier:
+        return evaluation.classifier_metrics(scored, MODEL)
+    return evaluation.regression_metrics(scored, MODEL, F.col("label"), F.col("margin"))
+
+
+def _reports(
+    models: LinearModels, examples: DataFrame, thresholds: Sequence[float] | None = None
+) -> dict[str, DataFrame]:
+    """The metrics by name and, for classifiers only, the confusion matrix and the ROC curve."""
+    scored, names = _scored(models, examples), models.name_rows()
+    reports = {"metrics": evaluation.named_metrics(_metrics(models, scored), MODEL)}
     if models.is_classifier:
-        margins = models.margin_cases(feature_cells(labelled, models.features.names, label))
-        return evaluation.classifier_metrics(storage.checkpoint(margins), MODEL)
-    estimates = models.with_margin(labelled.dropna(subset=label)).select(*MODEL, label, "margin")
-    return evaluation.regression_metrics(storage.checkpoint(estimates), MODEL, F.col(label), F.col("margin"))
+        reports["confusion_matrix"] = evaluation.matrix_records(evaluation.wide_confusion(scored, names), MODEL)
+        if thresholds:
+            reports["roc_curve"] = ranking.roc_at_thresholds(probability_cases(scored), names, thresholds)
+        else:
+            reports["roc_curve"] = full_roc_curve(scored)
+    return reports
 
 
 def record_metrics(run: Run, models: LinearModels, source: Source, label: str = "label") -> DataFrame:
     """Record by name the metrics that suit the models' type, and return them with one row per model."""
-    metrics = storage.checkpoint(_model_metrics(models, source.read(run.workspace.spark), label))
+    examples = _examples(source.read(run.workspace.spark), models.model_type, models.features, label)
+    metrics = storage.checkpoint(_metrics(models, _scored(models, examples)))
     run.write("metrics", evaluation.named_metrics(metrics, MODEL))
     return metrics
 
@@ -69,10 +86,8 @@ def evaluate(
 
     The source is read and scored once for all three. Without thresholds the curve is the full one.
     """
-    labelled = source.read(run.workspace.spark)
-    if not models.is_classifier:
-        return run.write_all({"metrics": evaluation.named_metrics(_model_metrics(models, labelled, label), MODEL)})
-    return run.write_all(_classifier_tables(models, feature_cells(labelled, models.features.names, label), thresholds))
+    examples = _examples(source.read(run.workspace.spark), models.model_type, models.features, label)
+    return run.write_all(_reports(models, examples, thresholds))
 
 
 def metrics_by_name(metrics: DataFrame) -> dict[str, float | None]:
@@ -92,24 +107,24 @@ def predict_to_table(
     return write_table(models.predict(rows, threshold, keep_columns), destination_table)
 
 
-def _fit(run: Run, name: str, cells: DataFrame, features: Features, l2: float) -> LogisticFit:
-    fit = fit_logistic(cells, features, name, l2)
+def _fit(run: Run, name: str, model_type: str, examples: DataFrame, features: Features, l2: float) -> Fit:
+    fit = FITS[model_type](examples, features, name, l2)
     run.write_json("model_history.json", {"loss": fit.losses})
     return fit
 
 
 def train_and_save(
     run: Run, name: str, cells: DataFrame, features: Features, l2: float = DEFAULT_L2
-) -> tuple[LogisticFit, str]:
+) -> tuple[Fit, str]:
     """Fit a logistic model, record its loss by iteration and save it, superseding a model of that name."""
-    fit = _fit(run, name, cells, features, l2)
+    fit = _fit(run, name, LOGISTIC, cells, features, l2)
     return fit, run.workspace.models.save(name, fit.model, replace=True)
 
 
-def _training_cells(workspace: Workspace, training: Source) -> tuple[DataFrame, Features]:
+def _training_examples(workspace: Workspace, training: Source, model_type: str) -> tuple[DataFrame, Features]:
     labelled = training.read(workspace.spark)
     features = Features.of(labelled, excluding=["label"])
-    return feature_cells(labelled, features.names), features
+    return _examples(labelled, model_type, features), features
 
 
 def train_evaluate_predict(
@@ -119,19 +134,22 @@ def train_evaluate_predict(
     held_out: Source,
     prediction: Source,
     destination_table: str | None = None,
+    model_type: str = LOGISTIC,
     l2: float = DEFAULT_L2,
 ) -> Outcome:
-    """Train a logistic model, report on its training and held-out rows, and write predictions to a table."""
+    """Train a model, report on its training and held-out rows, save it, and write predictions to a table."""
     require(model_name=model_name, training=training, held_out=held_out, prediction=prediction)
+    if model_type not in FITS:
+        raise SettingsError(f"unknown model type {model_type!r}; choose from {', '.join(FITS)}")
     spark, run = workspace.spark, workspace.new_run(model_name)
     check_destination(spark, destination_table)
-    evaluation_rows, new_rows = held_out.read(spark), prediction.read(spark)
-    cells, features = _training_cells(workspace, training)
-    model = _fit(run, model_name, cells, features, l2).model
+    held_out_rows, new_rows = held_out.read(spark), prediction.read(spark)
+    examples, features = _training_examples(workspace, training, model_type)
+    model = _fit(run, model_name, model_type, examples, features, l2).model
 
     reports = {}
-    for stage, stage_cells in (("training", cells), ("evaluation", feature_cells(evaluation_rows, features.names))):
-        reports |= {f"{stage}/{name}": table for name, table in _classifier_tables(model, stage_cells).items()}
+    for stage, judged_on in (("training", examples), ("evaluation", _examples(held_out_rows, model_type, features))):
+        reports |= {f"{stage}/{name}": table for name, table in _reports(model, judged_on).items()}
     metrics = metrics_by_name(run.write_all(reports)["evaluation/metrics"])
     model_folder = workspace.models.save(model_name, model, replace=True, evaluation=metrics)
 
@@ -162,14 +180,14 @@ def import_model(workspace: Workspace, folder: str, display_name: str, replace:
 def train_export_import(
     workspace: Workspace, model_name: str, training: Source, display_name: str, replace: bool = False
 ) -> Outcome:
-    """Train a model, export it and import the export under a display name.
+    """Train a logistic model, export it and import the export under a display name.
 
     The rows are the training cells with the probability from either copy, as proof that the
     export lost nothing.
     """
     require(model_name=model_name, training=training, display_name=display_name)
     run = workspace.new_run(model_name)
-    cells, features = _training_cells(workspace, training)
+    cells, features = _training_examples(workspace, training, LOGISTIC)
     fit, model_folder = train_and_save(run, model_name, cells, features)
     export_folder = export_model(workspace, model_name)
     imported = LinearModels.load(workspace.spark, import_model(workspace, export_folder, display_name, replace))

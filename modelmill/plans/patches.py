@@ -98,7 +98,8 @@ def written_class_balance(run: Run) -> DataFrame:
     """Per class of a converted dataset: the lines that list it and its `pixels`, counted from the files.
 
     Manifest and masks are read the way a trainer reads them, so this also proves that they are
-    usable: a mask that is missing or broken is an error.
+    usable: a mask that is missing or broken is an error. Classes that are painted black cannot be
+    told apart; their pixels go to the last that a line lists.
     """
     spark = run.workspace.spark
     parsed = parsed_once(_written_lines(run), IMAGE_MASK)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from modelmill.errors import SettingsError
 from modelmill.functions.arrays import constant_array
-from modelmill.learning.linear import LinearModels, feature_cells, fit_logistic
+from modelmill.learning.linear import LinearModels
+from modelmill.learning.linear_fit import feature_cells, fit_logistic
 from modelmill.operators.gates import is_accepted
 from modelmill.operators.ordering import with_count_reached
 from modelmill.operators.ranking import ranking_areas, summed_counts

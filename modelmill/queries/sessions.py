@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.learning.linear import LOGISTIC, LinearModels, feature_cells
+from modelmill.learning.linear import LOGISTIC, LinearModels
+from modelmill.learning.linear_fit import feature_cells
 from modelmill.operators import evaluation, ranking, sessions
 from modelmill.operators.sessions import EVALUATE_WINDOW, PREDICT_WINDOW, SESSION_FEATURES, TRAIN_WINDOW
 from modelmill.plans import linear, weekly

@@ -1,6 +1,7 @@
 """Fitting, scoring, evaluating and moving linear models."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from modelmill.queries import sessions
 from modelmill.queries.sessions_sql import FEATURES
 from modelmill.session import local_frame
 from modelmill.sources.catalog import Source, query_to_table
+from modelmill.sources.models import stored_metric
 from modelmill.sources.tables import SCHEMAS
 from tests.support import keyed, pairwise_roc_area, read_json, rows_of, run_sql
 
@@ -115,6 +117,16 @@ def test_a_run_records_its_reports_and_a_rerun_replaces_the_model(spark, workspa
         assert max((point["recall"], point["false_positive_rate"]) for point in curve) == (1, 1)
 
 
+def test_a_regression_recovers_planted_weights_and_gets_no_matrix_or_curve(workspace):
+    planted = "if(id = 5, double('nan'), 7 + 2 * (id % 20) + 30 * int(id % 3 = 0))"
+    rows = Source(query=f"SELECT id % 20 AS size, id % 3 = 0 AS even, {planted} AS label FROM range(200)")
+    outcome = linear.train_evaluate_predict(workspace, "m", rows, rows, NEW_ROWS, model_type=LINEAR, l2=0.0)
+    estimates = dict(outcome.rows.dropna().select("size", "predicted_label").collect())
+    assert estimates == pytest.approx({0: 37, 99: 205}, abs=0.01)
+    assert stored_metric(workspace.spark, outcome.model_folder, "r2_score") == pytest.approx(1)
+    assert [path.name for path in Path(outcome.run.path("training")).iterdir()] == ["metrics"]
+
+
 def test_importing_over_a_model_needs_replace(spark, workspace):
     workspace.models.save("m", _models(spark, LOGISTIC))
     exported = linear.export_model(workspace, "m")
