@@ -113,6 +113,8 @@ def import_model(spark: SparkSession, options: Namespace) -> dict:
 )
 def retrain_weekly(spark: SparkSession, options: Namespace) -> dict:
     """Retrain the purchase model for one Monday or several, and export it where it matches the incumbent."""
-    workspace, sessions = workspace_of(spark, options), read_shards(spark, options.sessions, SCHEMAS["web_sessions"])
-    weeks = weekly.retrain_weekly(workspace, sessions, options.monday, options.until, options.name, options.train_from)
+    mondays = (options.monday, options.until or options.monday)
+    needed = weekly.needed_shards(*mondays, options.train_from)
+    sessions = read_shards(spark, options.sessions, SCHEMAS["web_sessions"], needed)
+    weeks = weekly.retrain_weekly(workspace_of(spark, options), sessions, *mondays, options.name, options.train_from)
     return {"weeks": [week.asDict() for week in sorted(weeks.collect())]}

@@ -6,7 +6,7 @@ A Monday's model is judged on the week that has just ended and trained on all sh
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.errors import SettingsError
@@ -48,6 +48,12 @@ class _Candidate:
     au_roc: float | None = None
 
 
+def needed_shards(first_monday: date, last_monday: date, train_from: str) -> Column:
+    """Whether a row's shard takes part in the training or evaluation of any of these Mondays."""
+    suffix = F.col("suffix")
+    return (suffix >= min(train_from, _suffix(first_monday - WEEK))) & (suffix < _suffix(last_monday))
+
+
 def _weekly_cells(sessions: DataFrame, train_from: str, days: list[date]) -> DataFrame:
     """Feature cells by `week`: n for the week that ends before days[n], and -1 for all before the first.
 
@@ -55,7 +61,7 @@ def _weekly_cells(sessions: DataFrame, train_from: str, days: list[date]) -> Dat
     """
     starts = [_suffix(day - WEEK) for day in days]
     suffix = F.col("suffix")
-    in_reach = sessions.where((suffix >= min(train_from, starts[0])) & (suffix < _suffix(days[-1])))
+    in_reach = sessions.where(needed_shards(days[0], days[-1], train_from))
     placed = with_count_reached(in_reach, "weeks_begun", constant_array(starts, "string"), suffix, len(starts))
     week, trainable = (F.col("weeks_begun") - 1).alias("week"), (suffix >= train_from).alias("trainable")
     rows = placed.select(week, trainable, purchase_label(), *session_features())

@@ -13,7 +13,7 @@ from modelmill.plans import linear, weekly
 from modelmill.plans.linear import MODEL
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.catalog import Source
-from modelmill.sources.shards import SuffixRange, read_shards, write_shards
+from modelmill.sources.shards import SuffixRange, in_range, read_shards, write_shards
 from modelmill.sources.tables import read_table
 from modelmill.storage import checkpoint, work_folder
 
@@ -46,7 +46,7 @@ def session_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions as date shards, and count rows, sessions and visitors in each training shard."""
     table = _sessions(spark, data_dir)
     folder = write_shards(table, work_folder(spark, "sessions"))
-    return sessions.shard_summary(read_shards(spark, folder, table.schema, TRAIN_WINDOW))
+    return sessions.shard_summary(read_shards(spark, folder, table.schema, in_range(TRAIN_WINDOW)))
 
 
 def session_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,14 @@ def spread(scanned: DataFrame, most_tasks: float = math.inf) -> DataFrame:
     return scanned.repartition(tasks) if 0 < 2 * scanned.rdd.getNumPartitions() <= tasks else scanned
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema as a StructType, also if it was given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a small DataFrame whose size the planner knows and that needs no Python task to read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 

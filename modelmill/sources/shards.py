@@ -1,11 +1,20 @@
-"""Tables kept as one folder per date suffix."""
+"""Tables kept as one folder per date suffix.
+
+A suffix that is no plain folder name, such as an empty or very long one, is stored in its rows
+instead. Such strays share the folder that Spark keeps for nulls, which every read includes.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from modelmill.session import as_struct
 
 SuffixRange = tuple[str, str]
 
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,99}\z"
+_STRAY = "stray_suffix"
+
 
 def in_range(suffixes: SuffixRange) -> Column:
     """Whether a row's suffix lies in the range. Both ends count, and suffixes compare as text."""
@@ -17,17 +26,24 @@ def write_shards(rows: DataFrame, folder: str, append: bool = False) -> str:
 
     Rebalancing gives a small shard one file and splits a large one over several tasks.
     """
-    rows.hint("rebalance", "suffix").write.partitionBy("suffix").parquet(folder, mode="append" if append else "error")
+    suffix = F.col("suffix")
+    is_plain = suffix.rlike(_PLAIN_NAME)
+    named = rows.withColumns({"suffix": F.when(is_plain, suffix), _STRAY: F.when(~is_plain, suffix)})
+    named.hint("rebalance", "suffix").write.partitionBy("suffix").parquet(folder, mode="append" if append else "error")
     return folder
 
 
-def read_shards(
-    spark: SparkSession, folder: str, schema: StructType | str, suffixes: SuffixRange | None = None
-) -> DataFrame:
-    """The shards of a range, or all, as one table. The others stay unread, and a missing day is no error.
+def read_shards(spark: SparkSession, folder: str, schema: StructType | str, wanted: Column | None = None) -> DataFrame:
+    """The shards that a condition on `suffix` picks, or all, as one table. The others stay unread.
 
-    The declared schema keeps Spark from taking the suffix for a number. An empty suffix, which a
-    folder name turns into null, is restored.
+    The declared schema keeps Spark from taking the suffix for a number.
     """
-    shards = spark.read.schema(schema).parquet(folder).fillna({"suffix": ""})
-    return shards.where(in_range(suffixes)) if suffixes else shards
+    picked = F.lit(True) if wanted is None else wanted
+    return (
+        spark.read.schema(StructType([*as_struct(schema), StructField(_STRAY, StringType())]))
+        .parquet(folder)
+        .where(picked | F.col("suffix").isNull())
+        .withColumn("suffix", F.coalesce("suffix", _STRAY))
+        .where(picked)
+        .drop(_STRAY)
+    )

@@ -4,11 +4,10 @@ Exports can come any time late, so stream state would have to hold every session
 jobs keep none, and let their output table be the memory instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import sigmoid
 from modelmill.learning.linear import LinearModels
 from modelmill.operators.sessions import purchase_label, session_features
@@ -21,12 +20,10 @@ DELIVERY = ["session_id", "exported_at"]
 MAX_NAMED_SHARDS = 10_000
 
 
-def _shards_touched_by(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table's shards that a batch has rows for; the whole table if they are too many to name."""
+def _shards_touched_by(batch: DataFrame) -> Column | None:
+    """A condition that picks the shards that a batch has rows for; None if they are too many to name."""
     touched = [row.suffix for row in batch.select("suffix").distinct().limit(MAX_NAMED_SHARDS + 1).collect()]
-    if len(touched) > MAX_NAMED_SHARDS:
-        return table
-    return table.where(F.array_contains(constant_array(touched, "string"), F.col("suffix")))
+    return F.col("suffix").isin(touched) if len(touched) <= MAX_NAMED_SHARDS else None
 
 
 def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
@@ -45,7 +42,8 @@ def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         deliveries = batch.distinct()
         if storage.exists(spark, shards):
-            deliveries = deliveries.join(_shards_touched_by(read(), batch), DELIVERY, "left_anti")
+            written = read_shards(spark, shards, features.schema, _shards_touched_by(batch))
+            deliveries = deliveries.join(written, DELIVERY, "left_anti")
         write_shards(deliveries, shards, append=True)
 
     return StreamJob(features.writeStream.foreachBatch(append_new), folder, read)

@@ -10,7 +10,7 @@ from modelmill.errors import DataError, SettingsError
 from modelmill.session import local_frame
 from modelmill.sources.catalog import Source, query_to_table, table_location
 from modelmill.sources.exports import ExportFormat, export_table, is_installed, read_export, times_as_text
-from modelmill.sources.shards import read_shards, write_shards
+from modelmill.sources.shards import in_range, read_shards, write_shards
 from modelmill.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -97,4 +97,13 @@ def test_shards_outside_the_range_stay_unread(spark, tmp_path):
     folder = write_shards(rows, str(tmp_path / "shards"))
     for part in Path(folder).glob("suffix=0103/*.parquet"):
         part.write_bytes(b"damaged for this test")
-    assert sorted(read_shards(spark, folder, rows.schema, ("0100", "0102")).collect()) == [(1, "0100"), (2, "0102")]
+    inside = read_shards(spark, folder, rows.schema, in_range(("0100", "0102")))
+    assert sorted(inside.collect()) == [(1, "0100"), (2, "0102")]
+
+
+def test_suffixes_that_cannot_name_a_folder_are_kept(spark, tmp_path):
+    suffixes = ["", "1", "1\x00", "1/\u00e9", "1" * 400, "__HIVE_DEFAULT_PARTITION__"]
+    rows = local_frame(spark, enumerate(suffixes), "id int, suffix string")
+    folder = write_shards(rows, str(tmp_path / "shards"))
+    assert sorted(read_shards(spark, folder, rows.schema).collect()) == rows.collect()
+    assert sorted(read_shards(spark, folder, rows.schema, in_range(("1", "2"))).collect()) == rows.collect()[1:5]
