@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from modelmill.cli import datasets, images, linear, runs, streams, tables, tabular, text
+from modelmill.cli import datasets, images, linear, patches, runs, streams, tables, tabular, text
 from modelmill.errors import DataError, SettingsError
 from modelmill.session import build_session
 
-GROUPS = (tables, datasets, linear, tabular, images, text, runs, streams)
+GROUPS = (tables, datasets, patches, linear, tabular, images, text, runs, streams)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,17 +1,48 @@
-"""The command that reviews past runs."""
+"""Commands that report on past runs and review them."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from modelmill.cli.options import OUTPUT_ROOT, Commands, option, workspace_of
-from modelmill.plans import review
+from modelmill.operators.class_scores import class_confusion
+from modelmill.operators.confusion import Confusion
+from modelmill.operators.pixel_scores import pixel_confusion
+from modelmill.plans import reports, review
+from modelmill.plans.workspace import Run
 from modelmill.sources.tables import read_files
 
 command = Commands()
 
+RUNS = option("--runs", "Parquet files of the run log", nargs="+", required=True)
+SCORES = option("--scores", "Parquet files of logged scores", nargs="+", required=True)
 
-@command(OUTPUT_ROOT, option("--runs", "Parquet files of the run log", nargs="+", required=True))
+
+def _write_confusion(run: Run, confusion: Confusion) -> dict:
+    reports.write_matrices(run, confusion)
+    reports.write_reports(run, confusion)
+    return {name: run.path(name) for name in reports.FOLDERS}
+
+
+@command(OUTPUT_ROOT, SCORES, RUNS)
+def report_classifiers(spark: SparkSession, options: Namespace) -> dict:
+    """Write every multi-class run's confusion matrix, class report and test metrics as JSON."""
+    run = workspace_of(spark, options).new_run("classifier reports")
+    scores, runs = read_files(spark, "class_scores", *options.scores), read_files(spark, "training_runs", *options.runs)
+    reports.write_class_metrics(run, scores, runs)
+    return _write_confusion(run, class_confusion(scores, runs))
+
+
+@command(OUTPUT_ROOT, SCORES)
+def report_segmenters(spark: SparkSession, options: Namespace) -> dict:
+    """Write every segmentation run's confusion matrix, class report and test metrics as JSON."""
+    run = workspace_of(spark, options).new_run("segmenter reports")
+    tiles = read_files(spark, "pixel_scores", *options.scores)
+    reports.write_pixel_metrics(run, tiles)
+    return _write_confusion(run, pixel_confusion(tiles))
+
+
+@command(OUTPUT_ROOT, RUNS)
 def review_runs(spark: SparkSession, options: Namespace) -> dict:
     """Record the results of past runs, judge each against its incumbent and list the models to export."""
     run = workspace_of(spark, options).new_run("run review")

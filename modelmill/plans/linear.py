@@ -153,7 +153,7 @@ def train_evaluate_predict(
     metrics = metrics_by_name(run.write_all(reports)["evaluation/metrics"])
     model_folder = workspace.models.save(model_name, model, replace=True, evaluation=metrics)
 
-    table = write_table(model.predict(new_rows), destination_table)
+    table = write_table(model.predict(new_rows), destination_table, run.path("predictions"))
     return Outcome(spark.table(table), run, model_folder, table=table)
 
 

@@ -1,4 +1,4 @@
-"""The job that turns labelled patches into PNG files, a manifest and a segmentation dataset."""
+"""Jobs that check and split labelled patches, and turn them into a segmentation dataset of PNG files."""
 
 from dataclasses import dataclass
 
@@ -33,6 +33,22 @@ class Conversion:
     dataset: Dataset
 
 
+def check_files(run: Run, patches: DataFrame, strict: bool = False) -> DataFrame:
+    """Set unsound patches aside, and return what each file holds. Strict mode fails on a wrong shape."""
+    checked = patch_steps.check_patches(patches, strict)
+    run.write("quarantine", patch_steps.unsound_patches(checked))
+    return patch_steps.file_summary(checked)
+
+
+def split_by_file(
+    run: Run, patches: DataFrame, train_share: float = splits.DEFAULT_TRAIN_SHARE, seed: int = splits.DEFAULT_SEED
+) -> DataFrame:
+    """Write the patches divided into train and test by whole files, and return the files with their side."""
+    files = run.write("files", splits.split_files(patches, train_share, seed))
+    splits.with_file_split(patches, files, "patch_id").write.partitionBy("ml_use").parquet(run.path("patches"))
+    return files
+
+
 def _with_uris(labellings: DataFrame, run: Run, image_folders: int) -> DataFrame:
     """Give an `image_uri` and a `mask_uri` to the labellings that are for training and are no duplicates."""
     root = F.lit(storage.qualified(run.workspace.spark, run.path("images")))

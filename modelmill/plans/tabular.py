@@ -11,10 +11,11 @@ from modelmill.learning.features import Features
 from modelmill.learning.search import Budget, best_trial, leaderboard
 from modelmill.learning.tabular import REGRESSION, Task, search_tabular
 from modelmill.operators.splits import TEST, TRAINING, Fractions, only_split, predefined_split, random_split
-from modelmill.plans.imports import import_table
+from modelmill.plans.imports import TABULAR
 from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.session import concurrently, local_frame
 from modelmill.sources.catalog import query_to_table
+from modelmill.sources.datasets import DatasetInfo
 from modelmill.sources.exports import ExportFormat, export_table, read_export
 
 TRIALS_SCHEMA = """
@@ -39,8 +40,8 @@ def choose_model(
     require(name=name, query=query)
     spark, run = workspace.spark, workspace.new_run(name)
     features = Features.of(spark.sql(query), excluding=[task.target, *ignored, *filter(None, [id_column])])
-    table = query_to_table(spark, query)
-    dataset = import_table(workspace, name, table=table)
+    table = query_to_table(spark, query, folder=run.path("table"))
+    dataset = workspace.datasets.link(name, run.path("table"), spark.table(table).schema, DatasetInfo(name, TABULAR))
     item = F.col(id_column) if id_column else F.struct(*features.names)
     examples = task.examples(dataset.rows).withColumn("split_name", random_split(item, fractions))
 
@@ -84,7 +85,8 @@ def export_and_train(
 ) -> Outcome:
     """Keep a query's result as a table, export it, and hand the trainer only the export's location."""
     spark, run = workspace.spark, workspace.new_run(name)
-    data_uri = export_table(spark.table(query_to_table(spark, query)), run.path("export"), file_format)
+    table = query_to_table(spark, query, folder=run.path("table"))
+    data_uri = export_table(spark.table(table), run.path("export"), file_format)
     return train_from_export(run, name, data_uri, task, split_column, ignored)
 
 

@@ -66,6 +66,11 @@ class Run:
     workspace: Workspace
     name: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, job_name: str) -> "Run":
+        """A run in a scratch workspace of its own."""
+        return Workspace.scratch(spark).new_run(job_name)
+
     def path(self, *parts: object) -> str:
         """A path in the run's folder."""
         return self.workspace.path("runs", self.name, *parts)

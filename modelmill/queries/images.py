@@ -7,7 +7,7 @@ from modelmill.operators import images
 from modelmill.plans import detection
 from modelmill.plans import images as image_jobs
 from modelmill.plans.imports import import_image_classes
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.manifests import lines_and_images
 from modelmill.sources.tables import read_table
 
@@ -19,10 +19,7 @@ def image_resize_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def png_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded file as RGB pixels; the unreadable ones are flagged and listed with the run."""
-    run = Workspace.scratch(spark).new_run("decode uploads")
-    decoded = run.write("images", images.decode_uploads(read_table(spark, data_dir, "png_uploads")))
-    run.write("unreadable_files", decoded.where("NOT readable").select("uri"))
-    return decoded
+    return image_jobs.decode_files(Run.scratch(spark, "decode uploads"), read_table(spark, data_dir, "png_uploads"))
 
 
 def approx_colour_counts(spark: SparkSession, data_dir: str) -> DataFrame:

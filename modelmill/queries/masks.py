@@ -6,7 +6,7 @@ from modelmill.functions.pixels import CHANNELS
 from modelmill.operators import masks
 from modelmill.operators.examples import parsed_once
 from modelmill.plans import segmentation
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.manifests import lines_and_images
 from modelmill.sources.manifests import IMAGE_MASK, parse_lines
 from modelmill.sources.tables import read_table
@@ -39,7 +39,7 @@ def paired_flip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 128 by 128 examples by split, and give each one's channel means and pixels per class."""
-    run = Workspace.scratch(spark).new_run("segmentation examples")
+    run = Run.scratch(spark, "segmentation examples")
     examples, _ = segmentation.write_examples(run, *lines_and_images(spark, data_dir))
     means = [examples.channel_means[index].alias(f"mean_{name}") for index, name in enumerate(CHANNELS)]
     return examples.select("line_id", "ml_use", *means, "class_pixels")

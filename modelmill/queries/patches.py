@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.operators import patches, splits
-from modelmill.plans.patches import convert_patches, written_class_balance
-from modelmill.plans.workspace import Workspace
+from modelmill.operators import patches
+from modelmill.plans.patches import check_files, convert_patches, split_by_file, written_class_balance
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.sources.tables import read_table
 
 
@@ -14,9 +14,7 @@ def _patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each patch file holds; its unsound patches go to a quarantine."""
-    checked = patches.check_patches(_patches(spark, data_dir))
-    Workspace.scratch(spark).new_run("check patches").write("quarantine", patches.unsound_patches(checked))
-    return patches.file_summary(checked)
+    return check_files(Run.scratch(spark, "check patches"), _patches(spark, data_dir))
 
 
 def patch_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +50,7 @@ def duplicate_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_patch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of an 80/20 split that each patch file falls on; the patches are written divided by it."""
-    run, table = Workspace.scratch(spark).new_run("split patches"), _patches(spark, data_dir)
-    files = run.write("files", splits.split_files(table))
-    splits.with_file_split(table, files, "patch_id").write.partitionBy("ml_use").parquet(run.path("patches"))
+    files = split_by_file(Run.scratch(spark, "split patches"), _patches(spark, data_dir))
     return files.withColumnRenamed("row_count", "patches")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.operators import gates, run_results
 from modelmill.plans import review
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run
 from modelmill.sources.tables import read_table
 from modelmill.storage import work_folder
 
@@ -60,5 +60,5 @@ def model_uri_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run with its metric, the incumbent it faced and whether its model is exported."""
-    tables = review.review_runs(Workspace.scratch(spark).new_run("run review"), _runs(spark, data_dir))
+    tables = review.review_runs(Run.scratch(spark, "run review"), _runs(spark, data_dir))
     return tables["decisions"].drop("model_uri")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.operators import class_scores, pixel_scores, ranking
-from modelmill.operators.confusion import MATRIX_FIELDS
 from modelmill.operators.evaluation import named_metrics
-from modelmill.sources.documents import as_document, read_documents, write_documents
+from modelmill.plans import reports
+from modelmill.plans.workspace import Run
 from modelmill.sources.tables import read_table
-from modelmill.storage import checkpoint, work_folder
 
 RUN = ["run_id"]
 
@@ -59,21 +58,19 @@ def weighted_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every multi-class run's labels and matrix, as read back from its written JSON document."""
-    documents = class_scores.class_confusion(*_scores_and_runs(spark, data_dir)).matrix_documents()
-    return read_documents(spark, write_documents(documents, work_folder(spark, "confusion")), MATRIX_FIELDS)
+    confusion = class_scores.class_confusion(*_scores_and_runs(spark, data_dir))
+    return reports.write_matrices(Run.scratch(spark, "matrices"), confusion)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classification report of every multi-class run; each is also written as a JSON document."""
     confusion = class_scores.class_confusion(*_scores_and_runs(spark, data_dir))
-    write_documents(confusion.report_documents(), work_folder(spark, "reports"))
-    return confusion.report()
+    return reports.write_reports(Run.scratch(spark, "reports"), confusion)
 
 
 def held_out_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test loss and accuracy of every multi-class run by name; they are also written as JSON documents."""
-    metrics = checkpoint(class_scores.loss_and_accuracy(*_scores_and_runs(spark, data_dir)))
-    write_documents(metrics.select("run_id", as_document("loss", "accuracy")), work_folder(spark, "metrics"))
+    metrics = reports.write_class_metrics(Run.scratch(spark, "metrics"), *_scores_and_runs(spark, data_dir))
     return named_metrics(metrics, RUN)
 
 
@@ -89,18 +86,15 @@ def predicted_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel counts, rates and IoU per segmentation run and class; matrices and reports are written as JSON."""
-    confusion = pixel_scores.pixel_confusion(_tiles(spark, data_dir))
-    write_documents(confusion.matrix_documents(), work_folder(spark, "confusion"))
-    write_documents(confusion.report_documents(), work_folder(spark, "reports"))
+    run, confusion = Run.scratch(spark, "reports"), pixel_scores.pixel_confusion(_tiles(spark, data_dir))
+    reports.write_matrices(run, confusion)
+    reports.write_reports(run, confusion)
     return confusion.class_scores().drop("class_name")
 
 
 def segmentation_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, pixel accuracy and mean IoU of every multi-class segmentation run, also written as JSON documents."""
-    metrics = checkpoint(pixel_scores.logit_metrics(_tiles(spark, data_dir)))
-    document = as_document("loss", "accuracy", F.col("mean_iou").alias("IoU"))
-    write_documents(metrics.select("run_id", document), work_folder(spark, "metrics"))
-    return metrics
+    return reports.write_pixel_metrics(Run.scratch(spark, "metrics"), _tiles(spark, data_dir))
 
 
 def weighted_mean_iou(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from modelmill.operators import evaluation, ranking, sessions
 from modelmill.operators.sessions import EVALUATE_WINDOW, PREDICT_WINDOW, SESSION_FEATURES, TRAIN_WINDOW
 from modelmill.plans import linear, weekly
 from modelmill.plans.linear import MODEL
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.sources.catalog import Source
 from modelmill.sources.shards import SuffixRange, in_range, read_shards, write_shards
 from modelmill.sources.tables import read_table
@@ -62,7 +62,7 @@ def session_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier metrics of each stored model on the held-out sessions."""
-    run = Workspace.scratch(spark).new_run("evaluate")
+    run = Run.scratch(spark, "evaluate")
     return linear.record_metrics(run, stored_models(spark, data_dir), _labelled(spark, data_dir, EVALUATE_WINDOW))
 
 
@@ -71,7 +71,7 @@ def session_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     models = stored_models(spark, data_dir)
     margins = models.margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW))
     matrices = checkpoint(evaluation.wide_confusion(margins, models.name_rows()))
-    Workspace.scratch(spark).new_run("evaluate").write("confusion_matrix", evaluation.matrix_records(matrices, MODEL))
+    Run.scratch(spark, "evaluate").write("confusion_matrix", evaluation.matrix_records(matrices, MODEL))
     return matrices
 
 
@@ -90,7 +90,7 @@ def session_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of an unpenalised purchase model, with the number of sessions behind each."""
-    run = Workspace.scratch(spark).new_run("purchase")
+    run = Run.scratch(spark, "purchase")
     fit, _ = linear.train_and_save(run, "purchase", _cells(spark, data_dir, TRAIN_WINDOW), SESSION_FEATURES, l2=0.0)
     return fit.terms.withColumnRenamed("examples", "sessions")
 

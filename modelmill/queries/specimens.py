@@ -11,7 +11,7 @@ from modelmill.learning.features import Features
 from modelmill.learning.linear import LINEAR, LinearModels
 from modelmill.learning.tabular import CLASSIFICATION, Task
 from modelmill.plans import linear, tabular
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.tables import select_all_specimens
 from modelmill.sources.catalog import Source
 from modelmill.sources.tables import read_table
@@ -26,7 +26,7 @@ def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     models = LinearModels(read_table(spark, data_dir, "model_weights"), LINEAR, Features(MEASURES, ("island", "sex")))
     measured = functools.reduce(operator.and_, [is_finite(F.col(name)) for name in MEASURES])
     source = Source.of(read_table(spark, data_dir, "specimens").where(measured))
-    return linear.record_metrics(Workspace.scratch(spark).new_run("evaluate"), models, source, "body_mass_g")
+    return linear.record_metrics(Run.scratch(spark, "evaluate"), models, source, "body_mass_g")
 
 
 def specimen_auto_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from modelmill.operators import text
 from modelmill.operators.examples import is_ok, text_class_lines
 from modelmill.operators.splits import TRAINING, VALIDATION
 from modelmill.plans import text as text_jobs
-from modelmill.plans.workspace import Workspace
+from modelmill.plans.workspace import Run, Workspace
 from modelmill.session import local_frame
 from modelmill.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def _lines_and_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def text_examples_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text line with its status and, if it is usable, its text and encoded label; the counts are recorded."""
-    checked = text_jobs.load_texts(Workspace.scratch(spark).new_run("load texts"), *_lines_and_texts(spark, data_dir))
+    checked = text_jobs.load_texts(Run.scratch(spark, "load texts"), *_lines_and_texts(spark, data_dir))
     return checked.select("line_id", "ml_use", "status", "uri", "body", "label_index", "one_hot")
 
 
@@ -31,7 +31,7 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent training tokens with their ids, as saved for later jobs."""
     vocabulary = text.learn_vocabulary(text.training_texts(*_lines_and_texts(spark, data_dir)))
-    return Workspace.scratch(spark).new_run("vocabulary").write("vocabulary", vocabulary)
+    return Run.scratch(spark, "vocabulary").write("vocabulary", vocabulary)
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def text_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of the question classifier on both splits after each of its 25 epochs."""
-    run = Workspace.scratch(spark).new_run("questions")
+    run = Run.scratch(spark, "questions")
     examples = text_jobs.load_texts(run, *_lines_and_texts(spark, data_dir)).where(is_ok())
     training = text_jobs.fit(run, examples, progress_folder=run.path("progress"))
     history, sizes = training.history(), (training.examples[TRAINING], training.examples[VALIDATION])

@@ -44,17 +44,17 @@ def check_destination(spark: SparkSession, table: str | None) -> None:
         raise DataError(f"table {table} already holds rows")
 
 
-def write_table(rows: DataFrame, table: str | None = None) -> str:
+def write_table(rows: DataFrame, table: str | None = None, folder: str | None = None) -> str:
     """Store rows as a table that is new or empty, and return its name.
 
     A named table lies where the catalog puts it. Without a name, one is generated and the files
-    go to the shared work folder.
+    go to the given folder, or else to the shared work folder.
     """
     spark = rows.sparkSession
     check_destination(spark, table)
     if not table:
         table = f"result_{uuid.uuid4().hex}"
-        rows.write.saveAsTable(table, format="parquet", path=storage.work_folder(spark, "table"))
+        rows.write.saveAsTable(table, format="parquet", path=folder or storage.work_folder(spark, "table"))
     elif spark.catalog.tableExists(table):
         columns = spark.table(table).columns
         if sorted(columns) != sorted(rows.columns):
@@ -71,7 +71,7 @@ def table_location(spark: SparkSession, table: str) -> str:
     return json.loads(description)["location"]
 
 
-def query_to_table(spark: SparkSession, query: str, table: str | None = None) -> str:
+def query_to_table(spark: SparkSession, query: str, table: str | None = None, folder: str | None = None) -> str:
     """Run SQL text, keep its result as a table and return the table's name."""
     require(query=query)
-    return write_table(spark.sql(query), table)
+    return write_table(spark.sql(query), table, folder)

@@ -57,22 +57,26 @@ class DatasetRegistry:
         """Store rows under a name. With a split column they gain `split_name` and are divided by it."""
         if info.split_column:
             rows = rows.withColumn("split_name", predefined_split(F.col(info.split_column)))
-        versions = self._versions(name)
-        number = versions.next_number()
-        with versions.publishing(number) as staging:
-            rows.write.parquet(staging, partitionBy="split_name" if info.split_column else None)
-            description = {"info": vars(info), "schema": rows.schema.jsonValue()}
-            storage.write_json(self.spark, storage.join(staging, DESCRIPTION_FILE), description)
-        return self._read(versions.path(number))
+        with self._versions(name).publishing_next() as folder:
+            rows.write.parquet(folder, partitionBy="split_name" if info.split_column else None)
+            self._describe(folder, rows.schema, info)
+        return self.open(name)
+
+    def link(self, name: str, files: str, schema: StructType, info: DatasetInfo) -> Dataset:
+        """Register a folder of Parquet files where it lies, without copying it."""
+        with self._versions(name).publishing_next() as folder:
+            self._describe(folder, schema, info, storage.qualified(self.spark, files))
+        return self.open(name)
 
     def open(self, name: str) -> Dataset:
         """The current version of a dataset, without importing anything."""
         location = self._versions(name).latest()
         if location is None:
             raise FileNotFoundError(f"no dataset {name!r} in {self.folder}")
-        return self._read(location)
-
-    def _read(self, location: str) -> Dataset:
         description = storage.read_json(self.spark, storage.join(location, DESCRIPTION_FILE))
-        rows = self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(location)
-        return Dataset(DatasetInfo(**description["info"]), location, rows)
+        schema, files = StructType.fromJson(description["schema"]), description["files"] or location
+        return Dataset(DatasetInfo(**description["info"]), location, self.spark.read.schema(schema).parquet(files))
+
+    def _describe(self, folder: str, schema: StructType, info: DatasetInfo, files: str | None = None) -> None:
+        description = {"info": vars(info), "schema": schema.jsonValue(), "files": files}
+        storage.write_json(self.spark, storage.join(folder, DESCRIPTION_FILE), description)

@@ -152,3 +152,7 @@ class Versions:
     def publishing(self, number: int) -> AbstractContextManager[str]:
         """Yield a path to write to, which becomes this version once the block succeeds."""
         return publishing(self.spark, self.path(number))
+
+    def publishing_next(self) -> AbstractContextManager[str]:
+        """Like `publishing`, for the version after the current one."""
+        return self.publishing(self.next_number())
