@@ -23,6 +23,7 @@ from modelmill.cli.options import (
     workspace_of,
 )
 from modelmill.operators.examples import FLOWER_CLASSES
+from modelmill.operators.images import sound_images
 from modelmill.plans import imports
 from modelmill.sources.manifests import IMAGE_BOX, IMAGE_CLASS, IMAGE_MASK, read_manifests
 
@@ -41,9 +42,9 @@ def _summary(imported: imports.Import) -> dict:
 def import_image_classes(spark: SparkSession, options: Namespace) -> dict:
     """Register labelled images from CSV and JSON-lines manifests."""
     workspace, labels = workspace_of(spark, options), dict(options.item_label)
-    lines, images = read_manifests(spark, options.manifests, IMAGE_CLASS), images_of(spark, options)
+    lines, sound = read_manifests(spark, options.manifests, IMAGE_CLASS), sound_images(images_of(spark, options))
     return _summary(
-        imports.import_image_classes(workspace, options.name, lines, images, options.classes, labels, options.strict)
+        imports.import_image_classes(workspace, options.name, lines, sound, options.classes, labels, options.strict)
     )
 
 
@@ -51,8 +52,8 @@ def import_image_classes(spark: SparkSession, options: Namespace) -> dict:
 def import_boxes(spark: SparkSession, options: Namespace) -> dict:
     """Register bounding boxes from CSV and JSON-lines manifests."""
     workspace, labels = workspace_of(spark, options), dict(options.item_label)
-    lines, images = read_manifests(spark, options.manifests, IMAGE_BOX), images_of(spark, options)
-    return _summary(imports.import_image_boxes(workspace, options.name, lines, images, labels, options.strict))
+    lines, sound = read_manifests(spark, options.manifests, IMAGE_BOX), sound_images(images_of(spark, options))
+    return _summary(imports.import_image_boxes(workspace, options.name, lines, sound, labels, options.strict))
 
 
 @command(NAMED, SPLIT_MANIFESTS, ITEM_LABELS, STRICT)

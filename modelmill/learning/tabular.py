@@ -152,11 +152,16 @@ def _fit_preparation(training: DataFrame, features: Features) -> tuple[PipelineM
     return Pipeline(stages=stages).fit(training), row_count
 
 
+def held_out(examples: DataFrame, split: str, task: Task, features: Features) -> DataFrame:
+    """One split, kept apart so that measuring many models on it does not scan all examples each time."""
+    return storage.checkpoint(only_split(examples, split).select(task.target, *features.names))
+
+
 def search_tabular(
     examples: DataFrame, task: Task, features: Features, candidates: dict[str, Estimator], budget: Budget = Budget()
 ) -> list[Trial]:
     """Fit candidates on the examples with `split_name` training, and measure each on validation."""
-    training, validation = only_split(examples, TRAINING), only_split(examples, VALIDATION)
+    training, validation = only_split(examples, TRAINING), held_out(examples, VALIDATION, task, features)
     preparation, row_count = _fit_preparation(training, features)
     if task.is_classification:
         name = F.col(task.target).cast("string")

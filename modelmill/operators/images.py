@@ -1,12 +1,14 @@
 """Stored and uploaded images: checks, decoding, resizing and colour statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill import storage
 from modelmill.functions.naming import uri_bucket
 from modelmill.functions.pixels import colour_at, is_sound_image, pixel_starts, unpack_colour
 from modelmill.functions.png import decode_png
 from modelmill.functions.resizing import Size, resize_and_scale
+from modelmill.operators.skew import prune_to_listed
 from modelmill.session import spread
 
 CLASSIFIER_SIZE = (32, 32)
@@ -18,6 +20,15 @@ def sound_images(images: DataFrame) -> DataFrame:
     return images.where(is_sound).select("uri", "height", "width", "pixels")
 
 
+def model_inputs(images: DataFrame, listed: DataFrame, inputs: Column) -> DataFrame:
+    """`uri` and `inputs` of at least those sound images that `listed` names.
+
+    A training job reads the pixels this once, where they lie, and goes on with the far smaller inputs.
+    """
+    wanted = prune_to_listed(spread(sound_images(images)), listed, "uri")
+    return storage.checkpoint(wanted.select("uri", inputs.alias("inputs")))
+
+
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Every PNG file as an image, with `readable` false and nulls where it is broken."""
     decoded = spread(uploads).select("uri", decode_png("file_bytes").alias("image"))

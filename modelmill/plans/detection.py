@@ -22,16 +22,14 @@ from modelmill.learning.shards import Shards, dealt_shards
 from modelmill.learning.softmax import SoftmaxModel
 from modelmill.operators.boxes import detect, detection_metrics, matched_detections, with_class_grid
 from modelmill.operators.examples import label_index
-from modelmill.operators.images import CLASSIFIER_SIZE, sound_images
+from modelmill.operators.images import CLASSIFIER_SIZE, model_inputs
 from modelmill.operators.masks import BACKGROUND
-from modelmill.operators.skew import prune_to_listed
 from modelmill.operators.splits import TEST, TRAINING, VALIDATION, Fractions, only_split, random_split
 from modelmill.plans.imports import import_image_boxes
 from modelmill.plans.results import write_results
 from modelmill.plans.segmentation import MAX_PIXEL_CLASSES, PIXEL_METRICS
 from modelmill.plans.workspace import Outcome, Run, Workspace
-from modelmill.sources.datasets import Dataset
-from modelmill.sources.manifests import EDGES
+from modelmill.sources.manifests import EDGES, IMAGE_BOX, parse_lines
 
 DETECTOR_SCHEDULE = Schedule(epochs=50)
 SEARCH_BUDGET = Budget(patience=1, at_once=3)
@@ -51,7 +49,11 @@ class _Annotated:
     class_names: list[str]
 
 
-def _prepare(dataset: Dataset, images: DataFrame, size: Size, fractions: Fractions) -> _Annotated:
+def _prepare(
+    workspace: Workspace, name: str, lines: DataFrame, images: DataFrame, size: Size, fractions: Fractions
+) -> _Annotated:
+    scaled = model_inputs(images, parse_lines(lines, IMAGE_BOX), image_tensor("pixels", "width", size=size))
+    dataset = import_image_boxes(workspace, name, lines, scaled).dataset
     split = random_split("image_uri", fractions)
     items = dataset.rows.where("has_image").select("image_uri", split.alias("split_name"), "label", *EDGES)
     distinct = storage.checkpoint(items.distinct())
@@ -63,9 +65,7 @@ def _prepare(dataset: Dataset, images: DataFrame, size: Size, fractions: Fractio
     # A label that training never saw gets no class. Its boxes cannot be found and count as missed.
     boxes = annotated.withColumn("class_index", label_index(labels) + 1)
 
-    stored = prune_to_listed(sound_images(images).withColumnRenamed("uri", "image_uri"), distinct, "image_uri")
-    scaled = stored.select("image_uri", image_tensor("pixels", "width", size=size).alias("inputs"))
-    listed = scaled.join(distinct.select("image_uri").distinct(), "image_uri", "left_semi")
+    listed = scaled.toDF("image_uri", "inputs").join(distinct.select("image_uri").distinct(), "image_uri", "left_semi")
     examples = with_class_grid(listed.withColumn("split_name", split), boxes.dropna(subset="class_index"), size)
     return _Annotated(boxes, storage.checkpoint(examples), [BACKGROUND, *labels])
 
@@ -119,7 +119,7 @@ def train_detector(
     annotated one, and the test split's `accuracy` and `au_prc` on each row.
     """
     run = workspace.new_run(name)
-    data = _prepare(import_image_boxes(workspace, name, lines, images).dataset, images, size, fractions)
+    data = _prepare(workspace, name, lines, images, size, fractions)
     with dealt_shards(data.images, "image_uri") as shards:
         training = train_softmax(shards, PixelEncoder(size), data.class_names, schedule)
     write_results(run, training, PIXEL_METRICS)
@@ -139,7 +139,7 @@ def choose_detector(
 ) -> Outcome:
     """Like `train_detector`, but search the training settings and judge by the boxes' precision-recall area."""
     spark, run = workspace.spark, workspace.new_run(name)
-    data = _prepare(import_image_boxes(workspace, name, lines, images).dataset, images, size, fractions)
+    data = _prepare(workspace, name, lines, images, size, fractions)
     held_out_images, held_out_boxes = only_split(data.images, VALIDATION), only_split(data.boxes, VALIDATION)
 
     def attempt(shards: Shards, schedule: Schedule) -> tuple[Training, float | None]:

@@ -9,7 +9,7 @@ from modelmill import storage
 from modelmill.errors import SettingsError, require
 from modelmill.learning.features import Features
 from modelmill.learning.search import Budget, best_trial, leaderboard
-from modelmill.learning.tabular import REGRESSION, Task, search_tabular
+from modelmill.learning.tabular import REGRESSION, Task, held_out, search_tabular
 from modelmill.operators.splits import TEST, TRAINING, Fractions, only_split, predefined_split, random_split
 from modelmill.plans.imports import TABULAR
 from modelmill.plans.workspace import Outcome, Run, Workspace
@@ -112,7 +112,7 @@ def regression_trials(
 
     trials = search_tabular(examples, task, features, candidates)
     chosen = best_trial(trials, greater_is_better=False)
-    test, train_rows = only_split(examples, TEST), only_split(examples, TRAINING).count()
+    test, train_rows = held_out(examples, TEST, task, features), only_split(examples, TRAINING).count()
     test_errors = concurrently(spark, lambda trial: task.measure(trial.model, test), trials, len(trials))
     table = [
         (trial.trial_id, trial.description, train_rows, trial.metric, test_error, trial is chosen)

@@ -43,7 +43,7 @@ def threshold_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the registered flower dataset, and release the model if its precision-recall area reaches 0.95."""
     workspace, settings = Workspace.scratch(spark), image_jobs.ClassifierSettings()
     lines, stored = lines_and_images(spark, data_dir)
-    import_image_classes(workspace, settings.name, lines, stored)
+    import_image_classes(workspace, settings.name, lines, images.sound_images(stored))
     return image_jobs.release_on_thresholds(workspace, stored, {"auPrc": 0.95}, settings).rows.drop("failed_metrics")
 
 

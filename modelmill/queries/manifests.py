@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.operators import splits
+from modelmill.operators.images import sound_images
 from modelmill.plans import imports
 from modelmill.plans.workspace import Workspace
 from modelmill.sources.manifests import well_formed_items
@@ -21,16 +22,17 @@ def lines_and_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def image_class_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the flower photos, and give every line's status, class number and one-hot label."""
+    lines, images = lines_and_images(spark, data_dir)
     checked = imports.import_image_classes(
-        Workspace.scratch(spark), "flowers", *lines_and_images(spark, data_dir), item_labels={"subject": "flowers"}
+        Workspace.scratch(spark), "flowers", lines, sound_images(images), item_labels={"subject": "flowers"}
     ).checked
     return checked.select("line_id", "status", F.col("uri").alias("image_uri"), "label", "label_index", "one_hot")
 
 
 def image_box_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the bounding boxes of all CSV and JSON manifests, and give them one per row."""
-    imported = imports.import_image_boxes(Workspace.scratch(spark), "plants", *lines_and_images(spark, data_dir))
-    return imported.dataset.rows
+    lines, images = lines_and_images(spark, data_dir)
+    return imports.import_image_boxes(Workspace.scratch(spark), "plants", lines, sound_images(images)).dataset.rows
 
 
 def mask_manifest_import(spark: SparkSession, data_dir: str) -> DataFrame:

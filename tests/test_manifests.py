@@ -13,7 +13,7 @@ from modelmill.session import local_frame
 from modelmill.sources.manifests import IMAGE_CLASS, IMAGE_MASK, TEXT_CLASS, parse_lines, read_manifests
 from modelmill.sources.objects import read_binary_objects, read_text_objects, write_objects
 from modelmill.sources.tables import read_table
-from tests.support import keyed, rows_of, table
+from tests.support import keyed, rows_of
 
 
 def _labelled(uri_key, uri, label):
@@ -31,7 +31,7 @@ def flower_lines(spark, tmp_path):
 
 @pytest.fixture
 def one_image(spark):
-    return table(spark, "image_objects", [{"uri": "rose.png", "height": 1, "width": 1, "pixels": [9, 9, 9]}])
+    return local_frame(spark, [("rose.png",)], "uri string")
 
 
 def test_csv_quotes_are_undone(flower_lines):
