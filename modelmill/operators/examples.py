@@ -1,7 +1,4 @@
-"""Manifest lines matched with their class list and with the objects that they point to.
-
-Where a function takes `sound`, that is a frame with one row and `uri` for each usable image.
-"""
+"""Manifest lines matched with their class list and with the objects that they point to."""
 
 from collections.abc import Sequence
 
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 from modelmill import storage
 from modelmill.errors import fail_on_any
 from modelmill.functions.arrays import constant_array, index_of, one_hot
+from modelmill.operators.images import sound_images
 from modelmill.operators.skew import lookup
 from modelmill.sources.manifests import IMAGE_BOX, IMAGE_CLASS, TEXT_CLASS, parse_lines
 
@@ -58,14 +56,16 @@ def _with_status(lines: DataFrame, classes: Sequence[str], found: Column, missin
     return numbered.withColumn("one_hot", one_hot(F.col("label_index"), len(classes))).drop("well_formed")
 
 
-def _with_image_flag(lines: DataFrame, sound: DataFrame) -> DataFrame:
+def _with_image_flag(lines: DataFrame, images: DataFrame) -> DataFrame:
+    """`images` are stored ones, which are checked here, or the `model_inputs` that were made of the sound ones."""
+    sound = images if "inputs" in images.columns else sound_images(images)
     present = sound.select("uri", F.lit(True).alias("has_image"))
     return lookup(lines, present, "uri", ["line_id"]).fillna({"has_image": False})
 
 
-def image_class_lines(lines: DataFrame, sound: DataFrame, classes: Sequence[str] = FLOWER_CLASSES) -> DataFrame:
+def image_class_lines(lines: DataFrame, images: DataFrame, classes: Sequence[str] = FLOWER_CLASSES) -> DataFrame:
     """Every image_class line with its `status`, and with `label_index` and `one_hot` if it is ok."""
-    flagged = _with_image_flag(parsed_once(lines, IMAGE_CLASS), sound)
+    flagged = _with_image_flag(parsed_once(lines, IMAGE_CLASS), images)
     return _with_status(flagged, classes, F.col("has_image"), "missing_image").drop("has_image")
 
 
@@ -86,9 +86,9 @@ def text_load_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def image_box_lines(lines: DataFrame, sound: DataFrame) -> DataFrame:
+def image_box_lines(lines: DataFrame, images: DataFrame) -> DataFrame:
     """Every image_box line with its `boxes`, `has_image` and a `status` of ok or malformed."""
-    flagged = _with_image_flag(parsed_once(lines, IMAGE_BOX), sound)
+    flagged = _with_image_flag(parsed_once(lines, IMAGE_BOX), images)
     return flagged.withColumn("status", F.when(F.col("well_formed"), OK).otherwise("malformed"))
 
 

@@ -1,7 +1,4 @@
-"""Jobs that turn manifests and tables into registered datasets, setting unusable lines aside.
-
-`sound` lists the usable images by `uri`, as `sound_images` and `model_inputs` do.
-"""
+"""Jobs that turn manifests and tables into registered datasets, setting unusable lines aside."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -50,13 +47,13 @@ def import_image_classes(
     workspace: Workspace,
     name: str,
     lines: DataFrame,
-    sound: DataFrame,
+    images: DataFrame,
     classes: Sequence[str] = FLOWER_CLASSES,
     item_labels: ItemLabels = None,
     strict: bool = False,
 ) -> Import:
     """Register the lines that give a sound image one of the classes."""
-    checked = storage.checkpoint(examples.image_class_lines(lines, sound, classes))
+    checked = storage.checkpoint(examples.image_class_lines(lines, images, classes))
     items = checked.where(is_ok()).select("line_id", "uri", "label", "label_index", "one_hot")
     return _register(workspace, checked, items, DatasetInfo(name, IMAGE_CLASS, dict(item_labels or {})), strict)
 
@@ -65,12 +62,12 @@ def import_image_boxes(
     workspace: Workspace,
     name: str,
     lines: DataFrame,
-    sound: DataFrame,
+    images: DataFrame,
     item_labels: ItemLabels = None,
     strict: bool = False,
 ) -> Import:
     """Register the boxes of the well-formed lines, one row each."""
-    checked = storage.checkpoint(examples.image_box_lines(lines, sound))
+    checked = storage.checkpoint(examples.image_box_lines(lines, images))
     info = DatasetInfo(name, IMAGE_BOX, dict(item_labels or {}))
     return _register(workspace, checked, examples.box_rows(checked), info, strict)
 
