@@ -27,52 +27,53 @@ def join(root: str, *parts: object) -> str:
     return "/".join([str(root).removesuffix("/"), *map(str, parts)])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return re.sub(SHORT_FILE_SCHEME, FILE_SCHEME, files.makeQualified(location).toString())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder; none if the folder is not there."""
-    files, location = _resolve(spark, folder)
+    files, location = resolve(spark, folder)
     return [child.getPath().getName() for child in files.listStatus(location)] if files.exists(location) else []
 
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and give it the name `target` once the block succeeds."""
-    files, location = _resolve(spark, target)
+    files, location = resolve(spark, target)
     if files.exists(location):
         raise FileExistsError(target)
     staging = join(location.getParent().toString(), f"_staging-{uuid.uuid4().hex}")
     yield staging
-    if files.exists(location) or not files.rename(_resolve(spark, staging)[1], location):
+    if files.exists(location) or not files.rename(resolve(spark, staging)[1], location):
         raise OSError(f"could not publish {staging} as {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file that does not exist yet."""
     with publishing(spark, path) as staging:
-        files, location = _resolve(spark, staging)
+        files, location = resolve(spark, staging)
         with closing(files.create(location, False)) as stream:
             stream.write(content)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read one small file."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     if not files.exists(location):
         raise FileNotFoundError(path)
     with closing(files.open(location)) as stream:
@@ -93,7 +94,7 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> str:
     """Copy a model-sized folder to a place that does not exist yet, and return that place."""
     with publishing(spark, target) as staging:
         spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            *_resolve(spark, source), *_resolve(spark, staging), False, spark._jsc.hadoopConfiguration()
+            *resolve(spark, source), *resolve(spark, staging), False, spark._jsc.hadoopConfiguration()
         )
     return target
 
