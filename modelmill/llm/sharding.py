@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from modelmill import storage
 from modelmill.errors import SettingsError, require_positive
+from modelmill.functions.arrays import constant_array
 from modelmill.llm.documents import text_or_empty
 
 SLOTS = 4096
@@ -42,8 +43,8 @@ class Records:
 class SlotMap:
     """The shard of each slot, and its bytes when last measured.
 
-    A slot in `scattered` would hold more than a whole shard, because of one huge group. The records
-    that hash to it are dealt to all slots by their id instead.
+    `scattered` has the hashes of the groups that are larger than a whole shard. Their records are
+    dealt to all slots by id instead.
     """
 
     shards: int
@@ -53,14 +54,14 @@ class SlotMap:
 
     def slot(self, records: Records) -> Column:
         """The virtual slot of a record."""
-        by_group, by_id = (F.pmod(F.xxhash64(key), F.lit(len(self.shard_of))) for key in (records.group, records.id))
-        return F.when(by_group.isin(self.scattered), by_id).otherwise(by_group).cast("int")
+        by_group = F.xxhash64(records.group)
+        chosen = F.when(by_group.isin(self.scattered), F.xxhash64(records.id)).otherwise(by_group)
+        return F.pmod(chosen, F.lit(len(self.shard_of))).cast("int")
 
     def assign(self, rows: DataFrame, records: Records) -> DataFrame:
         """The rows with `virtual_slot` and `shard`, which replace columns of those names. Nothing is shuffled."""
-        # As text, the thousands of entries reach the plan in one call and become one constant.
-        shard_of = F.from_json(F.lit(str(self.shard_of)), "array<int>")
-        return rows.withColumn("virtual_slot", self.slot(records)).withColumn("shard", shard_of[F.col("virtual_slot")])
+        shard = constant_array(self.shard_of, "int")[F.col("virtual_slot")]
+        return rows.withColumn("virtual_slot", self.slot(records)).withColumn("shard", shard)
 
     def measured(self, rows: DataFrame, records: Records) -> Self:
         """The same map with the bytes that these rows put into each slot."""
@@ -127,8 +128,10 @@ def plan_shards(rows: DataFrame, records: Records, shards: int, slots: int = SLO
     require_positive(shards=shards, slots=slots)
     plan = SlotMap(shards, [UNASSIGNED] * slots, [], []).measured(rows, records)
     fair_share = sum(plan.slot_bytes) / shards
-    if scattered := [slot for slot, size in enumerate(plan.slot_bytes) if size > fair_share]:
-        plan = replace(plan, scattered=scattered).measured(rows, records)
+    if overflowing := [slot for slot, size in enumerate(plan.slot_bytes) if size > fair_share]:
+        groups = rows.where(plan.slot(records).isin(overflowing)).groupBy(F.xxhash64(records.group))
+        huge = groups.agg(F.sum(records.size).alias("bytes")).where(F.col("bytes") > fair_share).collect()
+        plan = replace(plan, scattered=sorted(group for group, _ in huge)).measured(rows, records)
     return plan.rebalanced()
 
 
