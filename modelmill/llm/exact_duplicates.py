@@ -34,7 +34,8 @@ def digest_texts(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     """
     digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256))
     texts = identified(docs, id_column, text_column)
-    return storage.checkpoint(texts.select("doc_id", "version", F.length("text").alias("length"), digest.alias("digest")))
+    length = F.length("text").alias("length")
+    return storage.checkpoint(texts.select("doc_id", "version", length, digest.alias("digest")))
 
 
 class DigestIndex:

@@ -53,7 +53,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of each text, and their bounds. A line counts once, however often it repeats."""
     lower = pc.fill_null(pc.utf8_lower(texts.cast(pa.string())), "")
     content, bounds = ragged.from_bytes(pc.binary_join_element_wise(" ", lower, "   ", ""))
-    four_bytes = np.ndarray(len(content), "<u4", content.tobytes().translate(LETTERS_ONLY) + b"   ", strides=(1,)).copy()
+    letters = content.tobytes().translate(LETTERS_ONLY) + b"   "
+    four_bytes = np.ndarray(len(content), "<u4", letters, strides=(1,)).copy()
     # What starts in the padding would reach into the next text, so it repeats the text's first n-gram instead.
     four_bytes[bounds[1:, None] - [1, 2, 3]] = four_bytes[bounds[:-1], None]
     rows = np.arange(len(bounds), dtype=np.uint32) << FEATURE_BITS

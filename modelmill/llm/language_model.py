@@ -28,7 +28,9 @@ BEGIN, END = mix(np.array([1, 2], np.uint64))
 # The discount of an order that has too few rare n-grams to estimate one.
 USUAL_DISCOUNT = 0.75
 BASE_PSEUDOCOUNT = 0.5
-RESULT = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+RESULT = (
+    "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 class _Summary(NamedTuple):

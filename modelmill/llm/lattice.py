@@ -11,7 +11,6 @@ from sentencepiece import SentencePieceProcessor
 
 from modelmill.errors import SettingsError
 from modelmill.llm import ragged
-from modelmill.llm.words import combine
 
 SPACE_MARK = "▁"
 # Text that any of SentencePiece's usual normalisation rules would change.
@@ -159,15 +158,16 @@ class Lattice:
         lengths = np.diff(matcher.vocabulary.bounds).astype(np.int16)[pieces]
         targets = node_at[np.repeat(positions, degrees[1:]) + lengths]
         weights = (alpha * matcher.vocabulary.log_probs)[pieces]
-        return cls(node_at[bounds[:-1]], firsts, pieces, lengths, targets, *_normalised(weights, targets, firsts, layers + 1))
+        costs, limits = _normalised(weights, targets, firsts, layers + 1)
+        return cls(node_at[bounds[:-1]], firsts, pieces, lengths, targets, costs, limits)
 
-    def walk(self, stretches: np.ndarray, cuts: np.ndarray, seeds: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, stretches: np.ndarray, cuts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through a text made of these stretches, as its edges and the bytes at which they begin.
 
-        The path through each stretch depends on that stretch's seed and on `draw` alone.
+        The path through each stretch depends on that stretch's seed alone.
         """
         edge_at = np.full(cuts[-1], -1, np.int32)
-        nodes, at, states = self.entries[stretches], cuts[:-1], combine(seeds, draw)
+        nodes, at, states = self.entries[stretches], cuts[:-1], seeds
         while len(nodes):
             states = states * LCG_MULTIPLIER + LCG_INCREMENT
             edges, dice = self.firsts[nodes], (states >> 32).astype(np.uint32)
@@ -188,7 +188,8 @@ def _normalised(
     """The backward pass: each edge's cost, and the largest 32-bit number that picks it or an edge before it."""
     remaining, costs, limits = np.zeros(len(firsts) - 1), np.empty(len(weights)), np.empty(len(weights), np.uint32)
     for low, high in itertools.pairwise(layers.tolist()):
-        edges, starts, degrees = slice(firsts[low], firsts[high]), firsts[low:high] - firsts[low], np.diff(firsts[low : high + 1])
+        edges, starts = slice(firsts[low], firsts[high]), firsts[low:high] - firsts[low]
+        degrees = np.diff(firsts[low : high + 1])
         scores = weights[edges] + remaining[targets[edges]]
         peaks = np.maximum.reduceat(scores, starts)
         running = np.exp(scores - np.repeat(peaks, degrees))

@@ -47,7 +47,7 @@ def _search_texts(
     stretch_seeds = combine(seeds[rows], (cuts[:-1] - text_bounds[rows]).view(np.uint64))
     walks = []
     for draw in range(samples):
-        edges, begins = lattice.walk(stretches.indices.to_numpy(), cuts, stretch_seeds, draw)
+        edges, begins = lattice.walk(stretches.indices.to_numpy(), cuts, combine(stretch_seeds, draw))
         walks.append(np.split(edges, np.searchsorted(begins, text_bounds[1:-1])))
     return lattice, [top_paths(lattice, own_walks, seed) for seed, *own_walks in zip(seeds.tolist(), *walks)]
 

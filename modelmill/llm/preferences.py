@@ -75,7 +75,8 @@ def _aligned_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     placed = with_position(turns.distinct(), ["pair_id", "side"], order, "position")
     turn = F.struct("position", "role", "text")
     sides = [F.sort_array(F.collect_list(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
-    return placed.groupBy("pair_id", (F.col("position") - F.col("position") % turns_per_row).alias("offset")).agg(*sides)
+    offset = F.col("position") - F.col("position") % turns_per_row
+    return placed.groupBy("pair_id", offset.alias("offset")).agg(*sides)
 
 
 def _forks(parts: DataFrame, trained_role: str) -> DataFrame:
@@ -124,10 +125,10 @@ def format_preferences(
     hot = hot_keys(turns, "pair_id")
     parts = _aligned_parts(turns if hot else turns.repartition("pair_id"), turns_per_row)
     forked = lookup(parts, _forks(parts, template.trained_role), "pair_id", ["offset"], "inner", hot=hot)
-    prompt = F.filter("chosen", lambda turn: turn["position"] < F.col("prompt_turns"))
+    prompt = template.render(F.filter("chosen", lambda turn: turn["position"] < F.col("prompt_turns")))
     completions = []
     for side in SIDES:
         rest = F.filter(side, lambda turn: turn["position"] >= F.col("prompt_turns"))
         completions += [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
     part = F.floor(F.col("offset") / turns_per_row).alias("part")
-    return forked.select("pair_id", part, "status", "prompt_turns", template.render(prompt).alias("prompt"), *completions)
+    return forked.select("pair_id", part, "status", "prompt_turns", prompt.alias("prompt"), *completions)

@@ -87,9 +87,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into eight shards of equal bytes; `slot` is a document's place in its shard, from 0."""
     texts = Records.of_documents()
-    checksum = F.crc32(text_or_empty("text")).alias("text_crc32")
-    listing = _documents(spark, data_dir).select("doc_id", texts.size.alias("size"), checksum, texts.group.alias("group"))
-    listing, records = storage.checkpoint(listing), Records(F.col("doc_id"), F.col("size"), F.col("group"))
+    columns = {"size": texts.size, "text_crc32": F.crc32(text_or_empty("text")), "group": texts.group}
+    listing = storage.checkpoint(_documents(spark, data_dir).withColumns(columns).select("doc_id", *columns))
+    records = Records(F.col("doc_id"), F.col("size"), F.col("group"))
     store = ShardedStore(spark, storage.work_folder(spark, "shards"))
     version = store.publish(plan_shards(listing, records, SHARDS))
     assigned = store.slot_map(version).assign(listing, records)
@@ -120,9 +120,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model learned from the labels of four fifths of them."""
-    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", (_fold() == LANGUAGE_HELD_OUT_FOLD).alias("held_out"))
+    docs = _documents(spark, data_dir).withColumn("held_out", _fold() == LANGUAGE_HELD_OUT_FOLD)
     found = fit_language_identifier(docs.where(~F.col("held_out"))).identify(F.col("text"))
-    return docs.withColumn("found", found).select("doc_id", "held_out", "found.*").withColumnRenamed("language", "lang_pred")
+    predictions = docs.withColumn("found", found).select("doc_id", "held_out", "found.*")
+    return predictions.withColumnRenamed("language", "lang_pred")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

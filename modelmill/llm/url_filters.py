@@ -38,7 +38,8 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
     Only the host's endings, and only path prefixes as long as some rule's for that ending, are looked up.
     """
-    by_host = rules.groupBy(F.col("scope.host").alias("ending")).agg(F.collect_set(F.length("scope.path")).alias("lengths"))
+    lengths = F.collect_set(F.length("scope.path")).alias("lengths")
+    by_host = rules.groupBy(F.col("scope.host").alias("ending")).agg(lengths)
     most_labels = rules.agg(F.max(F.size(F.split("scope.host", r"\.")))).first()[0] or 1
     endings = F.array_distinct(F.array(*[F.substring_index("place.host", ".", -n) for n in range(1, most_labels + 1)]))
     hosts = lookup(places.select("place", F.explode(endings).alias("ending")), by_host, "ending", ["place"], "inner")
@@ -46,7 +47,8 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     scopes = hosts.withColumn("length", F.explode("lengths")).select("place", scope.alias("scope"))
     rule = F.concat("scope.host", "scope.path")
     rank = F.struct(-F.length(rule), F.struct("verdict", rule.alias("rule")).alias("ruling"))
-    return lookup(scopes, rules, "scope", ["place"], "inner").groupBy("place").agg(F.min(rank)["ruling"].alias("ruling"))
+    fitting = lookup(scopes, rules, "scope", ["place"], "inner")
+    return fitting.groupBy("place").agg(F.min(rank)["ruling"].alias("ruling"))
 
 
 def _class_rulings(edges: DataFrame, rulings: DataFrame, scratch: Scratch) -> DataFrame:
