@@ -15,6 +15,10 @@ class NothingToTrainOn(DataError):
     """The training split holds no usable example."""
 
 
+class OtherLabels(DataError):
+    """A step that needs the labels 0 and 1 met another one."""
+
+
 def require(**settings: object) -> None:
     """Fail before any work starts if one of the named settings is None or empty text."""
     missing = [name for name, value in settings.items() if value is None or (isinstance(value, str) and not value)]
