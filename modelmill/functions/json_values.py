@@ -1,10 +1,16 @@
 """Strict reading of JSON text through VARIANT, which keeps the number 1 apart from the text "1"."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT = "map<string, variant>"
-_END_MARK = "end of the document"
+# Drawn anew in each process, so that no stored text can end with it.
+_END_MARK = uuid.uuid4().hex
+# The lowest of the parser's size limits: that on the digits of a number.
+_ALWAYS_FITS_BYTES = 1000
+_UP_TO_NEXT_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,18 +22,36 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _parsed_in_list(text: Column) -> Column:
+    """Spark ignores whatever follows the first value. Inside a list, trailing text is an error."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _is_complete(listed: Column) -> Column:
+    return F.try_variant_get(listed, "$[1]", "string") == _END_MARK
+
+
+def _is_valid_but_for_size(text: Column) -> Column:
+    """Whether a long text parses once its strings are emptied and its numbers shortened."""
+    skeleton = F.regexp_replace(F.regexp_replace(text, _UP_TO_NEXT_STRING, '$1""'), r"(\d\d)\d++", "$1")
+    return (F.octet_length(text) > _ALWAYS_FITS_BYTES) & _is_complete(_parsed_in_list(skeleton))
+
+
 def with_document(rows: DataFrame, name: str, text: Column, schema: str = OBJECT) -> DataFrame:
     """Add the text parsed as a struct or map; null unless it is valid JSON with an object on top.
 
     Parts that do not fit the schema are null. JSON allows a key to repeat, so the session is
     told to accept that; the last value counts.
+
+    A valid document that is too large for Spark's parser, such as one with a string of over 20 million
+    characters, is never taken for broken: the job fails and names the row by its first column.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. Inside a list, trailing text is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    parsed = with_evaluated(rows, name, listed)
-    return parsed.withColumn(name, F.explode(F.array(F.when(complete, F.try_variant_get(name, "$[0]", schema)))))
+    row = F.to_json(F.struct(rows.columns[0]))
+    too_large = F.raise_error(F.concat(F.lit("the valid JSON document of "), row, F.lit(" is too large to parse")))
+    content = F.when(_is_complete(F.col(name)), F.try_variant_get(name, "$[0]", schema))
+    checked = content.when(F.col(name).isNull() & _is_valid_but_for_size(text), too_large)
+    return with_evaluated(rows, name, _parsed_in_list(text)).withColumn(name, F.explode(F.array(checked)))
 
 
 def shaped(value: Column, schema: str) -> Column:
@@ -56,6 +80,17 @@ def unless_null(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), value)
 
 
+def value_text(value: Column, source: Column) -> Column:
+    """The JSON text of a value that was parsed from the text `source`.
+
+    Spark writes a number beyond the range of doubles as the string "Infinity". It is made a number
+    again, unless it is nested and the source has that word too.
+    """
+    written = F.to_json(value)
+    has_overflow = written.contains("Infinity") & (as_number(value).isNotNull() | ~source.contains("Infinity"))
+    return F.when(has_overflow, F.regexp_replace(written, '"(?<sign>-?)Infinity"', "${sign}1e999")).otherwise(written)
+
+
 def member_text(key: Column, value: Column) -> Column:
     """The JSON text `"key":value`, for objects whose values differ in type."""
     return F.regexp_replace(F.to_json(F.create_map(key, value)), r"\A\{|\}\z", "")

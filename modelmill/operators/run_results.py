@@ -11,6 +11,7 @@ from modelmill.functions.json_values import (
     as_number,
     as_text,
     shaped,
+    value_text,
     with_document,
     with_evaluated,
 )
@@ -35,7 +36,7 @@ def _documents(runs: DataFrame, texts: dict[str, Column], schema: str = OBJECT)
 
 
 def _members(runs: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    return _documents(runs, texts).select("run_id", "document", F.explode("content").alias("key", "value"))
+    return _documents(runs, texts).select("run_id", "document", "text", F.explode("content").alias("key", "value"))
 
 
 def unreadable_documents(runs: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def evaluation_metrics(runs: DataFrame) -> DataFrame:
     return members.select(
         "run_id",
         F.col("key").alias("metric"),
-        F.to_json("value").alias("value_json"),
+        value_text(F.col("value"), F.col("text")).alias("value_json"),
         as_number(F.col("value")).alias("value_number"),
     )
 

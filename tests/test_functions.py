@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modelmill.functions import arrays, json_values, naming, numbers, pixels, resizing, text
@@ -44,6 +45,20 @@ def test_json_numbers_are_told_from_text_and_trailing_text_spoils_a_document(spa
     assert found == [1.0, 2.5] + [None] * 6
 
 
+@pytest.mark.parametrize(
+    ("before", "filling", "count", "after"),
+    [('{"a": "', "x", 21_000_000, '"}'), ('{"', '\\"', 60_000, '": 1}'), ('{"a": 0.', "1", 2000, "}")],
+)
+def test_a_valid_document_too_large_to_parse_is_not_taken_for_broken(spark, before, filling, count, after):
+    def parsed(ending):
+        long_text = F.concat(F.lit(before), F.repeat(F.lit(filling), F.col("id").cast("int")), F.lit(ending))
+        return json_values.with_document(spark.range(count, count + 1), "document", long_text)
+
+    assert parsed(after[:-1]).where("document IS NULL").count() == 1
+    with pytest.raises(PySparkException, match=f'"id":{count}.* is too large'):
+        parsed(after).where("document IS NULL").count()
+
+
 def test_a_repeated_json_key_does_not_spoil_a_document(spark):
     parsed = json_values.with_document(spark.range(1), "document", F.lit('{"a": 1, "a": 2, "b": 3}'))
     assert parsed.select(F.sort_array(F.map_keys("document"))).first()[0] == ["a", "b"]
