@@ -2,14 +2,13 @@
 
 import functools
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,17 @@ from modelmill.functions.kernels import kernel
 from modelmill.functions.numbers import total
 from modelmill.storage import FILE_SCHEME, SHORT_FILE_SCHEME
 
+# On these an object appears whole or not at all, and a rename would be a copy.
+OBJECT_STORES = ("s3", "gcs", "abfs")
+# Hadoop's settings for S3, and what Arrow calls them.
+S3_SETTINGS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
+
 
 def _read_whole_files(spark: SparkSession, file_format: str, patterns: Sequence[str], names: str) -> DataFrame:
     return spark.read.load(list(patterns), file_format, recursiveFileLookup=True, pathGlobFilter=names)
@@ -26,16 +36,34 @@ def _uri(path: Column) -> Column:
     return F.regexp_replace(path, SHORT_FILE_SCHEME, FILE_SCHEME).alias("uri")
 
 
+def _unescaped(path: Column | str) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a binary scan but passes over, as it has no bytes.
+
+    The listing goes from Spark's file index to the executors without passing through Python.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    uris = DataFrame(listed, spark).select(_uri(_unescaped("value")))
+    return uris.join(files.select(_uri(files.path)), "uri", "anti")
+
+
 def read_binary_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
-    """Whole files as `uri`, `file_bytes` and `updated_at`.
+    """Whole files as `uri`, `file_bytes` and `updated_at`, which is null for a file of no bytes.
 
-    Folders are searched at any depth for files that match `names`. Spark passes over files of no bytes.
+    Folders are searched at any depth for files that match `names`.
     """
-    return _read_whole_files(spark, "binaryFile", patterns, names).select(
+    files = _read_whole_files(spark, "binaryFile", patterns, names)
+    filled = files.select(
         _uri(F.col("path")),
         F.col("content").alias("file_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
     )
+    return filled.unionByName(_empty_files(files).withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
 @kernel("array<smallint>")
@@ -49,14 +77,15 @@ def read_image_objects(spark: SparkSession, *patterns: str, names: str = "*") ->
     """JPEG, PNG, GIF and BMP files as `uri` and `readable`, with `height`, `width` and RGB `pixels` if they are."""
     readable = F.col("image.height") > 0
     height, width, channels = (F.when(readable, F.col("image")[name]) for name in ("height", "width", "nChannels"))
-    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    return _read_whole_files(spark, "image", patterns, names).select(
-        _uri(path),
+    filled = _read_whole_files(spark, "image", patterns, names).select(
+        _uri(_unescaped("image.origin")),
         readable.alias("readable"),
         height.alias("height"),
         width.alias("width"),
         _rgb_pixels("image.data", channels).alias("pixels"),
     )
+    empty = _empty_files(_read_whole_files(spark, "binaryFile", patterns, names))
+    return filled.unionByName(empty.withColumn("readable", F.lit(False)), allowMissingColumns=True)
 
 
 def read_text_objects(spark: SparkSession, *patterns: str, names: str = "*") -> DataFrame:
@@ -65,29 +94,41 @@ def read_text_objects(spark: SparkSession, *patterns: str, names: str = "*") ->
     return read_binary_objects(spark, *patterns, names=names).select("uri", body.alias("body"), "updated_at")
 
 
-def _made_folder(uri: str) -> tuple[FileSystem, str]:
-    files, folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
-    files.create_dir(folder)
+def _made_folder(uri: str, s3_settings: dict[str, str]) -> tuple[FileSystem, str]:
+    scheme, _, rest = uri.partition("://")
+    is_s3 = scheme in ("s3", "s3a")
+    if is_s3 and s3_settings:
+        return S3FileSystem(**s3_settings), rest
+    files, folder = FileSystem.from_uri(quote(f"s3://{rest}" if is_s3 else uri, safe="/:@"))
+    if files.type_name not in OBJECT_STORES:
+        files.create_dir(folder)
     return files, folder
 
 
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    made_folder = functools.cache(_made_folder)
-    for batch in batches:
-        for uri, content in zip(batch["uri"].to_pylist(), batch["file_bytes"]):
-            parent, name = posixpath.split(uri)
-            files, folder = made_folder(parent)
-            attempt = posixpath.join(folder, f"_attempt-{uuid.uuid4().hex}")
-            with files.open_output_stream(attempt, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(attempt, posixpath.join(folder, name))
-        yield pa.record_batch({"files": [batch.num_rows]})
+def _write_file(files: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    attempt = name if files.type_name in OBJECT_STORES else f"_attempt-{uuid.uuid4().hex}"
+    with files.open_output_stream(posixpath.join(folder, attempt), compression=None) as stream:
+        stream.write(content)
+    if attempt != name:
+        files.move(posixpath.join(folder, attempt), posixpath.join(folder, name))
 
 
 def write_objects(objects: DataFrame) -> int:
     """Write each row's `file_bytes` to its `uri`, which must have a scheme, and count the files.
 
-    A file takes its name only when it is complete, so a retried task just writes it again.
+    A file takes its name only when it is complete, so a retried task just writes it again. S3 is
+    reached with the session's own endpoint and keys, if it has any.
     """
-    written = objects.select("uri", "file_bytes").mapInArrow(_write_files, "files bigint")
+    hadoop = objects.sparkSession._jsc.hadoopConfiguration()
+    s3_settings = {option: value for name, option in S3_SETTINGS.items() if (value := hadoop.get(name))}
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made_folder = functools.cache(lambda uri: _made_folder(uri, s3_settings))
+        for batch in batches:
+            for uri, content in zip(batch["uri"].to_pylist(), batch["file_bytes"]):
+                parent, name = posixpath.split(uri)
+                _write_file(*made_folder(parent), name, content.as_buffer())
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    written = objects.select("uri", "file_bytes").mapInArrow(write_files, "files bigint")
     return written.agg(total("files")).first()[0]

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from modelmill.operators.examples import parsed_once
 from modelmill.plans import imports, text
 from modelmill.session import local_frame
 from modelmill.sources.manifests import IMAGE_CLASS, IMAGE_MASK, TEXT_CLASS, parse_lines, read_manifests
-from modelmill.sources.objects import read_binary_objects, read_text_objects, write_objects
+from modelmill.sources.objects import read_binary_objects, read_image_objects, read_text_objects, write_objects
 from modelmill.sources.tables import read_table
 from tests.support import keyed, rows_of, table
 
@@ -95,6 +96,15 @@ def test_texts_are_loaded_from_the_files_that_each_split_names(spark, workspace,
         text.load_texts(workspace.new_run("load"), lines, texts, strict=True)
 
 
+def test_files_of_no_bytes_are_rows_too(spark, tmp_path):
+    bodies = {f"file://{tmp_path}/{name}": body for name, body in (("a b+%20é.txt", ""), ("c d+%20é.txt", "text"))}
+    for uri, body in bodies.items():
+        Path(uri.removeprefix("file://")).write_text(body)
+    assert sorted(read_text_objects(spark, str(tmp_path)).select("uri", "body").collect()) == sorted(bodies.items())
+    images = read_image_objects(spark, str(tmp_path)).select("uri", "readable")
+    assert sorted(images.collect()) == [(uri, False) for uri in bodies]
+
+
 def test_objects_can_be_written_again_and_read_back(spark, tmp_path):
     files = [(f"file://{tmp_path}/new folder/{name}", name.encode()) for name in ("a.gz", "b c.png", "deep/d")]
     objects = local_frame(spark, files, "uri string, file_bytes binary")
