@@ -14,6 +14,8 @@ HEADER_LAYOUT = ">IIBBBBB"
 # The colour types of the format, and the samples per pixel of each.
 GREY, RGB, PALETTE, GREY_ALPHA, RGBA = 0, 2, 3, 4, 6
 SAMPLES = {GREY: 1, RGB: 3, PALETTE: 1, GREY_ALPHA: 2, RGBA: 4}
+# The row filters that take only the left or only the upper neighbour.
+SUB, UP = 1, 2
 
 
 def _read_chunks(content: bytes) -> dict[bytes, bytes]:
@@ -31,10 +33,19 @@ def _read_chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(parts) for kind, parts in bodies.items()}
 
 
+def _undo_differences(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Sub and Up are undone by running sums along the row, and down from the last row with another filter."""
+    rows = residuals.copy()
+    rows[filters == SUB] = rows[filters == SUB].cumsum(axis=1, dtype=np.uint8)
+    downwards = rows.cumsum(axis=0, dtype=np.uint8)
+    tops = np.maximum.accumulate(np.where(filters == UP, 0, np.arange(len(rows))))
+    return downwards - (downwards - rows)[tops]
+
+
 def _undo_filters(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     """A pixel depends on its left and upper neighbours only, so whole diagonals are solved at once."""
-    if not filters.any():
-        return residuals
+    if filters.max() <= UP:
+        return _undo_differences(filters, residuals)
     height, width, samples = residuals.shape
     padded = np.zeros((height + 1, width + 1, samples), np.int16)
     padded[1:, 1:] = residuals
