@@ -11,12 +11,14 @@ from modelmill.cli.options import (
     VIEWS,
     Commands,
     create_views,
+    one_of,
     option,
     source_options,
     workspace_of,
     yes_or_no,
 )
 from modelmill.learning.linear import LOGISTIC
+from modelmill.learning.linear_fit import DEFAULT_L2
 from modelmill.operators.ranking import threshold_range
 from modelmill.operators.sessions import TRAIN_WINDOW
 from modelmill.plans import linear, weekly
@@ -32,8 +34,8 @@ command = Commands()
     NAMED,
     *map(source_options, ("training", "evaluation", "prediction")),
     DESTINATION_TABLE,
-    option("--model-type", "whether the label is 0 or 1, or a number", choices=list(linear.FITS), default=LOGISTIC),
-    option("--l2", "the strength of the ridge penalty", type=float, default=linear.DEFAULT_L2),
+    option("--model-type", "whether the label is a class or a number", choices=list(linear.FITS), default=LOGISTIC),
+    option("--l2", "the strength of the ridge penalty", type=float, default=DEFAULT_L2),
     VIEWS,
 )
 def train_linear(spark: SparkSession, options: Namespace) -> dict:
@@ -57,7 +59,11 @@ def train_linear(spark: SparkSession, options: Namespace) -> dict:
     NAMED,
     source_options(required=False),
     option("--label", "the column with the truth", default="label"),
-    option("--thresholds", "start, end and step of the ROC points; otherwise the full curve", type=float, nargs=3),
+    one_of(
+        option("--thresholds", "start, end and step of the thresholds to evaluate at", type=float, nargs=3),
+        option("--at", "single thresholds to evaluate at", type=float, nargs="+"),
+        required=False,
+    ),
     VIEWS,
 )
 def evaluate(spark: SparkSession, options: Namespace) -> dict:
@@ -67,7 +73,7 @@ def evaluate(spark: SparkSession, options: Namespace) -> dict:
     if not (options.table or options.query):
         return {"metrics": stored_evaluation(spark, workspace.models.locate(options.name))}
     run, model = workspace.new_run(f"evaluate {options.name}"), linear.saved_model(workspace, options.name)
-    thresholds = threshold_range(*options.thresholds) if options.thresholds else None
+    thresholds = threshold_range(*options.thresholds) if options.thresholds else options.at
     tables = linear.evaluate(run, model, Source(options.table, options.query), options.label, thresholds)
     return {"run": run.path(), "metrics": linear.metrics_by_name(tables["metrics"])}
 

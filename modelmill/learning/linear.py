@@ -11,17 +11,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill import storage
-from modelmill.errors import SettingsError, collect_bounded
+from modelmill import limits, storage
+from modelmill.errors import SettingsError
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import finite_or, is_finite, sigmoid, total
 from modelmill.learning.features import Features
+from modelmill.operators.skew import lookup
 from modelmill.session import local_frame
 from modelmill.sources.tables import SCHEMAS
 
 LOGISTIC, LINEAR = "logistic_reg", "linear_reg"
 INTERCEPT = "intercept"
-MAX_MODELS = 10_000
+DEFAULT_THRESHOLD = 0.5
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -33,6 +34,11 @@ class LinearModels:
     model_type: str
     features: Features
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the weights belong to."""
+        return self.weights.sparkSession
+
     @property
     def is_classifier(self) -> bool:
         """Only a classifier has probabilities, a confusion matrix and a ROC curve."""
@@ -45,12 +51,13 @@ class LinearModels:
 
     @cached_property
     def _heads(self) -> list[Row]:
-        """Per model: its intercept and numeric weights, and how many bytes all its terms take."""
+        """Per model: its intercept and numeric weights, and the bytes of its terms for each other feature."""
         weight = finite_or(F.col("weight"), 0.0)
         slopes = [total(F.when(F.col("feature") == name, weight)) for name in (INTERCEPT, *self.features.numeric)]
-        size = F.sum(F.octet_length("model_name") + F.octet_length("category") + 64)
-        heads = self.terms.groupBy("model_name").agg(F.array(*slopes).alias("slopes"), size.alias("bytes"))
-        return sorted(collect_bounded(heads, MAX_MODELS, "models to score at once"))
+        size = F.octet_length("model_name") + F.octet_length("category") + 64
+        sizes = F.array(*[total(F.when(F.col("feature") == name, size)) for name in self.features.categorical])
+        heads = self.terms.groupBy("model_name").agg(F.array(*slopes).alias("slopes"), sizes.alias("bytes"))
+        return sorted(limits.MODELS.collect(heads, "models to score at once"))
 
     @property
     def names(self) -> list[str]:
@@ -59,12 +66,16 @@ class LinearModels:
 
     def name_rows(self) -> DataFrame:
         """One row of `model_name` per model."""
-        return local_frame(self.weights.sparkSession, [(name,) for name in self.names], "model_name string")
+        return local_frame(self.spark, [(name,) for name in self.names], "model_name string")
 
     def only(self, *names: str) -> "LinearModels":
         """The models with these names."""
         return replace(self, weights=self.weights.where(F.col("model_name").isin(list(names))))
 
+    def last_by_name(self) -> "LinearModels":
+        """The model with the greatest name, however many there are."""
+        return self.only(self.terms.agg(F.max("model_name")).first()[0])
+
     def renamed(self, name: str) -> "LinearModels":
         """A single model under another name."""
         if len(self.names) != 1:
@@ -81,17 +92,20 @@ class LinearModels:
         slopes = F.col("_slopes")
         numbers = [finite_or(F.col(name).cast("double"), 0.0) for name in self.features.numeric]
         parts = [slopes[index] * number for index, number in enumerate(numbers, start=1)]
-        small = sum(head.bytes for head in self._heads) <= MAX_BROADCAST_BYTES
         for index, name in enumerate(self.features.categorical):
-            table = self.terms.where((F.col("feature") == name) & is_finite(F.col("weight")))
-            table = table.select("model_name", "category", "weight").toDF("_model", "_category", f"_weight_{index}")
-            matches = (F.col("model_name") == F.col("_model")) & (F.col(name).cast("string") == F.col("_category"))
-            scored = scored.join(F.broadcast(table) if small else table, matches, "left").drop("_model", "_category")
+            term = F.struct("model_name", F.col(name).cast("string").alias("category"))
+            table = self.terms.where((F.col("feature") == name) & is_finite(F.col("weight"))).dropna(subset="category")
+            table = table.select(F.struct("model_name", "category"), "weight").toDF("_term", f"_weight_{index}")
+            if sum(head.bytes[index] for head in self._heads) <= MAX_BROADCAST_BYTES:
+                scored = scored.join(F.broadcast(table), term == F.col("_term"), "left")
+            else:
+                scored = lookup(scored.withColumn("_term", term), table, "_term", rows.columns)
+            scored = scored.drop("_term")
             parts.append(F.col(f"_weight_{index}"))
         margin = sum((F.coalesce(part, F.lit(0.0)) for part in parts), start=slopes[0])
         return scored.select("model_name", *rows.columns, margin.alias("margin"))
 
-    def predict(self, rows: DataFrame, threshold: float = 0.5, keep_columns: bool = True) -> DataFrame:
+    def predict(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD, keep_columns: bool = True) -> DataFrame:
         """Every row once per model, with its `predicted_label`.
 
         A classifier predicts 1 when the `probability` of 1 is at least the threshold, and lists both

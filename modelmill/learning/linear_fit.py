@@ -15,14 +15,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill import storage
-from modelmill.errors import NothingToTrainOn, collect_bounded
+from modelmill import limits, storage
+from modelmill.errors import NothingToTrainOn, OtherLabels
 from modelmill.functions.numbers import finite_or
 from modelmill.learning.features import Features
 from modelmill.learning.linear import INTERCEPT, LINEAR, LOGISTIC, LinearModels
 from modelmill.session import local_frame
 
-MAX_FITTED_TERMS = 1_000_000
+# Enough of a ridge to keep a category with a handful of rows from getting an extreme weight.
+DEFAULT_L2 = 1e-3
 MAX_ITERATIONS = 200
 # The margin of a model that has seen one label only: as sure as a clipped log loss can tell.
 CERTAIN_MARGIN = 16.0
@@ -55,7 +56,7 @@ class _Design:
             .groupBy("_term")
             .agg(F.sum("_rows").alias("examples"), F.min("_label").alias("lowest"), F.max("_label").alias("highest"))
         )
-        self.terms = {row["_term"]: row for row in sorted(collect_bounded(per_term, MAX_FITTED_TERMS, "model terms"))}
+        self.terms = {row["_term"]: row for row in sorted(limits.TERMS.collect(per_term, "model terms"))}
         if not self.terms:
             raise NothingToTrainOn(f"no labelled rows to fit {name!r} on")
 
@@ -88,9 +89,17 @@ class _Design:
 
 
 def feature_cells(rows: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
-    """The distinct combinations of some columns, with their rows of label 1 and 0 as `positives` and `negatives`."""
-    counts = [F.count_if(F.col(label) == value).alias(name) for value, name in ((1, "positives"), (0, "negatives"))]
-    return storage.checkpoint(rows.where(F.col(label).isin(0, 1)).groupBy(*columns).agg(*counts))
+    """The distinct combinations of some columns, with their rows of label 1 and 0 as `positives` and `negatives`.
+
+    Rows whose label is null are left out. Any other label is an error.
+    """
+    number = F.col(label).try_cast("double")
+    counts = [F.count_if(number == value).alias(name) for value, name in ((1, "positives"), (0, "negatives"))]
+    labelled = rows.where(F.col(label).isNotNull())
+    cells = storage.checkpoint(labelled.groupBy(*columns).agg(*counts, F.count("*").alias("_labelled")))
+    if not cells.where(F.col("positives") + F.col("negatives") < F.col("_labelled")).isEmpty():
+        raise OtherLabels(f"the column {label} holds other labels than 0 and 1")
+    return cells.drop("_labelled")
 
 
 def fit_logistic(cells: DataFrame, features: Features, name: str, l2: float = 0.0) -> Fit:

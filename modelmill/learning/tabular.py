@@ -1,7 +1,7 @@
 """Spark ML classifiers and regressors for flat tables with gaps and slips in them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -11,8 +11,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill import storage
-from modelmill.errors import DataError, NothingToTrainOn, SettingsError, collect_bounded
+from modelmill import limits, storage
+from modelmill.errors import NothingToTrainOn, SettingsError
 from modelmill.functions.arrays import constant_array, index_of
 from modelmill.functions.numbers import is_finite
 from modelmill.learning.features import Features
@@ -21,8 +21,8 @@ from modelmill.operators.splits import DEFAULT_SEED, TRAINING, VALIDATION, only_
 from modelmill.session import spread
 
 CLASSIFICATION, REGRESSION = "classification", "regression"
-MAX_CLASSES = 10_000
-MAX_CATEGORIES = 100_000
+# Each column's categories are hashed into this many slots, so a model stays bounded however many there are.
+CATEGORY_SLOTS_SETTING, DEFAULT_CATEGORY_SLOTS = "spark.modelmill.categorySlots", 4096
 # With fewer rows than this, a task of an iterative fit spends its time on being scheduled.
 MIN_TASK_ROWS = 5_000
 # Numbers are held within this many interquartile ranges of the middle half, which tames a misplaced decimal point.
@@ -128,20 +128,19 @@ def _cleaned_number(name: str, quantiles: Sequence[float] | None) -> tuple[str,
 def _fit_preparation(training: DataFrame, features: Features) -> tuple[PipelineModel, int]:
     """Learn from the training rows how to turn the feature columns into the vector `_features`, and count them."""
     numbers = [F.col(name).cast("double") for name in features.numeric]
-    row_count, quantiles, category_counts = training.agg(
+    row_count, quantiles = training.agg(
         F.count("*"),
         F.array(*[F.percentile_approx(F.when(is_finite(x), x), [0.0, 0.25, 0.5, 0.75, 1.0], 1000) for x in numbers]),
-        F.array(*[F.approx_count_distinct(name, 0.2) for name in features.categorical]),
     ).first()
     if not row_count:
         raise NothingToTrainOn("the training split holds no row with a target")
-    if sum(category_counts) > MAX_CATEGORIES:
-        raise DataError(f"too many categories to encode: about {dict(zip(features.categorical, category_counts))}")
 
     cleaned = [sql for pair in map(_cleaned_number, features.numeric, quantiles) for sql in pair]
     inputs = {f"_number_{n}": sql for n, sql in enumerate(cleaned)}
-    # The prefix keeps null apart from all text, and spares the encoder empty category names.
-    texts = {f"_text_{n}": f"coalesce('=' || string(`{name}`), 'null')" for n, name in enumerate(features.categorical)}
+    slots = int(training.sparkSession.conf.get(CATEGORY_SLOTS_SETTING, str(DEFAULT_CATEGORY_SLOTS)))
+    hashed = [f"string(pmod(xxhash64(string(`{name}`)), {slots}))" for name in features.categorical]
+    # Only the slots that occur become features, which keeps the trees from searching empty ones.
+    texts = {f"_text_{n}": sql for n, sql in enumerate(hashed)}
     selected = ", ".join(f"{sql} AS {name}" for name, sql in {**inputs, **texts}.items())
     stages = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")]
     indices, one_hots = ([name + ending for name in texts] for ending in ("_index", "_one_hot"))
@@ -157,15 +156,12 @@ def held_out(examples: DataFrame, split: str, task: Task, features: Features) ->
     return storage.checkpoint(only_split(examples, split).select(task.target, *features.names))
 
 
-def search_tabular(
-    examples: DataFrame, task: Task, features: Features, candidates: dict[str, Estimator], budget: Budget = Budget()
-) -> list[Trial]:
-    """Fit candidates on the examples with `split_name` training, and measure each on validation."""
-    training, validation = only_split(examples, TRAINING), held_out(examples, VALIDATION, task, features)
+def tabular_fitter(training: DataFrame, task: Task, features: Features) -> Callable[[Estimator], TabularModel]:
+    """Prepare the training examples once, and return a function that fits any estimator on them."""
     preparation, row_count = _fit_preparation(training, features)
     if task.is_classification:
         name = F.col(task.target).cast("string")
-        classes = sorted(row[0] for row in collect_bounded(training.select(name).distinct(), MAX_CLASSES, "classes"))
+        classes = sorted(row[0] for row in limits.CLASSES.collect(training.select(name).distinct(), "classes"))
         label = class_label(index_of(constant_array(classes, "string"), name), len(classes))
         outputs = {"predictionCol": "_class", "rawPredictionCol": "_raw", "probabilityCol": "_probability"}
         naming = [IndexToString(inputCol="_class", outputCol="_prediction", labels=classes)]
@@ -176,10 +172,23 @@ def search_tabular(
     unmarked = vectors.withMetadata("_features", {})
     prepared = storage.checkpoint(unmarked.select("_features", label).toDF("_features", "_label"))
 
-    def attempt(estimator: Estimator) -> tuple[TabularModel, float | None]:
+    def fit(estimator: Estimator) -> TabularModel:
         fitted = estimator.copy().setParams(featuresCol="_features", labelCol="_label", **outputs).fit(prepared)
         # Trials run in threads, so each takes its own copy of the shared stages.
-        model = TabularModel(PipelineModel([*preparation.stages, fitted, *naming]).copy())
+        return TabularModel(PipelineModel([*preparation.stages, fitted, *naming]).copy())
+
+    return fit
+
+
+def search_tabular(
+    examples: DataFrame, task: Task, features: Features, candidates: dict[str, Estimator], budget: Budget = Budget()
+) -> list[Trial]:
+    """Fit candidates on the examples with `split_name` training, and measure each on validation."""
+    validation = held_out(examples, VALIDATION, task, features)
+    fit = tabular_fitter(only_split(examples, TRAINING), task, features)
+
+    def attempt(estimator: Estimator) -> tuple[TabularModel, float | None]:
+        model = fit(estimator)
         return model, task.measure(model, validation)
 
     return search(examples.sparkSession, candidates, attempt, task.is_classification, budget)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.numbers import log_loss, rate, sigmoid, total, whole_quotient
 from modelmill.operators.ordering import running_sums
-from modelmill.operators.ranking import roc_area, score_levels
+from modelmill.operators.ranking import roc_area, roc_at_thresholds
 
 
 def _decided(counts: str, positive: bool) -> Column:
     return total(F.when((F.col("score") >= 0) == positive, F.col(counts)))
 
 
-def classifier_metrics(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Precision, recall, accuracy, F1, log loss and ROC area of cases whose `score` is a margin.
+def probability_cases(margins: DataFrame) -> DataFrame:
+    """Cases whose `score` is a margin, with the probability in its place."""
+    return margins.withColumn("score", sigmoid(F.col("score")))
+
+
+def classifier_metrics(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Precision, recall, accuracy, F1, log loss and ROC area from score levels whose `score` is a margin.
 
     Ranking by margin keeps apart cases whose probabilities would both be stored as 0 or 1.
     """
@@ -23,21 +28,37 @@ def classifier_metrics(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
     positives, examples = total("positives"), total("positives") + total("negatives")
     margin = F.col("score")
     losses = F.col("positives") * log_loss(sigmoid(margin)) + F.col("negatives") * log_loss(sigmoid(-margin))
-    return (
-        score_levels(margins, keys)
-        .groupBy(*keys)
-        .agg(
-            examples.alias("examples"),
-            rate(hits, hits + false_alarms).alias("precision"),
-            rate(hits, positives).alias("recall"),
-            rate(hits + _decided("negatives", False), examples).alias("accuracy"),
-            rate(2 * hits, positives + hits + false_alarms).alias("f1_score"),
-            rate(F.sum(losses), examples).alias("log_loss"),
-            roc_area().alias("roc_auc"),
-        )
+    return levels.groupBy(*keys).agg(
+        examples.alias("examples"),
+        *_decision_rates(hits, false_alarms, positives, examples),
+        rate(F.sum(losses), examples).alias("log_loss"),
+        roc_area().alias("roc_auc"),
     )
 
 
+def _decision_rates(hits: Column, false_alarms: Column, positives: Column, examples: Column) -> list[Column]:
+    return [
+        rate(hits, hits + false_alarms).alias("precision"),
+        rate(hits, positives).alias("recall"),
+        rate(hits + (examples - positives - false_alarms), examples).alias("accuracy"),
+        rate(2 * hits, positives + hits + false_alarms).alias("f1_score"),
+    ]
+
+
+def threshold_metrics(levels: DataFrame, groups: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """`classifier_metrics` and the confusion `matrix` at thresholds of the probability, numbered by `step`.
+
+    A key of `groups` that has no examples gives no rows.
+    """
+    keys, cells = groups.columns, ("true_negatives", "false_positives", "false_negatives", "true_positives")
+    rejections, false_alarms, misses, hits = map(F.col, cells)
+    whole = classifier_metrics(levels, keys).select(*keys, "examples", "log_loss", "roc_auc")
+    points = roc_at_thresholds(probability_cases(levels), groups, thresholds).join(whole, keys)
+    matrix = F.array(F.array(rejections, false_alarms), F.array(misses, hits)).alias("matrix")
+    rates = _decision_rates(hits, false_alarms, hits + misses, F.col("examples"))
+    return points.select(*keys, "step", "threshold", "examples", matrix, *rates, "log_loss", "roc_auc")
+
+
 def wide_confusion(margins: DataFrame, groups: DataFrame) -> DataFrame:
     """Two rows for every key in `groups`, one per `expected_label`, with a column per prediction."""
 

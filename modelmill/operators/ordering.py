@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill import storage
 from modelmill.functions.numbers import total
 from modelmill.operators.skew import max_parts, min_group_rows
 
@@ -81,15 +82,12 @@ class _Scan:
             .select(F.struct(*self.keys, "_slice").alias("_carried_to"), *across)
         )
 
-    def over(self, rows: DataFrame, unmerged: DataFrame) -> DataFrame:
-        """Add `earlier_NAME` over the group's rows before this one, and `total_NAME` over all of them.
-
-        The slices are planned and summarised on the `unmerged` rows, which takes no large shuffle.
-        """
-        with_slice = _slicer(unmerged, self.keys, self.order)
+    def over(self, rows: DataFrame) -> DataFrame:
+        """Add `earlier_NAME` over the group's rows before this one, and `total_NAME` over all of them."""
+        with_slice = _slicer(rows, self.keys, self.order)
         if with_slice is None:
             return rows.withColumns(self._windows(self.keys, self.order))
-        carried = self._across_slices(with_slice(unmerged))
+        carried = self._across_slices(with_slice(rows))
         earlier, totals = ([f"{reach}_{name}" for name in self.columns] for reach in ("earlier", "total"))
         return (
             with_slice(rows)
@@ -109,10 +107,10 @@ def running_sums(rows: DataFrame, keys: Sequence[str], level: str, columns: Sequ
     """One row per key and distinct value of the number `level`, with the sums of the columns there.
 
     Beside each sum, `running_NAME` adds up from the highest level down to this one, and
-    `total_NAME` over the whole key.
+    `total_NAME` over the whole key. The input is read once.
     """
-    levels = rows.groupBy(*keys, level).agg(*[total(name).alias(name) for name in columns])
-    summed = _Scan(keys, -F.col(level), columns, F.sum, _add).over(levels, rows)
+    levels = storage.checkpoint(rows.groupBy(*keys, level).agg(*[total(name).alias(name) for name in columns]))
+    summed = _Scan(keys, -F.col(level), columns, F.sum, _add).over(levels)
     running = {f"running_{name}": _add(f"earlier_{name}", name) for name in columns}
     return summed.withColumns(running).drop(*[f"earlier_{name}" for name in columns])
 
@@ -120,7 +118,7 @@ def running_sums(rows: DataFrame, keys: Sequence[str], level: str, columns: Sequ
 def with_position(rows: DataFrame, keys: Sequence[str], order: Column, name: str, size: str | None = None) -> DataFrame:
     """Number each group's rows from 0 along a unique order; `size` names a column for their count."""
     ones = rows.withColumn("_rows", F.lit(1))
-    counted = _Scan(keys, order, ["_rows"], F.sum, _add).over(ones, ones)
+    counted = _Scan(keys, order, ["_rows"], F.sum, _add).over(ones)
     sizes = [F.col("total__rows").alias(size)] if size else []
     return counted.select(*rows.columns, F.zeroifnull("earlier__rows").alias(name), *sizes)
 
@@ -128,5 +126,5 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Column, name: str
 def with_earlier_best(rows: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str) -> DataFrame:
     """Add the greatest value among the group's earlier rows along a unique order; null on the first."""
     valued = rows.withColumn(name, value)
-    scanned = _Scan(keys, order, [name], F.max, F.greatest).over(valued, valued)
+    scanned = _Scan(keys, order, [name], F.max, F.greatest).over(valued)
     return scanned.select(*rows.columns, F.col(f"earlier_{name}").alias(name))

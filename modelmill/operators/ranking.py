@@ -84,6 +84,12 @@ def roc_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return score_levels(cases, keys).select(*keys, F.col("score").alias("threshold"), *_point_columns())
 
 
+def rescaled_roc_curve(levels: DataFrame, keys: Sequence[str], threshold: Column) -> DataFrame:
+    """The full curve from score levels, on a scale that never falls with the score but may merge levels."""
+    sums = [F.max(f"{reach}_{name}").alias(f"{reach}_{name}") for reach in ("running", "total") for name in COUNTS]
+    return levels.groupBy(*keys, threshold.alias("threshold")).agg(*sums).select(*keys, "threshold", *_point_columns())
+
+
 def threshold_range(start: float, end: float, step: float) -> list[float]:
     """Evenly spaced thresholds from start to end inclusive, free of accumulated rounding."""
     require_positive(step=step)

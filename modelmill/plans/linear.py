@@ -1,39 +1,36 @@
 """Jobs for linear models such as the purchase model: train, evaluate, predict, export and import.
 
 A training source has the target in its `label` column, and every other column is a feature.
+A logistic model of other labels than 0 and 1 is a `MulticlassModel`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.errors import SettingsError, require
+from modelmill.errors import OtherLabels, SettingsError, require
 from modelmill.functions.numbers import is_finite, sigmoid
 from modelmill.learning.features import Features
-from modelmill.learning.linear import LINEAR, LOGISTIC, LinearModels
-from modelmill.learning.linear_fit import Fit, feature_cells, fit_linear, fit_logistic
+from modelmill.learning.linear import DEFAULT_THRESHOLD, LINEAR, LOGISTIC, LinearModels
+from modelmill.learning.linear_fit import DEFAULT_L2, Fit, feature_cells, fit_linear, fit_logistic
+from modelmill.learning.multiclass import CLASSES_FILE, MulticlassModel
 from modelmill.operators import evaluation, ranking
+from modelmill.plans import multiclass
 from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.sources.catalog import Source, check_destination, write_table
 from modelmill.sources.models import ModelStore
 
 MODEL = ["model_name"]
-# Enough of a ridge to keep a category with a handful of rows from getting an extreme weight.
-DEFAULT_L2 = 1e-3
+STAGES = ("training", "evaluation")
 EXPORT_FOLDER = "exported_model"
 FITS = {LOGISTIC: fit_logistic, LINEAR: fit_linear}
 
 
-def probability_cases(margins: DataFrame) -> DataFrame:
-    """Cases whose `score` is a margin, with the probability in its place."""
-    return margins.withColumn("score", sigmoid(F.col("score")))
-
-
-def full_roc_curve(margins: DataFrame) -> DataFrame:
-    """A point at every distinct margin of each model, with the margin's probability as `threshold`."""
-    return ranking.roc_curve(margins, MODEL).withColumn("threshold", sigmoid(F.col("threshold")))
+def full_roc_curve(levels: DataFrame, keys: Sequence[str] = tuple(MODEL)) -> DataFrame:
+    """From score levels of margins, a point at every distinct probability, which is its `threshold`."""
+    return ranking.rescaled_roc_curve(levels, keys, sigmoid(F.col("score")))
 
 
 def _examples(labelled: DataFrame, model_type: str, features: Features, label: str = "label") -> DataFrame:
@@ -44,50 +41,86 @@ def _examples(labelled: DataFrame, model_type: str, features: Features, label: s
     return storage.checkpoint(labelled.where(is_finite(truth)).select(*features.names, truth.alias("label")))
 
 
-def _scored(models: LinearModels, examples: DataFrame) -> DataFrame:
-    if models.is_classifier:
-        return storage.checkpoint(models.margin_cases(examples))
-    return models.with_margin(examples)
+def _scored(models: LinearModels, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The score levels of a classifier's margins, or else the examples with their `margin`."""
+    scored = models.with_margin(examples)
+    return ranking.score_levels(scored.withColumn("score", F.col("margin")), keys) if models.is_classifier else scored
 
 
-def _metrics(models: LinearModels, scored: DataFrame) -> DataFrame:
+def _metrics(models: LinearModels, scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     if models.is_classifier:
-        return evaluation.classifier_metrics(scored, MODEL)
-    return evaluation.regression_metrics(scored, MODEL, F.col("label"), F.col("margin"))
+        return evaluation.classifier_metrics(scored, keys)
+    return evaluation.regression_metrics(scored, keys, F.col("label"), F.col("margin"))
+
+
+def _threshold_reports(per_threshold: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    keys, categories = [*keys, "step", "threshold"], F.lit(["0", "1"]).alias("categories")
+    return {
+        "threshold_metrics": evaluation.named_metrics(per_threshold.drop("matrix"), keys),
+        "threshold_matrices": per_threshold.select(*keys, categories, "matrix"),
+    }
 
 
 def _reports(
-    models: LinearModels, examples: DataFrame, thresholds: Sequence[float] | None = None
+    models: LinearModels, examples: DataFrame, groups: DataFrame, thresholds: Sequence[float] | None = None
 ) -> dict[str, DataFrame]:
-    """The metrics by name and, for classifiers only, the confusion matrix and the ROC curve."""
-    scored, names = _scored(models, examples), models.name_rows()
-    reports = {"metrics": evaluation.named_metrics(_metrics(models, scored), MODEL)}
+    """For each key of `groups`, the metrics by name and, for classifiers only, the confusion matrix and ROC curve."""
+    keys = groups.columns
+    scored = _scored(models, examples, keys)
+    reports = {"metrics": evaluation.named_metrics(_metrics(models, scored, keys), keys)}
     if models.is_classifier:
-        reports["confusion_matrix"] = evaluation.matrix_records(evaluation.wide_confusion(scored, names), MODEL)
+        reports["confusion_matrix"] = evaluation.matrix_records(evaluation.wide_confusion(scored, groups), keys)
         if thresholds:
-            reports["roc_curve"] = ranking.roc_at_thresholds(probability_cases(scored), names, thresholds)
+            reports["roc_curve"] = ranking.roc_at_thresholds(evaluation.probability_cases(scored), groups, thresholds)
+            reports |= _threshold_reports(evaluation.threshold_metrics(scored, groups, thresholds), keys)
         else:
-            reports["roc_curve"] = full_roc_curve(scored)
+            reports["roc_curve"] = full_roc_curve(scored, keys)
     return reports
 
 
 def record_metrics(run: Run, models: LinearModels, source: Source, label: str = "label") -> DataFrame:
     """Record by name the metrics that suit the models' type, and return them with one row per model."""
     examples = _examples(source.read(run.workspace.spark), models.model_type, models.features, label)
-    metrics = storage.checkpoint(_metrics(models, _scored(models, examples)))
+    metrics = storage.checkpoint(_metrics(models, _scored(models, examples, MODEL), MODEL))
     run.write("metrics", evaluation.named_metrics(metrics, MODEL))
     return metrics
 
 
+def evaluate_at_thresholds(
+    run: Run, models: LinearModels, source: Source, thresholds: float | Sequence[float], label: str = "label"
+) -> DataFrame:
+    """Record the metrics and the confusion matrix that `predict` would give at each threshold, and return them.
+
+    Give one threshold, a list, or `ranking.threshold_range(start, end, step)`.
+    """
+    listed = list(thresholds) if isinstance(thresholds, Sequence) else [thresholds]
+    if not models.is_classifier or not all(0 <= threshold <= 1 for threshold in listed):
+        raise SettingsError("thresholds apply only to classifiers, and must lie from 0 to 1")
+    cells = feature_cells(source.read(run.workspace.spark), models.features.names, label)
+    levels = _scored(models, cells, MODEL)
+    results = storage.checkpoint(evaluation.threshold_metrics(levels, models.name_rows(), listed))
+    run.write_all(_threshold_reports(results, MODEL))
+    return results
+
+
 def evaluate(
-    run: Run, models: LinearModels, source: Source, label: str = "label", thresholds: Sequence[float] | None = None
+    run: Run,
+    models: LinearModels | MulticlassModel,
+    source: Source,
+    label: str = "label",
+    thresholds: Sequence[float] | None = None,
 ) -> dict[str, DataFrame]:
     """Record the models' metrics by name and, for classifiers only, their confusion matrix and ROC curve.
 
-    The source is read and scored once for all three. Without thresholds the curve is the full one.
+    The source is read and scored once for all of them. Without thresholds the curve is the full one;
+    with them, each threshold's metrics and matrix are recorded too. A multi-class model has no curve.
     """
+    if isinstance(models, MulticlassModel):
+        if thresholds:
+            raise SettingsError("thresholds apply only to models of the labels 0 and 1")
+        return multiclass.evaluate(run, models, source, label)
     examples = _examples(source.read(run.workspace.spark), models.model_type, models.features, label)
-    return run.write_all(_reports(models, examples, thresholds))
+    return run.write_all(_reports(models, examples, models.name_rows(), thresholds))
 
 
 def metrics_by_name(metrics: DataFrame) -> dict[str, float | None]:
@@ -96,14 +129,14 @@ def metrics_by_name(metrics: DataFrame) -> dict[str, float | None]:
 
 
 def predict_to_table(
-    models: LinearModels,
+    models: LinearModels | MulticlassModel,
     source: Source,
     destination_table: str | None = None,
-    threshold: float = 0.5,
+    threshold: float = DEFAULT_THRESHOLD,
     keep_columns: bool = True,
 ) -> str:
     """Score a source, write the predictions to a table and return its name."""
-    rows = source.read(models.weights.sparkSession)
+    rows = source.read(models.spark)
     return write_table(models.predict(rows, threshold, keep_columns), destination_table)
 
 
@@ -137,29 +170,46 @@ def train_evaluate_predict(
     model_type: str = LOGISTIC,
     l2: float = DEFAULT_L2,
 ) -> Outcome:
-    """Train a model, report on its training and held-out rows, save it, and write predictions to a table."""
+    """Train a model, report on its training and held-out rows by `stage`, save it, and write predictions to a table.
+
+    If a logistic model's labels are not just 0 and 1, all their classes are fitted and reported on as
+    `multiclass.train_and_evaluate` does.
+    """
     require(model_name=model_name, training=training, held_out=held_out, prediction=prediction)
     if model_type not in FITS:
         raise SettingsError(f"unknown model type {model_type!r}; choose from {', '.join(FITS)}")
     spark, run = workspace.spark, workspace.new_run(model_name)
     check_destination(spark, destination_table)
     held_out_rows, new_rows = held_out.read(spark), prediction.read(spark)
-    examples, features = _training_examples(workspace, training, model_type)
+    try:
+        examples, features = _training_examples(workspace, training, model_type)
+    except OtherLabels:
+        trained = multiclass.train_and_evaluate(workspace, model_name, training, held_out, l2)
+        predictions = _load(spark, trained.model_folder).predict(new_rows)
+        table = write_table(predictions, destination_table, trained.run.path("predictions"))
+        return Outcome(spark.table(table), trained.run, trained.model_folder, table=table)
     model = _fit(run, model_name, model_type, examples, features, l2).model
 
-    reports = {}
-    for stage, judged_on in (("training", examples), ("evaluation", _examples(held_out_rows, model_type, features))):
-        reports |= {f"{stage}/{name}": table for name, table in _reports(model, judged_on).items()}
-    metrics = metrics_by_name(run.write_all(reports)["evaluation/metrics"])
+    by_stage = zip(STAGES, (examples, _examples(held_out_rows, model_type, features)))
+    staged = DataFrame.union(*[rows.withColumn("_stage", F.lit(stage)) for stage, rows in by_stage])
+    groups = model.name_rows().withColumn("_stage", F.explode(F.lit(list(STAGES))))
+    reports = _reports(model, staged, groups)
+    written = run.write_all({name: rows.withColumnRenamed("_stage", "stage") for name, rows in reports.items()})
+    metrics = metrics_by_name(written["metrics"].where(F.col("stage") == STAGES[-1]))
     model_folder = workspace.models.save(model_name, model, replace=True, evaluation=metrics)
 
     table = write_table(model.predict(new_rows), destination_table, run.path("predictions"))
     return Outcome(spark.table(table), run, model_folder, table=table)
 
 
-def saved_model(workspace: Workspace, name: str) -> LinearModels:
+def _load(spark: SparkSession, folder: str) -> LinearModels | MulticlassModel:
+    has_classes = storage.exists(spark, storage.join(folder, CLASSES_FILE))
+    return (MulticlassModel if has_classes else LinearModels).load(spark, folder)
+
+
+def saved_model(workspace: Workspace, name: str) -> LinearModels | MulticlassModel:
     """The current version of a saved linear model."""
-    return LinearModels.load(workspace.spark, workspace.models.locate(name))
+    return _load(workspace.spark, workspace.models.locate(name))
 
 
 def export_model(workspace: Workspace, name: str) -> str:
@@ -173,7 +223,7 @@ def import_model(workspace: Workspace, folder: str, display_name: str, replace:
 
     An existing model of that name gives way only if `replace` is set.
     """
-    model = LinearModels.load(workspace.spark, folder).renamed(display_name)
+    model = _load(workspace.spark, folder).renamed(display_name)
     return workspace.models.save(display_name, model, replace=replace)
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from modelmill.errors import SettingsError
 from modelmill.functions.arrays import constant_array
 from modelmill.learning.linear import LinearModels
-from modelmill.learning.linear_fit import feature_cells, fit_logistic
+from modelmill.learning.linear_fit import DEFAULT_L2, feature_cells, fit_logistic
 from modelmill.operators.gates import is_accepted
 from modelmill.operators.ordering import with_count_reached
 from modelmill.operators.ranking import ranking_areas, summed_counts
 from modelmill.operators.sessions import SESSION_FEATURES, TRAIN_WINDOW, purchase_label, session_features
-from modelmill.plans.linear import DEFAULT_L2, MODEL
+from modelmill.plans.linear import MODEL
 from modelmill.plans.workspace import Workspace
 from modelmill.session import concurrently, local_frame
 from modelmill.sources.models import ModelStore
@@ -77,7 +77,7 @@ def _candidate(cells: DataFrame, week: int, name: str) -> _Candidate:
         return _Candidate(sum(train_labels), sum(eval_labels))
     training = cells.where(in_training).groupBy(*SESSION_FEATURES.names).agg(*summed_counts())
     model = fit_logistic(checkpoint(training), SESSION_FEATURES, name, DEFAULT_L2).model
-    areas = ranking_areas(checkpoint(model.margin_cases(cells.where(in_evaluation))), MODEL).first()
+    areas = ranking_areas(model.margin_cases(cells.where(in_evaluation)), MODEL).first()
     return _Candidate(sum(train_labels), sum(eval_labels), model, areas.au_roc if areas else None)
 
 

@@ -66,6 +66,13 @@ def session_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.record_metrics(run, stored_models(spark, data_dir), _labelled(spark, data_dir, EVALUATE_WINDOW))
 
 
+def session_threshold_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics and the matrix of each stored model on the held-out sessions, at thresholds 0.00 to 0.95."""
+    run, held_out = Run.scratch(spark, "evaluate"), _labelled(spark, data_dir, EVALUATE_WINDOW)
+    thresholds = ranking.threshold_range(0, 0.95, 0.05)
+    return linear.evaluate_at_thresholds(run, stored_models(spark, data_dir), held_out, thresholds)
+
+
 def session_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-by-two confusion matrix of each stored model on the held-out sessions."""
     models = stored_models(spark, data_dir)
@@ -78,14 +85,14 @@ def session_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_roc_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC points of each stored model on the held-out sessions, at thresholds 0.00 to 0.99."""
     models = stored_models(spark, data_dir)
-    cases = linear.probability_cases(models.margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW)))
+    cases = evaluation.probability_cases(models.margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW)))
     return ranking.roc_at_thresholds(cases, models.name_rows(), ranking.threshold_range(0, 0.99, 0.01))
 
 
 def session_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full ROC curve of each stored model on the held-out sessions, with a point at each distinct margin."""
+    """The full ROC curve of each stored model on the held-out sessions, with a point at each probability."""
     margins = stored_models(spark, data_dir).margin_cases(_cells(spark, data_dir, EVALUATE_WINDOW))
-    return linear.full_roc_curve(checkpoint(margins))
+    return linear.full_roc_curve(ranking.score_levels(margins, MODEL))
 
 
 def session_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,13 +93,24 @@ counts AS (
     FROM steps LEFT JOIN held_out USING (model_name) GROUP BY model_name, step)
 {_COUNTS_WITH_RATES}"""
 
+THRESHOLD_METRICS = f"""
+SELECT model_name, step // 5 AS step, threshold, examples,
+       [[true_negatives, false_positives], [false_negatives, true_positives]] AS matrix,
+       coalesce(true_positives / nullif(true_positives + false_positives, 0), 0) AS precision,
+       points.recall,
+       (true_positives + true_negatives) / examples AS accuracy,
+       coalesce(2 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0), 0) AS f1_score,
+       log_loss, roc_auc
+FROM ({ROC_AT_THRESHOLDS}) AS points JOIN ({CLASSIFIER_METRICS}) AS whole USING (model_name)
+WHERE points.step % 5 = 0"""
+
 FULL_ROC_CURVES = f"""WITH {_HELD_OUT},
 counts AS (
-    SELECT DISTINCT ON (model_name, margin) model_name, probability AS threshold,
+    SELECT DISTINCT ON (model_name, probability) model_name, probability AS threshold,
            count(*) FILTER (label = 1) OVER downwards AS true_positives,
            count(*) FILTER (label = 0) OVER downwards AS false_positives,
            count(*) FILTER (label = 0) OVER whole_model - false_positives AS true_negatives,
            count(*) FILTER (label = 1) OVER whole_model - true_positives AS false_negatives
     FROM held_out
-    WINDOW whole_model AS (PARTITION BY model_name), downwards AS (PARTITION BY model_name ORDER BY margin DESC))
+    WINDOW whole_model AS (PARTITION BY model_name), downwards AS (PARTITION BY model_name ORDER BY probability DESC))
 {_COUNTS_WITH_RATES}"""

@@ -10,7 +10,8 @@ from modelmill.functions.numbers import is_finite
 from modelmill.learning.features import Features
 from modelmill.learning.linear import LINEAR, LinearModels
 from modelmill.learning.tabular import CLASSIFICATION, Task
-from modelmill.plans import linear, tabular
+from modelmill.operators.splits import TEST, TRAINING
+from modelmill.plans import linear, multiclass, tabular
 from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.tables import select_all_specimens
 from modelmill.sources.catalog import Source
@@ -29,6 +30,14 @@ def regression_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.record_metrics(Run.scratch(spark, "evaluate"), models, source, "body_mass_g")
 
 
+def multiclass_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a logistic regression over all species, and give its wide confusion matrix on the test specimens."""
+    specimens = read_table(spark, data_dir, "specimens")
+    columns = (F.col("species").alias("label"), "island", "sex", *MEASURES)
+    sources = (Source.of(specimens.where(F.col("ml_use") == split).select(*columns)) for split in (TRAINING, TEST))
+    return multiclass.train_and_evaluate(Workspace.scratch(spark), "species", *sources).rows
+
+
 def specimen_auto_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled specimen with its random split and the species that the best of several models predicts."""
     query = select_all_specimens(spark, data_dir)

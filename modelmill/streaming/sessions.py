@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
+from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import sigmoid
 from modelmill.learning.linear import LinearModels
 from modelmill.operators.sessions import purchase_label, session_features
@@ -17,13 +18,19 @@ from modelmill.sources.shards import read_shards, write_shards
 from modelmill.streaming.job import StreamJob
 
 DELIVERY = ["session_id", "exported_at"]
-MAX_NAMED_SHARDS = 10_000
+PREDICTIONS_SCHEMA = (
+    "session_id bigint, suffix string, exported_at timestamp_ntz, probability double, predicted_label int"
+)
+SUFFIX_SLOTS = 1 << 16
 
 
-def _shards_touched_by(batch: DataFrame) -> Column | None:
-    """A condition that picks the shards that a batch has rows for; None if they are too many to name."""
-    touched = [row.suffix for row in batch.select("suffix").distinct().limit(MAX_NAMED_SHARDS + 1).collect()]
-    return F.col("suffix").isin(touched) if len(touched) <= MAX_NAMED_SHARDS else None
+def _shards_touched_by(batch: DataFrame) -> Column:
+    """A condition that picks the shards that a batch has rows for, and seldom another.
+
+    It names their hash slots, of which there is a fixed number however many shards the batch touches.
+    """
+    slot = F.pmod(F.xxhash64("suffix"), F.lit(SUFFIX_SLOTS))
+    return F.array_contains(constant_array(batch.agg(F.collect_set(slot)).first()[0], "bigint"), slot)
 
 
 def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
@@ -61,21 +68,16 @@ def shard_totals(features: DataFrame) -> DataFrame:
 
 def newest_predictions(sessions: DataFrame, models: LinearModels, folder: str) -> StreamJob:
     """Keep, for each session, the prediction from its latest export, by the model with the greatest name."""
-    margin = F.col("margin")
-    model = models.only(*models.names[-1:])
-    predictions = model.with_margin(sessions.select("session_id", "suffix", "exported_at", *session_features())).select(
-        "session_id",
-        "suffix",
-        "exported_at",
-        sigmoid(margin).alias("probability"),
-        (margin >= 0).cast("int").alias("predicted_label"),
-    )
+    model, margin = models.last_by_name(), F.col("margin")
     register = Register(
-        sessions.sparkSession, storage.join(folder, "register"), predictions.schema, ["session_id"], ["exported_at"]
+        sessions.sparkSession, storage.join(folder, "register"), PREDICTIONS_SCHEMA, ["session_id"], ["exported_at"]
     )
 
     def upsert_latest(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("session_id").agg(F.max_by(F.struct(*batch.columns), "exported_at").alias("latest"))
-        register.upsert(latest.select("latest.*"), batch_id)
+        results = sigmoid(margin).alias("probability"), (margin >= 0).cast("int").alias("predicted_label")
+        latest = F.max_by(F.struct("suffix", "exported_at", *results), "exported_at").alias("latest")
+        predictions = model.with_margin(batch).groupBy("session_id").agg(latest)
+        register.upsert(predictions.select("session_id", "latest.*"), batch_id)
 
-    return StreamJob(predictions.writeStream.foreachBatch(upsert_latest), folder, register.read)
+    features = sessions.select("session_id", "suffix", "exported_at", *session_features())
+    return StreamJob(features.writeStream.foreachBatch(upsert_latest), folder, register.read)

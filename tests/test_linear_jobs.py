@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from modelmill import limits
 from modelmill.errors import DataError, NothingToTrainOn, SettingsError
 from modelmill.learning import linear as linear_models
 from modelmill.learning.features import Features
@@ -13,7 +14,7 @@ from modelmill.learning.linear import LINEAR, LOGISTIC, LinearModels
 from modelmill.plans import linear
 from modelmill.queries import sessions
 from modelmill.queries.sessions_sql import FEATURES
-from modelmill.session import local_frame
+from modelmill.session import local_frame, setting
 from modelmill.sources.catalog import Source, query_to_table
 from modelmill.sources.models import stored_metric
 from modelmill.sources.tables import SCHEMAS
@@ -110,8 +111,8 @@ def test_a_run_records_its_reports_and_a_rerun_replaces_the_model(spark, workspa
     losses = read_json(outcome.run.path("model_history.json"))["loss"]
     assert losses[-1] < losses[0]
     for stage in ("training", "evaluation"):
-        names = ("metrics", "confusion_matrix", "roc_curve")
-        metrics, (matrix,), curve = (rows_of(spark.read.parquet(outcome.run.path(stage, name))) for name in names)
+        reports = [spark.read.parquet(outcome.run.path(name)) for name in ("metrics", "confusion_matrix", "roc_curve")]
+        metrics, (matrix,), curve = (rows_of(report.where(report.stage == stage)) for report in reports)
         assert {"precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc"} < keyed(metrics, "metric").keys()
         assert matrix["categories"] == ["0", "1"] and np.sum(matrix["matrix"]) == 100
         assert max((point["recall"], point["false_positive_rate"]) for point in curve) == (1, 1)
@@ -124,7 +125,7 @@ def test_a_regression_recovers_planted_weights_and_gets_no_matrix_or_curve(works
     estimates = dict(outcome.rows.dropna().select("size", "predicted_label").collect())
     assert estimates == pytest.approx({0: 37, 99: 205}, abs=0.01)
     assert stored_metric(workspace.spark, outcome.model_folder, "r2_score") == pytest.approx(1)
-    assert [path.name for path in Path(outcome.run.path("training")).iterdir()] == ["metrics"]
+    assert {path.name for path in Path(outcome.run.path()).iterdir() if path.is_dir()} == {"metrics", "predictions"}
 
 
 def test_importing_over_a_model_needs_replace(spark, workspace):
@@ -166,6 +167,7 @@ def test_input_columns_can_be_left_out_of_the_predictions(spark):
     assert written.columns == ["model_name", "probability", "predicted_label", "predicted_label_probs"]
 
 
+@pytest.mark.usefixtures("every_group_is_hot")
 def test_weights_too_large_to_broadcast_score_the_same(spark, monkeypatch):
     monkeypatch.setattr(linear_models, "MAX_BROADCAST_BYTES", 0)
     estimates = _models(spark, LINEAR).predict(NEW_ROWS.read(spark))
@@ -174,5 +176,26 @@ def test_weights_too_large_to_broadcast_score_the_same(spark, monkeypatch):
 
 def test_only_a_classifier_gets_a_matrix_and_a_curve(spark, workspace):
     classifier = linear.evaluate(workspace.new_run("a"), _models(spark, LOGISTIC), LABELLED, thresholds=[0.2, 0.8])
-    assert list(classifier) == ["metrics", "confusion_matrix", "roc_curve"] and classifier["roc_curve"].count() == 2
+    assert list(classifier) == ["metrics", "confusion_matrix", "roc_curve", "threshold_metrics", "threshold_matrices"]
+    assert classifier["roc_curve"].count() == classifier["threshold_matrices"].count() == 2
     assert list(linear.evaluate(workspace.new_run("b"), _models(spark, LINEAR), LABELLED)) == ["metrics"]
+
+
+def test_the_matrix_at_a_threshold_counts_what_is_predicted_there(spark, workspace):
+    model = _models(spark, LOGISTIC)
+    cells = Counter((row.label, row.predicted_label) for row in model.predict(LABELLED.read(spark), 0.9).collect())
+    (evaluated,) = linear.evaluate_at_thresholds(workspace.new_run("a"), model, LABELLED, 0.9).collect()
+    assert evaluated.matrix == [[cells[0, 0], cells[0, 1]], [cells[1, 0], cells[1, 1]]]
+    with pytest.raises(SettingsError, match="from 0 to 1"):
+        linear.evaluate_at_thresholds(workspace.new_run("b"), model, LABELLED, [0.5, 2])
+
+
+def test_the_last_of_many_models_is_found_without_collecting_them_and_the_guard_is_a_setting(spark):
+    terms = ("format_string('m%05d', id)", "'logistic_reg'", "'intercept'", "''", "double(id)")
+    weights = spark.range(10_001).selectExpr(*terms).toDF(*_models(spark, LOGISTIC).weights.columns)
+    models = LinearModels(weights, LOGISTIC, Features(("size",), ()))
+    with setting(spark, limits.MODELS.setting, "10"):
+        assert models.last_by_name().names == ["m10000"]
+        with pytest.raises(DataError, match=limits.MODELS.setting):
+            models.predict(NEW_ROWS.read(spark))
+    assert models.predict(NEW_ROWS.read(spark)).count() == 3 * 10_001

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from modelmill.operators import ranking
 from modelmill.operators.examples import parsed_once
 from modelmill.operators.masks import class_vocabulary, flipped_pairs, segmentation_lines
 from modelmill.queries import images, manifests, masks, patches, runs, scores, sessions, text
@@ -54,7 +55,21 @@ def test_session_windows_reach_the_scan(spark, small_dir):
 
 
 def test_json_is_parsed_once_per_row(spark, small_dir):
-    assert plan_of(manifests.split_sizes(spark, small_dir)).count("parseJson") == 1
+    every_row, after_a_failure = re.findall(".*parseJson", plan_of(manifests.split_sizes(spark, small_dir)))
+    assert "too large" not in every_row and "octet_length" in after_a_failure
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_a_sliced_ranking_reads_its_input_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    cases = spark.range(500).selectExpr("id / 500 AS score", "id % 2 AS positives", "1 - id % 2 AS negatives")
+    assert ranking.roc_curve(cases.mapInArrow(counted, cases.schema), []).toArrow().num_rows == rows_read.value == 500
 
 
 def test_the_loss_is_computed_only_where_it_is_asked_for(spark, small_dir):

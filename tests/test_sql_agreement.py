@@ -33,6 +33,7 @@ STATEMENTS = {
     sessions.session_window_features: sessions_sql.WINDOW_FEATURES,
     sessions.session_predict: sessions_sql.PREDICTIONS,
     sessions.session_evaluate: sessions_sql.CLASSIFIER_METRICS,
+    sessions.session_threshold_evaluate: sessions_sql.THRESHOLD_METRICS,
     sessions.session_confusion_matrix: sessions_sql.CONFUSION_MATRIX,
     sessions.session_roc_thresholds: sessions_sql.ROC_AT_THRESHOLDS,
     sessions.session_roc_curve: sessions_sql.FULL_ROC_CURVES,

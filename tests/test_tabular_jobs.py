@@ -5,10 +5,12 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from modelmill.errors import NothingToTrainOn, SettingsError
+from modelmill.learning.features import Features
 from modelmill.learning.search import Budget, best_trial, search
-from modelmill.learning.tabular import CLASSIFICATION, REGRESSION, TabularModel, Task
+from modelmill.learning.tabular import CLASSIFICATION, REGRESSION, TabularModel, Task, tabular_fitter
 from modelmill.plans import tabular
 from modelmill.queries import specimens
 from modelmill.sources.models import stored_metric
@@ -84,6 +86,13 @@ def test_one_row_without_any_feature_value_is_enough_to_train(workspace):
         tabular.export_and_train(workspace, "birds", f"{query} LIMIT 0", task)
 
 
+def test_any_number_of_categories_can_be_encoded(spark):
+    rows = spark.range(200_000).selectExpr("string(id) AS tag", "string(id % 2) AS side", "3.0D * (id % 2) AS y")
+    task = Task("y", REGRESSION)
+    model = tabular_fitter(rows, task, Features((), ("tag", "side")))(LinearRegression(solver="l-bfgs", maxIter=5))
+    assert task.measure(model, rows.limit(1000)) < 0.01
+
+
 @pytest.mark.parametrize(
     ("budget", "tried"),
     [(Budget(), 5), (Budget(trials=2), 2), (Budget(patience=2, at_once=1), 4), (Budget(seconds=1e-9, at_once=1), 1)],
