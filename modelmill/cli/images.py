@@ -33,7 +33,7 @@ from modelmill.cli.options import (
 from modelmill.functions.resizing import Size
 from modelmill.operators.images import CLASSIFIER_SIZE
 from modelmill.operators.masks import SEGMENTATION_SIZE
-from modelmill.operators.splits import Fractions
+from modelmill.operators.splits import SPLITS, TEST, Fractions
 from modelmill.plans import detection, images, segmentation
 from modelmill.plans.results import ResultLocations
 from modelmill.plans.workspace import Workspace
@@ -51,6 +51,7 @@ def _size_option(usual: Size) -> Option:
 CLASSIFIER = together(NAMED, IMAGES, IMAGE_CLASSES, _size_option(CLASSIFIER_SIZE))
 CLASSIFIER_TRAINING = together(CLASSIFIER, fractions_option(), schedule_options(images.CLASSIFIER_SCHEDULE))
 DETECTOR = together(NAMED, MANIFESTS, IMAGES, _size_option(CLASSIFIER_SIZE), fractions_option(), INCUMBENT)
+MODEL_DIR = option("--model-dir", "where the model is saved, if not under the output root")
 RESULT_NAMES = [field.name for field in fields(ResultLocations)]
 
 
@@ -75,6 +76,20 @@ def train_image_classifier(spark: SparkSession, options: Namespace) -> dict:
     return summary(images.train_classifier(*inputs, settings, options.incumbent, options.test_run))
 
 
+@command(
+    CLASSIFIER,
+    schedule_options(images.CLASSIFIER_SCHEDULE),
+    *[option(f"--{split}", f"the {split} split's manifests", nargs="+", required=split != TEST) for split in SPLITS],
+    MODEL_DIR,
+)
+def train_on_image_splits(spark: SparkSession, options: Namespace) -> dict:
+    """Train an image classifier on manifests that come already split."""
+    schedule = schedule_of(options, images.CLASSIFIER_SCHEDULE)
+    settings = images.ClassifierSettings(options.name, options.classes, tuple(options.image_size), schedule=schedule)
+    inputs = workspace_of(spark, options), images_of(spark, options), options.training, options.validation, options.test
+    return summary(images.train_on_delivered_splits(*inputs, settings, options.model_dir))
+
+
 @command(CLASSIFIER, MANIFESTS, fractions_option(images.SEARCH_FRACTIONS), BUDGET, INCUMBENT)
 def choose_image_classifier(spark: SparkSession, options: Namespace) -> dict:
     """Search for an image classifier, and export it if its precision-recall area matches the incumbent's."""
@@ -140,7 +155,7 @@ def choose_detector(spark: SparkSession, options: Namespace) -> dict:
     IMAGES,
     _size_option(SEGMENTATION_SIZE),
     schedule_options(segmentation.SEGMENTER_SCHEDULE),
-    option("--model-dir", "where the model is saved, if not under the output root"),
+    MODEL_DIR,
     *[option(f"--{name.replace('_', '-')}", "a new file, if not in the run's folder") for name in RESULT_NAMES],
     INCUMBENT,
 )
@@ -158,3 +173,11 @@ def train_segmenter(spark: SparkSession, options: Namespace) -> dict:
         incumbent_accuracy=options.incumbent,
     )
     return summary(outcome)
+
+
+@command(OUTPUT_ROOT, option("--model", "the folder of a saved segmenter", required=True), IMAGES, DESTINATION_TABLE)
+def predict_masks(spark: SparkSession, options: Namespace) -> dict:
+    """Give photos their class masks with a saved segmenter."""
+    workspace, photos = workspace_of(spark, options), images_of(spark, options)
+    outcome = segmentation.predict_masks(workspace, options.model, photos, destination_table=options.destination_table)
+    return {"table": outcome.table, "result": table_location(spark, outcome.table), "run": outcome.run.path()}

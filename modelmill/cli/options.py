@@ -76,7 +76,7 @@ OUTPUT_ROOT = option("--output-root", "the folder for datasets, models and resul
 NAMED = together(OUTPUT_ROOT, option("--name", "the name of the dataset or model", required=True))
 STRICT = option("--strict", "fail on unusable input instead of setting it aside", action="store_true")
 TEST_RUN = option("--test-run", "train for one epoch on each file's first line", type=yes_or_no, default=False)
-INCUMBENT = option("--incumbent", "the metric that the model must match to be exported", type=float, default=0.0)
+INCUMBENT = option("--incumbent", "the metric to match, in place of that of the job's last exported model", type=float)
 DESTINATION_TABLE = option("--destination-table", "a new or empty table; without one, a name is generated")
 VIEWS = option("--view", "offer Parquet files to SQL as NAME=PATTERN", type=assignment, action="append", default=[])
 MANIFESTS = option("--manifests", "CSV and JSON-lines manifest files or patterns", nargs="+", required=True)
@@ -117,14 +117,13 @@ def schedule_options(usual: Schedule) -> Option:
     """The settings of a training schedule."""
     return together(
         option("--epochs", "the most passes over the training split", type=int, default=usual.epochs),
-        option("--batch-size", "examples per step", type=int, default=usual.batch_size),
-        option("--learning-rate", "the size of the first steps", type=float, default=usual.learning_rate),
+        option("--l2", "the strength of the ridge penalty", type=float, default=usual.l2),
     )
 
 
 def schedule_of(options: Namespace, usual: Schedule) -> Schedule:
     """The usual schedule as changed by `schedule_options`."""
-    return replace(usual, epochs=options.epochs, batch_size=options.batch_size, learning_rate=options.learning_rate)
+    return replace(usual, epochs=options.epochs, l2=options.l2)
 
 
 def budget_of(options: Namespace, usual: Budget = Budget()) -> Budget:

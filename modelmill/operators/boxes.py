@@ -6,7 +6,7 @@ crowded it is; only detections, which the grid bounds, are held as a list.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill.functions.kernels import kernel
@@ -92,32 +92,53 @@ def detect(image, *, model):
     return sorted(found, reverse=True)
 
 
+def _match_in_turn(offers: Column) -> Column:
+    """The numbers of the detections that get a box, from offers in the order in which they may be taken."""
+
+    def consider(taken: Column, offer: Column) -> Column:
+        is_gone = F.array_contains(taken["box_no"], offer["box_no"]) | F.array_contains(taken["box"], offer["box"])
+        return F.when(is_gone, taken).otherwise(F.array_append(taken, offer))
+
+    return F.aggregate(offers, F.slice(offers, 1, 0), consider)["box_no"]
+
+
 def matched_detections(detected: DataFrame, boxes: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """One row per entry of each image's `detections`, with `matched` telling whether it found a box.
+    """Each image with its number of annotated `boxes`, and with `matched` added to each of its `detections`.
 
-    An annotated box claims the most confident detection of its class that overlaps it enough. A
-    detection counts once, however many boxes claim it.
+    Detections take turns by falling confidence. Each takes, of the distinct boxes of its class that
+    are still free, the one that it overlaps most, if that is enough.
     """
-    candidates = lookup(boxes, detected.select("image_uri", "detections"), "image_uri", list(EDGES), "inner")
+    box, detection = F.struct("class_index", *EDGES), F.col("detection")
+    pairs = (
+        lookup(boxes, detected.select("image_uri", "detections"), "image_uri", list(EDGES), "inner")
+        .select("*", F.posexplode("detections").alias("box_no", "detection"))
+        .where(detection["class_index"] == F.col("class_index"))
+        .select("image_uri", "box_no", box_overlap(detection, box).alias("overlap"), box.alias("box"))
+        .where(F.col("overlap") >= min_overlap)
+    )
+    choice = F.row_number().over(Window.partitionBy("image_uri", "box_no").orderBy(F.desc("overlap"), "box"))
+    # Only `box_no` boxes can be gone by a detection's turn, so however crowded the image, its list stays short.
+    needed = pairs.withColumn("choice", choice).where(F.col("choice") <= F.col("box_no") + 1)
+    offers = F.sort_array(F.collect_list(F.struct("box_no", "choice", "box")))
+    winners = needed.groupBy("image_uri").agg(_match_in_turn(offers).alias("winners"))
+    annotated = boxes.groupBy("image_uri").agg(F.count("*").alias("boxes"))
 
-    def finds_box(detection: Column) -> Column:
-        overlaps = box_overlap(detection, F.struct(*EDGES)) >= min_overlap
-        return (detection["class_index"] == F.col("class_index")) & overlaps
+    def marked(found: Column, number: Column) -> Column:
+        return found.withField("matched", F.coalesce(F.array_contains("winners", number), F.lit(False)))
 
-    claim = (F.array_position(F.transform("detections", finds_box), True) - 1).cast("int")
-    claimed = candidates.select("image_uri", claim.alias("box_no")).distinct().withColumn("matched", F.lit(True))
-    detections = detected.select("image_uri", "split_name", F.posexplode("detections").alias("box_no", "detection"))
-    flat = detections.select("image_uri", "box_no", "split_name", "detection.*")
-    return flat.join(claimed, ["image_uri", "box_no"], "left").fillna({"matched": False})
+    joined = detected.join(annotated, "image_uri", "left").join(winners, "image_uri", "left").fillna({"boxes": 0})
+    return joined.select("image_uri", "split_name", "boxes", F.transform("detections", marked).alias("detections"))
 
 
-def detection_metrics(detections: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Per split that has annotated boxes: precision, recall and the area under the precision-recall curve.
+def detection_metrics(matched: DataFrame) -> DataFrame:
+    """Per split that has annotated boxes: precision, recall, the area under their curve, and accuracy.
 
-    A box that no detection found lowers the recall at every threshold, and the area with it.
+    A box that no detection found lowers the recall at every threshold, and the area with it. Accuracy
+    is the matches' share of all boxes and false detections, so finding nothing scores 0.
     """
+    detections = matched.select("split_name", F.inline("detections"))
     cases = detections.select("split_name", F.col("confidence").alias("score"), *label_counts(F.col("matched")))
-    annotated = boxes.groupBy("split_name").agg(F.count("*").alias("boxes"))
+    annotated = matched.groupBy("split_name").agg(F.sum("boxes").alias("boxes")).where(F.col("boxes") > 0)
     splits = annotated.join(ranking_areas(cases, ["split_name"]), "split_name", "left").fillna(0)
     found, reported = F.col("positives"), F.col("positives") + F.col("negatives")
     return splits.select(
@@ -127,4 +148,5 @@ def detection_metrics(detections: DataFrame, boxes: DataFrame) -> DataFrame:
         rate(found, reported).alias("precision"),
         (found / F.col("boxes")).alias("recall"),
         (F.col("au_prc") * found / F.col("boxes")).alias("au_prc"),
+        (found / (F.col("boxes") + F.col("negatives"))).alias("accuracy"),
     )

@@ -8,11 +8,11 @@ import functools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill import storage
-from modelmill.errors import NothingToTrainOn, collect_bounded
+from modelmill import limits, storage
+from modelmill.errors import NothingToTrainOn
 from modelmill.functions.arrays import constant_array
 from modelmill.functions.resizing import Size, image_tensor
 from modelmill.learning.encoders import PixelEncoder
@@ -27,17 +27,13 @@ from modelmill.operators.masks import BACKGROUND
 from modelmill.operators.splits import TEST, TRAINING, VALIDATION, Fractions, only_split, random_split
 from modelmill.plans.imports import import_image_boxes
 from modelmill.plans.results import write_results
-from modelmill.plans.segmentation import MAX_PIXEL_CLASSES, PIXEL_METRICS
+from modelmill.plans.segmentation import PIXEL_METRICS
 from modelmill.plans.workspace import Outcome, Run, Workspace
 from modelmill.sources.manifests import EDGES, IMAGE_BOX, parse_lines
 
 DETECTOR_SCHEDULE = Schedule(epochs=50)
-SEARCH_BUDGET = Budget(patience=1, at_once=3)
-DETECTOR_CANDIDATES = {
-    f"learning rate {rate}, batches of {size}": Schedule(epochs=6, batch_size=size, learning_rate=rate, patience=1)
-    for size in (2, 16)
-    for rate in (2.0, 0.5, 6.0)
-}
+SEARCH_BUDGET = Budget(at_once=3)
+DETECTOR_CANDIDATES = {f"ridge {l2}": Schedule(epochs=50, l2=l2, patience=3) for l2 in (1e-4, 1e-5, 1e-3)}
 
 
 @dataclass(frozen=True)
@@ -58,7 +54,7 @@ def _prepare(
     items = dataset.rows.where("has_image").select("image_uri", split.alias("split_name"), "label", *EDGES)
     distinct = storage.checkpoint(items.distinct())
     annotated = distinct.dropna(subset="label")
-    seen = collect_bounded(only_split(annotated, TRAINING).select("label").distinct(), MAX_PIXEL_CLASSES, "box labels")
+    seen = limits.PIXEL_CLASSES.collect(only_split(annotated, TRAINING).select("label").distinct(), "box labels")
     if not seen:
         raise NothingToTrainOn("the training split holds no box on a sound image")
     labels = sorted(row.label for row in seen)
@@ -75,32 +71,30 @@ def _detections(model: SoftmaxModel, images: DataFrame, boxes: DataFrame) -> Dat
     return storage.checkpoint(matched_detections(storage.checkpoint(detected), boxes))
 
 
-def _area_on(split: str, metrics: DataFrame) -> float | None:
+def _box_metrics(split: str, metrics: DataFrame) -> dict[str, float | None]:
     row = only_split(metrics, split).first()
-    return row.au_prc if row else None
+    return {"accuracy": row.accuracy if row else None, "auPrc": row.au_prc if row else None}
 
 
 def _report_and_gate(
     run: Run, name: str, training: Training, data: _Annotated, metric: str, incumbent: float | None
 ) -> Outcome:
-    detections = _detections(training.model, data.images, data.boxes)
-    metrics = run.write("detection_metrics", detection_metrics(detections, data.boxes))
-    evaluation = {**training.final(TEST, PIXEL_METRICS), "auPrc": _area_on(TEST, metrics)}
+    matched = _detections(training.model, data.images, data.boxes)
+    evaluation = _box_metrics(TEST, run.write("detection_metrics", detection_metrics(matched)))
     model_folder = run.workspace.models.save(name, training.model, replace=True, evaluation=evaluation)
     export_folder = run.export_if_accepted(model_folder, metric, incumbent)
-    rows = detections.select(
-        "image_uri",
-        "box_no",
-        "split_name",
-        constant_array(data.class_names, "string")[F.col("class_index")].alias("label"),
-        "confidence",
-        *EDGES,
-        "matched",
-        F.lit(evaluation["accuracy"]).cast("double").alias("accuracy"),
-        F.lit(evaluation["auPrc"]).cast("double").alias("au_prc"),
-        F.lit(export_folder is not None).alias("exported"),
-    )
-    return Outcome(rows, run, model_folder, export_folder)
+
+    def named(found: Column) -> Column:
+        label = constant_array(data.class_names, "string")[found["class_index"]]
+        return F.struct(label.alias("label"), *[found[part].alias(part) for part in (*EDGES, "confidence", "matched")])
+
+    added = {
+        "detections": F.transform("detections", named),
+        "accuracy": F.lit(evaluation["accuracy"]).cast("double"),
+        "au_prc": F.lit(evaluation["auPrc"]).cast("double"),
+        "exported": F.lit(export_folder is not None),
+    }
+    return Outcome(matched.withColumns(added), run, model_folder, export_folder)
 
 
 def train_detector(
@@ -111,12 +105,13 @@ def train_detector(
     schedule: Schedule = DETECTOR_SCHEDULE,
     size: Size = CLASSIFIER_SIZE,
     fractions: Fractions = Fractions(),
-    incumbent_accuracy: float | None = 0.0,
+    incumbent_accuracy: float | None = None,
 ) -> Outcome:
-    """Import box manifests, train a detector, and export it if its test cell accuracy matches the incumbent's.
+    """Import box manifests, train a detector, and export it if its accuracy on test boxes matches the incumbent's.
 
-    The outcome has one row per detected box of every image, with whether it `matched` an
-    annotated one, and the test split's `accuracy` and `au_prc` on each row.
+    The outcome has one row per image, with its `detections` and whether each `matched` an annotated
+    box, and the test split's `accuracy` and `au_prc` on each row. The history and the confusion
+    matrix describe the grid's cells.
     """
     run = workspace.new_run(name)
     data = _prepare(workspace, name, lines, images, size, fractions)
@@ -135,7 +130,7 @@ def choose_detector(
     budget: Budget = SEARCH_BUDGET,
     size: Size = CLASSIFIER_SIZE,
     fractions: Fractions = Fractions(),
-    incumbent_au_prc: float | None = 0.0,
+    incumbent_au_prc: float | None = None,
 ) -> Outcome:
     """Like `train_detector`, but search the training settings and judge by the boxes' precision-recall area."""
     spark, run = workspace.spark, workspace.new_run(name)
@@ -144,8 +139,8 @@ def choose_detector(
 
     def attempt(shards: Shards, schedule: Schedule) -> tuple[Training, float | None]:
         training = train_softmax(shards, PixelEncoder(size), data.class_names, schedule)
-        detections = _detections(training.model, held_out_images, held_out_boxes)
-        return training, _area_on(VALIDATION, detection_metrics(detections, held_out_boxes))
+        matched = _detections(training.model, held_out_images, held_out_boxes)
+        return training, _box_metrics(VALIDATION, detection_metrics(matched))["auPrc"]
 
     with dealt_shards(data.images, "image_uri") as shards:
         trials = search(spark, candidates, functools.partial(attempt, shards), budget=budget)

@@ -1,24 +1,30 @@
-"""Jobs that prepare segmentation examples and train a per-pixel classifier on them."""
+"""Jobs that prepare segmentation examples, train a per-pixel classifier on them, and apply it."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.errors import collect_bounded
-from modelmill.functions.resizing import Size
+from modelmill import limits
+from modelmill.functions.kernels import kernel
+from modelmill.functions.resizing import IMAGE_VALUE, Size, nearest_mask, scaled_image
 from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.epochs import Schedule, train_softmax
 from modelmill.learning.shards import stored_shards
+from modelmill.learning.softmax import SoftmaxModel
 from modelmill.operators import masks
 from modelmill.operators.examples import is_ok, parsed_once
+from modelmill.operators.images import sound_images
+from modelmill.operators.skew import prune_to_listed
 from modelmill.operators.splits import TEST, predefined_split
 from modelmill.plans.imports import set_aside
 from modelmill.plans.results import ResultLocations, write_results
 from modelmill.plans.workspace import Outcome, Run, Workspace
+from modelmill.session import spread
+from modelmill.sources.catalog import write_table
 from modelmill.sources.manifests import IMAGE_MASK
 from modelmill.sources.models import ModelStore
 
-SEGMENTER_SCHEDULE = Schedule(epochs=1)
-MAX_PIXEL_CLASSES = 1000
+SEGMENTER_SCHEDULE = Schedule(epochs=8)
 PIXEL_METRICS = ("loss", "accuracy", "IoU")
 UNUSABLE = "unusable"
 # A row holds a whole image. Small row groups keep the batches of later readers small too, and
@@ -58,7 +64,7 @@ def train_segmenter(
     size: Size = masks.SEGMENTATION_SIZE,
     models_folder: str | None = None,
     results: ResultLocations = ResultLocations(),
-    incumbent_accuracy: float | None = 0.0,
+    incumbent_accuracy: float | None = None,
 ) -> Outcome:
     """Train on every pixel of the training examples, report on the test split, and export if it matches the incumbent.
 
@@ -67,7 +73,7 @@ def train_segmenter(
     """
     spark, run = workspace.spark, workspace.new_run(name)
     examples, vocabulary = write_examples(run, lines, images, size)
-    classes = collect_bounded(vocabulary.select("class_index", "class_name"), MAX_PIXEL_CLASSES, "mask classes")
+    classes = limits.PIXEL_CLASSES.collect(vocabulary.select("class_index", "class_name"), "mask classes")
     shards = stored_shards(examples.withColumnsRenamed({"image": "inputs", "mask": "labels"}), "line_id", schedule.seed)
     training = train_softmax(shards, PixelEncoder(size), [class_name for _, class_name in sorted(classes)], schedule)
 
@@ -76,3 +82,35 @@ def train_segmenter(
     model_folder = store.save(name, training.model, replace=True, evaluation=training.final(TEST, PIXEL_METRICS))
     export_folder = run.export_if_accepted(model_folder, "accuracy", incumbent_accuracy)
     return Outcome(confusion.class_scores().drop("run_id"), run, model_folder, export_folder)
+
+
+@kernel("struct<predicted_mask: array<int>, class_names: array<string>>")
+def _segment(pixels, width, *, model: SoftmaxModel):
+    grid = model.encoder.size
+    classes = model.probabilities(scaled_image(pixels, width, grid).astype(IMAGE_VALUE)).argmax(axis=0)
+    mask = nearest_mask(classes, grid[1], (len(pixels) // (3 * width), width)).astype(np.int32).ravel()
+    return mask, [model.class_names[index] for index in np.unique(mask)]
+
+
+def predict_masks(
+    workspace: Workspace,
+    model_folder: str,
+    photos: DataFrame,
+    wanted: DataFrame | None = None,
+    destination_table: str | None = None,
+) -> Outcome:
+    """Give photos a class mask of their own size with a saved segmenter, and write the masks to a table.
+
+    There is one row for each distinct `uri` of `wanted`, by default of all photos. One that is missing or
+    unsound has `has_image` false and no mask, and is listed with the run. Photos are never shuffled.
+    """
+    spark, run = workspace.spark, workspace.new_run("predict masks")
+    uris = (photos if wanted is None else wanted).select("uri").distinct()
+    segmented = _segment("pixels", "width", model=SoftmaxModel.load(spark, model_folder)).alias("segmented")
+    found = prune_to_listed(spread(sound_images(photos)), uris, "uri").select("uri", "height", "width", segmented)
+    has_image = F.col("segmented").isNotNull().alias("has_image")
+    joined = uris.join(found.hint("merge"), "uri", "left")
+    rows = joined.select(F.col("uri").alias("image_uri"), has_image, "height", "width", "segmented.*")
+    table = write_table(rows, destination_table, run.path("masks"))
+    run.write("missing_photos", spark.table(table).where("NOT has_image").select("image_uri"))
+    return Outcome(spark.table(table), run, model_folder, table=table)

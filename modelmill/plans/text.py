@@ -22,10 +22,10 @@ from modelmill.operators.examples import (
     text_class_lines,
     text_load_counts,
 )
-from modelmill.operators.splits import SPLITS, TRAINING, first_line_per_file
+from modelmill.operators.splits import TRAINING, first_line_per_file
 from modelmill.plans.workspace import Outcome, Run, Workspace
 
-TEXT_SCHEDULE = Schedule(epochs=25, learning_rate=0.5)
+TEXT_SCHEDULE = Schedule(epochs=25)
 
 
 def load_texts(
@@ -58,8 +58,7 @@ def fit(
     encoded = {"split_name": F.col("ml_use"), "inputs": encoder.inputs(F.col("body")), "labels": F.array("label_index")}
     with dealt_shards(examples.withColumns(encoded), "line_id", schedule.seed) as shards:
         training = train_softmax(shards, encoder, classes, schedule, progress_folder)
-    summaries = {split: {"examples": training.examples[split], **training.final(split)} for split in SPLITS}
-    run.write_json("splits.json", summaries)
+    run.write_json("splits.json", training.split_summaries())
     run.write_json("model_history.json", training.history())
     return training
 

@@ -4,6 +4,7 @@ ROOT/datasets/NAME/VERSION   registered datasets
 ROOT/models/NAME/VERSION     saved models
 ROOT/runs/RUN/...            the reports, quarantine and other results of one run
 ROOT/exports/RUN             the model of a run that passed its gate
+ROOT/decisions/JOB/NUMBER    each run's metric and decision; the last accepted one names the job's current model
 """
 
 import re
@@ -20,6 +21,7 @@ from modelmill.functions.naming import OUTSIDE_SLUG
 from modelmill.operators.gates import is_accepted
 from modelmill.session import concurrently
 from modelmill.sources.datasets import DatasetRegistry
+from modelmill.sources.decisions import Decision, DecisionLog
 from modelmill.sources.models import ModelStore, stored_metric
 
 
@@ -48,6 +50,17 @@ class Workspace:
         """The saved models."""
         return ModelStore(self.spark, self.path("models"))
 
+    def decisions(self, job_name: str) -> DecisionLog:
+        """What the gate decided on each run of a job."""
+        return DecisionLog(storage.Versions(self.spark, self.path("decisions", job_name)))
+
+    def current_model(self, job_name: str) -> str:
+        """The folder of the model that a job exported last."""
+        incumbent = self.decisions(job_name).incumbent()
+        if incumbent is None:
+            raise FileNotFoundError(f"job {job_name!r} has exported no model in {self.root}")
+        return incumbent.export_folder
+
     def path(self, *parts: object) -> str:
         """A path under the root."""
         return storage.join(self.root, *parts)
@@ -56,7 +69,7 @@ class Workspace:
         """A run named after its job and start. The random ending keeps apart runs of the same second."""
         require(job_name=job_name)
         slug = re.sub(OUTSIDE_SLUG, "-", job_name.lower()).strip("-")
-        return Run(self, f"{slug}-{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}")
+        return Run(self, job_name, f"{slug}-{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}")
 
 
 @dataclass(frozen=True)
@@ -64,6 +77,7 @@ class Run:
     """One execution of a job, with a folder of its own."""
 
     workspace: Workspace
+    job_name: str
     name: str
 
     @classmethod
@@ -94,12 +108,20 @@ class Run:
         return storage.copy_folder(self.workspace.spark, model_folder, self.workspace.path(area, self.name))
 
     def export_if_accepted(
-        self, model_folder: str, metric: str, incumbent: float | None, greater_is_better: bool = True
+        self, model_folder: str, metric: str, incumbent: float | None = None, greater_is_better: bool = True
     ) -> str | None:
-        """Export a saved model if its stored metric matches the incumbent's, and return where to."""
-        spark = self.workspace.spark
-        accepted = is_accepted(spark, stored_metric(spark, model_folder, metric), incumbent, greater_is_better)
-        return self.export(model_folder) if accepted else None
+        """Export a saved model if its stored metric matches the incumbent's, and return where to.
+
+        Unless a value is given, the incumbent is the job's latest exported run with this metric; the
+        first run has none and passes. The decision is recorded either way.
+        """
+        spark, log = self.workspace.spark, self.workspace.decisions(self.job_name)
+        holder = log.incumbent(metric) if incumbent is None else None
+        held_by, bar = (holder.run, holder.value) if holder else (None, incumbent)
+        value = stored_metric(spark, model_folder, metric)
+        export_folder = self.export(model_folder) if is_accepted(spark, value, bar, greater_is_better) else None
+        log.record(Decision(self.name, metric, value, held_by, bar, model_folder, export_folder))
+        return export_folder
 
 
 @dataclass(frozen=True)

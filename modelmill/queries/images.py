@@ -1,16 +1,25 @@
 """Queries that decode, resize and classify images, and find objects in them."""
 
+import functools
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.learning.epochs import Schedule
 from modelmill.operators import images
+from modelmill.operators.examples import parsed_once
+from modelmill.operators.skew import lookup, prune_to_listed
 from modelmill.plans import detection
 from modelmill.plans import images as image_jobs
 from modelmill.plans.imports import import_image_classes
 from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.manifests import lines_and_images
+from modelmill.sources.manifests import IMAGE_CLASS
 from modelmill.sources.tables import read_table
 
+RETRAINING_EPOCHS = (10, 1, 50)
+
 
 def image_resize_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound image at 32 by 32, with values from 0 to 1."""
@@ -29,13 +38,47 @@ def approx_colour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the flower classifier, and give every example's scores and whether the model was exported."""
-    outcome = image_jobs.train_classifier(Workspace.scratch(spark), *lines_and_images(spark, data_dir))
+    inputs = lines_and_images(spark, data_dir)
+    outcome = image_jobs.train_classifier(Workspace.scratch(spark), *inputs, incumbent_accuracy=0.0)
     return outcome.rows.withColumn("exported", F.lit(outcome.export_folder is not None))
 
 
+def image_incumbent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the flower classifier three times in one workspace, each run against the incumbent that it finds there.
+
+    Every example comes once per run, with that run's prediction and decision, and with the label from
+    the model that is current after it.
+    """
+    workspace, usual = Workspace.scratch(spark), image_jobs.ClassifierSettings()
+    lines, stored = lines_and_images(spark, data_dir)
+    listed = parsed_once(lines, IMAGE_CLASS).select("line_id", "uri")
+    photos, numbers, runs = prune_to_listed(images.sound_images(stored), listed, "uri"), {}, []
+    for number, epochs in enumerate(RETRAINING_EPOCHS, start=1):
+        outcome = image_jobs.train_classifier(workspace, lines, stored, replace(usual, schedule=Schedule(epochs)))
+        numbers[outcome.run.name], decision = number, next(workspace.decisions(usual.name).latest_first())
+        current = image_jobs.label_images(spark, workspace.current_model(usual.name), photos)
+        labels = current.select("uri", F.col("predicted_label").alias("current_label"))
+        runs.append(
+            lookup(outcome.rows.join(listed, "line_id"), labels, "uri", ["line_id"]).select(
+                F.lit(number).alias("run_no"),
+                "line_id",
+                "label",
+                "split_name",
+                "predicted_label",
+                F.lit(decision.value).cast("double").alias("accuracy"),
+                F.lit(numbers.get(decision.incumbent_run)).cast("int").alias("incumbent_run"),
+                F.lit(decision.incumbent_value).cast("double").alias("incumbent_accuracy"),
+                F.lit(decision.export_folder is not None).alias("exported"),
+                "current_label",
+            )
+        )
+    return functools.reduce(DataFrame.union, runs)
+
+
 def image_auto_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for a flower classifier, and give every example's scores and whether the model was accepted."""
-    outcome = image_jobs.choose_classifier(Workspace.scratch(spark), *lines_and_images(spark, data_dir))
+    inputs = lines_and_images(spark, data_dir)
+    outcome = image_jobs.choose_classifier(Workspace.scratch(spark), *inputs, incumbent_au_prc=0.0)
     return outcome.rows.withColumn("accepted", F.lit(outcome.export_folder is not None))
 
 
@@ -56,10 +99,12 @@ def classify_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def object_detector_auto_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boxes found by the best of several detectors, which is gated on its precision-recall area."""
-    return detection.choose_detector(Workspace.scratch(spark), *lines_and_images(spark, data_dir)).rows
+    """Each image with what the best of several detectors finds in it; that is gated on its precision-recall area."""
+    inputs = lines_and_images(spark, data_dir)
+    return detection.choose_detector(Workspace.scratch(spark), *inputs, incumbent_au_prc=0.0).rows
 
 
 def object_detector_custom_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boxes found by a detector trained for 50 epochs at 32 by 32, which is gated on its accuracy."""
-    return detection.train_detector(Workspace.scratch(spark), *lines_and_images(spark, data_dir)).rows
+    """Each image with what a detector trained for 50 epochs at 32 by 32 finds in it; that is gated on its accuracy."""
+    inputs = lines_and_images(spark, data_dir)
+    return detection.train_detector(Workspace.scratch(spark), *inputs, incumbent_accuracy=0.0).rows

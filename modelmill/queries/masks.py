@@ -8,7 +8,7 @@ from modelmill.operators.examples import parsed_once
 from modelmill.plans import segmentation
 from modelmill.plans.workspace import Run, Workspace
 from modelmill.queries.manifests import lines_and_images
-from modelmill.sources.manifests import IMAGE_MASK, parse_lines
+from modelmill.sources.manifests import IMAGE_MASK, parse_lines, well_formed_items
 from modelmill.sources.tables import read_table
 
 
@@ -47,4 +47,12 @@ def segmentation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the per-pixel leaf classifier, and give its counts and rates per class on the test split."""
-    return segmentation.train_segmenter(Workspace.scratch(spark), *lines_and_images(spark, data_dir)).rows
+    inputs = lines_and_images(spark, data_dir)
+    return segmentation.train_segmenter(Workspace.scratch(spark), *inputs, incumbent_accuracy=0.0).rows
+
+
+def segmentation_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the leaf segmenter, then give every listed photo its class mask with the saved model."""
+    workspace, (lines, images) = Workspace.scratch(spark), lines_and_images(spark, data_dir)
+    model_folder = segmentation.train_segmenter(workspace, lines, images).model_folder
+    return segmentation.predict_masks(workspace, model_folder, images, well_formed_items(lines, IMAGE_MASK)).rows

@@ -231,6 +231,12 @@ def read_manifests(spark: SparkSession, sources: Paths | Mapping[str, Paths], da
     )
 
 
+def image_class_line(image_uri: Column, label: Column) -> Column:
+    """The JSON line of one labelled image."""
+    annotations = F.array(F.struct(label.alias("displayName")))
+    return F.to_json(F.struct(image_uri.alias("imageGcsUri"), annotations.alias("classificationAnnotations")))
+
+
 def mask_line(image_uri: Column, mask_uri: Column, colours: Column, ml_use: Column) -> Column:
     """The JSON line of one segmentation item; `colours` is typed as in ITEM_FIELDS."""
 

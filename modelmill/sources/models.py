@@ -48,7 +48,7 @@ class ModelStore:
         return versions.path(number)
 
     def locate(self, name: str) -> str:
-        """The folder of a model's current version."""
+        """The folder of a model's latest version, whether or not a gate accepted it."""
         location = self._versions(name).latest()
         if location is None:
             raise FileNotFoundError(f"no model {name!r} in {self.folder}")

@@ -12,7 +12,7 @@ from modelmill.queries import images
 from modelmill.queries.manifests import lines_and_images
 from modelmill.queries.manifests_sql import BOXES
 from modelmill.session import local_frame
-from tests.support import keyed, read_json, run_sql
+from tests.support import keyed, read_json, run_sql, table
 
 BOX_SCHEMA = "image_uri string, class_index int, x_min double, y_min double, x_max double, y_max double"
 
@@ -38,28 +38,60 @@ def test_the_smaller_box_lies_on_top_and_a_tiny_one_keeps_a_cell(spark):
     assert cells == {"a": [1, 1, 1, 3, 1, 2, 1, 0], "b": [0] * 8}
 
 
-def test_a_box_is_found_once_and_a_missed_box_lowers_the_area(spark):
-    left, right = (0.0, 0.0, 0.5, 1.0), (0.5, 0.0, 1.0, 1.0)
-    annotated = _in_test_split(spark, [("a", 1, *left), ("a", 1, *right)], BOX_SCHEMA)
-    found = [(0.9, 2, *right), (0.8, 1, 0.0, 0.0, 0.25, 1.0), (0.7, 1, *left)]
+def _matches_and_metrics(spark, annotated, found):
     detected = _in_test_split(spark, [("a", found)], f"image_uri string, detections array<{boxes.DETECTION}>")
-    matched = boxes.matched_detections(detected, annotated)
-    assert dict(matched.select("confidence", "matched").collect()) == {0.9: False, 0.8: True, 0.7: False}
-    assert boxes.detection_metrics(matched, annotated).first() == ("test", 2, 3, 1 / 3, 0.5, 0.25)
+    truth = _in_test_split(spark, [("a", 1, *box) for box in annotated], BOX_SCHEMA)
+    matched = boxes.matched_detections(detected, truth)
+    return [detection.matched for detection in matched.first().detections], boxes.detection_metrics(matched).first()[1:]
+
+
+def _strip(left, right):
+    return left, 0.0, right, 1.0
+
+
+def test_a_box_is_found_once_and_a_missed_box_lowers_the_area(spark):
+    left, right = _strip(0.0, 0.5), _strip(0.5, 1.0)
+    found = [(0.9, 2, *right), (0.8, 1, *_strip(0.0, 0.25)), (0.7, 1, *left)]
+    assert _matches_and_metrics(spark, [left, right], found) == ([False, True, False], (2, 3, 1 / 3, 0.5, 0.25, 0.25))
+
+
+@pytest.mark.parametrize("second", [_strip(0.3, 0.9), _strip(0.05, 0.75)])
+def test_each_detection_takes_the_best_box_that_is_still_free(spark, second):
+    annotated, found = [_strip(0.0, 0.6), _strip(0.3, 0.9)], [(0.9, 1, *_strip(0.05, 0.75)), (0.8, 1, *second)]
+    assert _matches_and_metrics(spark, annotated, found) == ([True, True], (2, 2, 1.0, 1.0, 1.0, 1.0))
 
 
 @pytest.mark.parametrize("job", [images.object_detector_auto_job, images.object_detector_custom_job])
 def test_detectors_find_held_out_objects(spark, large_dir, job):
     annotated = {}
-    for box in run_sql(large_dir, BOXES):
-        annotated.setdefault((box["image_uri"], box["label"]), []).append(box)
-    detections = keyed(job(spark, large_dir), "image_uri", "box_no").values()
-    for found in detections:
-        assert 0 <= found["x_min"] < found["x_max"] <= 1 and 0 <= found["y_min"] < found["y_max"] <= 1
-        if found["matched"]:
-            assert max(_overlap(found, box) for box in annotated[found["image_uri"], found["label"]]) > 0.4999
-    ((area, cell_accuracy, exported),) = {(row["au_prc"], row["accuracy"], row["exported"]) for row in detections}
-    assert area >= 0.5 and cell_accuracy >= 0.85 and exported
+    for box in run_sql(large_dir, f"SELECT DISTINCT * EXCLUDE (line_id, box_no) FROM ({BOXES}) WHERE has_image"):
+        annotated.setdefault(box["image_uri"], []).extend([box] if box["label"] else [])
+    rows = keyed(job(spark, large_dir), "image_uri")
+    assert {uri: row["boxes"] for uri, row in rows.items()} == {uri: len(own) for uri, own in annotated.items()}
+    for uri, row in rows.items():
+        for found in row["detections"]:
+            assert 0 <= found["x_min"] < found["x_max"] <= 1 and 0 <= found["y_min"] < found["y_max"] <= 1
+            if found["matched"]:
+                assert max(_overlap(found, box) for box in annotated[uri] if box["label"] == found["label"]) > 0.4999
+    test = [row for row in rows.values() if row["split_name"] == "test"]
+    matches = [found["matched"] for row in test for found in row["detections"]]
+    ((area, accuracy, exported),) = {(row["au_prc"], row["accuracy"], row["exported"]) for row in rows.values()}
+    assert accuracy == sum(matches) / (sum(row["boxes"] for row in test) + matches.count(False))
+    assert area >= 0.5 and accuracy >= 0.1 and exported
+    assert sum(any(found["matched"] for found in row["detections"]) for row in test) > len(test) / 2
+
+
+def test_a_detector_that_finds_nothing_scores_zero_and_still_reports_its_decision(spark, workspace):
+    # Made-up grey images, on which nothing tells where the box lies.
+    corners = [(number % 4 / 4, number // 4 % 4 / 4) for number in range(48)]
+    listed = [f"{number},fern,{x},{y},{x + 0.25},{y + 0.25}" for number, (x, y) in enumerate(corners)]
+    origin = {"source_file": "boxes.csv", "dataset": "image_box"}
+    lines = [{**origin, "line_id": number, "raw_line": line} for number, line in enumerate(listed)]
+    grey = [{"uri": str(number), "height": 1, "width": 1, "pixels": [9] * 3} for number in range(48)]
+    inputs = table(spark, "manifest_lines", lines), table(spark, "image_objects", grey)
+    outcome = detection.train_detector(workspace, *inputs, schedule=Schedule(2), size=(4, 4), incumbent_accuracy=0.1)
+    reported = outcome.rows.select("detections", "accuracy", "au_prc", "exported").collect()
+    assert reported == [([], 0.0, 0.0, False)] * 48
 
 
 @pytest.mark.usefixtures("every_group_is_hot")

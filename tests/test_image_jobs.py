@@ -94,6 +94,20 @@ def test_awkward_manifests_train_a_classifier(spark, awkward_dir):
     assert {row["exported"] for row in rows} == {bool(test)}
 
 
+def test_a_worse_retrained_model_is_neither_exported_nor_made_current(spark, sample_dir):
+    rows = rows_of(images.image_incumbent_job(spark, sample_dir))
+    incumbent, current, decisions = (None, None), {}, []
+    for number in (1, 2, 3):
+        own = [row for row in rows if row["run_no"] == number]
+        share = accuracy([row for row in own if row["split_name"] == "test"])
+        decisions.append(number == 1 or share >= incumbent[1])
+        stated = {(row["accuracy"], row["incumbent_run"], row["incumbent_accuracy"], row["exported"]) for row in own}
+        assert stated == {(share, *incumbent, decisions[-1])}
+        if decisions[-1]:
+            incumbent, current = (number, share), {row["line_id"]: row["predicted_label"] for row in own}
+        assert {row["line_id"]: row["current_label"] for row in own} == current
+
+
 def test_the_chosen_classifier_is_gated_on_its_pooled_area(spark, large_dir):
     rows = rows_of(images.image_auto_classifier_job(spark, large_dir))
     test = _checked_test_rows(rows, large_dir, training=0.6, validation=0.2, test=0.2)

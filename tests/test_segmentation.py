@@ -12,6 +12,8 @@ from modelmill.plans import segmentation
 from modelmill.plans.results import ResultLocations
 from modelmill.queries import masks, masks_sql
 from modelmill.queries.manifests import lines_and_images
+from modelmill.queries.manifests_sql import MASK_ITEMS
+from modelmill.sources.manifests import IMAGE_MASK, well_formed_items
 from tests.support import keyed, read_json, rows_of, run_sql
 
 
@@ -43,11 +45,36 @@ def test_the_saved_segmenter_is_as_accurate_as_its_reports_say(spark, large_dir,
     assert test_metrics["accuracy"] == matrix.trace() / matrix.sum() >= 0.75
     assert Path(outcome.run.path("classification_report.json")).exists()
     assert {row.status for row in spark.read.parquet(outcome.run.path("quarantine")).collect()} > {"malformed"}
+    _check_predicted_masks(workspace, outcome.export_folder, large_dir)
+
+
+def _check_predicted_masks(workspace, model_folder, data_dir):
+    lines, photos = lines_and_images(workspace.spark, data_dir)
+    items = well_formed_items(lines, IMAGE_MASK).where("ml_use = 'test'").select("line_id", "uri")
+    predicted = keyed(segmentation.predict_masks(workspace, model_folder, photos, items).rows, "image_uri")
+    annotated, shares = keyed(masks.mask_recolour(workspace.spark, data_dir), "line_id"), []
+    for line_id, uri in items.collect():
+        truth, guess = annotated[line_id], predicted[uri]
+        if truth["status"] == "ok" and (truth["height"], truth["width"]) == (guess["height"], guess["width"]):
+            shares.append(np.mean(np.equal(truth["class_mask"], guess["predicted_mask"])))
+    assert len(shares) >= 50 and np.mean(shares) >= 0.75
+
+
+def test_every_listed_photo_gets_a_mask_of_its_size_or_is_flagged(spark, awkward_dir):
+    predicted = keyed(masks.segmentation_predict_job(spark, awkward_dir), "image_uri")
+    assert predicted.keys() == {item["image_uri"] for item in run_sql(awkward_dir, MASK_ITEMS)}
+    names = {row["class_index"]: row["class_name"] for row in run_sql(awkward_dir, masks_sql.CLASS_VOCABULARY)}
+    assert {row["has_image"] for row in predicted.values()} == {True, False}
+    for _, has_image, height, width, mask, class_names in map(dict.values, predicted.values()):
+        if has_image:
+            assert len(mask) == height * width and class_names == [names[index] for index in sorted(set(mask))]
+        else:
+            assert height is width is mask is class_names is None
 
 
 def test_augmentation_mirrors_image_and_mask_together():
-    mask, chance = np.arange(6), np.random.default_rng(0)
-    variants = [PixelEncoder((2, 3)).augment((mask.repeat(3), mask), chance) for _ in range(20)]
+    mask = np.arange(6)
+    variants = [PixelEncoder((2, 3)).augment((mask.repeat(3), mask), key) for key in range(-10, 10)]
     assert all(np.array_equal(image, labels.repeat(3)) for image, labels in variants)
     assert {tuple(labels) for _, labels in variants} == {(0, 1, 2, 3, 4, 5), (2, 1, 0, 5, 4, 3)}
 
