@@ -1,8 +1,9 @@
 """Keyed tables that take upserts, in plain Parquet."""
 
 import functools
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from modelmill import storage
 from modelmill.session import local_frame
 
+PART_NAME = re.compile(r"batch-(?P<first>\d+)(?:-(?P<last>\d+))?")
+
 
 @dataclass(frozen=True)
 class Register:
@@ -18,8 +21,12 @@ class Register:
 
     An upsert writes only its own rows, and writing a batch number again does nothing, so a
     replayed stream batch is harmless. Readers take each key's newest row: the one greatest in
-    `newest_by`, then the one written last. Now and then the batches are folded into a snapshot,
-    so a reader merges only about `snapshot_every` of them.
+    `newest_by`, then the one written last.
+
+    Every `fold_every` batches are folded into one part, as many such parts into a larger one, and so
+    on. Older parts stay untouched meanwhile, so a row is rewritten only a logarithmic number of times.
+    Parts that this object wrote itself are removed one fold after they were superseded, which gives
+    readers that long to finish.
     """
 
     spark: SparkSession
@@ -27,24 +34,43 @@ class Register:
     schema: StructType | str
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    snapshot_every: int = 24
+    fold_every: int = 24
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     @property
     def _batches(self) -> storage.Versions:
         return storage.Versions(self.spark, self.folder, "batch-")
 
-    @property
-    def _snapshots(self) -> storage.Versions:
-        return storage.Versions(self.spark, self.folder, "snapshot-")
-
-    def _live_parts(self) -> list[str]:
-        folded = max(self._snapshots.numbers(), default=-1)
-        later = [self._batches.path(number) for number in self._batches.numbers() if number > folded]
-        return later if folded < 0 else [self._snapshots.path(folded), *later]
+    def _live_parts(self, since: int = 0) -> list[str]:
+        """The parts that no larger one covers, oldest first, from a batch number on."""
+        named = filter(None, map(PART_NAME.fullmatch, storage.child_names(self.spark, self.folder)))
+        spans = [(int(part["first"]), int(part["last"] or part["first"]), part[0]) for part in named]
+        live, covered = [], since - 1
+        for _, last, name in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if last > covered:
+                live.append(storage.join(self.folder, name))
+                covered = last
+        return live
 
     def _read_part(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def _write_part(self, path: str, rows: DataFrame) -> None:
+        with storage.publishing(self.spark, path) as staging:
+            rows.write.parquet(staging)
+        self._written.add(path)
+
+    def _fold(self, last: int) -> None:
+        for superseded in self._written - set(self._live_parts()):
+            files, location = storage.resolve(self.spark, superseded)
+            files.delete(location, True)
+            self._written.remove(superseded)
+        span = self.fold_every
+        while (last + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        first = last + 1 - span
+        self._write_part(storage.join(self.folder, f"batch-{first}-{last}"), self._merged(self._live_parts(first)))
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored. It fits `foreachBatch`."""
         number = self._batches.next_number() if batch_id is None else batch_id
@@ -52,16 +78,17 @@ class Register:
             # The stateful steps of a stream commit their state only if the batch is computed.
             rows.write.save(format="noop", mode="append")
         else:
-            with self._batches.publishing(number) as staging:
-                rows.write.parquet(staging)
-            if number % self.snapshot_every == self.snapshot_every - 1:
-                with self._snapshots.publishing(number) as staging:
-                    self.read().write.parquet(staging)
+            self._write_part(self._batches.path(number), rows)
+            if self.fold_every > 1 and (number + 1) % self.fold_every == 0:
+                self._fold(number)
         return self._read_part(self._batches.path(number))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = [self._read_part(path) for path in self._live_parts()]
+        return self._merged(self._live_parts())
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        parts = [self._read_part(path) for path in paths]
         if len(parts) < 2:
             return parts[0] if parts else local_frame(self.spark, [], self.schema)
         columns = parts[0].columns

@@ -8,6 +8,8 @@ import pytest
 from modelmill import storage
 from modelmill.errors import DataError, SettingsError, collect_bounded
 from modelmill.plans.imports import import_table
+from modelmill.plans.workspace import Workspace
+from modelmill.scratch import FREE_SHUFFLE_FILES, Scratch
 from modelmill.session import local_frame
 from modelmill.sources.datasets import DatasetInfo
 from modelmill.sources.models import stored_metric
@@ -55,8 +57,8 @@ def test_too_many_rows_for_a_model_are_an_error(spark):
         collect_bounded(spark.range(3), 2, "classes")
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    register = Register(spark, str(tmp_path), SCHEMA, ["key"], ["stamp"], snapshot_every=3)
+def test_upserts_keep_the_newest_row_across_folds(spark, tmp_path):
+    register = Register(spark, str(tmp_path), SCHEMA, ["key"], ["stamp"], fold_every=3)
     assert register.read().isEmpty()
     batches = [[("a", 2, "kept"), (None, 1, "old")], [("a", 1, "late")], [("b", 1, "old")], [("b", 1, "rewritten")]]
     for batch in [*batches, [(None, 5, "new")]]:
@@ -64,6 +66,29 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert {row.key: row.value for row in register.read().collect()} == {"a": "kept", "b": "rewritten", None: "new"}
 
 
+def test_folding_leaves_older_parts_alone_and_keeps_storage_bounded(spark, tmp_path):
+    register, written_at, most_parts = Register(spark, str(tmp_path), SCHEMA, ["key"], fold_every=4), {}, 0
+    for number in range(52):
+        register.upsert(local_frame(spark, [(str(number % 30), number, "")], SCHEMA), number)
+        for part in tmp_path.iterdir():
+            assert written_at.setdefault(part.name, part.stat().st_mtime_ns) == part.stat().st_mtime_ns
+        most_parts = max(most_parts, len(list(tmp_path.iterdir())))
+    assert {"batch-0-15", "batch-16-31", "batch-32-47", "batch-48-51"} < {part.name for part in tmp_path.iterdir()}
+    # Up to three live parts of each of three sizes, and the seven that the last fold superseded.
+    assert most_parts <= 3 * 3 + 7
+    assert sorted(row.stamp for row in register.read().collect()) == list(range(22, 52))
+
+
+def test_scratch_tables_go_with_their_block_and_leave_the_session_as_it_was(spark):
+    tables = spark.sql("SHOW TABLES").count()
+    with Scratch(spark, "trial") as scratch:
+        stored = scratch.store_bucketed(spark.range(100), "id", 8)
+        assert stored.count() == 100 and "Exchange" not in plan_of(stored.groupBy("id").count())
+        file = stored.inputFiles()[0]
+    assert not storage.exists(spark, file) and spark.sql("SHOW TABLES").count() == tables
+    assert spark.conf.get(FREE_SHUFFLE_FILES) == "false"
+
+
 def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     register = Register(spark, str(tmp_path), SCHEMA, ["key"])
     for value in ("first", "replayed"):
@@ -109,3 +134,18 @@ def test_only_an_evaluated_model_that_matches_the_incumbent_is_exported(workspac
     assert run.export_if_accepted(folder, "accuracy", 0.6) is None
     exported = Path(run.export_if_accepted(folder, "accuracy", 0.5))
     assert exported.name.startswith("my-job-20") and (exported / "note.json").exists()
+
+
+def test_each_run_finds_its_incumbent_in_the_workspace(spark, workspace):
+    def finish(job, metric, value):
+        reopened = Workspace(spark, workspace.root)
+        folder = reopened.models.save(job, Note(), replace=True, evaluation={metric: value})
+        return reopened.new_run(job).export_if_accepted(folder, metric)
+
+    best = finish("flowers", "accuracy", 0.987)
+    assert finish("flowers", "accuracy", 0.897) is None and finish("flowers", "accuracy", None) is None
+    assert workspace.current_model("flowers") == best and len(list(Path(workspace.path("exports")).iterdir())) == 1
+    recorded = [(past.value, past.incumbent_value) for past in workspace.decisions("flowers").latest_first()]
+    assert recorded == [(None, 0.987), (0.897, 0.987), (0.987, None)]
+    assert finish("leaves", "accuracy", 0.1) is not None
+    assert finish("flowers", "accuracy", 0.987) == workspace.current_model("flowers") != best
