@@ -48,8 +48,8 @@ def keyed(rows: DataFrame | list[dict], *key: str) -> dict:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
