@@ -2,29 +2,29 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from modelmill.cli import datasets, images, linear, patches, runs, streams, tables, tabular, text
+from modelmill.cli.options import Commands
 from modelmill.errors import DataError, SettingsError
 from modelmill.session import build_session
 
 GROUPS = (tables, datasets, patches, linear, tabular, images, text, runs, streams)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with all commands."""
-    parser = argparse.ArgumentParser(prog="modelmill", description=__doc__)
+def build_parser(program: str, description: str, groups: Iterable[Commands]) -> argparse.ArgumentParser:
+    """A parser with these groups of commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in GROUPS:
-        group.command.add_to(subparsers)
+    for commands in groups:
+        commands.add_to(subparsers)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in the active session, or in a new one."""
-    parser = build_parser()
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the command that the arguments name, and print its result or a short message on what is wrong."""
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"modelmill {options.command}")
     try:
@@ -33,3 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     except (DataError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {type(error).__name__}: {error}\n")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
+    run_command(build_parser("modelmill", __doc__, [group.command for group in GROUPS]), arguments)
