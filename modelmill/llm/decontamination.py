@@ -145,7 +145,7 @@ def _scan(texts: DataFrame, benchmark_block: pa.Table, tolerance: Tolerance) ->
                 columns |= {name: overlaps[name] for name in ("start", "end", "substitutions")}
                 yield from pa.table(columns).to_batches()
 
-    return texts.mapInArrow(search, OVERLAPS)
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, OVERLAPS)
 
 
 def benchmark_overlaps(

@@ -110,8 +110,9 @@ class LanguageIdentifier:
                 for offset, length in ragged.text_slices(texts, ragged.SLICE_BYTES // 4):
                     yield self.decode(_margins(texts.slice(offset, length), self.weights), min_score)
 
+        predicted = F.arrow_udf(predict, PREDICTION)(F.make_valid_utf8(text))
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True), F.lit(None)).cast(f"struct<{PREDICTION}>")
-        return F.when(text.rlike(LETTER), F.arrow_udf(predict, PREDICTION)(text)).otherwise(undetermined)
+        return F.when(text.rlike(LETTER), predicted).otherwise(undetermined)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.1, *, text_column: str = "text") -> DataFrame:
         """The rows whose language is not ambiguous. A model without languages rejects only texts without letters."""
@@ -192,6 +193,7 @@ def fit_language_identifier(
         return LanguageIdentifier(languages, codes, np.zeros((0, FEATURES), np.float32), np.zeros(codes.shape))
     numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("language")) - 1).alias("label"))
     ticket = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[F.col("label")])
+    chosen = numbered.where(ticket < examples_per_language).withColumn("text", F.make_valid_utf8("text"))
     with Scratch(docs.sparkSession, "language-id") as scratch:
-        examples = scratch.store(numbered.where(ticket < examples_per_language).distinct())
+        examples = scratch.store(chosen.distinct())
         return LanguageIdentifier(languages, codes, *_fit_bits(examples, codes, scratch))

@@ -58,6 +58,12 @@ def test_odd_rows_on_both_sides(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(row for row in others if row[0] != 2**62)
 
 
+def test_bytes_that_are_no_utf8_spoil_only_their_own_word(spark):
+    # The last byte is deliberately corrupt.
+    docs = documents(spark, [(1, QUESTION.encode() + b"\xff")], "doc_id bigint, text binary")
+    assert benchmark_overlaps(docs, _benchmark(spark, [(7, QUESTION)])).first().substitutions == 1
+
+
 def test_empty_tables_have_no_overlaps(spark):
     assert benchmark_overlaps(documents(spark, []), _benchmark(spark, [(1, QUESTION)])).isEmpty()
     assert benchmark_overlaps(documents(spark, [(1, QUESTION)]), _benchmark(spark, [])).isEmpty()
