@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
+from modelmill.functions.json_values import with_evaluated
 from modelmill.functions.naming import uri_bucket
 from modelmill.functions.pixels import colour_at, is_sound_image, pixel_starts, unpack_colour
 from modelmill.functions.png import decode_png
@@ -31,7 +32,7 @@ def model_inputs(images: DataFrame, listed: DataFrame, inputs: Column) -> DataFr
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Every PNG file as an image, with `readable` false and nulls where it is broken."""
-    decoded = spread(uploads).select("uri", decode_png("file_bytes").alias("image"))
+    decoded = with_evaluated(spread(uploads.select("uri", "file_bytes")), "image", decode_png("file_bytes"))
     return decoded.select("uri", F.col("image").isNotNull().alias("readable"), "image.*")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
-from modelmill.errors import require_positive
+from modelmill.errors import fail_on_any, require_positive
 from modelmill.functions.legend import legend_entries, painted_bytes
 from modelmill.functions.png import encode_png, encode_stretched_png
 from modelmill.operators import masks, splits
 from modelmill.operators import patches as patch_steps
-from modelmill.operators.examples import parsed_once
+from modelmill.operators.examples import is_ok, parsed_once
 from modelmill.operators.images import decode_uploads
 from modelmill.operators.splits import TRAIN_FILES, TRAINING
 from modelmill.plans.imports import import_masks
@@ -121,6 +121,8 @@ def written_class_balance(run: Run) -> DataFrame:
     parsed = parsed_once(_written_lines(run), IMAGE_MASK)
     vocabulary = storage.checkpoint(masks.class_vocabulary(parsed))
     files = read_binary_objects(spark, run.path(), names="*_mask.png")
-    recoloured = masks.class_masks(parsed, storage.checkpoint(decode_uploads(files)), vocabulary, strict=True)
-    counts = recoloured.select(F.explode_outer("class_mask").alias("class_index")).groupBy("class_index").count()
-    return vocabulary.join(counts.withColumnRenamed("count", "pixels"), "class_index", "left").fillna({"pixels": 0})
+    recoloured = masks.class_masks(parsed, decode_uploads(files), vocabulary)
+    pixels = recoloured.withColumn("class_index", F.explode_outer("class_mask")).groupBy("status", "class_index")
+    counts = storage.checkpoint(pixels.agg(F.count("*").alias("pixels"), F.min("line_id").alias("line_id")))
+    fail_on_any(counts.where(~is_ok()).select("line_id", "status"), "a written manifest line cannot be used")
+    return vocabulary.join(counts.select("class_index", "pixels"), "class_index", "left").fillna({"pixels": 0})

@@ -69,7 +69,9 @@ class Register:
         while (last + 1) % (span * self.fold_every) == 0:
             span *= self.fold_every
         first = last + 1 - span
-        self._write_part(storage.join(self.folder, f"batch-{first}-{last}"), self._merged(self._live_parts(first)))
+        # In key order, so that a reader who filters on the first key skips most of a large part.
+        folded = self._merged(self._live_parts(first)).sortWithinPartitions(*self.keys)
+        self._write_part(storage.join(self.folder, f"batch-{first}-{last}"), folded)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored. It fits `foreachBatch`."""

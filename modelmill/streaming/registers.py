@@ -63,7 +63,9 @@ def pixel_metrics(tiles: DataFrame, folder: str) -> StreamJob:
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         touched = counts.upsert(changed, batch_id).select("run_id")
-        summaries = run_summaries(counts.read().join(touched, "run_id", "left_semi"), "pixels", also_sum=("tiles",))
+        # The range reaches the scans, which then pass over the counts of runs that ended long ago.
+        in_range = counts.read().where(F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first()))
+        summaries = run_summaries(in_range.join(touched, "run_id", "left_semi"), "pixels", also_sum=("tiles",))
         metrics.upsert(summaries.select("run_id", "tiles", "pixels", "accuracy", "mean_iou"), batch_id)
 
     return StreamJob(cells.writeStream.outputMode("update").foreachBatch(publish), folder, metrics.read)
