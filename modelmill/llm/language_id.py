@@ -187,13 +187,17 @@ def fit_language_identifier(
     require_positive(examples_per_language=examples_per_language)
     labelled = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("language"))
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
-    sizes = dict(sorted(collect_bounded(labelled.groupBy("language").count(), max_languages, "languages")))
-    languages, codes = list(sizes), codewords(len(sizes))
+    ticket = F.xxhash64("text")
+    tickets = labelled.groupBy("language").agg(F.count_distinct(ticket).alias("size"), F.min(ticket).alias("lowest"))
+    found = sorted(collect_bounded(tickets, max_languages, "languages"))
+    languages, codes = [row.language for row in found], codewords(len(found))
     if len(languages) < 2:
         return LanguageIdentifier(languages, codes, np.zeros((0, FEATURES), np.float32), np.zeros(codes.shape))
     numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("language")) - 1).alias("label"))
-    ticket = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[F.col("label")])
-    chosen = numbered.where(ticket < examples_per_language).withColumn("text", F.make_valid_utf8("text"))
+    size, lowest = (F.lit([row[name] for row in found])[F.col("label")] for name in ("size", "lowest"))
+    # The text with the lowest ticket is always taken, so that no language is left without an example.
+    is_chosen = (F.pmod(ticket, size) < examples_per_language) | (ticket == lowest)
+    chosen = numbered.where(is_chosen).withColumn("text", F.make_valid_utf8("text"))
     with Scratch(docs.sparkSession, "language-id") as scratch:
         examples = scratch.store(chosen.distinct())
         return LanguageIdentifier(languages, codes, *_fit_bits(examples, codes, scratch))

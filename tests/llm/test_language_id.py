@@ -85,6 +85,12 @@ def test_models_of_no_language_and_of_one(spark, rows, expected):
     assert _identified(fitted, docs) == [expected] and fitted.keep_identified(docs).count() == 1
 
 
+def test_a_language_that_consists_of_copies_of_one_text_is_still_learned(spark):
+    rows = [(number, _text("l0", 0), "l0") for number in range(3000)] + [(-1, _text("l1", 0), "l1")]
+    fitted = fit_language_identifier(documents(spark, rows, LABELLED), examples_per_language=30)
+    assert [row.language for row in _identified(fitted, documents(spark, rows[-2:], LABELLED))] == ["l0", "l1"]
+
+
 def test_too_many_languages_are_an_error(spark):
     with pytest.raises(DataError, match="more than 1 languages"):
         fit_language_identifier(documents(spark, [(1, "a", "l0"), (2, "b", "l1")], LABELLED), max_languages=1)
