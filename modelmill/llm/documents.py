@@ -54,7 +54,6 @@ def keep_listed_once(docs: DataFrame, listed: DataFrame, id_column: str, text_co
     """One row of `docs` for each listed id and version; the same one in every run, if they are repeated."""
     key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column]
-    # Spark keeps the first row of each key in every task before it shuffles, so repeats never pile up.
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(*[F.col(name).cast("string") for name in others]))
     once = (
         docs.withColumn(key, _own_key(id_column, text_column))

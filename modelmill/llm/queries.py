@@ -20,7 +20,6 @@ from modelmill.llm.sharding import Records, ShardedStore, plan_shards
 from modelmill.llm.substrings import remove_repeated_passages
 from modelmill.llm.url_filters import RULES, judge_pages
 from modelmill.operators.ordering import with_position
-from modelmill.session import local_frame
 
 # The crawl's policy: verdict, host and path prefix.
 URL_RULES = [
@@ -54,7 +53,8 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by its own rule or else by those of its aliases."""
-    return judge_pages(read_corpus_table(spark, data_dir, "pages"), local_frame(spark, URL_RULES, RULES))
+    rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES]).cast(f"array<struct<{RULES}>>")
+    return judge_pages(read_corpus_table(spark, data_dir, "pages"), spark.tvf.inline(rules))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def _even_out(owners: np.ndarray, weights: np.ndarray, shards: int, tolerance: f
 
 
 def plan_shards(rows: DataFrame, records: Records, shards: int, slots: int = SLOTS) -> SlotMap:
-    """The first map for these rows. One figure for each slot reaches the driver, whatever the data's size.
+    """The first map for these rows. One figure for each slot is collected, whatever the data's size.
 
     A group stays in one shard unless it is larger than a shard. Null ids and groups are values like
     any other, a null size weighs nothing, and repeated rows all count and share their shard. Without
