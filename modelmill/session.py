@@ -16,6 +16,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has hundreds of small queries, which would otherwise spend their time compiling and loading code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # These give way to the cluster's own settings.
 SQL_DEFAULTS = {
