@@ -43,6 +43,7 @@ class Scratch:
 
     def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
         """Like `store`, but later groupings and joins by the key need not shuffle these rows again."""
+        buckets = min(buckets, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         path, writer = self._writer(rows.repartition(buckets, key))
         name = f"scratch_{uuid.uuid4().hex}"
         with setting(self.spark, FREE_SHUFFLE_FILES, "true"):
