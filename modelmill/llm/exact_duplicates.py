@@ -85,8 +85,11 @@ class DigestIndex:
 
         A row without an id loses ties.
         """
-        rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), document_key().alias("keeper"))
-        return self._joined(digests.groupBy("digest").agg(F.min(rank)["keeper"].alias("keeper")), "anti")
+        rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), document_key().alias("keeper"), "digest")
+        # Were the join on the grouping key itself, Spark would move it ahead of the grouping, and all
+        # copies of a text would meet in one task.
+        best = digests.groupBy("digest").agg(F.min(rank).alias("best")).select("best.digest", "best.keeper")
+        return self._joined(best, "anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append a delivery's `new_entries`. What is in the index already keeps its place."""

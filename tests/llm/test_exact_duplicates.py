@@ -54,6 +54,7 @@ def test_the_anti_join_merges_with_the_buckets_without_shuffling_them(spark, tmp
     plan = plan_of(index.new_entries(digests))
     index_side = plan.partition("SortMergeJoin LeftAnti")[2].partition("\n\n")[0].rpartition(":  ")[2]
     assert "Bucketed: true" in plan and "Scan parquet" in index_side and "Exchange" not in index_side
+    assert plan.index("SortMergeJoin") < plan.index("Aggregate"), "copies must be merged before the join"
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
