@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.errors import SettingsError, require_positive
@@ -29,7 +29,7 @@ BENCHMARK_BLOCK_BYTES = 16 << 20
 HITS_AT_ONCE = 1 << 15
 MAX_FILTER_BITS = 26
 BLANK = 0
-OVERLAPS = "doc_id long, version long, item_id long, start long, end long, substitutions long"
+OVERLAPS = "array<struct<item_id: bigint, start: bigint, end: bigint, substitutions: bigint>>"
 # How the overlaps of one document with one item become one row.
 FOLDS = {"start": "min", "end": "max", "substitutions": "min"}
 
@@ -132,20 +132,37 @@ def _verified(
     return _merged(hits.filter(fits.any(axis=1)))
 
 
-def _scan(texts: DataFrame, benchmark_block: pa.Table, tolerance: Tolerance) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _SpacedTexts(benchmark_block["text"], tolerance.window)
+def _overlaps_with(block: pa.Table, text: Column, tolerance: Tolerance) -> Column:
+    """The list of a text's overlaps with the items of one block of the benchmark."""
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items, nowhere = _SpacedTexts(block["text"], tolerance.window), np.empty(0, np.int64)
         tables = [_SeedTable(items, offsets, tolerance.window) for offsets in tolerance.offsets]
-        for batch in ragged.small_batches(batches):
-            docs = _SpacedTexts(batch["text"], tolerance.window)
-            if found := [_verified(docs, items, *hits, tolerance) for table in tables for hits in table.hits(docs)]:
-                overlaps = _merged(pa.concat_tables(found))
-                columns = {name: batch[name].take(overlaps["row"]) for name in ("doc_id", "version")}
-                columns["item_id"] = benchmark_block["item_id"].take(overlaps["item"])
-                columns |= {name: overlaps[name] for name in ("start", "end", "substitutions")}
-                yield from pa.table(columns).to_batches()
+        for texts in (batch.slice(*part) for batch in batches for part in ragged.text_slices(batch)):
+            docs = _SpacedTexts(texts, tolerance.window)
+            portions = itertools.chain([(nowhere, nowhere)], *(table.hits(docs) for table in tables))
+            found = _merged(pa.concat_tables(_verified(docs, items, *hits, tolerance) for hits in portions))
+            ordered = found.append_column("item_id", block["item_id"].take(found["item"])).sort_by("row")
+            bounds = np.searchsorted(ordered["row"].to_numpy(), np.arange(len(texts) + 1))
+            fields = {name: ragged.whole(ordered[name]) for name in ("item_id", *FOLDS)}
+            yield ragged.to_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), bounds)
+
+    return F.arrow_udf(search, OVERLAPS)(F.make_valid_utf8(text))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items, in one or more blocks of about that size."""
+    require_positive(block_bytes=block_bytes)
+    text = F.make_valid_utf8(text_or_empty("text")).alias("text")
+    items = benchmark.select(F.col("item_id").cast("bigint"), text).distinct()
+    size = items.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
+    count = math.ceil((size or 1) / block_bytes)
+    for number in range(count):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
 
-    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, OVERLAPS)
+
+def _scans(texts: DataFrame, blocks: Iterator[pa.Table], tolerance: Tolerance) -> list[DataFrame]:
+    return [texts.select("doc_id", "version", F.inline(_overlaps_with(own, texts.text, tolerance))) for own in blocks]
 
 
 def benchmark_overlaps(
@@ -170,13 +187,7 @@ def benchmark_overlaps(
     default seven words, proves nothing and is never found; nor are null texts. Repeated rows count
     once on both sides, and null ids are passed on.
     """
-    require_positive(block_bytes=block_bytes)
-    texts = identified(docs, id_column, text_column)
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
-    count = math.ceil((size or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    scans = [_scan(texts, items.where(block == number).toArrow(), tolerance) for number in range(count)]
+    scans = _scans(identified(docs, id_column, text_column), _blocks(benchmark, block_bytes), tolerance)
     pairs = functools.reduce(DataFrame.unionByName, scans).groupBy("doc_id", "version", "item_id")
     return pairs.agg(*[F.call_function(fold, F.col(name)).alias(name) for name, fold in FOLDS.items()])
 
@@ -199,7 +210,14 @@ def drop_contaminated(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of `docs` that have no `benchmark_overlaps`."""
-    overlaps = benchmark_overlaps(docs, benchmark, tolerance, id_column=id_column, text_column=text_column)
-    return drop_listed(docs, overlaps, id_column, text_column)
+    """The rows of `docs` that have no `benchmark_overlaps`.
+
+    One block of the benchmark is applied as the rows pass by. Only further blocks need a join.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    is_clean = F.size(_overlaps_with(next(blocks), text_or_empty(text_column), tolerance)) == 0
+    if scans := _scans(identified(docs, id_column, text_column), blocks, tolerance):
+        docs = drop_listed(docs, functools.reduce(DataFrame.unionByName, scans), id_column, text_column)
+    return docs.where(is_clean)

@@ -9,6 +9,7 @@ from modelmill.errors import SettingsError
 from modelmill.llm.decontamination import Tolerance, benchmark_overlaps, contamination_report, drop_contaminated
 from modelmill.session import local_frame
 from tests.llm.corpus import documents, odd_rows, prose, replaced, unordered
+from tests.support import plan_of
 
 QUESTION = prose("question", 13)
 
@@ -36,9 +37,11 @@ def test_any_two_words_may_be_replaced_but_no_three(spark):
 def test_chance_overlaps_are_found_when_the_benchmark_takes_several_blocks(spark):
     rows = [(number, prose(number, 60, vocabulary=3)) for number in range(120)] + [(120, "w0 " * 70)]
     items = [(number, prose(-number - 1, 25, vocabulary=3)) for number in range(6)] + [(6, "w0 " * 60)]
-    found = benchmark_overlaps(documents(spark, rows), _benchmark(spark, items), block_bytes=300).drop("version")
-    expected = list(_brute_force(rows, items))
+    docs, benchmark, expected = documents(spark, rows), _benchmark(spark, items), list(_brute_force(rows, items))
+    found = benchmark_overlaps(docs, benchmark, block_bytes=300).drop("version")
     assert sorted(found.collect()) == expected and 10 < len(expected) < 200
+    kept = drop_contaminated(docs, benchmark, block_bytes=300).collect()
+    assert {row.doc_id for row in kept} == dict(rows).keys() - {doc_id for doc_id, *_ in expected}
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -54,7 +57,7 @@ def test_odd_rows_on_both_sides(spark):
     assert len(report) == len(leaks + others)
     assert {row.doc_id: row.n_items for row in report if row.contaminated} == {1: 1, 2: 1, 3: 2, None: 1, 2**62: 1}
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(row for row in others if row[0] != 2**62)
 
 
