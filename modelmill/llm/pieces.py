@@ -20,8 +20,8 @@ from modelmill.llm.gumbel_search import Sample, top_paths
 from modelmill.llm.lattice import Lattice, PieceMatcher, Vocabulary, parse_vocabulary
 from modelmill.llm.words import combine
 
-# A larger batch has fewer distinct words for its size, and so shares more of its lattice.
-LATTICE_BYTES = 2 << 20
+# A larger batch shares more of its lattice among its words, but needs some sixty times its size in memory.
+LATTICE_BYTES = 1 << 20
 SAMPLES = (
     "doc_id long, sample long, piece_ids array<int>, log_prob double, perturbed double, log_inclusion double, "
     "round_trip boolean"
