@@ -5,8 +5,13 @@ of a few megabytes, and each block first aggregates its own occurrences. It then
 keys, packed by key range, to be totalled. The totals come back in the order in which the keys were
 sent, so neither positions nor keys travel twice. A key that a third of all documents hold costs one
 entry for each block, like any other.
+
+In a large corpus, a row from every block to every key range would hold next to nothing. There the
+keys go through relays, each of which merges one wide range of some blocks and then asks like a block
+itself. That keeps the number of rows in proportion to the corpus, at the price of one more shuffle.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Mapping
 
@@ -20,11 +25,13 @@ from modelmill.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 16
+# The most rows that one block or relay sends.
+MAX_FAN_OUT = 8192
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
 # A key range gets one entry for this many bytes of a block, which makes both need similar memory.
 BYTES_PER_ENTRY = 4
-# No text has more than one word in two bytes, and ordinary text has about one in six.
+# That is ordinary text. None has more than one word in two bytes, which makes a key range three times as full.
 BYTES_PER_WORD = 6
 
 Totals = dict[str, np.ndarray]
@@ -57,55 +64,96 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(furthest))
 
 
-def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
-    cells = zip(rows[name].to_pylist(), rows["entries"].to_pylist())
-    return np.concatenate([np.empty(0, np.int8), *(np.frombuffer(cell, f"<i{len(cell) // n}") for cell, n in cells)])
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Cells of the values' width and their compressed bytes. The shuffle's own codec barely shrinks small numbers."""
+    codec, width = pa.Codec("zstd"), bytes([values.itemsize])
+    cells = (values[start:end] for start, end in itertools.pairwise(bounds.tolist()))
+    return pa.array([width + codec.compress(cell, asbytes=True) for cell in cells], pa.binary())
 
 
-def partials_schema(*names: str) -> str:
-    """The schema of `partials` with values of these names."""
-    return ", ".join(["block long, key_range long, entries long, keys binary", *(f"{name} binary" for name in names)])
+def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
+    codec, cells = pa.Codec("zstd"), zip(rows[name].to_pylist(), rows["entries"].to_pylist())
+    parts = [np.frombuffer(codec.decompress(cell[1:], cell[0] * entries), f"<i{cell[0]}") for cell, entries in cells]
+    return np.concatenate([np.empty(0, np.int8), *parts])
 
 
-def partials(block: pa.Scalar, keys: np.ndarray, key_ranges: int, values: Totals, coarse: bool = False) -> pa.Table:
-    """One block's values for its distinct, ascending keys, as one row for each key range.
+def received(answers: pa.Table, *names: str) -> Totals:
+    """The named totals that one block got back, in the order of its keys."""
+    in_order = answers.select(["key_range", "entries", *names]).sort_by("key_range")
+    return {name: _unpacked(in_order, name) for name in names}
 
-    With `coarse`, half of each key is sent, so a few keys in ten thousand share their totals with another.
-    """
-    key_range = (((keys >> 32) * np.uint64(key_ranges)) >> 32).view(np.int64)
-    firsts = np.flatnonzero(ragged.run_starts(key_range))
-    bounds = np.append(firsts, len(keys))
-    columns = {"block": pa.repeat(block, len(firsts)), "key_range": key_range[firsts], "entries": np.diff(bounds)}
-    columns["keys"] = ragged.to_bytes(keys.astype(np.uint32) if coarse else keys, bounds)
-    return pa.table(columns | {name: ragged.to_bytes(_narrowed(column), bounds) for name, column in values.items()})
 
+def _equal_keys(asked: pa.Table) -> ragged.Groups:
+    content, _ = ragged.from_bytes(asked["keys"])
+    return ragged.grouped(content.view(f"<u{len(content) // asked['entries'].to_numpy().sum()}"))
 
-def total_by_key(
-    rows: DataFrame, operations: Mapping[str, np.ufunc], summarise: Callable[[Totals], list[int]] = lambda _: []
-) -> DataFrame:
-    """Answer each row of `partials` with the totals of its keys over all blocks.
 
-    The further value `elected` is 1 in exactly one of the blocks that sent a key. One row of each key
-    range has a `summary`, which `summarise` makes of the totals of the range's distinct keys.
-    """
+def _replies(asked: pa.Table, keys: ragged.Groups, totals: Totals, summary: list[int] | None) -> pa.Table:
+    """The totals of the distinct keys, handed out to the rows that asked. An election goes to just one of them."""
+    numbers, bounds = keys.numbers(), ragged.bounds_of(asked["entries"].to_numpy())
+    answers = {name: _narrowed(total)[numbers] for name, total in totals.items()}
+    answers["elected"] = np.zeros(len(numbers), np.int8)
+    answers["elected"][keys.examples] = totals.get("elected", 1)
+    columns = {name: asked[name] for name in ("block", "key_range", "entries")}
+    columns["summary"] = pa.array([summary] + [None] * (len(asked) - 1), pa.list_(pa.int64()))
+    return pa.table(columns | {name: _packed(column, bounds) for name, column in answers.items()})
 
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = ragged.grouped(_unpacked(asked, "keys"))
-        totals = {name: keys.reduce(operation, _unpacked(asked, name)) for name, operation in operations.items()}
-        numbers, bounds = keys.numbers(), ragged.bounds_of(asked["entries"].to_numpy())
-        answers = {name: _narrowed(total)[numbers] for name, total in totals.items()}
-        answers["elected"] = np.zeros(len(numbers), np.int8)
-        answers["elected"][keys.examples] = 1
-        columns = {name: asked[name] for name in ("block", "key_range", "entries")}
-        columns["summary"] = pa.array([summarise(totals)] + [None] * (len(asked) - 1), pa.list_(pa.int64()))
-        return pa.table(columns | {name: ragged.to_bytes(column, bounds) for name, column in answers.items()})
 
-    packed = ", ".join(f"{name} binary" for name in [*operations, "elected"])
-    schema = f"block long, key_range long, entries long, summary array<long>, {packed}"
-    return rows.groupBy("key_range").applyInArrow(answer, schema)
+class Tally:
+    """Totals by key over all blocks: each block gives its `partials`, and reads the `answers` with `received`.
 
+    `operations` says how each named value is totalled. With `coarse`, half of each key is sent, so a
+    few keys in ten thousand share their totals with another. `summarise` makes figures of the totals
+    of some distinct keys; summed over the answers' `summary` column, they describe all keys.
+    """
 
-def received(answers: pa.Table, *names: str) -> Totals:
-    """The named totals that one block got back, in the order of its keys."""
-    in_order = answers.select(["key_range", "entries", *names]).sort_by("key_range")
-    return {name: _unpacked(in_order, name) for name in names}
+    def __init__(
+        self,
+        operations: Mapping[str, np.ufunc],
+        key_ranges: int,
+        coarse: bool = False,
+        summarise: Callable[[Totals], list[int]] = lambda _: [],
+    ):
+        self.operations, self._coarse, self._summarise = operations, coarse, summarise
+        self._hops = max(1, math.ceil(math.log(key_ranges, MAX_FAN_OUT)))
+        self._fan_out = math.ceil(key_ranges ** (1 / self._hops))
+        shared, values = "block long, key_range long, entries long", ", ".join(f"{name} binary" for name in operations)
+        self.partials_schema = f"{shared}, keys binary, {values}"
+        self._answers_schema = f"{shared}, summary array<long>, {values}, elected binary"
+
+    def partials(self, block: pa.Scalar, keys: np.ndarray, values: Totals, hop: int = 1) -> pa.Table:
+        """One block's values for its distinct, ascending keys, as one row for each key range."""
+        key_range = (((keys >> 32) * np.uint64(self._fan_out**hop)) >> 32).view(np.int64)
+        firsts = np.flatnonzero(ragged.run_starts(key_range))
+        bounds = np.append(firsts, len(keys))
+        columns = {"block": pa.repeat(block, len(firsts)), "key_range": key_range[firsts], "entries": np.diff(bounds)}
+        sent = keys.astype(np.uint32) if self._coarse and hop == self._hops else keys
+        columns["keys"] = ragged.to_bytes(sent, bounds)
+        return pa.table(columns | {name: _packed(_narrowed(values[name]), bounds) for name in self.operations})
+
+    def answers(self, partials: DataFrame, hop: int = 1) -> DataFrame:
+        """Answer each row with the totals of its keys, and with `elected`, which is 1 in one of a key's blocks."""
+
+        def answer(asked: pa.Table) -> pa.Table:
+            keys, totals = self._merged(asked)
+            return _replies(asked, keys, totals, self._summarise(totals))
+
+        def pass_on(key: tuple, asked: pa.Table) -> pa.Table:
+            keys, totals = self._merged(asked)
+            return self.partials(key[0], keys.keys, totals, hop + 1)
+
+        def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            summary = list(map(sum, zip(*answered["summary"].drop_null().to_pylist()))) or None
+            return _replies(asked, _equal_keys(asked), received(answered, *self.operations, "elected"), summary)
+
+        if hop == self._hops:
+            return partials.groupBy("key_range").applyInArrow(answer, self._answers_schema)
+        relays_per_range = self._fan_out ** (self._hops - hop)
+        relay = F.col("key_range") * relays_per_range + F.pmod(F.xxhash64("block"), F.lit(relays_per_range))
+        relays = partials.withColumn("relay", relay).repartition("relay").groupBy("relay")
+        answered = self.answers(relays.applyInArrow(pass_on, self.partials_schema), hop + 1)
+        return relays.cogroup(answered.groupBy("block")).applyInArrow(pass_back, self._answers_schema)
+
+    def _merged(self, asked: pa.Table) -> tuple[ragged.Groups, Totals]:
+        keys = _equal_keys(asked)
+        return keys, {name: keys.reduce(fold, _unpacked(asked, name)) for name, fold in self.operations.items()}

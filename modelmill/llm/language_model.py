@@ -89,30 +89,30 @@ class _Stream:
 
 def _count_grams(texts: DataFrame, longer: DataFrame | None, length: int, order: int, key_ranges: int) -> DataFrame:
     """Each block's share of the model at one order, given that of the order above."""
-    names = _statistics(length, order)
+    tally = blocks.Tally(dict.fromkeys(_statistics(length, order), np.add), key_ranges, summarise=_summarise)
 
     def partial_counts(key: tuple, block: pa.Table, answers: pa.Table | None) -> pa.Table:
         stream = _Stream(block)
         grams = stream.grams(length)
-        gram_at, tally = grams.numbers(), functools.partial(np.bincount, minlength=len(grams.keys))
-        values = dict.fromkeys(["count", "occurrences"], tally(gram_at[stream.is_learned]))
+        gram_at, per_gram = grams.numbers(), functools.partial(np.bincount, minlength=len(grams.keys))
+        values = dict.fromkeys(["count", "occurrences"], per_gram(gram_at[stream.is_learned]))
         if answers is not None:
             # Each distinct longer n-gram is counted once, by the block elected for it.
             totals = blocks.received(answers, "count", "elected")
             is_own = (totals["elected"] > 0) & (totals["count"] > 0)
             ends = stream.grams(length + 1).examples[is_own]
             contexts = gram_at[stream.previous[ends]]
-            values.update(count=tally(gram_at[ends]), followers=tally(contexts))
-            values.update(mass=tally(contexts, totals["count"][is_own]))
-        return blocks.partials(key[0], grams.keys, key_ranges, {name: values[name] for name in names})
+            values.update(count=per_gram(gram_at[ends]), followers=per_gram(contexts))
+            values.update(mass=per_gram(contexts, totals["count"][is_own]))
+        return tally.partials(key[0], grams.keys, values)
 
-    by_block, schema = texts.groupBy("block"), blocks.partials_schema(*names)
+    by_block, schema = texts.groupBy("block"), tally.partials_schema
     if longer is None:
         asked = by_block.applyInArrow(lambda key, block: partial_counts(key, block, None), schema)
     else:
         needed = longer.select("block", "key_range", "entries", "count", "elected")
         asked = by_block.cogroup(needed.groupBy("block")).applyInArrow(partial_counts, schema)
-    return blocks.total_by_key(asked, dict.fromkeys(names, np.add), _summarise)
+    return tally.answers(asked)
 
 
 def _automaton(

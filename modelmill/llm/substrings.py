@@ -115,14 +115,14 @@ class _Level:
         # Below `min_words` a level only filters, so a chance survivor does no harm and ids are not needed.
         decides = self.length >= self.min_words
         operations = {"holders": np.add} | ({"first_id": np.minimum} if decides else {})
+        tally = blocks.Tally(operations, key_ranges, coarse=not decides)
 
         def ask(key: tuple, block: pa.Table) -> pa.Table:
             windows = windows_of(block)
             equal, doc_ids = ragged.grouped(windows.fingerprints), windows.doc_ids
             first_id = equal.reduce(np.minimum, doc_ids)
             values = {"holders": 1 + (equal.reduce(np.maximum, doc_ids) > first_id), "first_id": first_id}
-            wanted = {name: values[name] for name in operations}
-            return blocks.partials(key[0], equal.keys, key_ranges, wanted, coarse=not decides)
+            return tally.partials(key[0], equal.keys, values)
 
         def extend(block: pa.Table, answers: pa.Table) -> pa.Table:
             windows, totals = windows_of(block), blocks.received(answers, *operations)
@@ -131,8 +131,8 @@ class _Level:
                 windows = self._with_findings(windows, totals["first_id"][numbers] < windows.doc_ids)
             return windows.doubled(totals["holders"][numbers] > 1, self.following().length - self.length).to_table()
 
-        asked = source.groupBy("block").applyInArrow(ask, blocks.partials_schema(*operations))
-        answered = blocks.total_by_key(asked, operations).drop("elected", "summary")
+        asked = source.groupBy("block").applyInArrow(ask, tally.partials_schema)
+        answered = tally.answers(asked).drop("elected", "summary")
         return source.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(extend, CANDIDATES)
 
 

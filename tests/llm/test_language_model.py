@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from modelmill.llm import blocks
 from modelmill.llm.language_model import score_texts
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows
@@ -58,8 +59,9 @@ def _expected(rows, order):
         }
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_every_score_is_that_of_the_whole_model(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 3), (3, 5), (4, blocks.MAX_FAN_OUT)])
+def test_every_score_is_that_of_the_whole_model_with_or_without_relays(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     rows = [(number, prose(number, 40, vocabulary=3 + number)) for number in range(50)]
     rows += [(50, prose(1, 40, vocabulary=4).upper()), (51, prose("lanes", 9000, vocabulary=9)), *odd_rows(20_000)]
     scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 != 0, order, block_bytes=16_000)
