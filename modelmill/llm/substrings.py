@@ -4,6 +4,10 @@ A window of words can be in two documents only if both of its halves are. So all
 at one short length only. At each further level, just the windows made of two survivors are compared,
 and the search ends when none is left. A longer window's fingerprint is made of those of its halves,
 so the later levels never read the texts.
+
+Beyond the length that decides what is removed, the levels measure how long the repeats are. For that
+it is enough to follow each repeat from its *anchor*, the window at which it begins in all its copies,
+in steps of whole windows. So each of those levels has about half the candidates of the one before.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,15 +24,17 @@ from modelmill import storage
 from modelmill.errors import SettingsError, require_positive
 from modelmill.llm import blocks, ragged
 from modelmill.llm.documents import document_key, identified
-from modelmill.llm.words import combine, pattern_fingerprints, split_words
+from modelmill.llm.words import GOLDEN_GAMMA, combine, pattern_fingerprints, split_words
 from modelmill.scratch import Scratch
 
 SPANS = "array<struct<start: int, end: int>>"
 CANDIDATES = (
     f"block long, doc_id long, version long, longest_repeat long, removed_spans {SPANS}, "
-    "windows long, starts binary, fingerprints binary"
+    "windows long, starts binary, fingerprints binary, is_anchor binary"
 )
 RESULT = f"doc_id long, n_words long, n_removed long, kept_text string, removed_spans {SPANS}, longest_repeat long"
+# Moving an occurrence on by one word multiplies its mark by this odd number.
+MARK_STEP = GOLDEN_GAMMA.astype(np.uint32)
 
 
 def _span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_count: int) -> pa.Array:
@@ -43,18 +49,38 @@ class _Windows(NamedTuple):
     rows: np.ndarray
     starts: np.ndarray
     fingerprints: np.ndarray
+    is_anchor: np.ndarray
 
     @property
     def doc_ids(self) -> np.ndarray:
         return self.findings["doc_id"].to_numpy()[self.rows]
 
-    def doubled(self, survives: np.ndarray, shift: int) -> "_Windows":
-        """The windows that consist of one survivor and another one `shift` words on."""
-        rows, starts, halves = self.rows[survives], self.starts[survives], self.fingerprints[survives]
-        places = (rows << 32) + starts
+    def only(self, wanted: np.ndarray) -> "_Windows":
+        return _Windows(self.findings, *(column[wanted] for column in self[1:]))
+
+    def doubled(self, shift: int) -> "_Windows":
+        """The windows that consist of one of these and another one `shift` words on."""
+        places = (self.rows << 32) + self.starts
         second = np.minimum(np.searchsorted(places, places + shift), len(places) - 1)
-        both = places[second] == places + shift
-        return _Windows(self.findings, rows[both], starts[both], combine(halves[both], halves[second[both]]))
+        joined = self._replace(fingerprints=combine(self.fingerprints, self.fingerprints[second]))
+        return joined.only(places[second] == places + shift)
+
+    def place_marks(self) -> np.ndarray:
+        """A 32-bit mark of each window's document and start. Their sum stands for all places that have a window."""
+        documents = combine(*(self.findings[name].to_numpy().view(np.uint64) for name in ("doc_id", "version")))
+        steps = np.full(self.starts.max(initial=0) + 1, MARK_STEP).cumprod(dtype=np.uint32)
+        return (documents.astype(np.uint32) | 1)[self.rows] * steps[self.starts]
+
+    def with_anchors(self, summed_marks: np.ndarray) -> "_Windows":
+        """A window is an anchor unless all its occurrences follow those of the window before it."""
+        is_anchor = np.ones(len(self.rows), bool)
+        is_anchor[1:] = summed_marks[1:] != summed_marks[:-1] * MARK_STEP
+        return self._replace(is_anchor=is_anchor)
+
+    def in_step_with_anchors(self, length: int) -> "_Windows":
+        """The windows that lie a whole number of lengths from an anchor of their document."""
+        lanes = (self.rows << 32) + self.starts % length
+        return self.only(np.isin(lanes, lanes[self.is_anchor]))
 
     def to_table(self) -> pa.Table:
         """One row for each document that still has candidates or has lost words."""
@@ -64,6 +90,7 @@ class _Windows(NamedTuple):
             self.findings.append_column("windows", pa.array(counts))
             .append_column("starts", ragged.to_bytes(self.starts, bounds))
             .append_column("fingerprints", ragged.to_bytes(self.fingerprints, bounds))
+            .append_column("is_anchor", ragged.to_bytes(self.is_anchor, bounds))
         )
         return table.filter((counts > 0) | (table["longest_repeat"].to_numpy() > 0))
 
@@ -78,14 +105,16 @@ def _all_windows(texts: pa.Table, length: int) -> _Windows:
         .append_column("removed_spans", _span_lists(nothing, nothing, nothing, len(texts)))
     )
     fingerprints = pattern_fingerprints(words.fingerprints(), range(length))[firsts]
-    return _Windows(findings, rows, (firsts - words.bounds[rows]).astype(np.int32), fingerprints)
+    starts = (firsts - words.bounds[rows]).astype(np.int32)
+    return _Windows(findings, rows, starts, fingerprints, np.zeros(len(rows), bool))
 
 
 def _stored_windows(candidates: pa.Table) -> _Windows:
     starts, bounds = ragged.from_bytes(candidates["starts"], np.int32)
     fingerprints, _ = ragged.from_bytes(candidates["fingerprints"], np.uint64)
-    findings = candidates.drop_columns(["windows", "starts", "fingerprints"])
-    return _Windows(findings, ragged.owners(bounds), starts, fingerprints)
+    is_anchor, _ = ragged.from_bytes(candidates["is_anchor"], bool)
+    findings = candidates.drop_columns(["windows", "starts", "fingerprints", "is_anchor"])
+    return _Windows(findings, ragged.owners(bounds), starts, fingerprints, is_anchor)
 
 
 @dataclass(frozen=True)
@@ -115,6 +144,7 @@ class _Level:
         # Below `min_words` a level only filters, so a chance survivor does no harm and ids are not needed.
         decides = self.length >= self.min_words
         operations = {"holders": np.add} | ({"first_id": np.minimum} if decides else {})
+        operations |= {"places": np.add} if self.length == self.min_words else {}
         tally = blocks.Tally(operations, key_ranges, coarse=not decides)
 
         def ask(key: tuple, block: pa.Table) -> pa.Table:
@@ -122,6 +152,8 @@ class _Level:
             equal, doc_ids = ragged.grouped(windows.fingerprints), windows.doc_ids
             first_id = equal.reduce(np.minimum, doc_ids)
             values = {"holders": 1 + (equal.reduce(np.maximum, doc_ids) > first_id), "first_id": first_id}
+            if "places" in operations:
+                values["places"] = equal.reduce(np.add, windows.place_marks()).astype(np.int32)
             return tally.partials(key[0], equal.keys, values)
 
         def extend(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -129,7 +161,11 @@ class _Level:
             numbers = ragged.grouped(windows.fingerprints).numbers()
             if decides:
                 windows = self._with_findings(windows, totals["first_id"][numbers] < windows.doc_ids)
-            return windows.doubled(totals["holders"][numbers] > 1, self.following().length - self.length).to_table()
+            if "places" in operations:
+                windows = windows.with_anchors(totals["places"][numbers].astype(np.uint32))
+            length = self.following().length
+            longer = windows.only(totals["holders"][numbers] > 1).doubled(length - self.length)
+            return (longer.in_step_with_anchors(length) if decides else longer).to_table()
 
         asked = source.groupBy("block").applyInArrow(ask, tally.partials_schema)
         answered = tally.answers(asked).drop("elected", "summary")

@@ -1,8 +1,11 @@
 """Removing repeated passages, against a search through every window."""
 
+import random
+
 import pytest
 
 from modelmill.errors import SettingsError
+from modelmill.llm import blocks
 from modelmill.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, replaced, unordered, words_of
 
@@ -56,8 +59,12 @@ def test_passages_stay_only_in_the_first_document_that_has_them(spark):
     assert [(row.kept_text, row.longest_repeat) for row in result if row.doc_id == 5] == [("Intro\tthe  end ", 26)]
 
 
-def test_doubling_from_single_words_over_many_blocks_finds_chance_repeats(spark):
-    rows = [(number, prose(number, 25, vocabulary=4)) for number in range(60)]
+def test_doubling_from_single_words_over_many_blocks_and_relays_finds_chance_and_nested_repeats(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 8)
+    source, chance = prose("source", 60, vocabulary=3).split(), random.Random(0)
+    texts = [prose(number, 25, vocabulary=4) for number in range(60)]
+    texts += [" ".join(source[chance.randrange(30) :][: chance.randrange(5, 40)]) for _ in range(40)]
+    rows = list(enumerate([*texts, "x y " * 9, "y x " * 15, "z " + "x y " * 11]))
     result = remove_repeated_passages(documents(spark, rows), 5, seed_words=1, block_bytes=300)
     assert unordered(_found(result.collect())) == unordered(_brute_force(rows, 5))
 
