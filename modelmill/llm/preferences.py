@@ -7,9 +7,10 @@ expressions, and the texts are shuffled once unless a single conversation is too
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelmill import storage
 from modelmill.errors import require_positive
 from modelmill.llm.documents import text_or_empty
 from modelmill.operators.ordering import with_position
@@ -69,10 +70,17 @@ def _turns(conversations: DataFrame, side: str, id_column: str) -> DataFrame:
     )
 
 
-def _aligned_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Both sides' turns as arrays, in parts that begin at the same `offset` on both sides."""
+def _placed(turns: DataFrame, has_huge_pair: bool) -> DataFrame:
+    """The distinct turns with their `position` on their side. A huge pair is numbered by many tasks."""
     order = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "role", F.xxhash64("text").alias("text"))
-    placed = with_position(turns.distinct(), ["pair_id", "side"], order, "position")
+    if has_huge_pair:
+        return with_position(storage.checkpoint(turns.distinct()), ["pair_id", "side"], order, "position")
+    position = F.row_number().over(Window.partitionBy("pair_id", "side").orderBy(order)).cast("bigint") - 1
+    return turns.repartition("pair_id").distinct().withColumn("position", position)
+
+
+def _aligned_parts(placed: DataFrame, turns_per_row: int) -> DataFrame:
+    """Both sides' turns as arrays, in parts that begin at the same `offset` on both sides."""
     turn = F.struct("position", "role", "text")
     sides = [F.sort_array(F.collect_list(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
     offset = F.col("position") - F.col("position") % turns_per_row
@@ -123,7 +131,7 @@ def format_preferences(
     require_positive(turns_per_row=turns_per_row)
     turns = _turns(chosen, "chosen", id_column).unionByName(_turns(rejected, "rejected", id_column))
     hot = hot_keys(turns, "pair_id")
-    parts = _aligned_parts(turns if hot else turns.repartition("pair_id"), turns_per_row)
+    parts = _aligned_parts(_placed(turns, bool(hot)), turns_per_row)
     forked = lookup(parts, _forks(parts, template.trained_role), "pair_id", ["offset"], "inner", hot=hot)
     prompt = template.render(F.filter("chosen", lambda turn: turn["position"] < F.col("prompt_turns")))
     completions = []
