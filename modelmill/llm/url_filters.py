@@ -87,7 +87,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         edges = scratch.store(edges if redirects is None else edges.union(redirects.select(*edges.columns)))
         every_url = parsed.select("url").union(edges.select(F.explode(F.array(*edges.columns))))
         places = scratch.store(every_url.select(_place("url")).distinct())
-        rulings = scratch.store(_longest_rules(places, scratch.store(_tidy_rules(rules))))
+        # Rulings grow with the pages, yet compress so well that Spark would take them for small enough to broadcast.
+        rulings = scratch.store(_longest_rules(places, scratch.store(_tidy_rules(rules)))).hint("merge")
 
         located = parsed.select("page_id", _place("url"), urls.address_of(F.col("url")).alias("address"))
         ruled = lookup(located, rulings, "place", ["page_id"])
