@@ -235,7 +235,8 @@ def remove_repeated_passages(
         raise SettingsError("seed_words must not exceed min_words")
     texts = identified(docs, id_column, text_column)
     repeats = _find_repeats(texts.where(F.col("doc_id").isNotNull()), _Level(seed_words, min_words), block_bytes)
-    marked = texts.select(document_key().alias("key"), "text").join(repeats, "key", "left")
+    # The spans grow with the corpus, and Spark underestimates their size a hundredfold, so they are never broadcast.
+    marked = texts.select(document_key().alias("key"), "text").join(repeats.hint("merge"), "key", "left")
     spans = F.coalesce("removed_spans", F.array().cast(SPANS)).alias("removed_spans")
     longest = F.zeroifnull("longest_repeat").alias("longest_repeat")
     return marked.select("key.doc_id", "text", spans, longest).mapInArrow(_cut_spans, RESULT)
