@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import storage
+from modelmill.functions.arrays import constant_array, index_of
 from modelmill.functions.numbers import random_share, total
 from modelmill.functions.pixels import CHANNELS, colour_at, mirror, pack_colour, pixel_starts
 from modelmill.functions.resizing import Size, segmentation_example
@@ -21,6 +22,8 @@ from modelmill.session import local_frame
 
 BACKGROUND = "background"
 SEGMENTATION_SIZE = (128, 128)
+# A vocabulary of up to so many names goes to the tasks with the plan; a larger one is joined.
+MAX_INLINE_CLASSES = 1000
 
 ImageJoin = Callable[[DataFrame, str, str], DataFrame]
 
@@ -56,47 +59,52 @@ def _image_joiner(listing: DataFrame, images: DataFrame, *uris: str) -> ImageJoi
     return with_image
 
 
-def _palettes(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per line, its `palette`: a map from packed colours to class numbers.
+def _with_class_numbers(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add `_numbers`, the class number of each of a line's `_names`; null for a name outside the vocabulary."""
+    classes = vocabulary.select("class_name", "class_index")
+    first = classes.orderBy("class_index").take(MAX_INLINE_CLASSES + 1)
+    if len(first) <= MAX_INLINE_CLASSES:
+        entries = constant_array([row.asDict() for row in first], "struct<class_name: string, class_index: int>")
+        return lines.withColumn("_numbers", F.transform("_names", lambda name: F.map_from_entries(entries)[name]))
+    names = lines.select("line_id", F.posexplode("_names").alias("position", "class_name"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "class_index")))["class_index"]
+    numbers = lookup(names, classes, "class_name", ["line_id"]).groupBy("line_id").agg(in_order.alias("_numbers"))
+    return lines.join(numbers, "line_id", "left")
+
+
+def _with_palette(parsed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace each line's `colours` by packed `_colours` and their class `_numbers`; a colour's first entry counts.
 
     A name listed twice keeps its first position and its last colour. Where names then share a
     colour, the last one has it.
     """
-    entries = items.select("line_id", F.posexplode("colours").alias("position", "entry")).select(
-        "line_id",
-        "position",
-        F.col("entry.name").alias("class_name"),
-        pack_colour(*[F.col("entry")[name] for name in CHANNELS]).alias("colour"),
-    )
-    numbered = lookup(entries, vocabulary.select("class_name", "class_index"), "class_name", ["line_id"])
-    names = (
-        numbered.repartition("line_id")
-        .groupBy("line_id", "class_name", "class_index")
-        .agg(F.min("position").alias("position"), F.max_by("colour", "position").alias("colour"))
-    )
-    colours = names.groupBy("line_id", "colour").agg(
-        F.max_by("class_index", "position").alias("class_index"),
-        F.bool_or(names.class_index.isNull()).alias("has_unknown_name"),
-    )
-    return colours.groupBy("line_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("colour", "class_index"))).alias("palette"),
-        F.bool_or("has_unknown_name").alias("has_unknown_name"),
-    )
+
+    def last_colour(name: Column) -> Column:
+        entry = F.get("_backwards", index_of(F.col("_backwards.name"), name))
+        return pack_colour(*[entry[channel] for channel in CHANNELS])
+
+    listed = {"_names": F.reverse(F.array_distinct("colours.name")), "_backwards": F.reverse("colours")}
+    numbered = _with_class_numbers(parsed.withColumns(listed), vocabulary)
+    return numbered.withColumn("_colours", F.transform("_names", last_colour)).drop("colours", *listed)
 
 
 def _recoloured(parsed: DataFrame, with_image: ImageJoin, vocabulary: DataFrame) -> DataFrame:
-    with_palette = parsed.drop("colours").join(_palettes(parsed, vocabulary), "line_id", "left")
     status = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.col("mask").isNull(), "missing_mask")
-        .when(F.col("has_unknown_name"), "unknown_label")
+        .when(F.exists("_numbers", F.isnull), "unknown_label")
         .otherwise(OK)
     )
-    pixels, palette = F.col("mask.pixels"), F.col("palette")
-    classes = F.transform(pixel_starts(pixels), lambda start: F.zeroifnull(palette[colour_at(pixels, start)]))
+    pixels = F.col("mask.pixels")
+
+    def class_at(start: Column) -> Column:
+        entry = F.array_position("_colours", colour_at(pixels, start)).cast("int") - 1
+        return F.zeroifnull(F.get("_numbers", entry))
+
+    classes = F.transform(pixel_starts(pixels), class_at)
     results = {"height": F.col("mask.height"), "width": F.col("mask.width"), "class_mask": classes}
     if_ok = [F.when(is_ok(), value).alias(name) for name, value in results.items()]
-    checked = with_image(with_palette, "mask_uri", "mask").withColumn("status", status)
+    checked = with_image(_with_palette(parsed, vocabulary), "mask_uri", "mask").withColumn("status", status)
     return checked.select(*LINE_ORIGIN, "ml_use", "uri", "status", *if_ok)
 
 
