@@ -71,7 +71,12 @@ def image_class_lines(lines: DataFrame, images: DataFrame, classes: Sequence[str
 
 def text_class_lines(lines: DataFrame, texts: DataFrame, classes: Sequence[str] = QUESTION_CLASSES) -> DataFrame:
     """Every text_class line with its `status`, and with `body`, `label_index` and `one_hot` if it is ok."""
-    joined = lookup(parsed_once(lines, TEXT_CLASS), texts.select("uri", "body"), "uri", ["line_id"], bulky=True)
+    return with_texts(parsed_once(lines, TEXT_CLASS), texts, classes)
+
+
+def with_texts(parsed: DataFrame, texts: DataFrame, classes: Sequence[str] = QUESTION_CLASSES) -> DataFrame:
+    """`text_class_lines` for lines that are parsed already."""
+    joined = lookup(parsed, texts.select("uri", "body"), "uri", ["line_id"], bulky=True)
     checked = _with_status(joined, classes, F.col("body").isNotNull(), "missing_text")
     return checked.withColumn("body", F.when(is_ok(), F.col("body")))
 

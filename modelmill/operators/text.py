@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelmill.functions.text import FIRST_TOKEN_ID, UNKNOWN_ID, token_ids, tokenise
-from modelmill.operators.examples import QUESTION_CLASSES
+from modelmill.functions.text import FIRST_TOKEN_ID, UNKNOWN_ID, token_ids, tokenise, vectorise
+from modelmill.operators.examples import QUESTION_CLASSES, is_ok, parsed_once, with_texts
 from modelmill.operators.splits import TRAINING
 from modelmill.session import local_frame
 from modelmill.sources.manifests import TEXT_CLASS, well_formed_items
@@ -30,7 +30,10 @@ def training_texts(lines: DataFrame, texts: DataFrame, classes: Sequence[str] =
 
     Counting the lines first means that a text listed a million times is joined and split once.
     """
-    listed = well_formed_items(lines.where(F.col("ml_use") == TRAINING), TEXT_CLASS)
+    return _counted_texts(well_formed_items(lines.where(F.col("ml_use") == TRAINING), TEXT_CLASS), texts, classes)
+
+
+def _counted_texts(listed: DataFrame, texts: DataFrame, classes: Sequence[str]) -> DataFrame:
     copies = listed.where(F.col("label").isin(*classes)).groupBy("uri", "label").agg(F.count("*").alias("copies"))
     return texts.dropna(subset="body").join(copies, "uri").select("label", "copies", "body")
 
@@ -53,6 +56,20 @@ def tokens_in_id_order(vocabulary: DataFrame) -> list[str]:
     return [token for _, token in sorted(vocabulary.select("token_id", "token").collect())]
 
 
+def vectorised_examples(
+    lines: DataFrame,
+    texts: DataFrame,
+    classes: Sequence[str] = QUESTION_CLASSES,
+    size: int = VOCABULARY_SIZE,
+    length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Every example with `length` `token_ids`, by a vocabulary of the training texts. Each line is parsed once."""
+    parsed = parsed_once(lines, TEXT_CLASS).where("well_formed")
+    training = _counted_texts(parsed.where(F.col("ml_use") == TRAINING), texts, classes)
+    ids = vectorise(F.col("body"), tokens_in_id_order(learn_vocabulary(training, size)), length).alias("token_ids")
+    return with_texts(parsed, texts, classes).where(is_ok()).select("line_id", "ml_use", "label_index", ids)
+
+
 def class_token_counts(training: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Per label and token: all its `occurrences`, and the `examples` that have it at least once."""
     encoded = training.select("label", "copies", token_ids(tokenise(F.col("body")), vocabulary).alias("ids"))

@@ -1,11 +1,9 @@
 """Queries that load, tokenise, vectorise and classify forum questions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelmill.functions.text import vectorise
 from modelmill.operators import text
-from modelmill.operators.examples import is_ok, text_class_lines
+from modelmill.operators.examples import is_ok
 from modelmill.operators.splits import TRAINING, VALIDATION
 from modelmill.plans import text as text_jobs
 from modelmill.plans.workspace import Run, Workspace
@@ -41,10 +39,7 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_vectorise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example as the 250 token ids that the classifier takes."""
-    lines, texts = _lines_and_texts(spark, data_dir)
-    vocabulary = text.tokens_in_id_order(text.learn_vocabulary(text.training_texts(lines, texts)))
-    token_ids = vectorise(F.col("body"), vocabulary, text.SEQUENCE_LENGTH).alias("token_ids")
-    return text_class_lines(lines, texts).where(is_ok()).select("line_id", "ml_use", "label_index", token_ids)
+    return text.vectorised_examples(*_lines_and_texts(spark, data_dir))
 
 
 def class_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
