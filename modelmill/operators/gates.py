@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill import storage
 from modelmill.functions.json_values import as_number, with_document
 from modelmill.operators.ordering import with_earlier_best
-from modelmill.operators.run_results import first_evaluation, with_compared_metric
+from modelmill.operators.run_results import first_evaluation
 from modelmill.session import local_frame
 
 # The only metrics that a threshold gate looks at, in ascending order.
 GATED_METRICS = ("auPrc", "auRoc")
 CONTEST = ("job_name", "metric_name", "greater_is_better")
+CONTENDER = ("started_at", *CONTEST, "metric", "model_uri")
 
 
 def with_threshold_decision(rows: DataFrame, thresholds_json: Column, evaluation_json: Column) -> DataFrame:
@@ -80,10 +80,8 @@ def with_challenger_decision(
     return judged.withColumns(added).drop("_holder")
 
 
-def review_decisions(runs: DataFrame) -> DataFrame:
-    """The challenger gate over a run log. Runs compete within equal job, metric name and direction."""
-    measured = with_compared_metric(runs)
-    contenders = storage.checkpoint(measured.select("run_id", "started_at", *CONTEST, "metric", "model_uri"))
+def review_decisions(contenders: DataFrame) -> DataFrame:
+    """The challenger gate over runs with the CONTENDER columns. They compete within equal job, metric and direction."""
     order = F.struct("started_at", "run_id")
     judged = with_challenger_decision(contenders, CONTEST, order, F.col("metric"), F.col("greater_is_better"))
     incumbent = F.col("incumbent.run_id").alias("incumbent_run_id")

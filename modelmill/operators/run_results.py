@@ -3,19 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelmill import storage
 from modelmill.errors import fail_on_any
 from modelmill.functions import naming
-from modelmill.functions.json_values import (
-    OBJECT,
-    as_integer,
-    as_number,
-    as_text,
-    shaped,
-    value_text,
-    with_document,
-    with_evaluated,
-)
+from modelmill.functions.json_values import OBJECT, as_integer, as_number, as_text, shaped, value_text, with_document
 
+DOCUMENTS = ("history", "test", "confusion", "report", "thresholds", "evaluation")
 TEST_RUN_OPTION = "--test-run"
 CURVE_KEY = "confidenceMetrics"
 # Column names, and the keys that stored documents use for them.
@@ -28,68 +21,99 @@ def first_evaluation() -> Column:
     return F.get("evaluations", 0)
 
 
-def _documents(runs: DataFrame, texts: dict[str, Column], schema: str = OBJECT) -> DataFrame:
-    """One row per run and stored text, with its kind as `document` and its parsed `content`."""
-    kinds = [F.struct(F.lit(kind).alias("document"), text.alias("text")) for kind, text in texts.items()]
-    stored = runs.select("run_id", F.inline(F.array(*kinds))).dropna(subset="text")
-    return with_document(stored, "content", F.col("text"), schema)
+def _text(kind: str) -> Column:
+    return first_evaluation() if kind == "evaluation" else F.col(f"{kind}_json")
 
 
-def _members(runs: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    return _documents(runs, texts).select("run_id", "document", "text", F.explode("content").alias("key", "value"))
+def _content(kind: str) -> Column:
+    return F.col(f"_{kind}")
 
 
-def unreadable_documents(runs: DataFrame) -> DataFrame:
-    """The stored documents that are not valid JSON objects, by run and kind, with their text."""
-    texts = {kind: F.col(f"{kind}_json") for kind in ("history", "test", "confusion", "report", "thresholds")}
-    documents = _documents(runs, {**texts, "evaluation": first_evaluation()})
-    return documents.where(F.col("content").isNull()).drop("content")
+def _parsed(runs: DataFrame, *kinds: str, schema: str = OBJECT) -> DataFrame:
+    """Parse these kinds of document, for `_content` to read."""
+    runs = runs.select("run_id", *[name for name in runs.columns if name != "run_id"])
+    for kind in kinds:
+        runs = with_document(runs, f"_{kind}", _text(kind), schema)
+    return runs
+
+
+def _members(kind: str) -> Column:
+    """The `key` and `value` of a document's members; none if it is absent or unreadable."""
+    return F.coalesce(F.map_entries(_content(kind)), F.array())
+
+
+def _unreadable() -> Column:
+    def if_unreadable(kind: str) -> Column:
+        named = F.struct(F.lit(kind).alias("document"), _text(kind).alias("text"))
+        return F.when(_text(kind).isNotNull() & _content(kind).isNull(), named)
+
+    return F.array_compact(F.array(*map(if_unreadable, DOCUMENTS)))
+
+
+def _final_values_of(kind: str) -> Column:
+    def final(member: Column) -> Column:
+        series = member["series"]
+        last = F.when(series.isNull(), member["value"]).otherwise(F.try_element_at(series, F.lit(-1)))
+        return F.struct(
+            F.lit(kind).alias("document"),
+            member["key"].alias("metric"),
+            F.array_size(series).alias("epochs"),
+            as_number(last).alias("final_value"),
+        )
+
+    def with_series(member: Column) -> Column:
+        return member.withField("series", shaped(member["value"], "array<variant>"))
+
+    return F.transform(F.transform(_members(kind), with_series), final)
+
+
+def _final_values() -> Column:
+    return F.concat(_final_values_of("history"), _final_values_of("test"))
 
 
 def final_values(runs: DataFrame) -> DataFrame:
     """The last value of every metric in the history and test documents; `epochs` is null for a scalar."""
-    members = _members(runs, {"history": F.col("history_json"), "test": F.col("test_json")})
-    series = F.col("series")
-    last = F.when(series.isNull(), F.col("value")).otherwise(F.try_element_at(series, F.lit(-1)))
-    return members.withColumn("series", shaped(F.col("value"), "array<variant>")).select(
-        "run_id",
-        "document",
-        F.col("key").alias("metric"),
-        F.array_size(series).alias("epochs"),
-        as_number(last).alias("final_value"),
-    )
+    return _parsed(runs, "history", "test").select("run_id", F.inline(_final_values()))
+
+
+def _report_rows() -> Column:
+    def as_row(entry: Column) -> Column:
+        numbers = [as_number(entry["value"][key]).alias(name) for name, key in REPORT_KEYS.items()]
+        return F.struct(entry["key"].alias("entry"), *numbers)
+
+    members = F.map_entries(F.transform_values(_content("report"), lambda _, value: shaped(value, OBJECT)))
+    return F.transform(F.filter(members, lambda member: member["value"].isNotNull()), as_row)
 
 
 def report_rows(runs: DataFrame) -> DataFrame:
     """The class and average entries of the stored reports; the scalar accuracy is no entry."""
-    members = _members(runs, {"report": F.col("report_json")})
-    entries = with_evaluated(members, "scores", shaped(F.col("value"), OBJECT)).dropna(subset="scores")
-    numbers = [as_number(F.col("scores")[key]).alias(name) for name, key in REPORT_KEYS.items()]
-    return entries.select("run_id", F.col("key").alias("entry"), *numbers)
+    return _parsed(runs, "report").select("run_id", F.inline(_report_rows()))
 
 
-def confusion_cells(runs: DataFrame) -> DataFrame:
-    """The named cells of the stored matrices of both layouts. A ragged or mistyped matrix gives none."""
-    schema = """struct<
-        labels: array<variant>, matrix: array<array<variant>>,
-        confusionMatrix: struct<annotationSpecs: array<struct<displayName: variant>>, rows: array<array<variant>>>>"""
-    documents = _documents(runs, {"custom": F.col("confusion_json"), "auto": first_evaluation()}, schema)
-
-    def by_layout(custom: str, auto: str) -> Column:
-        nested = F.col(f"content.confusionMatrix.{auto}")
-        return F.when(F.col("document") == "custom", F.col(f"content.{custom}")).otherwise(nested)
-
-    typed = F.struct(
-        F.transform(by_layout("labels", "annotationSpecs.displayName"), as_text).alias("names"),
-        F.transform(by_layout("matrix", "rows"), lambda row: F.transform(row, as_integer)).alias("rows"),
+def _matrices() -> Column:
+    """The `layout`, class `names` and `rows` of a run's matrices, unless they are ragged or mistyped."""
+
+    def typed(layout: str, names: Column, rows: Column) -> Column:
+        counts = F.transform(rows, lambda row: F.transform(row, as_integer))
+        return F.struct(F.lit(layout).alias("layout"), F.transform(names, as_text).alias("names"), counts.alias("rows"))
+
+    def is_square(matrix: Column) -> Column:
+        def is_full(values: Column) -> Column:
+            return (F.size(values) == F.size(matrix["names"])) & F.forall(values, F.isnotnull)
+
+        return is_full(matrix["names"]) & is_full(matrix["rows"]) & F.forall(matrix["rows"], is_full)
+
+    custom, auto, grid = _content("confusion"), _content("evaluation")["confusionMatrix"], "array<array<variant>>"
+    specs = F.try_variant_get(auto, "$.annotationSpecs", "array<struct<displayName: variant>>")
+    both = F.array(
+        typed("custom", shaped(custom["labels"], "array<variant>"), shaped(custom["matrix"], grid)),
+        typed("auto", specs["displayName"], F.try_variant_get(auto, "$.rows", grid)),
     )
-    matrices = with_evaluated(documents, "typed", typed).select("run_id", F.col("document").alias("layout"), "typed.*")
+    return F.filter(both, is_square)
 
-    def is_full(values: Column) -> Column:
-        return (F.size(values) == F.size("names")) & F.forall(values, F.isnotnull)
 
-    square = matrices.where(is_full(F.col("names")) & is_full(F.col("rows")) & F.forall("rows", is_full))
-    rows = square.select("run_id", "layout", "names", F.posexplode("rows").alias("true_index", "counts"))
+def _cells(matrices: DataFrame) -> DataFrame:
+    rows = matrices.select("run_id", "layout", "names", F.posexplode("rows").alias("true_index", "counts"))
     return rows.select("*", F.posexplode("counts").alias("predicted_index", "examples")).select(
         "run_id",
         "layout",
@@ -101,13 +125,18 @@ def confusion_cells(runs: DataFrame) -> DataFrame:
     )
 
 
+def confusion_cells(runs: DataFrame) -> DataFrame:
+    """The named cells of the stored matrices of both layouts. A ragged or mistyped matrix gives none."""
+    return _cells(_parsed(runs, "confusion", "evaluation").select("run_id", F.inline(_matrices())))
+
+
 def curve_points(runs: DataFrame) -> DataFrame:
     """The ROC points of the stored evaluations, in their order. Writers leave zeros out, so absent is 0."""
     point_type = ", ".join(f"{key}: variant" for key in CURVE_KEYS.values())
-    schema, curve = f"struct<{CURVE_KEY}: array<struct<{point_type}>>>", F.col("content")[CURVE_KEY]
+    schema, curve = f"struct<{CURVE_KEY}: array<struct<{point_type}>>>", _content("evaluation")[CURVE_KEY]
     numbers = [F.zeroifnull(as_number(F.col("point")[key])).alias(name) for name, key in CURVE_KEYS.items()]
     return (
-        _documents(runs, {"evaluation": first_evaluation()}, schema)
+        _parsed(runs, "evaluation", schema=schema)
         .where(F.forall(curve, F.isnotnull))
         .select("run_id", F.posexplode(curve).alias("point_no", "point"))
         .select("run_id", "point_no", *numbers)
@@ -116,8 +145,9 @@ def curve_points(runs: DataFrame) -> DataFrame:
 
 def evaluation_metrics(runs: DataFrame) -> DataFrame:
     """Every member of the stored evaluations except the curve, as JSON text and, if it is one, as a number."""
-    members = _members(runs, {"evaluation": first_evaluation()}).where(F.col("key") != CURVE_KEY)
-    return members.select(
+    text, member = first_evaluation().alias("text"), F.explode(_content("evaluation"))
+    members = _parsed(runs, "evaluation").select("run_id", text, member)
+    return members.where(F.col("key") != CURVE_KEY).select(
         "run_id",
         F.col("key").alias("metric"),
         value_text(F.col("value"), F.col("text")).alias("value_json"),
@@ -125,6 +155,13 @@ def evaluation_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
+def _comparison(results: Column) -> dict[str, Column]:
+    return {
+        "metric": as_number(results[F.col("metric_name")]),
+        "greater_is_better": F.coalesce("greater_is_better", F.lit(True)),
+    }
+
+
 def with_compared_metric(runs: DataFrame) -> DataFrame:
     """Add the `metric` that a run is judged by, and read a null `greater_is_better` as true.
 
@@ -132,11 +169,26 @@ def with_compared_metric(runs: DataFrame) -> DataFrame:
     its first evaluation. It is null where there is no such number.
     """
     parsed = with_document(runs, "_results", F.coalesce("test_json", first_evaluation()))
-    added = {
-        "metric": as_number(F.col("_results")[F.col("metric_name")]),
-        "greater_is_better": F.coalesce("greater_is_better", F.lit(True)),
+    return parsed.withColumns(_comparison(F.col("_results"))).drop("_results")
+
+
+def read_results(runs: DataFrame, *columns: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Everything that the runs' documents say, from one scan that parses each of them once.
+
+    Returns `run_id` and the given columns of `with_compared_metric`, and by name the tables `confusion_cells`,
+    `report_rows`, `final_values` and `unreadable_documents`, which lists the texts that are no JSON objects.
+    """
+    results = F.when(_text("test").isNull(), _content("evaluation")).otherwise(_content("test"))
+    lists = {
+        "confusion_cells": _matrices(),
+        "report_rows": _report_rows(),
+        "final_values": _final_values(),
+        "unreadable_documents": _unreadable(),
     }
-    return parsed.withColumns(added).drop("_results")
+    extracted = _parsed(runs, *DOCUMENTS).withColumns(_comparison(results) | lists)
+    kept = storage.checkpoint(extracted.select("run_id", *columns, *lists))
+    tables = {name: kept.select("run_id", F.inline(name)) for name in lists}
+    return kept.drop(*lists), tables | {"confusion_cells": _cells(tables["confusion_cells"])}
 
 
 def run_names(runs: DataFrame) -> DataFrame:

@@ -12,15 +12,8 @@ def review_runs(run: Run, runs: DataFrame) -> dict[str, DataFrame]:
 
     Returns the written tables by name.
     """
-    tables = run.write_all(
-        {
-            "decisions": gates.review_decisions(runs),
-            "confusion_cells": run_results.confusion_cells(runs),
-            "report_rows": run_results.report_rows(runs),
-            "final_values": run_results.final_values(runs),
-            "unreadable_documents": run_results.unreadable_documents(runs),
-        }
-    )
+    contenders, results = run_results.read_results(runs, *gates.CONTENDER)
+    tables = run.write_all({"decisions": gates.review_decisions(contenders), **results})
     accepted = tables["decisions"].where("accepted").select("run_id", "model_uri")
     return {**tables, "export_list": run.write("export_list", accepted)}
 
