@@ -7,9 +7,12 @@ import pytest
 from modelmill.operators import ranking
 from modelmill.operators.examples import parsed_once
 from modelmill.operators.masks import class_vocabulary, flipped_pairs, segmentation_lines
-from modelmill.queries import images, manifests, masks, patches, runs, scores, sessions, text
+from modelmill.operators.text import vectorised_examples
+from modelmill.plans.review import review_runs
+from modelmill.queries import images, manifests, masks, masks_sql, patches, runs, runs_sql, scores, sessions, text
 from modelmill.sources.manifests import IMAGE_MASK
-from tests.support import plan_of
+from modelmill.sources.tables import read_table
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def _by_name(*queries):
@@ -59,17 +62,52 @@ def test_json_is_parsed_once_per_row(spark, small_dir):
     assert "too large" not in every_row and "octet_length" in after_a_failure
 
 
-@pytest.mark.usefixtures("every_group_is_hot")
-def test_a_sliced_ranking_reads_its_input_once(spark):
-    rows_read = spark.sparkContext.accumulator(0)
+def _counting_reads(rows):
+    """The same rows, and a counter of how many of them are read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             rows_read.add(batch.num_rows)
             yield batch
 
-    cases = spark.range(500).selectExpr("id / 500 AS score", "id % 2 AS positives", "1 - id % 2 AS negatives")
-    assert ranking.roc_curve(cases.mapInArrow(counted, cases.schema), []).toArrow().num_rows == rows_read.value == 500
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_a_sliced_ranking_reads_its_input_once(spark):
+    columns = ("id / 500 AS score", "id % 2 AS positives", "1 - id % 2 AS negatives")
+    cases, rows_read = _counting_reads(spark.range(500).selectExpr(*columns))
+    assert ranking.roc_curve(cases, []).toArrow().num_rows == rows_read.value == 500
+
+
+def test_vectorising_reads_the_manifests_once(spark, small_dir):
+    stored = read_table(spark, small_dir, "manifest_lines")
+    lines, rows_read = _counting_reads(stored)
+    assert vectorised_examples(lines, read_table(spark, small_dir, "text_objects")).toArrow().num_rows
+    assert rows_read.value == stored.count()
+
+
+def test_the_review_reads_the_runs_once(spark, small_dir, workspace):
+    stored = read_table(spark, small_dir, "training_runs")
+    logged, rows_read = _counting_reads(stored)
+    tables = review_runs(workspace.new_run("review"), logged)
+    assert rows_read.value == stored.count()
+    assert_same_rows(tables["confusion_cells"], run_sql(small_dir, runs_sql.STORED_CONFUSION_CELLS))
+    assert_same_rows(tables["report_rows"], run_sql(small_dir, runs_sql.REPORT_ROWS))
+    assert_same_rows(tables["final_values"], run_sql(small_dir, runs_sql.FINAL_VALUES))
+
+
+def test_palettes_are_resolved_without_a_shuffle(spark, small_dir):
+    assert "hashpartitioning(line_id" not in plan_of(masks.mask_recolour(spark, small_dir))
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_a_large_vocabulary_is_joined_and_gives_the_same_masks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("modelmill.operators.masks.MAX_INLINE_CLASSES", 1)
+    recoloured = masks.mask_recolour(spark, awkward_dir)
+    assert "hashpartitioning(line_id" in plan_of(recoloured)
+    assert_same_rows(recoloured, run_sql(awkward_dir, masks_sql.CLASS_MASKS))
 
 
 def test_the_loss_is_computed_only_where_it_is_asked_for(spark, small_dir):
