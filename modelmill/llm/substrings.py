@@ -227,7 +227,8 @@ def remove_repeated_passages(
     repeats an earlier one, or 0. It tells a shared notice from a copied article.
 
     A null text counts as empty. Rows with the same id take nothing from each other, and neither does a
-    text from itself. A row without an id is neither earlier nor later than any other, and stays whole.
+    text from itself; repeated rows get the same answer. A row without an id is neither earlier nor
+    later than any other, and stays whole.
     """
     seed_words = (min_words + 1) // 2 if seed_words is None else seed_words
     require_positive(min_words=min_words, seed_words=seed_words, block_bytes=block_bytes)
@@ -236,7 +237,8 @@ def remove_repeated_passages(
     texts = identified(docs, id_column, text_column)
     repeats = _find_repeats(texts.where(F.col("doc_id").isNotNull()), _Level(seed_words, min_words), block_bytes)
     # The spans grow with the corpus, and Spark underestimates their size a hundredfold, so they are never broadcast.
-    marked = texts.select(document_key().alias("key"), "text").join(repeats.hint("merge"), "key", "left")
+    once = repeats.dropDuplicates(["key"]).hint("merge")
+    marked = texts.select(document_key().alias("key"), "text").join(once, "key", "left")
     spans = F.coalesce("removed_spans", F.array().cast(SPANS)).alias("removed_spans")
     longest = F.zeroifnull("longest_repeat").alias("longest_repeat")
     return marked.select("key.doc_id", "text", spans, longest).mapInArrow(_cut_spans, RESULT)

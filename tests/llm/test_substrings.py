@@ -69,6 +69,14 @@ def test_doubling_from_single_words_over_many_blocks_and_relays_finds_chance_and
     assert unordered(_found(result.collect())) == unordered(_brute_force(rows, 5))
 
 
+@pytest.mark.parametrize("copies", [3, 300])
+def test_a_repeated_row_that_loses_words_comes_back_as_often_as_it_went_in(spark, copies):
+    passage = prose("passage", 14)
+    rows = [(1, passage), *[(2, f"{passage} and more")] * copies, (2, passage), (3, "clean")]
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=2000)
+    assert unordered(_found(result.collect())) == unordered(_brute_force(rows, 13))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
