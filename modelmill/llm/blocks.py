@@ -33,6 +33,8 @@ ROW_BYTES = 32
 BYTES_PER_ENTRY = 4
 # That is ordinary text. None has more than one word in two bytes, which makes a key range three times as full.
 BYTES_PER_WORD = 6
+# How many copies of a repeated row one task makes at a time.
+COPIES_AT_ONCE = 4096
 
 Totals = dict[str, np.ndarray]
 
@@ -42,7 +44,11 @@ class Layout:
 
     def __init__(self, texts: DataFrame, block_bytes: int):
         spark = texts.sparkSession
-        size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
+        weight = F.octet_length("text").cast("bigint") + ROW_BYTES
+        equal = texts.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+        figures = F.sum("all"), F.max(F.col("all") - F.col("one"))
+        size, most_repeated = equal.agg(*map(F.zeroifnull, figures)).first()
+        self._has_crowd = most_repeated > block_bytes
         self.expected_words = size // BYTES_PER_WORD
         self._cores = spark.sparkContext.defaultParallelism
         self._range_entries = max(1, block_bytes // BYTES_PER_ENTRY)
@@ -50,8 +56,18 @@ class Layout:
         self.tasks = max(shuffle_partitions(spark), self.blocks // BLOCKS_PER_TASK)
 
     def with_block(self, texts: DataFrame) -> DataFrame:
-        """Add the number of each document's `block`."""
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)))
+        """Add the number of each row's `block`. Equal rows are dealt out too, if they would overfill one."""
+        rows, copy = (self._numbered_copies(texts), ["copy"]) if self._has_crowd else (texts, [])
+        block = F.pmod(F.xxhash64("doc_id", "text", *copy), F.lit(self.blocks))
+        return rows.select(*texts.columns, block.alias("block"))
+
+    def _numbered_copies(self, texts: DataFrame) -> DataFrame:
+        """The same rows, equal ones told apart by `copy`. They are counted and made anew, so that retries agree."""
+        last = F.col("copies") - 1
+        counted = texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"))
+        runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))))
+        copies = F.sequence("first", F.least(F.col("first") + COPIES_AT_ONCE - 1, last))
+        return runs.repartition(self.tasks, "doc_id", "text", "first").withColumn("copy", F.explode(copies))
 
     def key_ranges(self, entries: int) -> int:
         """The number of key ranges for about so many entries."""

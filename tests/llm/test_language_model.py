@@ -68,6 +68,12 @@ def test_every_score_is_that_of_the_whole_model_with_or_without_relays(spark, mo
     assert_same_rows(scores, list(_expected(rows, order)), 1e-9)
 
 
+def test_a_crowd_of_equal_rows_is_learned_and_scored_as_often_as_it_comes(spark):
+    rows = [(1, "a b a c")] * 200 + [(None, "a c b")] * 100 + [(2, "c a b"), (3, "b b")]
+    scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 != 0, 2, block_bytes=1000)
+    assert_same_rows(scores, list(_expected(rows, 2)), 1e-9)
+
+
 @pytest.mark.parametrize("context", [(BEGIN, BEGIN), ("w0", "w1"), ("unseen", "w1"), ("w1", "unseen")])
 def test_the_recursion_is_a_distribution_over_known_words_and_one_unknown(context):
     model = KneserNey([prose(number, 30, vocabulary=8) for number in range(10)], 3)
