@@ -1,86 +1,41 @@
 """Find benchmark passages in training documents, even where some of their words were replaced.
 
-A spaced seed is the hash of the words under the ones of a mask, such as 1110100111. The masks are
-chosen so that, wherever the replaced words of a window lie, one of them fits around those. Seeds of
-the documents are joined with those of the benchmark as the documents are scanned, and the words
-around each hit are then compared one by one. The search shuffles no text.
+The `spaced_seeds` of the documents are joined with those of the benchmark, and the words around each
+hit are then compared one by one. A benchmark that is measured to be small goes to every task, and the
+join happens as the documents are scanned. A larger one stays distributed, see `seed_join`. Both give
+the same results, and neither shuffles a text.
 """
 
-import functools
 import itertools
-import math
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.errors import SettingsError, require_positive
+from modelmill import storage
 from modelmill.llm import ragged
 from modelmill.llm.blocks import ROW_BYTES
 from modelmill.llm.documents import document_key, drop_listed, identified, text_or_empty
-from modelmill.llm.words import WHITE_SPACE, combine, pattern_fingerprints, split_words
+from modelmill.llm.seed_join import joined_overlaps
+from modelmill.llm.spaced_seeds import HITS_AT_ONCE, SpacedTexts, Tolerance, verified
+from modelmill.llm.words import combine, pattern_fingerprints
+from modelmill.scratch import Scratch
 
-BENCHMARK_BLOCK_BYTES = 16 << 20
-HITS_AT_ONCE = 1 << 15
+BROADCAST_BYTES = 16 << 20
 MAX_FILTER_BITS = 26
-BLANK = 0
 OVERLAPS = "array<struct<item_id: bigint, start: bigint, end: bigint, substitutions: bigint>>"
 # How the overlaps of one document with one item become one row.
 FOLDS = {"start": "min", "end": "max", "substitutions": "min"}
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """An overlap is a run of `window` words of an item, found in a document with at most `substitutions` replaced.
-
-    The masks must catch every such overlap, which is checked here.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.substitutions < self.window:
-            raise SettingsError("substitutions must be from 0 to below the window")
-        if any(set(mask) - set("01") or not mask.startswith("1") or not mask.endswith("1") for mask in self.masks):
-            raise SettingsError("a mask consists of 0 and 1, and begins and ends with 1")
-        placed = [{shift + at for at in ones} for ones in self.offsets for shift in range(self.window - ones[-1])]
-        for replaced in itertools.combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(replaced) for seed in placed):
-                raise SettingsError(f"the masks would miss a window whose words {replaced} were replaced")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the positions that it looks at."""
-        return [[at for at, digit in enumerate(mask) if digit == "1"] for mask in self.masks]
-
-
-class _SpacedTexts:
-    """The word fingerprints of several texts in one array, with a window of blanks around each text."""
-
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, window: int):
-        words = split_words(pc.utf8_lower(texts), WHITE_SPACE + string.punctuation)
-        self.counts = words.counts
-        self.firsts = ragged.bounds_of(self.counts + window) + window
-        self.words = np.full(self.firsts[-1], BLANK, np.uint64)
-        self.words[ragged.ranges(self.firsts[:-1], self.counts)] = words.fingerprints()
-
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.firsts, positions, "right") - 1
-
-
 class _SeedTable:
     """The seeds of the benchmark items under one mask, behind a filter that turns most other seeds away."""
 
-    def __init__(self, items: _SpacedTexts, offsets: list[int], window: int):
+    def __init__(self, items: SpacedTexts, offsets: list[int], window: int):
         self.offsets = offsets
-        positions = ragged.ranges(items.firsts[:-1], np.maximum(items.counts - offsets[-1], 0))
+        positions = items.seed_starts(offsets)
         # Places of one item with the same surroundings give the same answer, so a repetitive item costs little.
         surroundings = pattern_fingerprints(items.words, range(2 * window))[positions - window]
         positions = positions[ragged.grouped(combine(items.text_at(positions).view(np.uint64), surroundings)).examples]
@@ -94,7 +49,7 @@ class _SeedTable:
     def _filter_slots(self, seeds: np.ndarray) -> np.ndarray:
         return (seeds >> (64 - self.filter_bits)).view(np.int64)
 
-    def hits(self, docs: _SpacedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def hits(self, docs: SpacedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a document position and an item position with equal seeds, in portions."""
         seeds = pattern_fingerprints(docs.words, self.offsets)
         passed = np.flatnonzero(self.filter[self._filter_slots(seeds)])
@@ -113,36 +68,25 @@ def _merged(overlaps: pa.Table) -> pa.Table:
 
 
 def _verified(
-    docs: _SpacedTexts, items: _SpacedTexts, in_doc: np.ndarray, in_item: np.ndarray, tolerance: Tolerance
+    docs: SpacedTexts, items: SpacedTexts, in_doc: np.ndarray, in_item: np.ndarray, tolerance: Tolerance
 ) -> pa.Table:
-    """Compare the words around each hit, and keep the hits that lie inside an overlap."""
-    window, item = tolerance.window, items.text_at(in_item)
-    around = np.arange(1 - window, window)
-    ours, theirs = docs.words[in_doc[:, None] + around], items.words[in_item[:, None] + around]
-    # A blank costs more than any tolerance, so that no window runs over the end of a text.
-    costs = np.where((ours == BLANK) | (theirs == BLANK), window, ours != theirs)
-    spent = np.pad(costs.cumsum(axis=1), [(0, 0), (1, 0)])
-    length = np.minimum(items.counts[item], window)
-    replaced = np.take_along_axis(spent, np.arange(window) + length[:, None], axis=1) - spent[:, :window]
-    fits = replaced <= np.where(length == window, tolerance.substitutions, 0)[:, None]
-    row = docs.text_at(in_doc)
-    word = in_doc - docs.firsts[row]
-    start, end = word + around[fits.argmax(axis=1)], word - fits[:, ::-1].argmax(axis=1) + length
-    hits = pa.table({"row": row, "item": item, "start": start, "end": end, "substitutions": replaced.min(axis=1)})
-    return _merged(hits.filter(fits.any(axis=1)))
-
-
-def _overlaps_with(block: pa.Table, text: Column, tolerance: Tolerance) -> Column:
-    """The list of a text's overlaps with the items of one block of the benchmark."""
+    """The overlaps around these hits."""
+    texts = {"row": docs.text_at(in_doc), "item": items.text_at(in_item)}
+    hits = pa.table(texts | {"word": docs.word_at(in_doc), "needed": items.needed_at(in_item)})
+    return _merged(verified(hits, docs.around(in_doc), items.around(in_item), tolerance))
+
+
+def _overlaps_with(benchmark: pa.Table, text: Column, tolerance: Tolerance) -> Column:
+    """The list of a text's overlaps with the items of a benchmark that travels with the tasks."""
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items, nowhere = _SpacedTexts(block["text"], tolerance.window), np.empty(0, np.int64)
+        items, nowhere = SpacedTexts(benchmark["text"], tolerance.window), np.empty(0, np.int64)
         tables = [_SeedTable(items, offsets, tolerance.window) for offsets in tolerance.offsets]
         for texts in (batch.slice(*part) for batch in batches for part in ragged.text_slices(batch)):
-            docs = _SpacedTexts(texts, tolerance.window)
+            docs = SpacedTexts(texts, tolerance.window)
             portions = itertools.chain([(nowhere, nowhere)], *(table.hits(docs) for table in tables))
             found = _merged(pa.concat_tables(_verified(docs, items, *hits, tolerance) for hits in portions))
-            ordered = found.append_column("item_id", block["item_id"].take(found["item"])).sort_by("row")
+            ordered = found.append_column("item_id", benchmark["item_id"].take(found["item"])).sort_by("row")
             bounds = np.searchsorted(ordered["row"].to_numpy(), np.arange(len(texts) + 1))
             fields = {name: ragged.whole(ordered[name]) for name in ("item_id", *FOLDS)}
             yield ragged.to_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), bounds)
@@ -150,19 +94,24 @@ def _overlaps_with(block: pa.Table, text: Column, tolerance: Tolerance) -> Colum
     return F.arrow_udf(search, OVERLAPS)(F.make_valid_utf8(text))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in one or more blocks of about that size."""
-    require_positive(block_bytes=block_bytes)
-    text = F.make_valid_utf8(text_or_empty("text")).alias("text")
-    items = benchmark.select(F.col("item_id").cast("bigint"), text).distinct()
-    size = items.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0]
-    count = math.ceil((size or 1) / block_bytes)
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+def _items(benchmark: DataFrame, item_id: Column) -> DataFrame:
+    text = F.make_valid_utf8(text_or_empty("text"))
+    return benchmark.select(item_id.cast("bigint").alias("item_id"), text.alias("text")).distinct()
+
+
+def _size(items: DataFrame) -> int:
+    return items.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
+
+
+def _folded(overlaps: DataFrame) -> DataFrame:
+    pairs = overlaps.groupBy("doc_id", "version", "item_id")
+    return pairs.agg(*[F.call_function(fold, F.col(name)).alias(name) for name, fold in FOLDS.items()])
 
 
-def _scans(texts: DataFrame, blocks: Iterator[pa.Table], tolerance: Tolerance) -> list[DataFrame]:
-    return [texts.select("doc_id", "version", F.inline(_overlaps_with(own, texts.text, tolerance))) for own in blocks]
+def _shuffled_overlaps(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    with Scratch(texts.sparkSession, "decontamination") as scratch:
+        readable = texts.withColumn("text", F.make_valid_utf8("text"))
+        return storage.checkpoint(_folded(joined_overlaps(readable, items, tolerance, scratch)))
 
 
 def benchmark_overlaps(
@@ -172,7 +121,7 @@ def benchmark_overlaps(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row for each document and benchmark item (`item_id`, `text`) that overlap.
 
@@ -180,16 +129,16 @@ def benchmark_overlaps(
     `doc_id`, `version` (the text's hash), `item_id`, `start` and `end` (the document's words from the
     first overlap to the last) and `substitutions` (the fewest that any overlap needs).
 
-    The benchmark is measured and sent to the tasks in blocks of about `block_bytes`. The documents
-    are scanned once for each block.
+    A benchmark of up to `broadcast_bytes` is sent to the tasks; the seeds of a larger one are shuffled.
 
     An item shorter than the window must occur whole and unchanged. One shorter than every mask, by
     default seven words, proves nothing and is never found; nor are null texts. Repeated rows count
     once on both sides, and null ids are passed on.
     """
-    scans = _scans(identified(docs, id_column, text_column), _blocks(benchmark, block_bytes), tolerance)
-    pairs = functools.reduce(DataFrame.unionByName, scans).groupBy("doc_id", "version", "item_id")
-    return pairs.agg(*[F.call_function(fold, F.col(name)).alias(name) for name, fold in FOLDS.items()])
+    texts, items = identified(docs, id_column, text_column), _items(benchmark, F.col("item_id"))
+    if _size(items) > broadcast_bytes:
+        return _shuffled_overlaps(texts, items, tolerance)
+    return _folded(texts.select("doc_id", "version", F.inline(_overlaps_with(items.toArrow(), texts.text, tolerance))))
 
 
 def contamination_report(
@@ -210,14 +159,12 @@ def drop_contaminated(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows of `docs` that have no `benchmark_overlaps`.
-
-    One block of the benchmark is applied as the rows pass by. Only further blocks need a join.
-    """
-    blocks = _blocks(benchmark, block_bytes)
-    is_clean = F.size(_overlaps_with(next(blocks), text_or_empty(text_column), tolerance)) == 0
-    if scans := _scans(identified(docs, id_column, text_column), blocks, tolerance):
-        docs = drop_listed(docs, functools.reduce(DataFrame.unionByName, scans), id_column, text_column)
-    return docs.where(is_clean)
+    """The rows of `docs` that have no `benchmark_overlaps`. A small benchmark is applied as the rows pass by."""
+    # It does not matter here which item leaked. Without ids, a passage that many items share is joined once.
+    items = _items(benchmark, F.lit(None))
+    if _size(items) > broadcast_bytes:
+        leaks = _shuffled_overlaps(identified(docs, id_column, text_column), items, tolerance)
+        return drop_listed(docs, leaks, id_column, text_column)
+    return docs.where(F.size(_overlaps_with(items.toArrow(), text_or_empty(text_column), tolerance)) == 0)

@@ -6,12 +6,14 @@ import operator
 import pytest
 
 from modelmill.errors import SettingsError
-from modelmill.llm.decontamination import Tolerance, benchmark_overlaps, contamination_report, drop_contaminated
+from modelmill.llm.decontamination import BROADCAST_BYTES, benchmark_overlaps, contamination_report, drop_contaminated
+from modelmill.llm.spaced_seeds import Tolerance
 from modelmill.session import local_frame
 from tests.llm.corpus import documents, odd_rows, prose, replaced, unordered
 from tests.support import plan_of
 
 QUESTION = prose("question", 13)
+both_joins = pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 
 
 def _benchmark(spark, items):
@@ -26,25 +28,29 @@ def _brute_force(rows, items):
             yield doc_id, item_id, starts[0], starts[-1] + 13, min(distances)
 
 
-def test_any_two_words_may_be_replaced_but_no_three(spark):
+@both_joins
+def test_any_two_words_may_be_replaced_but_no_three(spark, limit):
     changes = [positions for count in range(4) for positions in itertools.combinations(range(13), count)]
     rows = [(number, f"before {replaced(QUESTION, *positions)} after") for number, positions in enumerate(changes)]
-    found = benchmark_overlaps(documents(spark, rows), _benchmark(spark, [(7, QUESTION)])).drop("version").collect()
+    found = benchmark_overlaps(documents(spark, rows), _benchmark(spark, [(7, QUESTION)]), broadcast_bytes=limit)
     expected = [(number, 7, 1, 14, len(changed)) for number, changed in enumerate(changes) if len(changed) < 3]
-    assert sorted(found) == expected
+    assert sorted(found.drop("version").collect()) == expected
 
 
-def test_chance_overlaps_are_found_when_the_benchmark_takes_several_blocks(spark):
+@both_joins
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_chance_overlaps_and_those_of_repetitive_texts_are_found(spark, limit):
     rows = [(number, prose(number, 60, vocabulary=3)) for number in range(120)] + [(120, "w0 " * 70)]
     items = [(number, prose(-number - 1, 25, vocabulary=3)) for number in range(6)] + [(6, "w0 " * 60)]
     docs, benchmark, expected = documents(spark, rows), _benchmark(spark, items), list(_brute_force(rows, items))
-    found = benchmark_overlaps(docs, benchmark, block_bytes=300).drop("version")
+    found = benchmark_overlaps(docs, benchmark, broadcast_bytes=limit).drop("version")
     assert sorted(found.collect()) == expected and 10 < len(expected) < 200
-    kept = drop_contaminated(docs, benchmark, block_bytes=300).collect()
+    kept = drop_contaminated(docs, benchmark, broadcast_bytes=limit).collect()
     assert {row.doc_id for row in kept} == dict(rows).keys() - {doc_id for doc_id, *_ in expected}
 
 
-def test_odd_rows_on_both_sides(spark):
+@both_joins
+def test_odd_rows_on_both_sides(spark, limit):
     short, tail = prose("short", 8), " ".join(prose("long", 120_000).split()[-13:])
     items = [(1, QUESTION), (1, QUESTION), (2, short), (3, "too few words to tell"), (None, tail), (4, None), (5, "")]
     halves = [" ".join(QUESTION.split()[part]) for part in (slice(12), slice(12, None))]
@@ -53,11 +59,11 @@ def test_odd_rows_on_both_sides(spark):
     others = [*enumerate([*halves, replaced(short, 7), "too few words to tell"], start=4), (1, "clean"), *odd_rows()]
     docs, benchmark = documents(spark, leaks + others), _benchmark(spark, items)
 
-    report = contamination_report(docs, benchmark_overlaps(docs, benchmark)).collect()
+    report = contamination_report(docs, benchmark_overlaps(docs, benchmark, broadcast_bytes=limit)).collect()
     assert len(report) == len(leaks + others)
     assert {row.doc_id: row.n_items for row in report if row.contaminated} == {1: 1, 2: 1, 3: 2, None: 1, 2**62: 1}
-    kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
+    kept = drop_contaminated(docs, benchmark, broadcast_bytes=limit)
+    assert kept.columns == docs.columns and ("Exchange" in plan_of(kept)) == (limit == 0)
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(row for row in others if row[0] != 2**62)
 
 
@@ -67,9 +73,10 @@ def test_bytes_that_are_no_utf8_spoil_only_their_own_word(spark):
     assert benchmark_overlaps(docs, _benchmark(spark, [(7, QUESTION)])).first().substitutions == 1
 
 
-def test_empty_tables_have_no_overlaps(spark):
-    assert benchmark_overlaps(documents(spark, []), _benchmark(spark, [(1, QUESTION)])).isEmpty()
-    assert benchmark_overlaps(documents(spark, [(1, QUESTION)]), _benchmark(spark, [])).isEmpty()
+@both_joins
+def test_empty_tables_have_no_overlaps(spark, limit):
+    for rows, items in itertools.permutations([[], [(1, QUESTION)]]):
+        assert benchmark_overlaps(documents(spark, rows), _benchmark(spark, items), broadcast_bytes=limit).isEmpty()
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
