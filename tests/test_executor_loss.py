@@ -4,14 +4,7 @@ import pytest
 
 from modelmill.learning.shards import dealt_shards
 from modelmill.queries import manifests, patches, scores
-
-
-def _lose_executors(spark):
-    """Make Spark forget all shuffle output and cached blocks, as it does when their executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import lose_executors
 
 
 @pytest.mark.usefixtures("every_group_is_hot")
@@ -22,7 +15,7 @@ def _lose_executors(spark):
 def test_sliced_and_salted_results_are_computed_again_alike(spark, awkward_dir, query):
     result = query(spark, awkward_dir)
     before = sorted(map(repr, result.collect()))
-    _lose_executors(spark)
+    lose_executors(spark)
     assert sorted(map(repr, result.collect())) == before
 
 
@@ -30,5 +23,5 @@ def test_training_shards_come_back_in_the_same_order(spark):
     examples = spark.range(300).selectExpr("id", "'training' AS split_name", "array(id) AS inputs", "array(0) labels")
     with dealt_shards(examples, "id") as shards:
         before = shards.rows.collect()
-        _lose_executors(spark)
+        lose_executors(spark)
         assert shards.rows.collect() == before
