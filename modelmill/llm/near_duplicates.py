@@ -23,7 +23,7 @@ from modelmill.llm.crowded_buckets import is_similar, remaining_links
 from modelmill.llm.documents import document_key, identified, keep_listed_once
 from modelmill.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from modelmill.llm.words import mix
-from modelmill.operators.skew import lookup
+from modelmill.operators.skew import hot_keys, lookup
 from modelmill.scratch import Scratch
 
 
@@ -146,6 +146,9 @@ def near_duplicate_groups(
     texts = identified(docs, id_column, text_column)
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketched = scratch.store(_sketched(texts, similarity))
+        if hot_keys(sketched.select(document_key().alias("key")), "key"):
+            # Otherwise all repeats of one row would meet in the task that fetches its text.
+            texts = texts.distinct()
         nodes = scratch.store(_distinct_sets(sketched))
         linked = nodes.select("node", "digest", "first_id").join(_link_nodes(texts, nodes, similarity, scratch), "node")
         names = scratch.store(linked.groupBy("component").agg(F.min("first_id").alias("linked_id")))
