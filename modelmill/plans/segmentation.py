@@ -4,22 +4,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill import limits
+from modelmill import limits, storage
 from modelmill.functions.kernels import kernel
 from modelmill.functions.resizing import IMAGE_VALUE, Size, nearest_mask, scaled_image
 from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.epochs import Schedule, train_softmax
 from modelmill.learning.shards import stored_shards
-from modelmill.learning.softmax import SoftmaxModel
+from modelmill.learning.softmax import SoftmaxModel, best_classes
 from modelmill.operators import masks
 from modelmill.operators.examples import is_ok, parsed_once
 from modelmill.operators.images import sound_images
-from modelmill.operators.skew import prune_to_listed
+from modelmill.operators.skew import lookup, prune_to_listed
 from modelmill.operators.splits import TEST, predefined_split
 from modelmill.plans.imports import set_aside
 from modelmill.plans.results import ResultLocations, write_results
 from modelmill.plans.workspace import Outcome, Run, Workspace
-from modelmill.session import spread
 from modelmill.sources.catalog import write_table
 from modelmill.sources.manifests import IMAGE_MASK
 from modelmill.sources.models import ModelStore
@@ -87,7 +86,7 @@ def train_segmenter(
 @kernel("struct<predicted_mask: array<int>, class_names: array<string>>")
 def _segment(pixels, width, *, model: SoftmaxModel):
     grid = model.encoder.size
-    classes = model.probabilities(scaled_image(pixels, width, grid).astype(IMAGE_VALUE)).argmax(axis=0)
+    classes = best_classes(model.probabilities(scaled_image(pixels, width, grid).astype(IMAGE_VALUE)))
     mask = nearest_mask(classes, grid[1], (len(pixels) // (3 * width), width)).astype(np.int32).ravel()
     return mask, [model.class_names[index] for index in np.unique(mask)]
 
@@ -102,14 +101,15 @@ def predict_masks(
     """Give photos a class mask of their own size with a saved segmenter, and write the masks to a table.
 
     There is one row for each distinct `uri` of `wanted`, by default of all photos. One that is missing or
-    unsound has `has_image` false and no mask, and is listed with the run. Photos are never shuffled.
+    unsound has `has_image` false and no mask, and is listed with the run. Even the smallest photo costs
+    a whole grid of work, so the wanted ones are first dealt to all tasks, whichever files they lie in.
     """
     spark, run = workspace.spark, workspace.new_run("predict masks")
-    uris = (photos if wanted is None else wanted).select("uri").distinct()
+    uris = storage.checkpoint((photos if wanted is None else wanted).select("uri").distinct())
     segmented = _segment("pixels", "width", model=SoftmaxModel.load(spark, model_folder)).alias("segmented")
-    found = prune_to_listed(spread(sound_images(photos)), uris, "uri").select("uri", "height", "width", segmented)
+    found = prune_to_listed(sound_images(photos), uris, "uri")
+    joined = lookup(uris, found, "uri", ["uri"], bulky=True, hot=[]).select("uri", "height", "width", segmented)
     has_image = F.col("segmented").isNotNull().alias("has_image")
-    joined = uris.join(found.hint("merge"), "uri", "left")
     rows = joined.select(F.col("uri").alias("image_uri"), has_image, "height", "width", "segmented.*")
     table = write_table(rows, destination_table, run.path("masks"))
     run.write("missing_photos", spark.table(table).where("NOT has_image").select("image_uri"))

@@ -4,17 +4,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from modelmill.errors import NothingToTrainOn
+from modelmill.functions.kernels import kernel
 from modelmill.learning.encoders import PixelEncoder
-from modelmill.learning.softmax import SoftmaxModel
+from modelmill.learning.softmax import SoftmaxModel, best_classes
 from modelmill.plans import segmentation
 from modelmill.plans.results import ResultLocations
 from modelmill.queries import masks, masks_sql
 from modelmill.queries.manifests import lines_and_images
 from modelmill.queries.manifests_sql import MASK_ITEMS
 from modelmill.sources.manifests import IMAGE_MASK, well_formed_items
-from tests.support import keyed, read_json, rows_of, run_sql
+from tests.support import keyed, read_json, rows_of, run_sql, table
 
 
 def test_the_report_covers_every_class_and_every_test_pixel(spark, data_dir):
@@ -72,6 +74,43 @@ def test_every_listed_photo_gets_a_mask_of_its_size_or_is_flagged(spark, awkward
             assert height is width is mask is class_names is None
 
 
+def test_photos_that_lie_together_are_segmented_by_all_tasks(spark, workspace, tmp_path, monkeypatch):
+    @kernel("struct<predicted_mask: array<int>, class_names: array<string>>")
+    def task_number(pixels, width, *, model):
+        return [TaskContext.get().partitionId()], []
+
+    monkeypatch.setattr(segmentation, "_segment", task_number)
+    SoftmaxModel(PixelEncoder((2, 2)), ["background"], np.zeros((PixelEncoder.width, 1))).save(spark, str(tmp_path))
+    # Made-up grey photos, 100 to a partition. Only those of the first partition are wanted.
+    tasks = spark.sparkContext.defaultParallelism
+    grey = table(spark, "image_objects", [{"height": 1, "width": 1, "pixels": [9] * 3}]).drop("uri")
+    photos = spark.range(0, 100 * tasks, 1, tasks).selectExpr("string(id) AS uri").crossJoin(grey.hint("broadcast"))
+    wanted = spark.range(100).selectExpr("string(id) AS uri")
+    rows = segmentation.predict_masks(workspace, str(tmp_path), photos, wanted).rows.collect()
+    assert len(rows) == 100 and np.bincount([row.predicted_mask[0] for row in rows]).max() <= 25
+
+
+@pytest.mark.parametrize("size", [(1, 1), (1, 5), (7, 3), (32, 32)])
+def test_each_image_of_a_stack_gets_its_own_pixel_features(size):
+    images = np.random.default_rng(0).random((3, *size, 3), np.float32)
+    stack, _ = PixelEncoder(size).encode([image.ravel() for image in images])
+    for image, features in zip(images, stack, strict=True):
+        frame = np.median(np.concatenate([image[0], image[-1], image[:, 0], image[:, -1]]), axis=0)
+        colour = image * 4 - 2
+        contrast = colour - (frame * 4 - 2)
+        framed = np.pad(np.sqrt((contrast * contrast).sum(axis=2)), 1, "edge")
+        around = framed[1:-1, 1:-1], framed[:-2, 1:-1], framed[2:, 1:-1], framed[1:-1, :-2], framed[1:-1, 2:]
+        place = np.meshgrid(*(np.linspace(-1, 1, side) for side in size), indexing="ij")
+        planes = [np.ones(size), colour, colour * colour, colour * np.roll(colour, 1, 2), contrast, *around, *place]
+        assert np.array_equal(features, np.dstack(planes).astype(np.float32).reshape(-1, PixelEncoder.width))
+
+
+@pytest.mark.parametrize("classes", [1, 7, 255, 256, 1000])
+def test_the_first_of_the_highest_scoring_classes_wins(classes):
+    scores = np.random.default_rng(0).integers(0, classes, (2, classes, 500)).astype(np.float32)
+    assert np.array_equal(best_classes(scores), scores.argmax(axis=1))
+
+
 def test_augmentation_mirrors_image_and_mask_together():
     mask = np.arange(6)
     variants = [PixelEncoder((2, 3)).augment((mask.repeat(3), mask), key) for key in range(-10, 10)]
