@@ -118,6 +118,13 @@ def test_augmentation_mirrors_image_and_mask_together():
     assert {tuple(labels) for _, labels in variants} == {(0, 1, 2, 3, 4, 5), (2, 1, 0, 5, 4, 3)}
 
 
+def test_a_stored_image_is_mirrored_without_a_copy():
+    encoder, image = PixelEncoder((2, 3)), np.arange(18, dtype="<f4").reshape(2, 3, 3)
+    example = encoder.read(image.tobytes(), np.arange(6, dtype="<i4").tobytes())
+    mirrored, _ = encoder.augment(example, key=0)
+    assert np.shares_memory(mirrored, example[0]) and np.array_equal(mirrored, image[:, ::-1])
+
+
 def test_no_examples_are_an_error(spark, empty_dir):
     with pytest.raises(NothingToTrainOn):
         masks.segmentation_train_job(spark, empty_dir)
