@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.kernels import kernel
 from modelmill.functions.numbers import rate
-from modelmill.functions.resizing import IMAGE_VALUE, MASK_VALUE, Size
+from modelmill.functions.packing import IMAGE_VALUE, MASK_VALUE
+from modelmill.functions.resizing import Size
 from modelmill.operators.ranking import label_counts, ranking_areas
 from modelmill.operators.skew import lookup
 from modelmill.sources.manifests import EDGES

@@ -125,8 +125,8 @@ def segmentation_lines(
 ) -> DataFrame:
     """Every line with its `status` and, if that is ok, its scaled `image` and class `mask` at `size`.
 
-    Both are raw tensors, row by row. `channel_means` and `class_pixels` describe each example, so
-    that a dataset can be checked without reading them again.
+    Both are packed; `packing.unpack_example` gives their tensors. `channel_means` and `class_pixels`
+    describe each example, so that a dataset can be checked without reading them again.
     """
     with_image = _image_joiner(parsed, images, "uri", "mask_uri")
     joined = with_image(_recoloured(parsed, with_image, vocabulary), "uri", "photo")

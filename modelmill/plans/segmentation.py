@@ -1,12 +1,15 @@
 """Jobs that prepare segmentation examples, train a per-pixel classifier on them, and apply it."""
 
+import functools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill import limits, storage
 from modelmill.functions.kernels import kernel
-from modelmill.functions.resizing import IMAGE_VALUE, Size, nearest_mask, scaled_image
+from modelmill.functions.packing import IMAGE_VALUE, unpack_example
+from modelmill.functions.resizing import Size, nearest_mask, scaled_image
 from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.epochs import Schedule, train_softmax
 from modelmill.learning.shards import stored_shards
@@ -19,6 +22,7 @@ from modelmill.operators.splits import TEST, predefined_split
 from modelmill.plans.imports import set_aside
 from modelmill.plans.results import ResultLocations, write_results
 from modelmill.plans.workspace import Outcome, Run, Workspace
+from modelmill.session import scan_tasks
 from modelmill.sources.catalog import write_table
 from modelmill.sources.manifests import IMAGE_MASK
 from modelmill.sources.models import ModelStore
@@ -26,10 +30,12 @@ from modelmill.sources.models import ModelStore
 SEGMENTER_SCHEDULE = Schedule(epochs=8)
 PIXEL_METRICS = ("loss", "accuracy", "IoU")
 UNUSABLE = "unusable"
+# Packed examples are far more work than their size suggests, so training tasks are cut by their number.
+EXAMPLES_PER_TASK = 400
 # A row holds a whole image. Small row groups keep the batches of later readers small too, and
 # dictionaries or minimum and maximum values of tensors would only take time.
 WIDE_ROW_OPTIONS = {
-    "parquet.block.size": 16 << 20,
+    "parquet.block.size": 1 << 20,
     "parquet.page.size.row.check.min": 8,
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled#image": False,
@@ -73,8 +79,11 @@ def train_segmenter(
     spark, run = workspace.spark, workspace.new_run(name)
     examples, vocabulary = write_examples(run, lines, images, size)
     classes = limits.PIXEL_CLASSES.collect(vocabulary.select("class_index", "class_name"), "mask classes")
-    shards = stored_shards(examples.withColumnsRenamed({"image": "inputs", "mask": "labels"}), "line_id", schedule.seed)
-    training = train_softmax(shards, PixelEncoder(size), [class_name for _, class_name in sorted(classes)], schedule)
+    renamed = examples.withColumnsRenamed({"image": "inputs", "mask": "labels"})
+    shards = stored_shards(renamed, "line_id", schedule.seed, functools.partial(unpack_example, size=size))
+    class_names = [class_name for _, class_name in sorted(classes)]
+    with scan_tasks(spark, sum(shards.examples.values()) // EXAMPLES_PER_TASK):
+        training = train_softmax(shards, PixelEncoder(size), class_names, schedule)
 
     confusion = write_results(run, training, PIXEL_METRICS, results)
     store = ModelStore(spark, models_folder) if models_folder else workspace.models

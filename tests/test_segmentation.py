@@ -1,5 +1,6 @@
 """Segmentation examples, and the per-pixel classifier."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark import TaskContext
 
 from modelmill.errors import NothingToTrainOn
 from modelmill.functions.kernels import kernel
+from modelmill.functions.packing import pack_image, pack_mask, unpack_example
+from modelmill.functions.resizing import scaled_image
 from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.softmax import SoftmaxModel, best_classes
 from modelmill.plans import segmentation
@@ -15,6 +18,7 @@ from modelmill.plans.results import ResultLocations
 from modelmill.queries import masks, masks_sql
 from modelmill.queries.manifests import lines_and_images
 from modelmill.queries.manifests_sql import MASK_ITEMS
+from modelmill.session import scan_tasks
 from modelmill.sources.manifests import IMAGE_MASK, well_formed_items
 from tests.support import keyed, read_json, rows_of, run_sql, table
 
@@ -38,7 +42,7 @@ def test_the_saved_segmenter_is_as_accurate_as_its_reports_say(spark, large_dir,
     model = SoftmaxModel.load(spark, outcome.export_folder)
     matrix = np.zeros((len(model.class_names),) * 2, int)
     for example in rows_of(spark.read.parquet(outcome.run.path("examples", "split_name=test"))):
-        image, mask = np.frombuffer(example["image"], "<f4"), np.frombuffer(example["mask"], "<i4")
+        image, mask = unpack_example(example["image"], example["mask"], (128, 128))
         assert image.reshape(128 * 128, 3).mean(axis=0, dtype=float) == pytest.approx(example["channel_means"])
         np.add.at(matrix, (mask, model.probabilities(image).argmax(axis=0)), 1)
     assert read_json(results.confusion_matrix) == {"labels": model.class_names, "matrix": matrix.tolist()}
@@ -74,6 +78,44 @@ def test_every_listed_photo_gets_a_mask_of_its_size_or_is_flagged(spark, awkward
             assert height is width is mask is class_names is None
 
 
+@pytest.mark.parametrize("size", [(128, 128), (1, 1), (6, 10), (1500, 1500)])
+@pytest.mark.parametrize("source", [(1, 1), (1, 37), (23, 45), (150, 200)])
+def test_packing_keeps_every_value(source, size):
+    chance = np.random.default_rng(0)
+    image = scaled_image(chance.integers(0, 256, (*source, 3), np.int16), source[1], size)
+    mask = chance.integers(0, 100_000, size)
+    unpacked_image, unpacked_mask = unpack_example(pack_image(image), pack_mask(mask), size)
+    assert np.array_equal(unpacked_image, image.astype("<f4")) and np.array_equal(unpacked_mask, mask.ravel())
+
+
+def test_enlarged_photos_are_stored_whole_in_a_quarter_of_their_tensors_size(spark, workspace):
+    # Made-up photos of pure noise, each of which also serves as its own mask.
+    noise = np.random.default_rng(0).integers(0, 256, (24, 30 * 25 * 3), np.int16)
+    photos = [{"uri": str(n), "height": 30, "width": 25, "pixels": pixels} for n, pixels in enumerate(noise)]
+    origin, lines = {"source_file": "masks.jsonl", "dataset": IMAGE_MASK, "ml_use": "training"}, []
+    for n in range(len(noise)):
+        item = {"imageGcsUri": str(n), "maskAnnotation": {"categoryMaskGcsUri": str(n), "annotationSpecColors": []}}
+        lines.append({**origin, "line_id": n, "raw_line": json.dumps(item)})
+    run = workspace.new_run("noise")
+    inputs = table(spark, "manifest_lines", lines), table(spark, "image_objects", photos)
+    examples = keyed(segmentation.write_examples(run, *inputs)[0], "line_id")
+    written = sum(part.stat().st_size for part in Path(run.path("examples")).rglob("*.parquet"))
+    assert 0 < written < len(noise) * np.empty((128, 128, 3), "<f4").nbytes / 4
+    for n, pixels in enumerate(noise):
+        image, mask = unpack_example(examples[n]["image"], examples[n]["mask"], (128, 128))
+        assert np.array_equal(image, scaled_image(pixels, 25, (128, 128)).astype("<f4"))
+        assert mask.tolist() == [0] * 128 * 128
+
+
+def test_a_small_table_is_scanned_by_as_many_tasks_as_its_work_needs(spark, tmp_path):
+    folder, tasks = str(tmp_path / "rows"), spark.sparkContext.defaultParallelism + 5
+    spark.range(0, 5000 * tasks, 1, 1).selectExpr("rand(0)").write.parquet(folder)
+    usual = spark.read.parquet(folder).rdd.getNumPartitions()
+    with scan_tasks(spark, tasks):
+        assert spark.read.parquet(folder).rdd.getNumPartitions() >= tasks > usual
+    assert spark.read.parquet(folder).rdd.getNumPartitions() == usual
+
+
 def test_photos_that_lie_together_are_segmented_by_all_tasks(spark, workspace, tmp_path, monkeypatch):
     @kernel("struct<predicted_mask: array<int>, class_names: array<string>>")
     def task_number(pixels, width, *, model):
