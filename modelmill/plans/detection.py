@@ -62,7 +62,9 @@ def _prepare(
     boxes = annotated.withColumn("class_index", label_index(labels) + 1)
 
     listed = scaled.toDF("image_uri", "inputs").join(distinct.select("image_uri").distinct(), "image_uri", "left_semi")
-    examples = with_class_grid(listed.withColumn("split_name", split), boxes.dropna(subset="class_index"), size)
+    # A dataset's images tend to lie in a few files, whose tasks would otherwise do all the detecting.
+    dealt = listed.hint("rebalance", "image_uri")
+    examples = with_class_grid(dealt.withColumn("split_name", split), boxes.dropna(subset="class_index"), size)
     return _Annotated(boxes, storage.checkpoint(examples), [BACKGROUND, *labels])
 
 

@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelmill.errors import NothingToTrainOn
+from modelmill.learning.encoders import PixelEncoder
 from modelmill.learning.epochs import Schedule
 from modelmill.operators import boxes
+from modelmill.operators.splits import Fractions
 from modelmill.plans import detection
 from modelmill.queries import images
 from modelmill.queries.manifests import lines_and_images
 from modelmill.queries.manifests_sql import BOXES
-from modelmill.session import local_frame
+from modelmill.session import local_frame, setting
 from tests.support import keyed, read_json, run_sql, table
 
 BOX_SCHEMA = "image_uri string, class_index int, x_min double, y_min double, x_max double, y_max double"
@@ -94,6 +96,24 @@ def test_a_detector_that_finds_nothing_scores_zero_and_still_reports_its_decisio
     assert reported == [([], 0.0, 0.0, False)] * 48
 
 
+def test_small_images_are_encoded_together_and_large_ones_singly():
+    assert [PixelEncoder((side, side)).examples_at_once for side in (32, 128, 512)] == [16, 1, 1]
+
+
+def test_images_that_lie_together_are_dealt_to_all_tasks(spark, workspace):
+    # Made-up grey images, 100 to a partition. Only those of the first partition are listed.
+    tasks = spark.sparkContext.defaultParallelism
+    grey = table(spark, "image_objects", [{"height": 1, "width": 1, "pixels": [9] * 3}]).drop("uri")
+    stored = spark.range(0, 100 * tasks, 1, tasks).selectExpr("string(id) AS uri").crossJoin(grey.hint("broadcast"))
+    origin = {"source_file": "boxes.csv", "dataset": "image_box"}
+    lines = [{**origin, "line_id": number, "raw_line": f"{number},fern,0,0,0.5,0.5"} for number in range(100)]
+    listed = table(spark, "manifest_lines", lines)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        prepared = detection._prepare(workspace, "ferns", listed, stored, (4, 4), Fractions())
+    sizes = [size for _, size in prepared.images.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 and max(sizes) <= 25
+
+
 @pytest.mark.usefixtures("every_group_is_hot")
 def test_a_detector_that_loses_is_reported_but_not_exported(spark, awkward_dir, workspace):
     inputs = lines_and_images(spark, awkward_dir)
