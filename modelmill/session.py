Drop session copies in the shuffle that writes their shards

Symptom: stream_session_features shuffled 123 MB for 34 MB of input.
Evidence: Every feature row crossed two shuffles, 61 MB to drop the 1% that were copies and 62 MB to reach its shard.
Fix: Count each batch's keys, cut its shards into even tasks, and drop copies in the sort that the writer needs anyway. Hot shards are still split, heavily repeated rows are still merged first, and the broadcast of shard sizes has at most 65,536 rows.
Effect: at 1 GB of input CPU 294 -> 277 s, shuffle 1.30 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 940 -> 696 s, shuffle 7.86 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.31 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 305 -> 246 s, shuffle 1.32 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.24 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -62,6 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """The size that the session aims at for a task that reads a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def spread(scanned: DataFrame, most_tasks: float = math.inf) -> DataFrame:
     """Scanned rows dealt to all cores, if their files are too small to keep half of them busy.
 

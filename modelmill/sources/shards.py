@@ -4,6 +4,8 @@ A suffix that is no plain folder name, such as an empty or very long one, is sto
 instead. Such strays share the folder that Spark keeps for nulls, which every read includes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,15 +23,23 @@ def in_range(suffixes: SuffixRange) -> Column:
     return F.col("suffix").between(*suffixes)
 
 
-def write_shards(rows: DataFrame, folder: str, append: bool = False) -> str:
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Give a small shard one file, and split a large one over several tasks."""
+    return rows.hint("rebalance", "suffix")
+
+
+def write_shards(
+    rows: DataFrame, folder: str, append: bool = False, arrange: Callable[[DataFrame], DataFrame] = _rebalanced
+) -> str:
     """Write a new sharded table, or append to one, and return its folder.
 
-    Rebalancing gives a small shard one file and splits a large one over several tasks.
+    `arrange` brings the rows, with their suffix as it is stored, to the tasks that write them.
+    If it leaves them in order of that suffix, they are not sorted again.
     """
     suffix = F.col("suffix")
     is_plain = suffix.rlike(_PLAIN_NAME)
     named = rows.withColumns({"suffix": F.when(is_plain, suffix), _STRAY: F.when(~is_plain, suffix)})
-    named.hint("rebalance", "suffix").write.partitionBy("suffix").parquet(folder, mode="append" if append else "error")
+    arrange(named).write.partitionBy("suffix").parquet(folder, mode="append" if append else "error")
     return folder
 
 

@@ -4,7 +4,10 @@ Exports can come any time late, so stream state would have to hold every session
 jobs keep none, and let their output table be the memory instead.
 """
 
-from pyspark.sql import Column, DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelmill import storage
@@ -12,7 +15,8 @@ from modelmill.functions.arrays import constant_array
 from modelmill.functions.numbers import sigmoid
 from modelmill.learning.linear import LinearModels
 from modelmill.operators.sessions import purchase_label, session_features
-from modelmill.session import local_frame
+from modelmill.operators.skew import min_group_rows
+from modelmill.session import advised_task_bytes, local_frame, shuffle_partitions
 from modelmill.sources.registers import Register
 from modelmill.sources.shards import read_shards, write_shards
 from modelmill.streaming.job import StreamJob
@@ -22,15 +26,81 @@ PREDICTIONS_SCHEMA = (
     "session_id bigint, suffix string, exported_at timestamp_ntz, probability double, predicted_label int"
 )
 SUFFIX_SLOTS = 1 << 16
+DELIVERY_SLOTS = 1 << 10
+# What Spark's row format takes for a field, not counting the characters of a text.
+FIELD_BYTES = 8
+
+SlotSizes = dict[int, int]
+
+
+def _shard_slot() -> Column:
+    return F.pmod(F.xxhash64("suffix"), F.lit(SUFFIX_SLOTS))
+
+
+def _delivery_slot() -> Column:
+    return F.pmod(F.xxhash64(*DELIVERY), F.lit(DELIVERY_SLOTS))
+
+
+def _measure(batch: DataFrame) -> tuple[SlotSizes, list[int]]:
+    """The rows in each shard slot, and the delivery slots that are crowded: most of their rows are copies.
+
+    This scans only the key columns, and there is a fixed number of hash slots however large the batch is.
+    """
+    key = F.xxhash64(*DELIVERY).alias("key")
+    counts = (
+        batch.select(_shard_slot().alias("shard"), _delivery_slot().alias("delivery"), key)
+        .groupingSets([["shard"], ["delivery"]], "shard", "delivery")
+        .agg(F.count("*").alias("size"), F.approx_count_distinct("key", rsd=0.15).alias("unique"))
+        .collect()
+    )
+    shard_sizes = {row.shard: row.size for row in counts if row.shard is not None}
+    crowded = {row.delivery: row.size for row in counts if row.delivery is not None and row.size > 2 * row.unique}
+    return shard_sizes, list(crowded) if sum(crowded.values()) > min_group_rows(batch.sparkSession) else []
+
+
+def _shards_touched_by(shard_sizes: SlotSizes) -> Column:
+    """A condition that picks the shards that a batch has rows for, and seldom another."""
+    return F.array_contains(constant_array(shard_sizes, "bigint"), _shard_slot())
+
+
+def _crowds_merged(batch: DataFrame, crowded: list[int]) -> DataFrame:
+    """Merge the copies in crowded slots before they are shuffled, so that no task has to sort them all."""
+    if not crowded:
+        return batch
+    in_crowd = _delivery_slot().isin(crowded)
+    return batch.where(~in_crowd).union(batch.where(in_crowd).distinct())
+
+
+def _task_count(batch: DataFrame, row_count: int) -> int:
+    """Enough tasks to use all cores and to keep each within the advised size, but no tiny ones."""
+    spark = batch.sparkSession
+    by_size = math.ceil(row_count * len(batch.columns) * FIELD_BYTES / advised_task_bytes(spark))
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
+    return max(1, min(wanted, row_count // min_group_rows(spark)))
+
+
+def _with_task(rows: DataFrame, shard_sizes: SlotSizes, tasks: int) -> DataFrame:
+    """Add the number of the task that writes each row. Equal rows get the same.
+
+    The shards are laid end to end and cut into even runs, so only a shard that is cut gets more than
+    one file. A row's place within its shard comes from its hash.
+    """
+    sizes = shard_sizes.values()
+    spans = zip(shard_sizes, itertools.accumulate(sizes, initial=0), sizes)
+    layout = F.broadcast(local_frame(rows.sparkSession, spans, "_slot bigint, _start bigint, _size bigint"))
+    place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns), "_size")
+    task = (place * tasks / max(1, sum(sizes))).cast("int")
+    return rows.join(layout, _shard_slot() == F.col("_slot")).select(*rows.columns, task.alias("_task"))
 
 
-def _shards_touched_by(batch: DataFrame) -> Column:
-    """A condition that picks the shards that a batch has rows for, and seldom another.
+def _distinct_by_task(rows: DataFrame, tasks: int) -> DataFrame:
+    """Send rows to their tasks and keep one of each set of equal rows.
 
-    It names their hash slots, of which there is a fixed number however many shards the batch touches.
+    The window shares its sort with the writer, where `distinct` would hold hash tables beside that sort.
     """
-    slot = F.pmod(F.xxhash64("suffix"), F.lit(SUFFIX_SLOTS))
-    return F.array_contains(constant_array(batch.agg(F.collect_set(slot)).first()[0], "bigint"), slot)
+    copies = Window.partitionBy("suffix", *rows.drop("suffix").columns).orderBy("suffix")
+    numbered = rows.repartitionById(tasks, "_task").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_task", "_copy")
 
 
 def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
@@ -47,11 +117,18 @@ def feature_table(sessions: DataFrame, folder: str) -> StreamJob:
         return read_shards(spark, shards, features.schema) if written else local_frame(spark, [], features.schema)
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        deliveries = batch.distinct()
+        shard_sizes, crowded = _measure(batch)
+        tasks = _task_count(batch, sum(shard_sizes.values()))
         if storage.exists(spark, shards):
-            written = read_shards(spark, shards, features.schema, _shards_touched_by(batch))
-            deliveries = deliveries.join(written, DELIVERY, "left_anti")
-        write_shards(deliveries, shards, append=True)
+            written = read_shards(spark, shards, features.schema, _shards_touched_by(shard_sizes))
+            # The join sorts the copies too, so its tasks follow the size of the batch.
+            written = written.repartition(max(tasks, shuffle_partitions(spark)), *DELIVERY)
+            # A crowded batch is merged whole. Spark would join each side of a union with the table by itself.
+            deliveries = (batch.distinct() if crowded else batch).join(written, DELIVERY, "left_anti")
+        else:
+            deliveries = _crowds_merged(batch, crowded)
+        placed = _with_task(deliveries, shard_sizes, tasks)
+        write_shards(placed, shards, append=True, arrange=lambda rows: _distinct_by_task(rows, tasks))
 
     return StreamJob(features.writeStream.foreachBatch(append_new), folder, read)
 

@@ -1,17 +1,23 @@
 """Streaming jobs give the same result however their input is ordered, batched and interrupted."""
 
 import random
+import re
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from modelmill.queries import streams_sql
 from modelmill.queries.sessions import stored_models
+from modelmill.session import setting
 from modelmill.sources.tables import stream_files
 from modelmill.streaming import manifests, registers, sessions
-from tests.support import assert_same_rows, run_sql, stored_rows, write_table_file
+from tests.support import assert_same_rows, plan_of, run_sql, stored_rows, write_table_file
 
 DELIVERIES = 3
+EXPORT_TIME = datetime(2017, 1, 2)
 
 
 class Inbox:
@@ -59,6 +65,86 @@ def test_redelivered_sessions_are_written_once(inbox):
     inbox.assert_holds(sessions.shard_totals(features), streams_sql.FEATURE_SHARD_TOTALS)
 
 
+def _export(session_id: int | None, suffix: str | None = "20170101", **others) -> dict:
+    """A session export that is made up for the test."""
+    return {"session_id": session_id, "suffix": suffix, "exported_at": EXPORT_TIME, **others}
+
+
+def _feature_row(session_id: int | None, suffix: str | None = "20170101", **others) -> dict:
+    blank = {"label": 0, "os": "", "is_mobile": None, "country": "", "pageviews": 0}
+    return {"session_id": session_id, "exported_at": EXPORT_TIME, **blank, "suffix": suffix, **others}
+
+
+def _features_after(inbox: Inbox, number: int, exports: list[dict]):
+    inbox.deliver("web_sessions", number, exports)
+    features = sessions.feature_table(inbox.stream("web_sessions"), inbox.job_folder).catch_up()
+    return features.select(*_feature_row(None))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_dropping_copies_of_sessions_takes_no_shuffle_of_its_own(spark, inbox, written_plans):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for number in range(2):
+            _features_after(inbox, number, [_export(number)] * 2)
+    # The second batch also shuffles both sides of its join with the table.
+    assert [len(re.findall(r"\) Exchange", plan)) for plan in written_plans] == [1, 3]
+    assert not any("Aggregate" in plan for plan in written_plans)
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_a_hot_shard_is_split_and_a_hot_delivery_is_merged_early(spark, inbox, written_plans):
+    hot_shard = [_export(number) for number in range(2000)]
+    small_shards = [_export(2000 + number, f"day{number % 50}") for number in range(200)]
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
+        features = _features_after(inbox, 0, hot_shard + hot_shard[::10] + small_shards + [_export(7)] * 1000)
+    assert sorted(row.session_id for row in features.collect()) == list(range(2200))
+    files = list(Path(inbox.job_folder, "features").glob("*/*.parquet"))
+    assert max(pq.read_metadata(path).num_rows for path in files) < 250
+    assert len(files) <= 51 + max(14, spark.sparkContext.defaultParallelism)
+    assert "HashAggregate" in written_plans[0]
+
+
+@pytest.mark.usefixtures("every_group_is_hot")
+def test_a_batch_of_mostly_copies_is_merged_early_and_joined_once(inbox, written_plans):
+    for number in range(2):
+        features = _features_after(inbox, number, [_export(50 * number + offset) for offset in range(100)] * 5)
+    assert sorted(row.session_id for row in features.collect()) == list(range(150))
+    assert ["HashAggregate" in plan for plan in written_plans] == [True, True]
+    assert written_plans[1].count("Join type: LeftAnti") == 1
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_odd_session_exports_are_merged_only_when_they_are_equal(request, inbox, hot):
+    if hot:
+        request.getfixturevalue("every_group_is_hot")
+    suffixes = ["20170101", "20170102", None, "", "a/b"]
+    keyless = [_export(None), _export(2, exported_at=None)]
+    exports = [*(_export(1, suffix) for suffix in suffixes), _export(1, totals={"pageviews": 5}), *keyless]
+    keyless_rows = [_feature_row(None), _feature_row(2, exported_at=None)]
+    rows = [*(_feature_row(1, suffix) for suffix in suffixes), _feature_row(1, pageviews=5), *keyless_rows]
+    assert_same_rows(_features_after(inbox, 0, exports * 3), rows)
+    # Without its whole key, a row cannot be recognised in a later batch.
+    assert_same_rows(_features_after(inbox, 1, exports * 3), rows + keyless_rows)
+
+
+def test_empty_batches_of_sessions_add_nothing(inbox):
+    assert_same_rows(_features_after(inbox, 0, []), [])
+    assert_same_rows(_features_after(inbox, 1, [_export(1)]), [_feature_row(1)])
+    assert_same_rows(_features_after(inbox, 2, []), [_feature_row(1)])
+
+
 def test_an_older_export_does_not_replace_a_prediction(spark, awkward_dir, inbox):
     def scoring(arriving, folder):
         return sessions.newest_predictions(arriving, stored_models(spark, awkward_dir), folder)
